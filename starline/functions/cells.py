@@ -20,7 +20,7 @@ MISSING_MARKERS = (
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',("{_INSIDE_QUOTES}[^,]*+|[^,]*+)'
-_QUOTED_START = rf'\A"({_INSIDE_QUOTES})"?'
+_QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
 _WHOLE_NUMBER = r"\A *+[+-]?\d++(?:\.0++)? *+\z"
 
 
@@ -32,8 +32,9 @@ def split_cells(line: Column) -> Column:
 
 def unquote(cell: Column) -> Column:
     """The text of a cell. A quote that is never closed runs to the end of the line."""
-    inner = F.replace(F.regexp_replace(cell, _QUOTED_START, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), inner).otherwise(cell)
+    inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))
+    behind = F.regexp_extract(cell, _QUOTED_CELL, 2)
+    return F.when(cell.startswith('"'), F.concat(inside, behind)).otherwise(cell)
 
 
 def null_if_missing(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:

@@ -112,7 +112,8 @@ def _instant(fields: Column) -> Column:
     day = _date(part["year"], part["month"], part["day"].try_cast("int"))
     micros = _micros_of_day(part["hour"], part["minute"], part["second"], part["half"])
     clock = F.timestamp_add("MICROSECOND", micros, day.cast("timestamp_ntz"))
-    return F.concat(clock.cast("string"), F.lit(" "), _zone(part["zone"])).try_cast("timestamp")
+    zoned = F.concat(clock.cast("string"), F.lit(" "), _zone(part["zone"]))
+    return _apply(zoned.try_cast("timestamp"), lambda at: F.when(F.year(at).between(1, 9999), at))
 
 
 def _date(year_text: Column, month_text: Column, day: Column) -> Column:

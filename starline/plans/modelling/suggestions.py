@@ -58,20 +58,25 @@ def _best_by_job_and_month(counts: DataFrame) -> DataFrame:
     likelihood = F.when(F.col("month") == _UNKNOWN_MONTH, 1.0).otherwise(season)
     # Decimals add up exactly, so the confidence does not depend on the order of the rows.
     scored = pairs.withColumn("score", (F.col("hires") * likelihood).cast("decimal(28,9)"))
-    # A job's next hire may go to a department never seen for it: leave that one chance in n + 1.
-    seen_before = F.sum("hires") / (F.sum("hires") + 1)
-    return scored.groupBy("job_id", "month").agg(_winner(seen_before))
+    return scored.groupBy("job_id", "month").agg(_winner())
 
 
 def _largest_department(counts: DataFrame, tables: Tables) -> DataFrame:
     sizes = counts.groupBy("department_id").agg(F.sum("count").alias("hires"))
     departments = parent_names(tables, DEPARTMENT_KEY).join(sizes, "department_id", "left")
-    return departments.withColumn("score", F.coalesce("hires", F.lit(0)) + 1).agg(_winner(F.lit(1)))
+    smoothed = F.coalesce("hires", F.lit(0)) + 1
+    return departments.withColumns({"hires": smoothed, "score": smoothed}).agg(_winner())
 
 
-def _winner(certainty: Column) -> Column:
-    """An aggregate over scored departments: the best, ties to the smaller id, and its share."""
+def _winner() -> Column:
+    """An aggregate over scored departments: the best, ties to the smaller id, and its chance.
+
+    A lead that rests on few hires is partly luck, so its share is discounted by ``n / (n + 1)``.
+    """
     ranking = F.struct(-F.col("score"), "department_id")
     share = F.max("score").cast("double") / F.sum("score").cast("double")
-    suggested = F.min_by("department_id", ranking).alias("suggested_id")
-    return F.struct(suggested, (share * certainty).alias("confidence")).alias("best")
+    evidence = F.min_by("hires", ranking)
+    return F.struct(
+        F.min_by("department_id", ranking).alias("suggested_id"),
+        (share * evidence / (evidence + 1)).alias("confidence"),
+    ).alias("best")
