@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starline.plans.backup.full import back_up
+from starline.plans.backup.full import back_up, copy_to_database
 from starline.plans.backup.restore import restore, restore_all
 from starline.plans.ingest.apply import RESPONSES, apply_requests, retry_rejects
 from starline.plans.maintenance.appends import BATCH_LOG, append_batches
@@ -20,6 +20,7 @@ from starline.schema import DIMENSION_DELETES, LAYOUTS, REPORT_YEAR, STAGED_HIRE
 from starline.session import build_session
 from starline.sources.avro import BackupFolder
 from starline.sources.extracts import STRICT
+from starline.sources.jdbc import Database
 from starline.sources.requests import read_requests
 from starline.sources.tables import open_tables, working_copy
 from starline.sources.warehouse import Warehouse
@@ -43,7 +44,7 @@ def _migrate(spark: SparkSession, args: Namespace) -> bool:
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
-    """Start a warehouse from Parquet tables or from a migrated extract."""
+    """Start a warehouse from Parquet tables, a database or a migrated extract."""
     tables = open_tables(spark, args.source)
     if args.extract is not None:
         tables = Migration(tables).tables(args.extract)
@@ -85,6 +86,11 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
     delete_parents(Warehouse(spark, args.warehouse), deletes)
 
 
+def _copy(spark: SparkSession, args: Namespace) -> None:
+    """Copy the tables to the database at a JDBC url."""
+    copy_to_database(open_tables(spark, args.source), Database(spark, args.url))
+
+
 def _backup(spark: SparkSession, args: Namespace) -> None:
     """Back up all tables to Avro."""
     tables, backups = open_tables(spark, args.source), BackupFolder(spark, args.backups)
@@ -136,6 +142,7 @@ def _parser() -> ArgumentParser:
     command(_retry, "warehouse")
     for change in (_append, _upsert, _delete):
         command(change, "source", "warehouse")
+    command(_copy, "source", "url")
     command(_backup, "source", "backups").add_argument("--true-timestamps", action="store_true")
     sub = command(_restore, "backups", "warehouse")
     sub.add_argument("--table", choices=TABLE_NAMES)

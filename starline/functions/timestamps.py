@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _HOUR = r"(?:[01]\d|2[0-3])"
 _SIXTY = r":[0-5]\d"
+_FRACTION = r"(?:\.\d{3}|\.\d{6})?"
+_OFFSET = rf"[+-]\d\d{_SIXTY}"
 
 ISO_TIME = (
-    rf"(?s)\A{_DATE}"
-    rf"(?:.{_HOUR}(?:{_SIXTY}(?:{_SIXTY}(?:\.\d{{3}}|\.\d{{6}})?)?)?"
-    rf"(?:[+-]\d\d{_SIXTY}(?:{_SIXTY})?)?)?\z"
+    rf"(?s)\A{_DATE}(?:.{_HOUR}(?:{_SIXTY}(?:{_SIXTY}{_FRACTION})?)?(?:{_OFFSET}(?:{_SIXTY})?)?)?\z"
 )
-BACKUP_TIME = rf"\A{_DATE}T{_HOUR}{_SIXTY}{_SIXTY}(?:\.\d{{6}})?[+-]\d\d{_SIXTY}\z"
+BACKUP_TIME = rf"\A{_DATE}T{_HOUR}{_SIXTY}{_SIXTY}(?:\.\d{{6}})?{_OFFSET}\z"
+# The usual ISO times, which the cast reads as they are, at half the cost.
+_FULL_ISO_TIME = rf"\A{_DATE}[T ]{_HOUR}{_SIXTY}{_SIXTY}{_FRACTION}(?:Z|{_OFFSET})?\z"
 
 
 def parse_iso_time(text: Column) -> Column:
@@ -33,8 +35,8 @@ def parse_iso_time(text: Column) -> Column:
         .when(F.substring(spelled, 17, 1) != ":", F.overlay(spelled, F.lit(":00"), 17, 0))
         .otherwise(spelled)
     )
-    canonical = F.overlay(with_seconds, F.lit("T"), 11)
-    return F.when(spelled.rlike(ISO_TIME), canonical.try_cast("timestamp"))
+    completed = F.when(spelled.rlike(ISO_TIME), F.overlay(with_seconds, F.lit("T"), 11))
+    return F.when(text.rlike(_FULL_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
 
 
 def format_backup_time(instant: Column) -> Column:

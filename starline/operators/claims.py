@@ -14,28 +14,24 @@ from starline.operators.projection import union_all
 from starline.sources.scratch import Scratch
 
 # At 255 characters per name, this many claims fit the memory of any task.
-SWEEP_LIMIT = 200_000
+SWEEP_LIMIT = 50_000
 
 
 def refused_requests(
-    claims: DataFrame, scratch: Scratch, sweep_limit: int = SWEEP_LIMIT
+    claims: DataFrame, at_most: int, scratch: Scratch, sweep_limit: int = SWEEP_LIMIT
 ) -> DataFrame:
-    """The ``request_id`` of each request that loses, given distinct ``(request_id, name)`` claims.
+    """The ``request_id`` of each loser, among ``at_most`` distinct ``(request_id, name)`` claims.
 
     Each distributed pass settles every request that waits on no unsettled earlier one, which is
-    nearly all of them. Chains would take a pass per link, so once the unsettled remainder has
-    been counted and found within ``sweep_limit`` it is finished in one ordered sweep.
+    nearly all of them. Chains would take a pass per link, so once the unsettled claims are known
+    to be within ``sweep_limit`` they are finished in one ordered sweep.
     """
-    refused = []
-    while True:
-        lost = F.col("lost")
-        blocked, unsettled = scratch.keep_measured(_blocked_claims(claims), F.count_if(~lost))
+    refused, lost = [], F.col("lost")
+    while at_most > sweep_limit:
+        blocked, at_most = scratch.keep_measured(_blocked_claims(claims), F.count_if(~lost))
         refused.append(blocked.where(lost).select("request_id"))
         claims = blocked.where(~lost).drop("lost")
-        if unsettled == 0:
-            return union_all(refused)
-        if unsettled <= sweep_limit:
-            return union_all([*refused, scratch.keep(_sweep(claims))])
+    return union_all([*refused, scratch.keep(_sweep(claims))])
 
 
 def _blocked_claims(claims: DataFrame) -> DataFrame:

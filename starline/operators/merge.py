@@ -41,11 +41,14 @@ def upsert(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFram
     return current.join(incoming, key, "left_anti").unionByName(incoming, allowMissingColumns=True)
 
 
-def unseen(rows: DataFrame, ledger: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is not in a ledger of work already done.
+def unseen(rows: DataFrame, ledger: DataFrame | None, key: str, *more_keys: str) -> DataFrame:
+    """The rows whose keys are not in a ledger of work already done, if there is one yet.
 
-    Only the ledger's entries within the range of the new keys are read. Keys mostly grow with
-    time, so Parquet statistics skip the history and an increment costs what it holds.
+    Only the ledger's entries within the range of ``key`` among the rows are read. Keys mostly grow
+    with time, so Parquet statistics skip the history, and often nothing is left to join with.
     """
+    if ledger is None:
+        return rows
     low, high = rows.agg(F.min(key), F.max(key)).first()
-    return rows.join(ledger.where(F.col(key).between(low, high)), key, "left_anti")
+    nearby = ledger.where(F.col(key).between(low, high))
+    return rows if nearby.isEmpty() else rows.join(nearby, [key, *more_keys], "left_anti")

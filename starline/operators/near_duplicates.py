@@ -17,9 +17,11 @@ from starline.functions.calendar import floor_div, time_slot
 from starline.operators.components import connected_components
 from starline.operators.groups import repeated_rows, salted_join, salts_in_group
 from starline.operators.intervals import number_runs
+from starline.operators.partitioning import spread
 from starline.sources.scratch import Scratch
 
-# The first sieve looks at this many slots together; only the last of them is looked at twice.
+# The sieve cuts texts into this many segments, and takes this many slots as one period.
+_SEGMENTS = 4
 _SLOTS_PER_PERIOD = 4
 
 
@@ -32,8 +34,8 @@ def near_duplicate_clusters(
     at most one inserted, deleted or replaced character. Returns ``id``, ``cluster_id`` (the
     smallest id) and ``cluster_size`` for each row that has a link.
     """
-    slotted = rows.withColumn("slot", time_slot(F.col("instant"), max_gap_seconds))
-    suspects = scratch.keep(slotted.join(_share_a_half(slotted, block), "id", "left_semi"))
+    slotted = spread(rows, "id").withColumn("slot", time_slot(F.col("instant"), max_gap_seconds))
+    suspects = scratch.keep(slotted.join(_sieve(slotted, block), "id"))
 
     # Equal texts in one slot are all linked, so any number of them is a single node.
     node_key = [*block, "text", "slot"]
@@ -43,6 +45,8 @@ def near_duplicate_clusters(
             F.min("instant").alias("first"),
             F.max("instant").alias("last"),
             F.count("*").alias("members"),
+            F.min("edit_from").alias("edit_from"),
+            F.max("edit_to").alias("edit_to"),
             salts_in_group("id"),
         )
     )
@@ -59,32 +63,51 @@ def near_duplicate_clusters(
     return salted_join(suspects, linked, node_key, "id").select("id", "cluster_id", "cluster_size")
 
 
-def _share_a_half(rows: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Ids that could have a link, found with about four hashes per row.
+def _sieve(rows: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The ids that could have a link, found with about six hashes per row.
 
-    One edit leaves the first or the last half of the shorter text intact. A row that shares
-    neither half with a row of its period has no link and needs no patterns. A hash collision can
-    only let a row through, never lose one.
+    One edit falls into one segment and leaves the text before and after it intact. A row that
+    shares no such remainder with another row of its period has no link. The segments for which it
+    shares one with a *different* text give ``edit_from`` and ``edit_to``, the only places where
+    it needs wildcards. A hash collision between remainders can only let a row through.
     """
     text, length, slot = F.col("text"), F.length("text"), F.col("slot")
-    # The other text may be as long as this one, or one character shorter.
-    halves = F.sequence(F.shiftright(F.greatest(length - 1, F.lit(0)), 1), F.shiftright(length, 1))
-    periods = F.sequence(floor_div(slot, _SLOTS_PER_PERIOD), floor_div(slot + 1, _SLOTS_PER_PERIOD))
-    ends = [F.left(text, F.col("half")), F.right(text, F.col("half"))]
-    keys = [F.xxhash64(*block, "period", F.lit(side), end) for side, end in enumerate(ends)]
+    segment, width = F.col("segment"), F.col("width")
+    # Segments are those of the shorter text, which is this one or one character shorter.
+    widths = [(size / _SEGMENTS).cast("int") for size in (length - 1, length)]
+    periods = [floor_div(reached, _SLOTS_PER_PERIOD) for reached in (slot, slot + 1)]
+    before, after = segment * width, (_SEGMENTS - 1 - segment) * width
+    remainder = F.xxhash64(*block, "period", segment, F.left(text, before), F.right(text, after))
     keyed = (
-        rows.withColumn("half", F.explode(halves))
-        .withColumn("period", F.explode(periods))
-        .select("id", F.explode(F.array(*keys)).alias("key"))
+        rows.withColumn("width", F.explode(F.sequence(*widths)))
+        .withColumn("period", F.explode(F.sequence(*periods)))
+        .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 1))))
+        .select(
+            "id",
+            remainder.alias("remainder"),
+            F.xxhash64(text).alias("spelling"),
+            before.alias("edit_from"),
+            (length - after).alias("edit_to"),
+        )
+    )
+    mixed = {"is_mixed": F.min("spelling") != F.max("spelling")}
+    return (
+        repeated_rows(keyed, ["remainder"], "id", mixed)
+        .groupBy("id")
+        .agg(
+            F.min(F.when(F.col("is_mixed"), F.col("edit_from"))).alias("edit_from"),
+            F.max(F.when(F.col("is_mixed"), F.col("edit_to"))).alias("edit_to"),
+        )
     )
-    return repeated_rows(keyed, ["key"], "id").select("id")
 
 
 def _links(nodes: DataFrame, block: Sequence[str], max_gap_seconds: int) -> DataFrame:
     """Edges from each node to the smallest node of each run of each pattern that it matches."""
     # A pattern is the place of its wildcard and the text around it. Even variants put the
-    # wildcard between two characters, odd ones on a character.
-    variants = F.sequence(F.lit(0), 2 * F.length("text"))
+    # wildcard between two characters, odd ones on a character. Variant 0 links equal texts.
+    last = F.least(2 * F.col("edit_to") + 1, 2 * F.length("text"))
+    edits = F.coalesce(F.sequence(2 * F.col("edit_from"), last), F.array())
+    variants = F.array_union(F.array(F.lit(0)), edits)
     cut, covered = F.shiftright("variant", 1), F.col("variant").bitwiseAND(1)
     matches = nodes.withColumn("variant", F.explode(variants)).withColumns(
         {"cut": cut, "around": F.overlay("text", F.lit(""), cut + 1, covered)}

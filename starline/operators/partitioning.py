@@ -1,0 +1,22 @@
+"""Keeping all cores busy on inputs that are small in bytes but costly per row."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+# Spark cuts files into splits of at least 4 MiB, while a fraction of that is worth a task here.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_BYTES_WORTH_A_TASK = 2**18
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out to more tasks, by ``keys`` if given, when their files leave most cores idle.
+
+    Anything larger has enough splits already and is returned as it is, without a shuffle.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // _BYTES_WORTH_A_TASK, cores)
+    if tasks < 2 or size / _SMALLEST_SPLIT_BYTES >= cores / 2:
+        return rows
+    return rows.repartition(tasks, *keys)

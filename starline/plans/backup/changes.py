@@ -44,6 +44,20 @@ def incremental_backup(spark: SparkSession, location: str, target: str | None =
     return spark.read.format(AVRO).load(target)
 
 
+def restore_from_increment(
+    spark: SparkSession, location: str, increment: str | None = None
+) -> DataFrame:
+    """Rebuild the hires from the landed full backup and the Avro folder ``increment``.
+
+    Without one, an increment is taken first, which rehearses the recovery of today's table.
+    """
+    if increment:
+        changes = spark.read.format(AVRO).load(increment)
+    else:
+        changes = incremental_backup(spark, location)
+    return apply_increment(landed_backup(open_tables(spark, location), HIRES), changes)
+
+
 def backup_consistency(spark: SparkSession, location: str) -> DataFrame:
     """Backed-up hires whose department or job the backup lacks. No rows means it can rebuild."""
     tables = open_tables(spark, location)

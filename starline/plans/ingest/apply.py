@@ -40,22 +40,22 @@ def stage_requests(
     draft: Draft, requests: DataFrame, specs: Sequence[TableSpec] = TABLES
 ) -> DataFrame | None:
     """Write the effects of ``requests`` to a draft, and return the hires that they added."""
-    if RESPONSES in draft:
-        requests = unseen(requests, draft[RESPONSES], "request_id")
+    requests = unseen(requests, draft.get(RESPONSES), "request_id")
     with Scratch(draft.spark) as scratch:
         verdicts = judge(requests, draft, scratch, specs)
+        refused = requests.join(verdicts.refusals, "request_id").distinct()
 
         def append_hires() -> DataFrame | None:
             if HIRES not in specs:
                 return None
-            hires = number_rows(verdicts.new_hires, ORIGIN, "id", draft.next_id(HIRES), scratch)
+            hires = number_rows(verdicts.new_hires(), ORIGIN, "id", draft.next_id(HIRES), scratch)
             return draft.append(HIRES.name, hires)
 
         def append_the_rest() -> None:
             logs = {
                 RESPONSES: verdicts.responses(),
                 REJECTED_RECORDS: verdicts.rejected_records(),
-                REFUSED_REQUESTS: requests.join(verdicts.refusals(), "request_id").distinct(),
+                REFUSED_REQUESTS: refused,
             }
             draft.append_all({**verdicts.new_parents, **logs})
 

@@ -29,6 +29,23 @@ def ingest_responses(spark: SparkSession, location: str) -> DataFrame:
     return _verdicts(spark, location).responses()
 
 
+def ingest_response_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The JSON ``document`` to send back for each request.
+
+    A committed request gets ``success``, ``message`` and its ``failed_records`` in the order sent;
+    these come from one body, so they fit one row again. Any other gets its status as ``detail``.
+    """
+    verdicts = _verdicts(spark, location)
+    in_order = F.sort_array(F.collect_list(F.struct("pos", "record_json")))["record_json"]
+    failed = verdicts.rejected_records().groupBy("request_id").agg(in_order.alias("records"))
+    records = F.transform(F.coalesce("records", F.array()), lambda text: F.parse_json(text))
+    answer = F.to_json(F.struct("success", "message", records.alias("failed_records")))
+    error = F.to_json(F.struct(F.col("status").alias("detail")))
+    document = F.when(F.col("status") == "committed", answer).otherwise(error)
+    responses = verdicts.responses().join(failed, "request_id", "left")
+    return responses.select("request_id", "status", document.alias("document"))
+
+
 def ingest_abort_causes(spark: SparkSession, location: str) -> DataFrame:
     """All records that make their request fail as a whole, and why."""
     return _verdicts(spark, location).abort_causes()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,22 +20,19 @@ from starline.functions.text import as_stored, too_long
 from starline.operators.claims import refused_requests
 from starline.operators.constraints import flag_missing_parents, lacks_a_parent
 from starline.operators.numbering import number_rows
-from starline.operators.projection import stack_tables
+from starline.operators.projection import stack_tables, union_all
 from starline.schema import DIMENSIONS, HIRES, TABLES, TableSpec
 from starline.session import for_each
 from starline.sources.requests import logged_records
 from starline.sources.scratch import Scratch
-from starline.sources.tables import ParquetFolder
-from starline.sources.warehouse import Snapshot
+from starline.sources.tables import Store
 
+# The others are time_type, reference_type, name_type, too_long and repeated_name.
 REJECTING_FLAWS = ("missing_field", "bad_timestamp", "unknown_reference")
-ABORTING_FLAWS = ("time_type", "reference_type", "name_type", "too_long", "repeated_name")
 
 # Where a record came from. New ids are given in this order.
 ORIGIN = ("request_id", "pos")
 
-_VERDICT = (*ORIGIN, "table_name", "refusal", "flaw", "record_json")
-
 
 @dataclass(frozen=True)
 class Verdicts:
@@ -42,20 +40,19 @@ class Verdicts:
 
     ``records`` has a row per record with its ``flaw``, and one with a null ``pos`` for each
     request without records. ``new_parents`` holds the accepted departments and jobs with their
-    ids, by table name, and ``new_hires`` the accepted hires, still without ids.
+    ids, by table name.
     """
 
     records: DataFrame
     new_parents: Mapping[str, DataFrame]
-    new_hires: DataFrame
+    scratch: Scratch
 
     def responses(self) -> DataFrame:
         """The answer to each request: its status, its counts and a message."""
-        flaw = F.col("flaw")
         counted = self.records.groupBy("request_id", "table_name", "refusal").agg(
-            F.count_if(F.isnotnull("pos") & flaw.isNull()).alias("accepted"),
-            F.count_if(flaw.isin(*REJECTING_FLAWS)).alias("rejected"),
-            F.count_if(flaw.isin(*ABORTING_FLAWS)).alias("aborting"),
+            F.count_if(F.isnotnull("pos") & F.isnull("flaw")).alias("accepted"),
+            F.count_if(~_aborts()).alias("rejected"),
+            F.count_if(_aborts()).alias("aborting"),
         )
         outcome = F.when(F.col("aborting") > 0, "aborted").otherwise("committed")
         committed, accepted = F.col("status") == "committed", F.col("accepted")
@@ -70,33 +67,38 @@ class Verdicts:
             F.when(committed, message).alias("message"),
         )
 
-    def rejected_records(self) -> DataFrame:
-        """The rejected records of committed requests, as sent and with a ``reason``."""
-        rejected = self.records.where(F.col("flaw").isin(*REJECTING_FLAWS))
-        return _outside_aborted(rejected, self.records).select(
-            *ORIGIN, "table_name", F.col("flaw").alias("reason"), "record_json"
-        )
-
     def abort_causes(self) -> DataFrame:
         """Every record that aborts its request, with the ``cause``."""
-        return _aborting(self.records).select(*ORIGIN, "table_name", F.col("flaw").alias("cause"))
+        aborting = self.records.where(_aborts())
+        return aborting.select(*ORIGIN, "table_name", F.col("flaw").alias("cause"))
 
+    @cached_property
     def refusals(self) -> DataFrame:
         """The requests that were not committed, each with the distinct ``reasons`` why."""
-        reason = F.coalesce("refusal", F.when(F.col("flaw").isin(*ABORTING_FLAWS), F.col("flaw")))
-        return (
+        reason = F.coalesce("refusal", F.when(_aborts(), F.col("flaw")))
+        return self.scratch.keep(
             self.records.select("request_id", reason.alias("reason"))
             .dropna(subset="reason")
             .groupBy("request_id")
             .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
         )
 
+    def rejected_records(self) -> DataFrame:
+        """The rejected records of committed requests, as sent and with a ``reason``."""
+        rejected = self._committed().dropna(subset="flaw")
+        return rejected.select(*ORIGIN, "table_name", F.col("flaw").alias("reason"), "record_json")
+
+    def new_hires(self) -> DataFrame:
+        """The accepted hires, still without ids."""
+        accepted = F.isnotnull("pos") & F.isnull("flaw") & (F.col("kind") == "other")
+        return self._committed().where(accepted).select(*HIRES.value_columns, *ORIGIN)
+
+    def _committed(self) -> DataFrame:
+        return self.records.join(self.refusals, "request_id", "left_anti")
+
 
 def judge(
-    requests: DataFrame,
-    tables: Snapshot | ParquetFolder,
-    scratch: Scratch,
-    specs: Sequence[TableSpec] = TABLES,
+    requests: DataFrame, tables: Store, scratch: Scratch, specs: Sequence[TableSpec] = TABLES
 ) -> Verdicts:
     """Judge each ``request_id`` once. Requests for stored tables outside ``specs`` are left out."""
     wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
@@ -106,15 +108,10 @@ def judge(
     )
     parents, new_parents = screened.where(for_parent).withColumn("flaw", F.col("field_flaw")), {}
     if parent_records:
-        parents, new_parents = _judge_parents(parents, tables, scratch)
+        parents, new_parents = _judge_parents(parents, parent_records, tables, scratch)
 
     others = _judge_hires(screened.where(~for_parent), new_parents)
-    flawless = others.where(F.isnotnull("pos") & F.isnull("flaw"))
-    return Verdicts(
-        records=others.select(*_VERDICT).unionByName(parents.select(*_VERDICT)),
-        new_parents=new_parents,
-        new_hires=_outside_aborted(flawless, others).select(*HIRES.value_columns, *ORIGIN),
-    )
+    return Verdicts(union_all([others, parents]), new_parents, scratch)
 
 
 def field_flaw() -> Column:
@@ -137,15 +134,11 @@ def name_flaw() -> Column:
     return F.when(F.isnotnull("pos"), flaw)
 
 
-def _aborting(records: DataFrame) -> DataFrame:
-    return records.where(F.col("flaw").isin(*ABORTING_FLAWS))
+def _aborts() -> Column:
+    return ~F.col("flaw").isin(*REJECTING_FLAWS)
 
 
-def _outside_aborted(rows: DataFrame, records: DataFrame) -> DataFrame:
-    return rows.join(_aborting(records).select("request_id"), "request_id", "left_anti")
-
-
-def _screen(records: DataFrame, tables: Snapshot | ParquetFolder) -> DataFrame:
+def _screen(records: DataFrame, tables: Store) -> DataFrame:
     """Check all that does not depend on other requests.
 
     Rendering JSON is slow, so it is done only for the few records that may end up rejected.
@@ -173,7 +166,7 @@ def _screen(records: DataFrame, tables: Snapshot | ParquetFolder) -> DataFrame:
 
 
 def _judge_parents(
-    records: DataFrame, tables: Snapshot | ParquetFolder, scratch: Scratch
+    records: DataFrame, count: int, tables: Store, scratch: Scratch
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """The department and job records with their flaws, and the accepted ones with their ids."""
     name = ["table_name", "name"]
@@ -182,13 +175,12 @@ def _judge_parents(
     same_name = Window.partitionBy("request_id", "name")
     repeats = F.col("pos") > F.min(F.when(own_flaw.isNull(), F.col("pos"))).over(same_name)
     flaw = F.coalesce(own_flaw, F.when(F.isnotnull("id") | repeats, "repeated_name"))
-    checked = scratch.keep(
-        records.join(stored, name, "left").withColumn("flaw", flaw).select(*_VERDICT, "name")
-    )
+    flagged = records.join(stored, name, "left").withColumn("flaw", flaw)
+    checked = scratch.keep(flagged.select(*ORIGIN, *name, "flaw", "record_json"))
 
-    viable = _outside_aborted(checked.where(F.isnull("flaw")), checked)
+    viable = checked.where(F.isnull("flaw")).join(checked.where(_aborts()), "request_id", "anti")
     claims = viable.select("request_id", F.concat_ws(":", *name).alias("name"))
-    accepted = viable.join(refused_requests(claims, scratch), "request_id", "left_anti")
+    accepted = viable.join(refused_requests(claims, count, scratch), "request_id", "left_anti")
 
     def numbered(spec: TableSpec) -> DataFrame:
         rows = accepted.where(F.col("table_name") == spec.name)

@@ -49,7 +49,7 @@ def append_batches(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     looked at again, so corrected rows come back under a new one.
     """
     draft = warehouse.begin()
-    fresh = unseen(staged, draft[BATCH_LOG], "batch_id") if BATCH_LOG in draft else staged
+    fresh = unseen(staged, draft.get(BATCH_LOG), "batch_id")
     with Scratch(draft.spark) as scratch:
         judged = scratch.keep(_judge_rows(fresh, staged, draft))
         batches = judged.groupBy("batch_id").agg(
@@ -73,18 +73,18 @@ def append_batches(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
 def _judge_rows(rows: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
     """Add a ``reason`` to ``rows``. An id belongs to its earliest complete row in ``staged``."""
     incomplete = any_null(HIRES.columns)
-    repeated = (
+    ids = (
         staged.where(~incomplete)
         .groupBy("id")
         .agg(F.min("row_no").alias("owner"), F.count("*").alias("copies"), salts_in_group("row_no"))
-        .where(F.col("copies") > 1)
     )
     stored = tables[HIRES.name].select("id", F.lit(True).alias("is_stored"))
-    looked_up = with_flaw(rows.where(~incomplete), HIRES, tables).join(stored, "id", "left")
+    disputed = ids.join(stored, "id", "left").where(F.col("is_stored") | (F.col("copies") > 1))
     key_flaw = first_label(
         {"stored_id": F.col("is_stored"), "repeated_id": F.col("owner") < F.col("row_no")}
     )
-    complete = salted_join(looked_up, repeated, ["id"], "row_no", "left").select(
+    checked = with_flaw(rows.where(~incomplete), HIRES, tables)
+    complete = salted_join(checked, disputed, ["id"], "row_no", "left").select(
         *rows.columns, F.coalesce("reason", key_flaw).alias("reason")
     )
     return complete.unionByName(rows.where(incomplete).withColumn("reason", F.lit("missing_value")))

@@ -3,32 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starline.operators.numbering import number_rows
-from starline.operators.projection import stack_tables
-from starline.schema import HIRES, STAGED_HIRES, TableSpec
+from starline.schema import HIRES, LONG, STAGED_HIRES, TABLES, TEXT, layout
+from starline.session import for_each
 from starline.sources.scratch import Scratch
-from starline.sources.tables import open_tables
+from starline.sources.tables import literal_rows, max_id, open_tables
 from starline.sources.warehouse import Warehouse
 
-ID_SEQUENCES = "id_sequences"
-
 
 def init_id_sequences(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Store each table's ``next_id``: its largest id plus 1, or its first id if it is empty.
+    """Start the id counters of the warehouse at ``target`` after the ids used at ``location``.
 
-    This is for loaders that write the tables themselves. A warehouse sets the same counters when
-    it is created and moves them with each commit.
+    Lists each table's ``max_id`` and the ``next_id`` that later loads will begin with, which for
+    an empty table is its declared first id.
     """
-    tables = open_tables(spark, location)
-
-    def counter(spec: TableSpec) -> DataFrame:
-        largest = F.max("id")
-        following = F.coalesce(largest + 1, F.lit(spec.first_id))
-        return tables[spec.name].agg(largest.alias("max_id"), following.alias("next_id"))
-
-    return Warehouse(spark, target).publish(ID_SEQUENCES, stack_tables(counter).coalesce(1))
+    tables, draft = open_tables(spark, location), Warehouse(spark, target).begin()
+    largest = for_each(spark, TABLES, lambda spec: max_id(tables[spec.name]))
+    for spec in TABLES:
+        draft.reserve_ids(spec.name, largest[spec])
+    stored = draft.commit()
+    counters = [
+        {"table_name": spec.name, "max_id": largest[spec], "next_id": stored.next_id(spec)}
+        for spec in TABLES
+    ]
+    return literal_rows(spark, counters, layout(table_name=TEXT, max_id=LONG, next_id=LONG))
 
 
 def assign_ids(spark: SparkSession, location: str) -> DataFrame:

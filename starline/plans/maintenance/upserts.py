@@ -46,9 +46,7 @@ def _stage_merge(draft: Draft, staged: DataFrame) -> None:
 
     def quarantine() -> None:
         invalid = checked.dropna(subset="reason")
-        if QUARANTINED_HIRES in draft:
-            invalid = unseen(invalid, draft[QUARANTINED_HIRES], "row_no")
-        draft.append(QUARANTINED_HIRES, invalid)
+        draft.append(QUARANTINED_HIRES, unseen(invalid, draft.get(QUARANTINED_HIRES), "row_no"))
 
     concurrently(draft.spark, merge, quarantine)
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starline.functions.free_form_times import parse_free_form_time
 from starline.functions.text import too_long
 from starline.operators.merge import differing_columns, packed
 from starline.operators.projection import aliased
@@ -39,7 +40,8 @@ def migrate_reject_log(spark: SparkSession, location: str, target: str | None =
     """Publish the incomplete records of all three files, in one log per extract that has any."""
     tables = open_tables(spark, location)
     records = {spec.name: parse_records(landed_lines(tables, spec), spec) for spec in TABLES}
-    return Warehouse(spark, target).publish(REJECT_LOG, rules.reject_log(records), ["extract_id"])
+    rejects = rules.reject_log(records).hint("rebalance", "extract_id")
+    return Warehouse(spark, target).publish(REJECT_LOG, rejects, ["extract_id"])
 
 
 def csv_column_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -63,10 +65,27 @@ def csv_column_profile(spark: SparkSession, location: str) -> DataFrame:
     )
 
 
+def free_form_time_preview(spark: SparkSession, location: str) -> DataFrame:
+    """Each spelling of a hire time that would abort a strict migration, and its free-form reading.
+
+    Look here before allowing free-form times: ``03/04/2021`` is read month first, and a null
+    ``hire_datetime`` would still abort the extract. ``records`` counts the complete records.
+    """
+    lines = landed_lines(open_tables(spark, location), HIRES)
+    return (
+        rules.of_shape(parse_records(lines, HIRES), "complete")
+        .where(F.isnull("hire_datetime"))
+        .groupBy("extract_id", F.col(cell("hire_datetime")).alias("time_text"))
+        .agg(F.count("*").alias("records"))
+        .withColumn("hire_datetime", parse_free_form_time(F.col("time_text")))
+    )
+
+
 def migration_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The complete hire records of any extract that are absent from the stored table or differ.
 
-    Cells are compared as typed values, and one that cannot be read or does not fit differs.
+    Cells are compared as typed values, and one that cannot be read or does not fit differs. An id
+    that very many lines repeat is a hot key on the outer side, which adaptive execution splits.
     """
     tables, values = open_tables(spark, location), HIRES.value_columns
     records = rules.of_shape(parse_records(landed_lines(tables, HIRES), HIRES), "complete")

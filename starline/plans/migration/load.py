@@ -76,7 +76,7 @@ def migrate(
 
     with Scratch(spark) as scratch:
         records = rules.parse_extracts(pending_lines, dialect, scratch)
-        rejects = _stamped(rules.reject_log(records), draft)
+        rejects = _stamped(rules.reject_log(records), draft).hint("rebalance", "extract_id")
         concurrently(
             spark,
             lambda: draft.append(REJECT_LOG, rejects, _BY_EXTRACT),
@@ -86,7 +86,7 @@ def migrate(
 
 
 def _check_and_load(records: rules.Records, draft: Draft) -> None:
-    found = draft.append(VIOLATIONS, _stamped(rules.violations(records), draft))
+    found = draft.append(VIOLATIONS, _stamped(rules.violations(records), draft).hint("rebalance"))
     summary = _stamped(rules.summarize(records, found), draft)
     if SUMMARY in draft:
         summary = summary.unionByName(draft[SUMMARY].join(summary, _BY_EXTRACT, "left_anti"))

@@ -62,6 +62,10 @@ class TableSpec:
         """Every column but the key; these are the keys that an inserted record must have."""
         return [column for column in self.columns if column != "id"]
 
+    def id_after(self, largest: int | None) -> int:
+        """The next id to generate, given the largest one so far, if there is any."""
+        return self.first_id if largest is None else largest + 1
+
     def columns_of(self, kind: DataType) -> list[str]:
         return [field.name for field in self.schema if field.dataType == kind]
 

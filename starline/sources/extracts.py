@@ -18,6 +18,7 @@ from starline.functions.cells import (
 from starline.functions.rules import any_null, first_label
 from starline.functions.text import as_stored, too_long
 from starline.functions.timestamps import parse_iso_time
+from starline.operators.partitioning import spread
 from starline.operators.projection import computed_once
 from starline.schema import INSTANT, LONG, TABLES, TEXT, TableSpec, layout
 from starline.session import configure, for_each
@@ -79,7 +80,7 @@ def parse_records(lines: DataFrame, spec: TableSpec, dialect: Dialect = STRICT)
     shape is ``blank`` (no record), ``wide`` (too many cells), ``incomplete`` or ``complete``.
     """
     cells = F.col("cells")
-    split = lines.withColumn("cells", split_cells(F.col("line")))
+    split = spread(lines).withColumn("cells", split_cells(F.col("line")))
     unquoted = split.withColumns(
         {cell(name): unquote(F.get(cells, place)) for place, name in enumerate(spec.columns)}
     )

@@ -1,10 +1,27 @@
-"""The few file operations that DataFrame readers and writers do not offer, on any Hadoop URI."""
+"""Writing Parquet, and the few file operations that DataFrames do not offer, on any Hadoop URI."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. Its caller records that it is complete, so it gets no marker file."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
+def write_measured(
+    rows: DataFrame, path: str, measure: Column, partition_by: Sequence[str] = ()
+) -> Any:
+    """Like ``write_parquet``, and return an aggregate that is taken in the same pass."""
+    observed = Observation()
+    write_parquet(rows.observe(observed, measure.alias("measure")), path, partition_by)
+    return observed.get["measure"]
 
 
 class Folder:

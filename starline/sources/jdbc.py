@@ -9,7 +9,7 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from starline.schema import INSTANT, LONG, MAX_NAME_LENGTH, TEXT, TableSpec, table_spec
 from starline.session import configure, is_local
@@ -25,13 +25,21 @@ STANDARD_TYPES = {
 # Derby counts UTF-16 units rather than characters, and has no zoned timestamps.
 DERBY_TYPES = {LONG: "BIGINT", TEXT: f"VARCHAR({2 * MAX_NAME_LENGTH})", INSTANT: "TIMESTAMP"}
 
+# A throwaway database needs neither a log file in the working folder nor to sync its disk writes.
+_EMBEDDED_SETTINGS = {
+    "derby.stream.error.method": "java.io.Writer.nullWriter",
+    "derby.system.durability": "test",
+    "derby.storage.pageSize": "16384",
+}
+
 
 def embedded_database_url(spark: SparkSession) -> str:
     """A new Derby database inside this process, for trying things out without a server."""
     if not is_local(spark):
         raise ValueError("pass a JDBC url: executors cannot reach an embedded database")
     location = new_location(spark, "database").removeprefix("file:")
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    for key, value in _EMBEDDED_SETTINGS.items():
+        spark._jvm.System.setProperty(key, value)
     return f"jdbc:derby:{location};create=true"
 
 
@@ -47,7 +55,7 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 8,
+        connections: int = 4,
     ) -> None:
         self.spark = configure(spark)
         self.url = url
@@ -57,6 +65,12 @@ class Database:
             DERBY_TYPES if url.startswith("jdbc:derby:") else STANDARD_TYPES
         )
 
+    def __contains__(self, name: str) -> bool:
+        with self._connect() as connection:
+            catalog = connection.getMetaData()
+            folded = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            return catalog.getTables(None, connection.getSchema(), folded, None).next()
+
     def __getitem__(self, name: str) -> DataFrame:
         spec = table_spec(name)
         cuts = self._balanced_cuts(spec)
@@ -67,15 +81,19 @@ class Database:
         rows = self.spark.read.jdbc(self.url, spec.name, predicates=ranges, properties=properties)
         return rows.coalesce(self.connections).to(spec.schema)
 
+    def stored_schema(self, name: str) -> StructType:
+        return self.spark.read.jdbc(self.url, name, properties=self.properties).schema
+
+    def next_id(self, spec: TableSpec) -> int:
+        return spec.id_after(self._max_id(spec))
+
     def create_table(self, spec: TableSpec) -> None:
-        """Create a table with its primary key, unless it exists."""
+        """Create a table with its primary key. One that exists keeps its own constraints."""
+        if spec.name in self:
+            return
         columns = ", ".join(f'"{f.name}" {self._types[f.dataType]} NOT NULL' for f in spec.schema)
-        with self._connect() as connection:
-            catalog = connection.getMetaData()
-            name = spec.name.upper() if catalog.storesUpperCaseIdentifiers() else spec.name
-            if not catalog.getTables(None, connection.getSchema(), name, None).next():
-                statement = f'CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ("id"))'
-                connection.createStatement().executeUpdate(statement)
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            statement.executeUpdate(f'CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ("id"))')
 
     def append(self, spec: TableSpec, rows: DataFrame, attempts: int = 3) -> None:
         """Insert the rows that the table does not hold yet, ``BATCH_SIZE`` at a time.
@@ -87,7 +105,7 @@ class Database:
         options = {"batchsize": str(BATCH_SIZE), **self.properties}
         for attempts_left in reversed(range(attempts)):
             missing = rows
-            if not self._is_empty(spec):
+            if self._max_id(spec) is not None:
                 missing = rows.join(self[spec.name], spec.columns, "left_anti")
             # Sorted, disjoint ranges keep the connections off each other's index pages.
             ranged = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
@@ -104,9 +122,10 @@ class Database:
             properties.setProperty(key, value)
         return closing(jvm.java.sql.DriverManager.getConnection(self.url, properties))
 
-    def _is_empty(self, spec: TableSpec) -> bool:
+    def _max_id(self, spec: TableSpec) -> int | None:
         with self._connect() as connection:
-            return _id_span(connection, spec, "1 = 1")[2] == 0
+            _, largest, rows = _id_span(connection, spec, "1 = 1")
+        return largest if rows else None
 
     def _balanced_cuts(self, spec: TableSpec) -> list[int]:
         """Ids that divide a table into similar parts, however its ids are spread.

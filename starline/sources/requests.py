@@ -14,8 +14,9 @@ from starline.functions.json_values import (
     json_whole_number,
     parse_enclosed,
 )
-from starline.functions.rules import any_of, first_label
+from starline.functions.rules import any_null, any_of, first_label
 from starline.functions.timestamps import parse_iso_time
+from starline.operators.partitioning import spread
 from starline.operators.projection import computed_once
 from starline.schema import HIRES, LAYOUTS, REQUESTS, TABLE_NAMES, TABLES, TableSpec
 from starline.session import configure
@@ -33,7 +34,7 @@ def split_requests(requests: DataFrame) -> DataFrame:
 
     ``refusal`` is ``malformed`` or ``unknown_table`` for a request that cannot be processed, and
     ``table_name`` is null for the former. Such requests, and those without records, get a single
-    row whose ``pos`` and ``record`` are null. Works on streams as well.
+    row whose ``pos`` and ``record`` are null.
     """
     body, document, data = F.col("body"), F.col("document"), F.col("data")
     opened = requests.withColumn("document", parse_enclosed(body)).withColumns(
@@ -70,22 +71,24 @@ def with_fields(records: DataFrame) -> DataFrame:
     ``hire_datetime`` its instant. ``lacks_key`` is true if a required key is absent, which a
     null value is not, and ``mistyped_reference`` if one is neither null nor a whole number.
     """
-    record = F.col("record")
+    record, keys = F.col("record"), [key.column for key in HIRES.foreign_keys]
     hire = F.when(F.col("table_name") == HIRES.name, record)
-    keys = [key.column for key in HIRES.foreign_keys]
-    fields = {
-        "name": json_string(by_table(lambda spec: record[spec.name_column])),
-        "time_text": json_string(hire["hire_datetime"]),
-        **{key: json_whole_number(hire[key]) for key in keys},
-        "lacks_key": by_table(lambda spec: any_of(record[k].isNull() for k in spec.value_columns)),
+    sent = {f"sent_{column}": hire[column] for column in HIRES.value_columns}
+    sent["sent_name"] = record[by_table(lambda spec: F.lit(spec.name_column))]
+    typed = {
+        "name": json_string(F.col("sent_name")),
+        "time_text": json_string(F.col("sent_hire_datetime")),
+        **{key: json_whole_number(F.col(f"sent_{key}")) for key in keys},
+        "lacks_key": F.when(hire.isNull(), F.isnull("sent_name")).otherwise(any_null(sent)),
     }
     derived = {
+        **{name: F.col(name) for name in typed},
         "hire_datetime": parse_iso_time(F.col("time_text")),
-        "mistyped_reference": any_of(F.isnull(key) & has_value(hire[key]) for key in keys),
+        "mistyped_reference": any_of(F.isnull(k) & has_value(F.col(f"sent_{k}")) for k in keys),
     }
-    return computed_once(records.withColumns(fields), {**{n: F.col(n) for n in fields}, **derived})
+    return computed_once(records.withColumns(sent).withColumns(typed), derived).drop(*sent)
 
 
 def logged_records(requests: DataFrame) -> DataFrame:
     """``split_requests`` and ``with_fields`` for a log, in which a request may be repeated."""
-    return with_fields(split_requests(requests.distinct()))
+    return with_fields(split_requests(spread(requests, "request_id").distinct()))

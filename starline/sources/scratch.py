@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starline.session import configure, is_local
-from starline.sources.files import Folder
+from starline.sources.files import Folder, write_measured, write_parquet
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,13 +55,13 @@ class Scratch(Folder):
     def keep(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Compute ``rows`` once and return them as read from disk."""
         path = self / uuid4().hex
-        rows.write.partitionBy(*partition_by).parquet(path)
+        write_parquet(rows, path, partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def keep_measured(
         self, rows: DataFrame, measure: Column, partition_by: Sequence[str] = ()
     ) -> tuple[DataFrame, Any]:
         """Like ``keep``, and also return an aggregate that is taken during the write."""
-        observed = Observation()
-        kept = self.keep(rows.observe(observed, measure.alias("measure")), partition_by)
-        return kept, observed.get["measure"]
+        path = self / uuid4().hex
+        value = write_measured(rows, path, measure, partition_by)
+        return self.spark.read.schema(rows.schema).parquet(path), value

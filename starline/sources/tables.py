@@ -14,15 +14,28 @@ from pyspark.sql.types import StructType
 from starline.schema import LAYOUTS, TABLES, TableSpec
 from starline.session import configure
 from starline.sources.files import Folder
-from starline.sources.warehouse import Snapshot, Warehouse
+from starline.sources.jdbc import Database
+from starline.sources.warehouse import Warehouse
 
 
 class Tables(Protocol):
-    """Tables by name: a Parquet folder, a warehouse snapshot, a database or a plain dict."""
+    """Tables by name: any ``Store``, or a plain dict of DataFrames."""
 
     def __getitem__(self, name: str, /) -> DataFrame: ...
 
 
+class Store(Tables, Protocol):
+    """A place where tables are kept: a Parquet folder, a warehouse snapshot or a database."""
+
+    def __contains__(self, name: str, /) -> bool: ...
+
+    def stored_schema(self, name: str) -> StructType:
+        """The schema that a table really has there, rather than the declared one."""
+
+    def next_id(self, spec: TableSpec) -> int:
+        """The id for the next generated row of a table."""
+
+
 class ParquetFolder:
     """Read-only tables kept as ``<location>/<name>.parquet``, each a file or a folder."""
 
@@ -37,17 +50,20 @@ class ParquetFolder:
         return self.spark.read.schema(LAYOUTS[name]).parquet(self.folder / f"{name}.parquet")
 
     def stored_schema(self, name: str) -> StructType:
-        """The schema inside a table's files, rather than the declared one."""
         return self.spark.read.parquet(self.folder / f"{name}.parquet").schema
 
     def next_id(self, spec: TableSpec) -> int:
-        """The id that follows the table's largest."""
-        largest = self[spec.name].agg(F.max("id")).first()[0]
-        return spec.first_id if largest is None else largest + 1
+        return spec.id_after(max_id(self[spec.name]))
+
+
+def max_id(rows: DataFrame) -> int | None:
+    return rows.agg(F.max("id")).first()[0]
 
 
-def open_tables(spark: SparkSession, location: str) -> Snapshot | ParquetFolder:
-    """Open the newest snapshot if ``location`` is a warehouse, else its plain Parquet tables."""
+def open_tables(spark: SparkSession, location: str) -> Store:
+    """Open a JDBC url, the newest snapshot of a warehouse, or a folder of plain Parquet tables."""
+    if str(location).startswith("jdbc:"):
+        return Database(spark, location)
     snapshot = Warehouse(spark, location).snapshot()
     return snapshot if snapshot.version else ParquetFolder(spark, location)
 
@@ -60,14 +76,13 @@ def working_copy(
 ) -> Warehouse:
     """A warehouse that starts as a written copy of ``tables``, with its id counters set.
 
-    If ``root`` already holds a warehouse it is opened as it is, so a repeated job resumes.
+    Tables that ``root`` already holds stay as they are, so a repeated job resumes.
     """
-    warehouse = Warehouse(spark, root)
-    if not warehouse.exists():
-        draft = warehouse.begin()
-        draft.replace_all({spec.name: tables[spec.name] for spec in specs})
+    draft = Warehouse(spark, root).begin()
+    if absent := [spec.name for spec in specs if spec.name not in draft]:
+        draft.replace_all({name: tables[name] for name in absent})
         draft.commit()
-    return warehouse
+    return draft.warehouse
 
 
 def empty_tables(spark: SparkSession) -> dict[str, DataFrame]:

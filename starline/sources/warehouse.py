@@ -13,13 +13,14 @@ from dataclasses import asdict, dataclass
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starline.schema import LAYOUTS, TABLE_NAMES, TEXT, TableSpec
 from starline.session import configure, for_each
 from starline.sources.commits import CommitLog
+from starline.sources.files import write_measured, write_parquet
 from starline.sources.scratch import new_location
 
 
@@ -30,7 +31,6 @@ class _Entry:
     schema: dict[str, Any]
     paths: list[str]
     version: int
-    max_id: int | None
 
 
 class Warehouse:
@@ -44,9 +44,6 @@ class Warehouse:
         self.root = str(root or new_location(spark, "warehouse")).rstrip("/")
         self.log = CommitLog(spark, self.root)
 
-    def exists(self) -> bool:
-        return self.log.last_version() > 0
-
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of one commit, by default the newest."""
         return Snapshot(self, self.log.last_version() if version is None else version)
@@ -70,7 +67,9 @@ class Snapshot:
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.version = version
-        self._entries = {name: _Entry(**e) for name, e in warehouse.log.read(version).items()}
+        document = warehouse.log.read(version)
+        self._entries = {name: _Entry(**e) for name, e in document.get("tables", {}).items()}
+        self._max_ids: dict[str, int] = document.get("max_ids", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
@@ -79,6 +78,10 @@ class Snapshot:
         rows = self.with_provenance(name)
         return rows.select(*LAYOUTS[name].names) if name in LAYOUTS else rows
 
+    def get(self, name: str) -> DataFrame | None:
+        """A table, or None if it has never been written."""
+        return self[name] if name in self else None
+
     def with_provenance(self, name: str) -> DataFrame:
         """A table along with the columns in which jobs noted where its rows came from."""
         if name not in self:
@@ -90,8 +93,7 @@ class Snapshot:
 
     def next_id(self, spec: TableSpec) -> int:
         """The id for the next generated row: above every id that the table has ever held."""
-        largest = self._entries[spec.name].max_id if spec.name in self else None
-        return spec.first_id if largest is None else largest + 1
+        return spec.id_after(self._max_ids.get(spec.name))
 
     def last_changed(self, name: str) -> int:
         """The version in which a table was last written, or 0 if it never was."""
@@ -145,30 +147,30 @@ class Draft(Snapshot):
         affected = self._read(name, sorted(touched)) if touched else rows.limit(0)
         self._write(name, edit(affected), untouched, ())
 
+    def reserve_ids(self, name: str, up_to: int | None) -> None:
+        """Move a table's counter past an id. Every write does so; a counter never moves back."""
+        if up_to is not None:
+            self._max_ids[name] = max(up_to, self._max_ids.get(name, up_to))
+
     def commit(self) -> Snapshot:
         """Publish all changes at once."""
-        document = {name: asdict(entry) for name, entry in self._entries.items()}
-        self.warehouse.log.commit(self.version + 1, document)
+        tables = {name: asdict(entry) for name, entry in self._entries.items()}
+        self.warehouse.log.commit(self.version + 1, {"tables": tables, "max_ids": self._max_ids})
         return self.warehouse.snapshot(self.version + 1)
 
     def _write(
         self, name: str, rows: DataFrame, kept: Sequence[str], partition_by: Sequence[str]
     ) -> DataFrame:
         path = f"write={uuid4().hex}"
-        before = self._entries.get(name)
-        observed = Observation() if name in TABLE_NAMES else None
-        watched = rows.observe(observed, F.max("id").alias("id")) if observed else rows
-        watched.write.partitionBy(*partition_by).parquet(f"{self.warehouse.root}/{name}/{path}")
-
-        ids = [before and before.max_id, observed and observed.get["id"]]
-        earlier = StructType.fromJson(before.schema) if before else StructType()
-        added = [field for field in rows.schema if field.name not in earlier.names]
-        self._entries[name] = _Entry(
-            schema=StructType([*earlier, *added]).jsonValue(),
-            paths=[*kept, path],
-            version=self.version + 1,
-            max_id=max((found for found in ids if found is not None), default=None),
-        )
+        target = f"{self.warehouse.root}/{name}/{path}"
+        if name in TABLE_NAMES:
+            self.reserve_ids(name, write_measured(rows, target, F.max("id"), partition_by))
+        else:
+            write_parquet(rows, target, partition_by)
+
+        earlier = StructType.fromJson(self._entries[name].schema) if name in self else StructType()
+        schema = StructType([*earlier, *(f for f in rows.schema if f.name not in earlier.names)])
+        self._entries[name] = _Entry(schema.jsonValue(), [*kept, path], self.version + 1)
         return self._read(name, [path])
 
 

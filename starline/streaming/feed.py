@@ -12,14 +12,6 @@ from pyspark.sql.types import StructType
 
 from starline.session import configure, is_local
 
-_STATE = "spark.sql.streaming.stateStore"
-_ON_DISK = {
-    f"{_STATE}.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
@@ -49,23 +41,17 @@ class Feed:
 
 
 @contextmanager
-def state_settings(spark: SparkSession, grows: bool) -> Iterator[None]:
-    """Settings for a stateful query that is started inside the block; it keeps a copy of them.
+def sized_state(spark: SparkSession) -> Iterator[None]:
+    """Start a stateful query inside this block; it keeps its number of partitions for life.
 
-    State that ``grows`` with the stream goes to RocksDB rather than the heap. State partitions are
-    never coalesced, so a local session gets no more of them than it has cores.
+    State partitions are never coalesced, so a local session gets no more than it has cores. A
+    cluster keeps its configured number.
     """
-    settings = dict(_ON_DISK) if grows else {}
+    key = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(key)
     if is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    before = {key: spark.conf.get(key, None) for key in settings}
+        spark.conf.set(key, min(int(configured), spark.sparkContext.defaultParallelism))
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.conf.set(key, configured)

@@ -6,26 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starline.operators.merge import unseen
+from starline.operators.projection import union_all
 from starline.plans.ingest.rules import field_flaw
 from starline.schema import LAYOUTS, REQUESTS
-from starline.sources.requests import split_requests, with_fields
+from starline.sources.requests import logged_records
 from starline.sources.tables import open_tables
 from starline.sources.warehouse import Warehouse
-from starline.streaming.feed import Feed, state_settings
-from starline.streaming.replay import INCREMENTS, replay, scattered_by
+from starline.streaming.feed import Feed
+from starline.streaming.replay import INCREMENTS, replay, scattered
 
 REQUEST_HEALTH = "request_health"
+REQUEST_FIGURES = "request_figures"
 
+FIGURES = ("requests", "malformed", "unknown_table", "records", "missing_field", "bad_timestamp")
 
-def hourly_health(requests: DataFrame) -> DataFrame:
-    """Per UTC hour: the requests, the unreadable ones, and the records with gaps or bad times.
 
-    Each ``request_id`` counts once. Works on a log as well as on a stream.
-    """
-    records = with_fields(split_requests(requests.dropDuplicates(["request_id"])))
+def request_figures(requests: DataFrame) -> DataFrame:
+    """What each distinct request adds to the figures of the UTC hour in which it was received."""
     refusal, flaw = F.col("refusal"), field_flaw()
-    return records.groupBy(F.date_trunc("hour", "received_at").alias("hour_start")).agg(
-        F.count_if(F.isnull("pos") | (F.col("pos") == 0)).alias("requests"),
+    hour = F.date_trunc("hour", "received_at").alias("hour_start")
+    return logged_records(requests).groupBy("request_id", hour).agg(
+        F.lit(1).cast("long").alias("requests"),
         F.count_if(refusal == "malformed").alias("malformed"),
         F.count_if(refusal == "unknown_table").alias("unknown_table"),
         F.count("pos").alias("records"),
@@ -34,19 +36,27 @@ def hourly_health(requests: DataFrame) -> DataFrame:
     )
 
 
-def start_request_health(reports: Warehouse, feed: Feed) -> StreamingQuery:
-    """Publish the table of hours after each increment, correcting the hours that got late rows.
+def update_health(reports: Warehouse, requests: DataFrame) -> None:
+    """Add the requests not counted before to the table of hours.
 
-    Rows are logged days late, and a watermark would drop them. The price is one key of state per
-    request, which is kept on disk.
+    Rows are logged twice and days late, which a watermark would get wrong. So the figures of each
+    request are kept, in the same commit, and serve as the record of what has been counted.
     """
+    draft = reports.begin()
+    fresh = unseen(requests, draft.get(REQUEST_FIGURES), "request_id")
+    parts = [draft.append(REQUEST_FIGURES, request_figures(fresh))]
+    if REQUEST_HEALTH in draft:
+        parts.append(draft[REQUEST_HEALTH])
+    totals = [F.sum(name).alias(name) for name in FIGURES]
+    draft.replace(REQUEST_HEALTH, union_all(parts).groupBy("hour_start").agg(*totals))
+    draft.commit()
 
-    def publish(hours: DataFrame, _batch_id: int) -> None:
-        reports.publish(REQUEST_HEALTH, hours)
 
-    hours = hourly_health(feed.read(reports.spark, LAYOUTS[REQUESTS]))
-    with state_settings(reports.spark, grows=True):
-        return feed.start(hours.writeStream.outputMode("complete").foreachBatch(publish), "health")
+def start_request_health(reports: Warehouse, feed: Feed) -> StreamingQuery:
+    """Keep the table of hours current as request files arrive, correcting hours with late rows."""
+    requests = feed.read(reports.spark, LAYOUTS[REQUESTS])
+    writer = requests.writeStream.foreachBatch(lambda batch, _: update_health(reports, batch))
+    return feed.start(writer, "health")
 
 
 def stream_request_health(
@@ -55,6 +65,6 @@ def stream_request_health(
     """Stream the request log through the health monitor, and give its final table of hours."""
     reports = Warehouse(spark, target)
     log = open_tables(spark, location)[REQUESTS]
-    for feed in replay(log, scattered_by("request_id", increments), increments):
+    for feed in replay(scattered(log, "request_id", increments), increments):
         start_request_health(reports, feed).awaitTermination()
     return reports.snapshot()[REQUEST_HEALTH]

@@ -33,8 +33,7 @@ def start_ingest(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 def replay_requests(tables: Tables, increments: int) -> Iterator[Feed]:
     """Deliver a request log in the order in which the requests were taken."""
-    log = tables[REQUESTS]
-    return replay(log, in_order_of(log, "request_id", increments), increments)
+    return replay(in_order_of(tables[REQUESTS], "request_id", increments), increments)
 
 
 def stream_ingest(

@@ -7,20 +7,24 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from starline.functions.rules import first_label
 from starline.operators.constraints import flag_missing_parents, lacks_a_parent
+from starline.operators.merge import unseen
 from starline.plans.maintenance.upserts import merge_staged
-from starline.schema import HIRES, LAYOUTS, LONG, STAGED_HIRES, TEXT, layout
-from starline.sources.extracts import STRICT, Dialect, landed_lines, parse_records, unreadable_cells
-from starline.sources.scratch import new_location
+from starline.schema import HIRES, LAYOUTS, STAGED_HIRES
+from starline.session import concurrently
+from starline.sources.extracts import LINES, STRICT, Dialect, parse_records, unreadable_cells
+from starline.sources.scratch import Scratch
 from starline.sources.tables import Tables, open_tables, working_copy
 from starline.sources.warehouse import Warehouse
-from starline.streaming.feed import Feed, state_settings
-from starline.streaming.replay import INCREMENTS, replay, scattered_by
+from starline.streaming.feed import Feed
+from starline.streaming.replay import INCREMENTS, replay, scattered
 
-LANDING = StructType([*layout(extract_id=LONG), *HIRES.schema])
+LANDED_HIRES = "landed_hires"
+BAD_LINES = "quarantined_lines"
+
+LANDED_COLUMNS = ("extract_id", *HIRES.columns)
 
 
 def start_upserts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -40,7 +44,7 @@ def stream_upsert_hires(
     """Stream the staged hires into a copy of the tables, and list the hires with their source."""
     tables = open_tables(spark, location)
     warehouse = working_copy(spark, tables, target)
-    for feed in replay(tables[STAGED_HIRES], scattered_by("row_no", increments), increments):
+    for feed in replay(scattered(tables[STAGED_HIRES], "row_no", increments), increments):
         start_upserts(warehouse, feed).awaitTermination()
     return warehouse.snapshot().with_provenance(HIRES.name).select(*HIRES.columns, "source_row_no")
 
@@ -57,36 +61,53 @@ def screen_lines(lines: DataFrame, parents: Tables, dialect: Dialect = STRICT) -
     return flag_missing_parents(records, HIRES, parents).withColumn("reason", reason)
 
 
-def start_csv_load(
-    spark: SparkSession, parents: Tables, feed: Feed, target: str, dialect: Dialect = STRICT
-) -> list[StreamingQuery]:
-    """Land the hire CSV files dropped into the feed's ``extract_id=<n>`` folders.
+def land_lines(
+    landing: Warehouse, lines: DataFrame, parents: Tables, dialect: Dialect = STRICT
+) -> None:
+    """Append good records to the landing table and bad lines to the quarantine, in one commit.
 
-    Good records go to ``<target>/landing`` and bad lines to ``<target>/quarantine``, each through
-    a file sink, which writes an increment exactly once. A record equal to one that has landed is
-    dropped however late it comes, so the keys are kept on disk without a watermark.
+    The tables are their own memory: a record equal to one that has landed is dropped, however late
+    it comes, and the lines of a ``source_file`` are quarantined only once.
     """
-    arriving = replace(feed, file_format="text").read(spark, layout(line=TEXT, extract_id=LONG))
-    records, reason = screen_lines(arriving, parents, dialect), F.col("reason")
-    outputs = {
-        "landing": records.where(reason.isNull()).select(*LANDING.names).dropDuplicates(),
-        "quarantine": records.where(reason.isNotNull()).select("extract_id", "line", reason),
-    }
-    with state_settings(spark, grows=True):
-        return [
-            feed.start(rows.writeStream.format("parquet").option("path", f"{target}/{name}"), name)
-            for name, rows in outputs.items()
-        ]
+    draft, is_bad = landing.begin(), F.isnotnull("reason")
+    screened = screen_lines(lines, parents, dialect).select(
+        *LANDED_COLUMNS, "source_file", F.when(is_bad, F.col("line")).alias("line"), "reason"
+    )
+    with Scratch(draft.spark) as scratch:
+        records = scratch.keep(screened)
+
+        def land() -> None:
+            good = records.where(~is_bad).select(*LANDED_COLUMNS).distinct()
+            new = unseen(good, draft.get(LANDED_HIRES), *HIRES.columns, "extract_id")
+            draft.append(LANDED_HIRES, new)
+
+        def quarantine() -> None:
+            bad = records.where(is_bad).select("source_file", "extract_id", "line", "reason")
+            draft.append(BAD_LINES, unseen(bad, draft.get(BAD_LINES), "source_file"))
+
+        concurrently(draft.spark, land, quarantine)
+    draft.commit()
+
+
+def start_csv_load(
+    landing: Warehouse, parents: Tables, feed: Feed, dialect: Dialect = STRICT
+) -> StreamingQuery:
+    """Land the hire CSV files that are dropped into the feed's ``extract_id=<n>`` folders."""
+
+    def land(lines: DataFrame, _batch_id: int) -> None:
+        land_lines(landing, lines, parents, dialect)
+
+    arriving = replace(feed, file_format="text").read(landing.spark, LINES)
+    located = arriving.withColumn("source_file", F.col("_metadata.file_path"))
+    return feed.start(located.writeStream.foreachBatch(land), "landing")
 
 
 def stream_csv_load(
     spark: SparkSession, location: str, target: str | None = None, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Stream the landed hire lines through the CSV load as files, and list what it landed."""
-    tables = open_tables(spark, location)
-    target = target or new_location(spark, "landing")
-    lines, increment = landed_lines(tables, HIRES), scattered_by("line", increments)
-    for feed in replay(lines, increment, increments, "text", ["extract_id"]):
-        for query in start_csv_load(spark, tables, feed, target):
-            query.awaitTermination()
-    return spark.read.schema(LANDING).parquet(f"{target}/landing")
+    """Stream the hire lines at ``location`` through the CSV load as files, and list what landed."""
+    tables, landing = open_tables(spark, location), Warehouse(spark, target)
+    lines = scattered(tables[f"{HIRES.name}_csv"], "line_id", increments).drop("line_id")
+    for feed in replay(lines, increments, "text", ["extract_id"]):
+        start_csv_load(landing, tables, feed).awaitTermination()
+    return landing.snapshot()[LANDED_HIRES]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starline.sources.scratch import Scratch
@@ -13,33 +13,30 @@ from starline.streaming.feed import Feed
 INCREMENTS = 3
 
 
-def in_order_of(rows: DataFrame, key: str, increments: int = INCREMENTS) -> Column:
-    """Number increments of similar size so that each holds only higher keys than those before."""
+def in_order_of(rows: DataFrame, key: str, increments: int) -> DataFrame:
+    """Cut rows into increments of similar size, each with higher keys than those before it."""
     levels = [step / increments for step in range(1, increments + 1)]
     cuts = rows.agg(F.percentile_approx(key, levels)).first()[0] or []
-    return sum(((F.col(key) > cut).cast("int") for cut in cuts[:-1]), F.lit(0))
+    passed = [(F.col(key) > cut).cast("int") for cut in cuts[:-1]]
+    return rows.withColumn("increment", sum(passed, F.lit(0)))
 
 
-def scattered_by(key: str, increments: int = INCREMENTS) -> Column:
-    """Number increments without a look at the rows, for jobs to which order does not matter."""
-    return F.pmod(F.xxhash64(key), F.lit(increments))
+def scattered(rows: DataFrame, key: str, increments: int) -> DataFrame:
+    """Cut rows into increments without a pass over them, where order does not matter."""
+    return rows.withColumn("increment", F.pmod(F.xxhash64(key), F.lit(increments)))
 
 
 def replay(
-    rows: DataFrame,
-    increment: Column,
-    increments: int = INCREMENTS,
-    file_format: str = "parquet",
-    partition_by: Sequence[str] = (),
+    rows: DataFrame, increments: int, file_format: str = "parquet", partition_by: Sequence[str] = ()
 ) -> Iterator[Feed]:
-    """Deliver all rows, one increment at a time, and yield the feed after each delivery.
+    """Deliver all rows, one ``increment`` at a time, and yield the feed after each delivery.
 
     The caller runs its job to completion each time, so the job also restarts from its checkpoint
     between increments. An increment without rows arrives as an empty file.
     """
     with Scratch(rows.sparkSession) as scratch:
-        writer = rows.withColumn("increment", increment).write.format(file_format)
-        writer.partitionBy("increment", *partition_by).save(scratch / "waiting")
+        folders = ["increment", *partition_by]
+        rows.write.format(file_format).partitionBy(*folders).save(scratch / "waiting")
         scratch.create_folder("arrived")
         for number in range(increments):
             folder = f"increment={number}"
@@ -47,5 +44,5 @@ def replay(
                 scratch.move(f"waiting/{folder}", f"arrived/{folder}")
             else:
                 path = "/".join(["arrived", folder, *(f"{name}=0" for name in partition_by)])
-                rows.drop(*partition_by).limit(0).write.format(file_format).save(scratch / path)
+                rows.drop(*folders).limit(0).write.format(file_format).save(scratch / path)
             yield Feed(scratch / "arrived", scratch / "progress", file_format)

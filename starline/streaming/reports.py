@@ -12,9 +12,9 @@ from starline.plans.reporting.rankings import above_average, count_hires, mean_h
 from starline.schema import HIRES, LAYOUTS, REPORT_YEAR, REQUESTS
 from starline.sources.tables import Tables, open_tables, working_copy
 from starline.sources.warehouse import Warehouse
-from starline.streaming.feed import Feed, state_settings
+from starline.streaming.feed import Feed, sized_state
 from starline.streaming.ingest import replay_requests
-from starline.streaming.replay import INCREMENTS, replay, scattered_by
+from starline.streaming.replay import INCREMENTS, replay, scattered
 
 QUARTER_REPORT = "quarter_report"
 ABOVE_AVERAGE = "departments_above_average"
@@ -33,7 +33,7 @@ def start_quarter_report(
         reports.publish(QUARTER_REPORT, named_report(counts, parents))
 
     counts = count_quarters(feed.read(reports.spark, HIRES.schema), year)
-    with state_settings(reports.spark, grows=False):
+    with sized_state(reports.spark):
         return feed.start(counts.writeStream.outputMode("complete").foreachBatch(publish), "report")
 
 
@@ -47,7 +47,7 @@ def stream_hires_by_quarter(
     """Stream the stored hires through the live quarter report, and give its final state."""
     tables = open_tables(spark, location)
     reports = Warehouse(spark, target)
-    for feed in replay(tables[HIRES.name], scattered_by("id", increments), increments):
+    for feed in replay(scattered(tables[HIRES.name], "id", increments), increments):
         start_quarter_report(reports, tables, feed, year).awaitTermination()
     return reports.snapshot()[QUARTER_REPORT]
 
@@ -69,7 +69,8 @@ def start_ingest_with_ranking(
         else:
             before = draft[counts_table]
         added = count_hires(stage_requests(draft, requests), year, "department_id")
-        total = before.unionByName(added).groupBy("department_id").agg(F.sum("hired").alias("hired"))
+        both = before.unionByName(added)
+        total = both.groupBy("department_id").agg(F.sum("hired").alias("hired"))
         leaders = above_average(draft.replace(counts_table, total), draft)
         draft.replace(ABOVE_AVERAGE, leaders.select("id", "department", "hired", mean_hires()))
         draft.commit()

@@ -19,7 +19,7 @@ from starline.schema import LAYOUTS, REQUESTS
 from starline.sources.tables import open_tables
 from starline.sources.warehouse import Warehouse
 from starline.streaming.feed import Feed
-from starline.streaming.replay import INCREMENTS, replay, scattered_by
+from starline.streaming.replay import INCREMENTS, replay, scattered
 
 BURSTS = "request_bursts"
 SENDS = "request_sends"
@@ -35,11 +35,10 @@ def collapse_retries(
     same commit and counts once. Requests without a body are left out.
     """
     draft = warehouse.begin()
-    fresh = requests.dropna(subset="body")
-    if SENDS in draft:
-        fresh = unseen(fresh, draft[SENDS], "request_id")
+    requests = requests.dropna(subset="body")
     digest = F.unhex(F.sha2("body", 256)).alias("digest")
-    sends = draft.append(SENDS, fresh.select("request_id", "received_at", digest).distinct())
+    arrived = requests.select("request_id", "received_at", digest).distinct()
+    sends = draft.append(SENDS, unseen(arrived, draft.get(SENDS), "request_id"))
     slot = time_slot(F.col("received_at"), max_gap_seconds).alias("slot")
     new_spans = sends.groupBy("digest", slot).agg(
         F.min("request_id").alias("request_id"),
@@ -50,7 +49,7 @@ def collapse_retries(
 
     def merged_with(*stored: DataFrame) -> DataFrame:
         bursts = _chain(union_all([new_spans, *stored]), max_gap_seconds)
-        bodies = union_all([fresh, *stored]).select("request_id", "body")
+        bodies = union_all([requests, *stored]).select("request_id", "body")
         return bursts.join(bodies.dropDuplicates(["request_id"]), "request_id")
 
     if BURSTS in draft:
@@ -91,7 +90,7 @@ def stream_drop_retries(
     """Stream the request log through the retry filter, and describe each burst."""
     warehouse = Warehouse(spark, target)
     log = open_tables(spark, location)[REQUESTS]
-    for feed in replay(log, scattered_by("request_id", increments), increments):
+    for feed in replay(scattered(log, "request_id", increments), increments):
         start_dropping_retries(warehouse, feed).awaitTermination()
     bursts = warehouse.snapshot()[BURSTS]
     return bursts.select("request_id", "first_received", "last_received", "attempts")

@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from starline.plans.backup import changes, full, restore
+from starline.plans.reporting.quarters import hires_by_quarter
 from starline.schema import HIRES
-from starline.sources.avro import AVRO, BackupFolder, landed_backup
+from starline.sources.avro import AVRO, BackupFolder
 from starline.sources.jdbc import Database, embedded_database_url
-from starline.sources.tables import empty_tables, open_tables, working_copy
+from starline.sources.tables import empty_tables, working_copy
 from tests.support import company
 from tests.support.company import JUNE, contents
 from tests.support.data import Dataset, assert_matches_sql, assert_same_rows, frame, tuples
@@ -107,9 +108,11 @@ def test_drill_fails_if_the_tables_cannot_be_rebuilt(spark, tmp_path):
         restore.backup_restore_drill(spark, data.path)
 
 
-def test_full_backup_plus_increment_is_the_stored_table(spark, data):
-    before = landed_backup(open_tables(spark, data.path), HIRES)
-    rebuilt = changes.apply_increment(before, changes.incremental_backup(spark, data.path))
+def test_written_increment_rebuilds_a_lost_table(spark, datasets, tmp_path):
+    data = datasets("awkward-1")
+    changes.incremental_backup(spark, data.path, f"{tmp_path}/increment")
+    lost = Dataset.write(tmp_path, hired_employees_backup=data["hired_employees_backup"])
+    rebuilt = changes.restore_from_increment(spark, lost.path, f"{tmp_path}/increment")
     assert_same_rows(tuples(rebuilt), data[HIRES.name])
 
 
@@ -126,6 +129,13 @@ def test_database_load_resumes_and_can_be_backed_up(spark, warehouse, database,
     assert contents(backups.read()) == company.TABLES
 
 
+def test_queries_take_a_database_url_as_their_location(spark, warehouse, database):
+    full.copy_to_database(warehouse.snapshot(), database)
+    for query in (hires_by_quarter, full.describe_columns):
+        assert tuples(query(spark, database.url)) == tuples(query(spark, warehouse.root))
+    assert database.next_id(HIRES) == 9
+
+
 def test_write_repeated_after_its_commit_doubles_nothing(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *args: (write(*args), write(*args)))

@@ -74,6 +74,16 @@ def test_responses(spark, data):
     )
 
 
+def test_response_documents(spark, data):
+    model, expected = models.Ingest(data), []
+    for request_id, _, status, success, _, _, message in model.responses:
+        failed = [row[-1] for row in model.rejected if row[0] == request_id]
+        answer = {"success": success, "message": message, "failed_records": failed}
+        expected.append((request_id, status, answer if message else {"detail": status}))
+    rows = sorted(tuples(dry_runs.ingest_response_documents(spark, data.path)))
+    assert [(*row[:2], json.loads(row.document)) for row in rows] == expected
+
+
 def test_abort_causes(spark, data):
     assert_result(
         dry_runs.ingest_abort_causes(spark, data.path),

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from starline.plans.ingest.apply import apply_requests
-from starline.plans.maintenance import appends, deletes, layout, upserts
+from starline.plans.maintenance import appends, deletes, ids, layout, upserts
 from starline.plans.reporting.quarters import quarter_report
 from starline.schema import HIRES
 from starline.sources.warehouse import Warehouse
@@ -96,6 +96,14 @@ def test_cascade_is_atomic_and_deleted_ids_are_not_reused(spark, warehouse, stop
     assert [row.id for row in after[HIRES.name]] == [1, 2, 3, 4, 5, 6, 7, 9]
 
 
+def test_later_loads_go_on_from_the_stored_counters(spark, warehouse, tmp_path):
+    elsewhere = Dataset.write(tmp_path / "old", jobs=[(70, "Pilot")], departments=[(1, "Sales")])
+    ids.init_id_sequences(spark, elsewhere.path, warehouse.root)
+    log = [request(1, "jobs", {"job": "Cook"}), request(2, "departments", {"department": "Design"})]
+    after = contents(apply_requests(warehouse, frame(spark, "insert_requests", log)))
+    assert (after["jobs"][-1], after["departments"][-1]) == ((71, "Cook"), (5, "Design"))
+
+
 def test_layout_sorts_files_and_opens_only_the_year_asked_for(spark, datasets, tmp_path):
     data, target = datasets("sf0.001"), tmp_path / "hires"
     layout.table_layout(spark, data.path, str(target))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starline.operators.claims import SWEEP_LIMIT, refused_requests
-from starline.operators.components import connected_components
+from starline.operators.components import FINISH_LIMIT, connected_components
 from starline.operators.gaps import missing_ranges
 from starline.operators.groups import repeated_rows
 from starline.operators.numbering import number_rows
@@ -48,7 +48,7 @@ def test_numbers_are_dense_across_partitions_for_lopsided_keys(spark, scratch, a
     assert sorted(tuples(numbered)) == list(enumerate(keys, 2**33))
 
 
-@pytest.mark.parametrize("sweep_limit", [0, SWEEP_LIMIT])
+@pytest.mark.parametrize("sweep_limit", [0, 200, SWEEP_LIMIT])
 def test_claims_are_settled_as_if_one_by_one(spark, scratch, sweep_limit):
     random = Random(2)
     wanted = [random.sample(range(150), random.randint(1, 3)) for _ in range(200)]
@@ -60,23 +60,25 @@ def test_claims_are_settled_as_if_one_by_one(spark, scratch, sweep_limit):
         else:
             expected.add(request_id)
     ids, names = zip(*((id_, str(name)) for id_, names in enumerate(wanted) for name in names))
-    refused = refused_requests(table(spark, request_id=ids, name=names), scratch, sweep_limit)
+    claims = table(spark, request_id=ids, name=names)
+    refused = refused_requests(claims, len(ids), scratch, sweep_limit)
     assert {row.request_id for row in tuples(refused)} == expected
 
 
 def test_long_chain_of_claims_alternates(spark, scratch):
     name = F.explode(F.array("id", F.col("id") + 1).cast("array<string>"))
     claims = spark.range(20_000).select(F.col("id").alias("request_id"), name.alias("name"))
-    refused = refused_requests(claims, scratch)
+    refused = refused_requests(claims, 40_000, scratch)
     assert {row.request_id for row in tuples(refused)} == set(range(1, 20_000, 2))
 
 
-def test_components_of_chains_stars_and_cycles(spark, scratch):
+@pytest.mark.parametrize("finish_limit", [0, 300, FINISH_LIMIT])
+def test_components_of_chains_stars_and_cycles(spark, scratch, finish_limit):
     chain = [(n, n + 1) for n in range(500)]
     star = [(1999, n) for n in range(1000, 1200)]
     cycle = [(3000, 3001), (3001, 3002), (3002, 3000), (3002, 3000)]
     a, b = zip(*chain, *star, *cycle)
-    labels = tuples(connected_components(table(spark, a=a, b=b), scratch))
+    labels = tuples(connected_components(table(spark, a=a, b=b), scratch, finish_limit))
     assert sorted(node for node, _ in labels) == sorted({*a, *b})
     assert len({component for _, component in labels}) == 3
     assert all(node // 1000 == component // 1000 for node, component in labels)

@@ -87,7 +87,7 @@ def test_csv_load_lands_or_quarantines_every_record(spark, data, tmp_path):
         "department_id bigint, job_id bigint",
         set(landed),
     )
-    quarantine = spark.read.schema("reason string").parquet(f"{tmp_path}/quarantine")
+    quarantine = Warehouse(spark, tmp_path).snapshot()[loads.BAD_LINES]
     assert quarantine.dropna().count() == len(records) - len(landed)
 
 
@@ -171,13 +171,15 @@ def test_late_older_row_never_overwrites_a_newer_one(warehouse, feed, deliver, s
     assert [row.row_no for row in tuples(after[QUARANTINED_HIRES])] == [21]
 
 
-def test_csv_repeat_is_dropped_after_a_restart(spark, warehouse, feed, tmp_path):
+def test_csv_repeat_is_dropped_after_a_stop(warehouse, feed, tmp_path, stopped):
     drop = tmp_path / "inbox" / "extract_id=3"
     drop.mkdir()
-    for number, line in enumerate(["7,Ana,2021-06-01T10:00Z,1,1", "7.0,Ana,2021-06-01 10,1,1"]):
-        (drop / f"{number}.csv").write_text(f"{line}\n8,Bo,soon,1,1\n")
-        for query in loads.start_csv_load(spark, warehouse.snapshot(), feed, f"{tmp_path}/out"):
-            query.awaitTermination()
-    assert tuples(spark.read.parquet(f"{tmp_path}/out/landing")) == [(3, 7, "Ana", JUNE, 1, 1)]
-    quarantined = tuples(spark.read.parquet(f"{tmp_path}/out/quarantine"))
+    (drop / "first.csv").write_text("7,Ana,2021-06-01T10:00Z,1,1\n8,Bo,soon,1,1\n")
+    with stopped(after=True):
+        loads.start_csv_load(warehouse, warehouse.snapshot(), feed).awaitTermination()
+    (drop / "second.csv").write_text("7.0,Ana,2021-06-01 10,1,1\n8,Bo,soon,1,1\n")
+    loads.start_csv_load(warehouse, warehouse.snapshot(), feed).awaitTermination()
+    after = warehouse.snapshot()
+    assert tuples(after[loads.LANDED_HIRES]) == [(3, 7, "Ana", JUNE, 1, 1)]
+    quarantined = tuples(after[loads.BAD_LINES].drop("source_file"))
     assert quarantined == [(3, "8,Bo,soon,1,1", "bad_timestamp")] * 2
