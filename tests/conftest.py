@@ -1,7 +1,9 @@
 """A shared Spark session, and the sets of tables that every query is checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -17,6 +19,7 @@ from tests.support.data import Dataset, frame
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
+        type=lambda names: names.split(","),
         default="sf0.001,awkward,empty",
         help="sets of tables to check queries on: folders of TEST_DATA_DIR, awkward[-SEED], empty",
     )
@@ -24,7 +27,7 @@ def pytest_addoption(parser):
 
 def pytest_generate_tests(metafunc):
     if "data" in metafunc.fixturenames:
-        metafunc.parametrize("data", metafunc.config.getoption("tables").split(","), indirect=True)
+        metafunc.parametrize("data", metafunc.config.getoption("tables"), indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -38,17 +41,14 @@ def spark():
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Open a set of tables by name, building it first if it is not one of TEST_DATA_DIR."""
-    opened = {}
 
+    @cache
     def open_dataset(name):
-        if name not in opened:
-            kind, _, seed = name.partition("-")
-            if kind in ("awkward", "empty"):
-                tables = awkward_tables(int(seed or 0)) if kind == "awkward" else {}
-                opened[name] = Dataset.write(tmp_path_factory.mktemp(kind), **tables)
-            else:
-                opened[name] = Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
-        return opened[name]
+        kind, _, seed = name.partition("-")
+        if kind not in ("awkward", "empty"):
+            return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
+        tables = awkward_tables(int(seed or 0)) if kind == "awkward" else {}
+        return Dataset.write(tmp_path_factory.mktemp(kind), **tables)
 
     return open_dataset
 
@@ -58,6 +58,25 @@ def data(request, datasets):
     return datasets(request.param)
 
 
+@pytest.fixture(scope="session")
+def results(spark, datasets, pytestconfig):
+    """Run a query on all sets of tables at once, since small jobs mostly wait. Gives futures."""
+    paths = [datasets(name).path for name in pytestconfig.getoption("tables")]
+
+    @cache
+    def on_all_tables(query):
+        with ThreadPoolExecutor() as pool:
+            return {path: pool.submit(query, spark, path) for path in paths}
+
+    return on_all_tables
+
+
+@pytest.fixture
+def run(results, data):
+    """The DataFrame that a query returns for the current set of tables."""
+    return lambda query: results(query)[data.path].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A new warehouse that holds the small company."""

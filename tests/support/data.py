@@ -91,8 +91,8 @@ def assert_result(result, columns, expected):
     assert_same_rows(tuples(result), expected)
 
 
-def assert_matches_sql(spark, data, query):
+def assert_matches_sql(result, data, query):
     """Check a query's columns, types and rows against its SQL statement run in DuckDB."""
-    result, expected = query(spark, data.path), data.sql(statement_of(query))
+    expected = data.sql(statement_of(query))
     assert result.schema.simpleString() == from_arrow_schema(expected.schema).simpleString()
     assert_same_rows(tuples(result), tuples(expected))

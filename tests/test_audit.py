@@ -12,8 +12,9 @@ def test_every_kind_of_damage_is_counted(spark, tmp_path):
         jobs=[(1, "Analyst"), (1, "Pilot")],
         hired_employees=[(1, None, JUNE, 1, 1), (1, "Bo", JUNE, 9, 1), (1, "Cy", JUNE, 1, None)],
     )
-    assert_matches_sql(spark, data, audit_constraints)
-    assert {row for row in tuples(audit_constraints(spark, data.path)) if row.violating_rows} == {
+    audit = audit_constraints(spark, data.path)
+    assert_matches_sql(audit, data, audit_constraints)
+    assert {row for row in tuples(audit) if row.violating_rows} == {
         ("departments", "id", "not_null", 2),
         ("departments", "department", "not_null", 1),
         ("departments", "department", "max_length", 1),

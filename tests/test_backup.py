@@ -37,7 +37,8 @@ def statuses(results):
     ids=lambda query: query.__name__,
 )
 def test_with_a_damaged_backup(spark, datasets, query):
-    assert_matches_sql(spark, datasets("awkward-1"), query)
+    data = datasets("awkward-1")
+    assert_matches_sql(query(spark, data.path), data, query)
 
 
 @pytest.mark.parametrize("text_times", [True, False])

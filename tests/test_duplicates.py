@@ -13,9 +13,9 @@ COLUMNS = "id bigint, cluster_id bigint, cluster_size bigint"
 START = utc("1969-12-20")
 
 
-def test_clusters(spark, data):
+def test_clusters(run, data):
     expected = models.duplicate_clusters(data[models.HIRES])
-    assert_result(duplicate_hire_clusters(spark, data.path), COLUMNS, expected)
+    assert_result(run(duplicate_hire_clusters), COLUMNS, expected)
 
 
 @pytest.mark.parametrize("lengths", [(0, 4), (4, 8)])

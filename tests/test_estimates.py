@@ -21,11 +21,11 @@ def exact_sum_distribution(values):
     return np.cumsum(np.fft.irfft(np.fft.rfft(single) ** len(values), size))
 
 
-def test_bootstrap_ends_lie_in_the_tails_of_the_exact_distribution(spark, data):
+def test_bootstrap_ends_lie_in_the_tails_of_the_exact_distribution(spark, run, data):
     bars = defaultdict(list)
     for row in tuples(data.sql(statement_of(charts.unpivot_quarters))):
         bars[row.quarter, row.department].append(row.hires)
-    rows = sorted(tuples(charts.quarter_chart_intervals(spark, data.path)))
+    rows = sorted(tuples(run(charts.quarter_chart_intervals)))
     assert [row[:3] for row in rows] == sorted((*key, sum(v)) for key, v in bars.items())
     for row in rows:
         chances = exact_sum_distribution(bars[row[:2]])
@@ -35,12 +35,12 @@ def test_bootstrap_ends_lie_in_the_tails_of_the_exact_distribution(spark, data):
     assert rows == sorted(tuples(charts.quarter_chart_intervals(spark, data.path)))
 
 
-def test_sampled_chart_is_close_and_repeatable(spark, data):
+def test_sampled_chart_is_close_and_repeatable(spark, run, data):
     names = dict(data["departments"])
     true = models.quarter_report(
         (names[row.department_id], row.hire_datetime) for row in data[models.HIRES]
     )
-    rows = sorted(tuples(estimates.sampled_quarter_chart(spark, data.path)))
+    rows = sorted(tuples(run(estimates.sampled_quarter_chart)))
     assert [row[:2] for row in rows] == sorted(product(["q1", "q2", "q3", "q4"], names.values()))
     pairs = [(row.sampled, true[row.department][int(row.quarter[1]) - 1]) for row in rows]
     for sampled, hires in [*pairs, (sum(p[0] for p in pairs), sum(p[1] for p in pairs))]:
@@ -50,25 +50,25 @@ def test_sampled_chart_is_close_and_repeatable(spark, data):
     assert rows == sorted(tuples(estimates.sampled_quarter_chart(spark, data.path)))
 
 
-def test_distinct_names_are_within_three_percent(spark, data):
+def test_distinct_names_are_within_three_percent(run, data):
     names = defaultdict(Counter)
     for row in data[models.HIRES]:
         for key in product([row.department_id, None], [row.hire_datetime.year, None]):
             names[key][row.name] += 1
-    rows = tuples(estimates.approx_distinct_names(spark, data.path))
+    rows = tuples(run(estimates.approx_distinct_names))
     assert Counter(row[:3] for row in rows) == Counter((*k, n.total()) for k, n in names.items())
     for row in rows:
         true = len(names[row[:2]])
         assert abs(row.distinct_names - true) <= 0.03 * true
 
 
-def test_lateness_quantiles_are_values_near_their_ranks(spark, data):
+def test_lateness_quantiles_are_values_near_their_ranks(run, data):
     days = defaultdict(list)
     for _, received_at, table, records in models.requests(data):
         for text in (record.get("hire_datetime") for record in records):
             if table == models.HIRES and isinstance(text, str) and (hired := models.iso_time(text)):
                 days[received_at.date()].append((received_at - hired) / timedelta(days=1))
-    rows = tuples(estimates.approx_lateness_quantiles(spark, data.path))
+    rows = tuples(run(estimates.approx_lateness_quantiles))
     assert sorted(row[:2] for row in rows) == sorted((day, len(v)) for day, v in days.items())
     for day, records, *quantiles in rows:
         values = sorted(days[day])

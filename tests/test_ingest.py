@@ -25,14 +25,14 @@ def text_or_none(value):
     return value if isinstance(value, str) else None
 
 
-def test_added_hires(spark, data):
+def test_added_hires(run, data):
     expected = models.Ingest(data).added_hires()
-    assert_result(apply.ingest_hire_records(spark, data.path), ADDED_HIRES, expected)
+    assert_result(run(apply.ingest_hire_records), ADDED_HIRES, expected)
 
 
-def test_added_departments_and_jobs(spark, data):
+def test_added_departments_and_jobs(run, data):
     assert_result(
-        apply.ingest_dimension_records(spark, data.path),
+        run(apply.ingest_dimension_records),
         "table_name string, id bigint, name string, request_id bigint, pos int",
         [
             (table, id_, name, request_id, pos)
@@ -42,12 +42,12 @@ def test_added_departments_and_jobs(spark, data):
     )
 
 
-def test_retried_hires(spark, data):
+def test_retried_hires(run, data):
     expected = models.Ingest(data).retry()
-    assert_result(apply.ingest_retry_rejects(spark, data.path), ADDED_HIRES, expected)
+    assert_result(run(apply.ingest_retry_rejects), ADDED_HIRES, expected)
 
 
-def test_report_after_ingest(spark, data):
+def test_report_after_ingest(run, data):
     ingest = models.Ingest(data)
 
     def report(hires):
@@ -59,47 +59,47 @@ def test_report_after_ingest(spark, data):
 
     added, total = report(ingest.added_hires()), report(ingest.added_hires() + data[models.HIRES])
     assert_result(
-        apply.ingest_then_report(spark, data.path),
+        run(apply.ingest_then_report),
         "department string, job string, q1 bigint, q2 bigint, q3 bigint, q4 bigint, added bigint",
         [(*key, *counts, sum(added[key])) for key, counts in total.items()],
     )
 
 
-def test_responses(spark, data):
+def test_responses(run, data):
     assert_result(
-        dry_runs.ingest_responses(spark, data.path),
+        run(dry_runs.ingest_responses),
         "request_id bigint, table_name string, status string, success boolean, inserted bigint, "
         "failed bigint, message string",
         models.Ingest(data).responses,
     )
 
 
-def test_response_documents(spark, data):
+def test_response_documents(run, data):
     model, expected = models.Ingest(data), []
     for request_id, _, status, success, _, _, message in model.responses:
         failed = [row[-1] for row in model.rejected if row[0] == request_id]
         answer = {"success": success, "message": message, "failed_records": failed}
         expected.append((request_id, status, answer if message else {"detail": status}))
-    rows = sorted(tuples(dry_runs.ingest_response_documents(spark, data.path)))
+    rows = sorted(tuples(run(dry_runs.ingest_response_documents)))
     assert [(*row[:2], json.loads(row.document)) for row in rows] == expected
 
 
-def test_abort_causes(spark, data):
+def test_abort_causes(run, data):
     assert_result(
-        dry_runs.ingest_abort_causes(spark, data.path),
+        run(dry_runs.ingest_abort_causes),
         "request_id bigint, pos int, table_name string, cause string",
         models.Ingest(data).causes,
     )
 
 
-def test_failed_records_come_back_as_sent(spark, data):
-    failed = dry_runs.ingest_failed_records(spark, data.path)
+def test_failed_records_come_back_as_sent(run, data):
+    failed = run(dry_runs.ingest_failed_records)
     assert failed.columns == ["request_id", "pos", "table_name", "reason", "record_json"]
     parsed = [(*row[:-1], json.loads(row.record_json)) for row in sorted(tuples(failed))]
     assert parsed == models.Ingest(data).rejected
 
 
-def test_request_records(spark, data):
+def test_request_records(run, data):
     def described(table, record):
         required = models.COLUMNS[table][1:]
         of_hire = record if table == models.HIRES else {}
@@ -113,14 +113,14 @@ def test_request_records(spark, data):
         )
 
     assert_result(
-        dry_runs.request_records(spark, data.path),
+        run(dry_runs.request_records),
         "request_id bigint, pos int, table_name string, name string, hire_datetime string, "
         "department_id bigint, job_id bigint, absent_keys string, null_keys string, extra_keys int",
         [(*row[:3], *described(*row[2:])) for row in records_of(data)],
     )
 
 
-def test_hire_times(spark, data):
+def test_hire_times(run, data):
     expected = []
     for request_id, pos, table, record in records_of(data):
         text = text_or_none(record.get("hire_datetime"))
@@ -129,7 +129,7 @@ def test_hire_times(spark, data):
             parts = (instant.year, (instant.month + 2) // 3) if instant else (None, None)
             expected.append((request_id, pos, text, instant, *parts))
     assert_result(
-        dry_runs.parse_hire_times(spark, data.path),
+        run(dry_runs.parse_hire_times),
         "request_id bigint, pos int, time_text string, hire_datetime timestamp, hire_year int, "
         "hire_quarter int",
         expected,

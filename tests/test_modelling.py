@@ -14,13 +14,13 @@ from tests.support.data import Dataset, tuples, utc
 from tests.support.models import HIRES
 
 
-def test_forecast_covers_every_department_and_quarter(spark, data):
+def test_forecast_covers_every_department_and_quarter(run, data):
     counts = Counter(
         (row.department_id, (row.hire_datetime.month + 2) // 3, row.hire_datetime.year)
         for row in data[HIRES]
     )
     cells = product(sorted(row.id for row in data["departments"]), [1, 2, 3, 4])
-    rows = sorted(tuples(hiring_forecast(spark, data.path)))
+    rows = sorted(tuples(run(hiring_forecast)))
     assert [(*row[:2], row.actual, row.year_before) for row in rows] == [
         (*cell, counts[(*cell, 2021)], counts[(*cell, 2020)]) for cell in cells
     ]
@@ -42,9 +42,9 @@ def test_forecast_continues_steady_growth_and_ignores_its_own_year(spark, tmp_pa
     assert forecasts == pytest.approx([0, 225, 0, 0])
 
 
-def test_suggestions_cover_every_staged_row_with_a_stored_job(spark, data):
+def test_suggestions_cover_every_staged_row_with_a_stored_job(run, data):
     departments, jobs = dict(data["departments"]), dict(data["jobs"])
-    rows = tuples(suggest_department(spark, data.path))
+    rows = tuples(run(suggest_department))
     assert sorted(row[:3] for row in rows) == sorted(
         (row.row_no, row.department_id, row.department_id not in departments)
         for row in data["staged_hires"]
@@ -75,13 +75,13 @@ def test_job_without_hires_is_given_the_largest_department(spark, tmp_path):
     assert tuples(suggest_department(spark, data.path)) == [(1, None, True, 1, discounted_share)]
 
 
-def test_season_clusters_are_a_fixed_point(spark, data):
+def test_season_clusters_are_a_fixed_point(run, data):
     months = defaultdict(lambda: np.zeros(12))
     for row in data[HIRES]:
         months[row.department_id][row.hire_datetime.month - 1] += 1
     profiles = {department: counts / counts.sum() for department, counts in months.items()}
 
-    rows = tuples(department_season_clusters(spark, data.path))
+    rows = tuples(run(department_season_clusters))
     assert sorted(row[:2] for row in rows) == sorted((d, n.sum()) for d, n in months.items())
     members = defaultdict(list)
     for row in rows:

@@ -21,5 +21,6 @@ def query_beside(statement):
 
 
 @pytest.mark.parametrize("statement", sorted(PACKAGE.rglob("*.sql")), ids=lambda path: path.stem)
-def test_query_matches_its_statement(spark, data, statement):
-    assert_matches_sql(spark, data, query_beside(statement))
+def test_query_matches_its_statement(run, data, statement):
+    query = query_beside(statement)
+    assert_matches_sql(run(query), data, query)

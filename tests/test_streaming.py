@@ -17,17 +17,17 @@ from tests.support.company import JUNE, contents, hire, request
 from tests.support.data import arrow_table, assert_result, assert_same_rows, tuples, utc
 
 
-def test_ingest_equals_the_batch_job(spark, data):
+def test_ingest_equals_the_batch_job(run, data):
     assert_result(
-        ingest.stream_ingest(spark, data.path),
+        run(ingest.stream_ingest),
         "table_name string, id bigint, request_id bigint, pos int, name string, "
         "hire_datetime timestamp, department_id bigint, job_id bigint",
         models.Ingest(data).added,
     )
 
 
-def test_backup_during_ingest_holds_exactly_the_requests_up_to_one_moment(spark, data):
-    rows = tuples(ingest.backup_during_ingest(spark, data.path))
+def test_backup_during_ingest_holds_exactly_the_requests_up_to_one_moment(run, data):
+    rows = tuples(run(ingest.backup_during_ingest))
     moments = {row.as_of_request_id for row in rows}
     request_ids = {row.request_id for row in data["insert_requests"]}
     assert len(moments) == bool(rows)
@@ -37,19 +37,19 @@ def test_backup_during_ingest_holds_exactly_the_requests_up_to_one_moment(spark,
     assert_same_rows([row[:-1] for row in rows], stored + added)
 
 
-def test_above_average_list(spark, data):
+def test_above_average_list(run, data):
     model = models.Ingest(data)
     hires = model.added_hires() + data[models.HIRES]
     counts = Counter(department for *_, instant, department, _ in hires if instant.year == 2021)
     mean = counts.total() / max(len(counts), 1)
     assert_result(
-        reports.stream_departments_above_average(spark, data.path),
+        run(reports.stream_departments_above_average),
         "id bigint, department string, hired bigint, avg_hires double",
         [(id_, model.names["departments"][id_], n, mean) for id_, n in counts.items() if n > mean],
     )
 
 
-def test_request_health(spark, data):
+def test_request_health(run, data):
     hours = defaultdict(Counter)
     for _, received_at, table, records in models.requests(data):
         hour = hours[received_at.replace(minute=0, second=0, microsecond=0)]
@@ -65,7 +65,7 @@ def test_request_health(spark, data):
                 hour["bad_timestamp"] += models.iso_time(record["hire_datetime"]) is None
     names = ["requests", "malformed", "unknown_table", "records", "missing_field", "bad_timestamp"]
     assert_result(
-        health.stream_request_health(spark, data.path),
+        run(health.stream_request_health),
         ", ".join(["hour_start timestamp", *(f"{name} bigint" for name in names)]),
         [(start, *(figures[name] for name in names)) for start, figures in hours.items()],
     )
