@@ -10,7 +10,14 @@ from starline.functions.rules import any_null
 from starline.operators.projection import stack_tables
 from starline.operators.star import cascade, listed_ids, per_parent
 from starline.plans.reporting.quarters import CELL
-from starline.schema import DIMENSION_DELETES, DIMENSIONS, HIRES, REPORT_YEAR, TableSpec
+from starline.schema import (
+    DIMENSION_DELETES,
+    DIMENSIONS,
+    HIRES,
+    REPORT_YEAR,
+    TABLE_NAMES,
+    TableSpec,
+)
 from starline.sources.tables import open_tables, working_copy
 from starline.sources.warehouse import Snapshot, Warehouse
 
@@ -21,7 +28,8 @@ def delete_parents(warehouse: Warehouse, deletes: DataFrame) -> Snapshot:
     The three tables change in one commit. Id counters stay, so no deleted id is given out again.
     """
     draft = warehouse.begin()
-    draft.replace_all(cascade(draft, HIRES, deletes))
+    tables = {name: draft.with_provenance(name) for name in TABLE_NAMES}
+    draft.replace_all(cascade(tables, HIRES, deletes))
     return draft.commit()
 
 

@@ -14,7 +14,9 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+# The most characters that the name of a department, job or person may have.
 MAX_NAME_LENGTH = 255
+# The year that reports cover unless told otherwise.
 REPORT_YEAR = 2021
 
 INT, LONG, TEXT, INSTANT = IntegerType(), LongType(), StringType(), TimestampType()

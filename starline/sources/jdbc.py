@@ -15,6 +15,7 @@ from starline.schema import INSTANT, LONG, MAX_NAME_LENGTH, TEXT, TableSpec, tab
 from starline.session import configure, is_local
 from starline.sources.scratch import new_location
 
+# Rows per insert batch.
 BATCH_SIZE = 500
 
 STANDARD_TYPES = {

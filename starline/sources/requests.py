@@ -91,4 +91,4 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 def logged_records(requests: DataFrame) -> DataFrame:
     """``split_requests`` and ``with_fields`` for a log, in which a request may be repeated."""
-    return with_fields(split_requests(spread(requests, "request_id").distinct()))
+    return with_fields(split_requests(spread(requests.distinct(), "request_id")))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from posixpath import dirname
 from typing import Any
 from uuid import uuid4
 
@@ -143,9 +144,12 @@ class Draft(Snapshot):
         located = searched.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
         hits = located.join(keys, keys.columns, "left_semi").select("file").distinct()
         touched = {_relative(row.file) for row in hits.collect()}
-        untouched = sorted({_relative(file) for file in rows.inputFiles()} - touched)
+        # A folder that loses a file is from now on listed by the files that it keeps.
+        opened = set(map(dirname, touched))
+        siblings = {file for file in map(_relative, rows.inputFiles()) if dirname(file) in opened}
+        untouched = siblings.union(self._entries[name].paths) - opened - touched
         affected = self._read(name, sorted(touched)) if touched else rows.limit(0)
-        self._write(name, edit(affected), untouched, ())
+        self._write(name, edit(affected), sorted(untouched), ())
 
     def reserve_ids(self, name: str, up_to: int | None) -> None:
         """Move a table's counter past an id. Every write does so; a counter never moves back."""

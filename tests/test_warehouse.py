@@ -31,13 +31,18 @@ def test_second_of_two_racing_writers_is_refused(spark, warehouse):
 
 
 def test_rewrite_leaves_files_without_a_key_alone(spark, tmp_path):
+    def two_per_file(start, end):
+        return spark.range(start, end, 1, (end - start) // 2).selectExpr("id", "string(id) AS job")
+
     draft = Warehouse(spark, tmp_path / "with space").begin()
-    untouched = draft.append("jobs", frame(spark, "jobs", [(1, "A"), (2, "B")]).coalesce(1))
-    draft.append("jobs", frame(spark, "jobs", [(3, "C"), (4, "D")]).coalesce(1))
-    draft.rewrite("jobs", spark.range(3, 4), lambda rows: rows.where("job = 'D'"))
+    draft.append("jobs", two_per_file(0, 2))
+    draft.append("jobs", two_per_file(2, 8))
+    before = set(draft["jobs"].inputFiles())
+    for even_id in (2, 4):
+        draft.rewrite("jobs", spark.range(even_id, even_id + 1), lambda r: r.where("id & 1 = 1"))
     after = draft.commit()["jobs"]
-    assert sorted(tuples(after)) == [(1, "A"), (2, "B"), (4, "D")]
-    assert set(untouched.inputFiles()) < set(after.inputFiles())
+    assert sorted(row.id for row in tuples(after)) == [0, 1, 3, 5, 6, 7]
+    assert len(before & set(after.inputFiles())) == 2
 
 
 def test_last_version_is_found_without_listing(spark, tmp_path):
