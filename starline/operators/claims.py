@@ -61,6 +61,5 @@ def _sweep(claims: DataFrame) -> DataFrame:
                     taken.update(names)
             yield batch.loc[lost, ["request_id"]]
 
-    requests = claims.groupBy("request_id").agg(F.collect_list("name").alias("names"))
-    ordered = requests.repartition(1).sortWithinPartitions("request_id")
-    return ordered.mapInPandas(losers, "request_id long")
+    requests = claims.repartition(1).groupBy("request_id").agg(F.array_agg("name").alias("names"))
+    return requests.sortWithinPartitions("request_id").mapInPandas(losers, "request_id long")

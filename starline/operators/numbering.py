@@ -24,10 +24,12 @@ def number_rows(
     ranges, one number per partition, then give each range its offset.
     """
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = scratch.keep(ranged.withColumn("place", F.monotonically_increasing_id()))
     part = F.shiftright("place", _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=first)
+    placed, last_part = scratch.keep_measured(
+        ranged.withColumn("place", F.monotonically_increasing_id()), F.max(part)
+    )
+    sizes = dict(placed.groupBy(part).count().collect()) if last_part else {}
+    starts = accumulate((sizes.get(n, 0) for n in range(last_part or 0)), initial=first)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[part]
     within = F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1)
     return placed.select((start + within).alias(column), *rows.columns)

@@ -37,16 +37,17 @@ def per_parent(rows: DataFrame, keys: Sequence[ForeignKey] = HIRES.foreign_keys)
     return rows.select(F.inline(F.array(*parents)), "*")
 
 
-def listed_ids(deletes: DataFrame, key: ForeignKey) -> DataFrame:
-    """The distinct parent ids that ``deletes`` names in the column of ``key``."""
-    return deletes.select(F.col(key.column).alias("id")).dropna().distinct()
+def doomed_ids(tables: Tables, deletes: DataFrame, key: ForeignKey) -> DataFrame:
+    """The listed ids that are stored. However long the list, they are no more than the parents."""
+    listed = deletes.select(F.col(key.column).alias("id"))
+    return tables[key.parent.name].select("id").join(listed, "id", "left_semi")
 
 
 def cascade(tables: Tables, child: TableSpec, deletes: DataFrame) -> dict[str, DataFrame]:
     """What is left of a table and its parents once the parents listed in ``deletes`` are gone."""
     left = {child.name: tables[child.name]}
     for key in child.foreign_keys:
-        doomed = listed_ids(deletes, key)
+        doomed = doomed_ids(tables, deletes, key)
         left[key.parent.name] = tables[key.parent.name].join(doomed, "id", "left_anti")
         left[child.name] = left[child.name].join(doomed.toDF(key.column), key.column, "left_anti")
     return left

@@ -30,7 +30,11 @@ REFUSED_REQUESTS = "refused_requests"
 def apply_requests(
     warehouse: Warehouse, requests: DataFrame, specs: Sequence[TableSpec] = TABLES
 ) -> Snapshot:
-    """Apply, in ``request_id`` order, the requests that the warehouse has not answered yet."""
+    """Apply, in ``request_id`` order, the requests that the warehouse has not answered yet.
+
+    ``specs`` is for a warehouse that holds only departments and jobs: requests for hires are then
+    left unanswered.
+    """
     draft = warehouse.begin()
     stage_requests(draft, requests, specs)
     return draft.commit()

@@ -9,7 +9,7 @@ from starline.functions.calendar import year_and_quarter
 from starline.functions.rules import all_labels
 from starline.plans.ingest.apply import REJECTED_RECORDS
 from starline.plans.ingest.rules import ORIGIN, Verdicts, judge
-from starline.schema import HIRES, REQUESTS, TableSpec
+from starline.schema import REQUESTS, TableSpec
 from starline.sources.requests import by_table, logged_records
 from starline.sources.scratch import Scratch
 from starline.sources.tables import open_tables

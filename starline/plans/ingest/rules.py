@@ -27,12 +27,14 @@ from starline.sources.requests import logged_records
 from starline.sources.scratch import Scratch
 from starline.sources.tables import Store
 
-# The others are time_type, reference_type, name_type, too_long and repeated_name.
 REJECTING_FLAWS = ("missing_field", "bad_timestamp", "unknown_reference")
+ABORTING_FLAWS = ("time_type", "reference_type", "name_type", "too_long", "repeated_name")
 
 # Where a record came from. New ids are given in this order.
 ORIGIN = ("request_id", "pos")
 
+_NAME = ["table_name", "name"]
+
 
 @dataclass(frozen=True)
 class Verdicts:
@@ -51,7 +53,7 @@ class Verdicts:
         """The answer to each request: its status, its counts and a message."""
         counted = self.records.groupBy("request_id", "table_name", "refusal").agg(
             F.count_if(F.isnotnull("pos") & F.isnull("flaw")).alias("accepted"),
-            F.count_if(~_aborts()).alias("rejected"),
+            F.count_if(F.col("flaw").isin(*REJECTING_FLAWS)).alias("rejected"),
             F.count_if(_aborts()).alias("aborting"),
         )
         outcome = F.when(F.col("aborting") > 0, "aborted").otherwise("committed")
@@ -103,13 +105,12 @@ def judge(
     """Judge each ``request_id`` once. Requests for stored tables outside ``specs`` are left out."""
     wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
     for_parent = F.col("kind") == "parent"
-    screened, parent_records = scratch.keep_measured(
+    screened, count = scratch.keep_measured(
         _screen(logged_records(requests).where(wanted), tables), F.count_if(for_parent), ["kind"]
     )
-    parents, new_parents = screened.where(for_parent).withColumn("flaw", F.col("field_flaw")), {}
-    if parent_records:
-        parents, new_parents = _judge_parents(parents, parent_records, tables, scratch)
-
+    if not count:
+        return Verdicts(_judge_hires(screened, {}), {}, scratch)
+    parents, new_parents = _judge_parents(screened.where(for_parent), count, tables, scratch)
     others = _judge_hires(screened.where(~for_parent), new_parents)
     return Verdicts(union_all([others, parents]), new_parents, scratch)
 
@@ -135,12 +136,13 @@ def name_flaw() -> Column:
 
 
 def _aborts() -> Column:
-    return ~F.col("flaw").isin(*REJECTING_FLAWS)
+    return F.col("flaw").isin(*ABORTING_FLAWS)
 
 
 def _screen(records: DataFrame, tables: Store) -> DataFrame:
     """Check all that does not depend on other requests.
 
+    ``kind`` sets the few records for a ``parent`` table apart, to be read without the others.
     Rendering JSON is slow, so it is done only for the few records that may end up rejected.
     """
     is_record, is_hire = F.isnotnull("pos"), F.col("table_name") == HIRES.name
@@ -165,21 +167,24 @@ def _screen(records: DataFrame, tables: Store) -> DataFrame:
     )
 
 
-def _judge_parents(
-    records: DataFrame, count: int, tables: Store, scratch: Scratch
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """The department and job records with their flaws, and the accepted ones with their ids."""
-    name = ["table_name", "name"]
+def _check_names(records: DataFrame, tables: Store) -> DataFrame:
+    """Give department and job records the flaws that they have whatever other requests do."""
     stored = stack_tables(lambda spec: tables[spec.name], DIMENSIONS)
     own_flaw = F.coalesce("field_flaw", "name_flaw")
     same_name = Window.partitionBy("request_id", "name")
-    repeats = F.col("pos") > F.min(F.when(own_flaw.isNull(), F.col("pos"))).over(same_name)
-    flaw = F.coalesce(own_flaw, F.when(F.isnotnull("id") | repeats, "repeated_name"))
-    flagged = records.join(stored, name, "left").withColumn("flaw", flaw)
-    checked = scratch.keep(flagged.select(*ORIGIN, *name, "flaw", "record_json"))
+    is_repeat = F.col("pos") > F.min(F.when(own_flaw.isNull(), F.col("pos"))).over(same_name)
+    flaw = F.coalesce(own_flaw, F.when(F.isnotnull("id") | is_repeat, "repeated_name"))
+    looked_up = records.join(stored, _NAME, "left")
+    return looked_up.select(*ORIGIN, *_NAME, flaw.alias("flaw"), "record_json")
 
+
+def _judge_parents(
+    records: DataFrame, count: int, tables: Store, scratch: Scratch
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """All ``count`` department and job records with their flaws, and the accepted ones with ids."""
+    checked = scratch.keep(_check_names(records, tables))
     viable = checked.where(F.isnull("flaw")).join(checked.where(_aborts()), "request_id", "anti")
-    claims = viable.select("request_id", F.concat_ws(":", *name).alias("name"))
+    claims = viable.select("request_id", F.concat_ws(":", *_NAME).alias("name"))
     accepted = viable.join(refused_requests(claims, count, scratch), "request_id", "left_anti")
 
     def numbered(spec: TableSpec) -> DataFrame:
@@ -188,9 +193,10 @@ def _judge_parents(
         return number_rows(named, ORIGIN, "id", tables.next_id(spec), scratch)
 
     added = for_each(scratch.spark, DIMENSIONS, numbered)
-    taken = stack_tables(added.get, DIMENSIONS).select(*name, F.col("request_id").alias("taken_by"))
+    taken_by = F.col("request_id").alias("taken_by")
+    taken = stack_tables(added.get, DIMENSIONS).select(*_NAME, taken_by)
     too_late = F.when(F.col("taken_by") < F.col("request_id"), "repeated_name")
-    judged = checked.join(taken, name, "left").withColumn("flaw", F.coalesce("flaw", too_late))
+    judged = checked.join(taken, _NAME, "left").withColumn("flaw", F.coalesce("flaw", too_late))
     return judged, {spec.name: rows for spec, rows in added.items()}
 
 

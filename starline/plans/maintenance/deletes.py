@@ -8,16 +8,9 @@ from pyspark.sql import functions as F
 from starline.functions.calendar import in_years
 from starline.functions.rules import any_null
 from starline.operators.projection import stack_tables
-from starline.operators.star import cascade, listed_ids, per_parent
+from starline.operators.star import cascade, doomed_ids, per_parent
 from starline.plans.reporting.quarters import CELL
-from starline.schema import (
-    DIMENSION_DELETES,
-    DIMENSIONS,
-    HIRES,
-    REPORT_YEAR,
-    TABLE_NAMES,
-    TableSpec,
-)
+from starline.schema import DIMENSION_DELETES, DIMENSIONS, HIRES, REPORT_YEAR, TABLE_NAMES
 from starline.sources.tables import open_tables, working_copy
 from starline.sources.warehouse import Snapshot, Warehouse
 
@@ -47,29 +40,24 @@ def cascade_impact(spark: SparkSession, location: str, year: int = REPORT_YEAR)
     that is not stored has no name and no hires.
     """
     tables = open_tables(spark, location)
-    listed = {key.parent: listed_ids(tables[DIMENSION_DELETES], key) for key in HIRES.foreign_keys}
-    of_year = f"hires_{year}"
-    cells = (
-        tables[HIRES.name]
-        .groupBy(*CELL)
-        .agg(
-            F.count("*").alias("hires"),
-            F.count_if(in_years(F.col("hire_datetime"), year, year)).alias(of_year),
-        )
-    )
+    deletes, of_year = tables[DIMENSION_DELETES], f"hires_{year}"
+    in_year = in_years(F.col("hire_datetime"), year, year)
+    by_cell = tables[HIRES.name].groupBy(*CELL)
+    cells = by_cell.agg(F.count("*").alias("hires"), F.count_if(in_year).alias(of_year))
+    requested = {}
     for key in HIRES.foreign_keys:
-        is_listed = F.col(key.column) == F.col(f"listed_{key.column}")
-        cells = cells.join(listed[key.parent].toDF(f"listed_{key.column}"), is_listed, "left")
-    loses_both = ~any_null(f"listed_{column}" for column in CELL)
+        listed = deletes.select(F.col(key.column).alias("id")).dropna().distinct()
+        requested[key.parent] = listed.join(tables[key.parent.name], "id", "left")
+        doomed = doomed_ids(tables, deletes, key).toDF(f"doomed_{key.column}")
+        cells = cells.join(doomed, F.col(key.column) == F.col(f"doomed_{key.column}"), "left")
+
+    loses_both = ~any_null(f"doomed_{column}" for column in CELL)
     figures = ["hires", of_year, "shared_hires"]
     impact = (
         per_parent(cells.withColumn("shared_hires", F.when(loses_both, F.col("hires"))))
         .groupBy("table_name", "id")
         .agg(*(F.sum(figure).alias(figure) for figure in figures))
     )
-
-    def requested(spec: TableSpec) -> DataFrame:
-        return listed[spec].join(tables[spec.name], "id", "left")
-
-    named = stack_tables(requested, DIMENSIONS)
-    return named.join(impact, ["table_name", "id"], "left").fillna(0, figures)
+    if_stored = {name: F.zeroifnull(F.when(F.isnotnull("name"), F.col(name))) for name in figures}
+    named = stack_tables(requested.get, DIMENSIONS)
+    return named.join(impact, ["table_name", "id"], "left").withColumns(if_stored)

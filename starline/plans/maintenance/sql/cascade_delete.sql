@@ -1,7 +1,9 @@
 SELECT 'hired_employees' AS table_name, h.*
 FROM hired_employees h
-WHERE NOT EXISTS (SELECT 1 FROM dimension_deletes x WHERE x.department_id = h.department_id)
-  AND NOT EXISTS (SELECT 1 FROM dimension_deletes x WHERE x.job_id = h.job_id)
+ANTI JOIN (SELECT id FROM departments SEMI JOIN dimension_deletes ON department_id = id) d
+    ON d.id = h.department_id
+ANTI JOIN (SELECT id FROM jobs SEMI JOIN dimension_deletes ON job_id = id) j
+    ON j.id = h.job_id
 UNION ALL
 SELECT 'departments', id, department, NULL, NULL, NULL
 FROM departments ANTI JOIN dimension_deletes ON department_id = id

@@ -60,9 +60,13 @@ def landed_lines(tables: Tables, spec: TableSpec) -> DataFrame:
 
 def unpack_landed_lines(spark: SparkSession, tables: Tables, target: str) -> str:
     """Write landed lines back out as the files that they came in, and return their location."""
+    # A reader drops a byte-order mark at the start of a file, so a blank line has to shield it.
+    line = F.col("line")
+    shielded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
 
     def write(spec: TableSpec) -> None:
-        landed_lines(tables, spec).write.partitionBy("extract_id").text(f"{target}/{spec.name}.csv")
+        lines = landed_lines(tables, spec).withColumn("line", shielded)
+        lines.write.partitionBy("extract_id").text(f"{target}/{spec.name}.csv")
 
     for_each(spark, TABLES, write)
     return target

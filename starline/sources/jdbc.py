@@ -9,7 +9,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starline.schema import INSTANT, LONG, MAX_NAME_LENGTH, TEXT, TableSpec, table_spec
 from starline.session import configure, is_local
@@ -17,14 +18,16 @@ from starline.sources.scratch import new_location
 
 # Rows per insert batch.
 BATCH_SIZE = 500
+_FEWEST_ROWS_PER_READ = 5000
 
 STANDARD_TYPES = {
     LONG: "BIGINT",
     TEXT: f"VARCHAR({MAX_NAME_LENGTH})",
     INSTANT: "TIMESTAMP WITH TIME ZONE",
 }
-# Derby counts UTF-16 units rather than characters, and has no zoned timestamps.
-DERBY_TYPES = {LONG: "BIGINT", TEXT: f"VARCHAR({2 * MAX_NAME_LENGTH})", INSTANT: "TIMESTAMP"}
+# Derby counts UTF-16 units rather than characters. Its timestamps pass through the JVM's time zone,
+# which skips and repeats hours, so it holds instants as UTC text.
+DERBY_TYPES = {LONG: "BIGINT", TEXT: f"VARCHAR({2 * MAX_NAME_LENGTH})", INSTANT: "VARCHAR(32)"}
 
 # A throwaway database needs neither a log file in the working folder nor to sync its disk writes.
 _EMBEDDED_SETTINGS = {
@@ -45,7 +48,7 @@ def embedded_database_url(spark: SparkSession) -> str:
 
 
 class Database:
-    """Reads and writes over at most ``connections`` connections at a time.
+    """Reads and writes each table over at most ``connections`` connections at a time.
 
     ``properties`` are Spark's JDBC connection properties, such as ``user`` and ``password``.
     Indexing by table name reads that table, so a database can be backed up or reported on.
@@ -62,9 +65,7 @@ class Database:
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
-        self._types: Mapping[DataType, str] = (
-            DERBY_TYPES if url.startswith("jdbc:derby:") else STANDARD_TYPES
-        )
+        self._is_derby = url.startswith("jdbc:derby:")
 
     def __contains__(self, name: str) -> bool:
         with self._connect() as connection:
@@ -80,7 +81,7 @@ class Database:
         ranges = [f"{low} AND {high}" for low, high in zip(lower, upper)]
         properties = {"fetchsize": "10000", **self.properties}
         rows = self.spark.read.jdbc(self.url, spec.name, predicates=ranges, properties=properties)
-        return rows.coalesce(self.connections).to(spec.schema)
+        return rows.select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
 
     def stored_schema(self, name: str) -> StructType:
         return self.spark.read.jdbc(self.url, name, properties=self.properties).schema
@@ -92,7 +93,8 @@ class Database:
         """Create a table with its primary key. One that exists keeps its own constraints."""
         if spec.name in self:
             return
-        columns = ", ".join(f'"{f.name}" {self._types[f.dataType]} NOT NULL' for f in spec.schema)
+        types = DERBY_TYPES if self._is_derby else STANDARD_TYPES
+        columns = ", ".join(f'"{f.name}" {types[f.dataType]} NOT NULL' for f in spec.schema)
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(f'CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ("id"))')
 
@@ -104,6 +106,8 @@ class Database:
         inserts what is still missing. A row whose id is held by another row fails every attempt.
         """
         options = {"batchsize": str(BATCH_SIZE), **self.properties}
+        text_columns = spec.columns_of(INSTANT) if self._is_derby else []
+        as_text = {column: F.col(column).cast("string") for column in text_columns}
         for attempts_left in reversed(range(attempts)):
             missing = rows
             if self._max_id(spec) is not None:
@@ -111,7 +115,8 @@ class Database:
             # Sorted, disjoint ranges keep the connections off each other's index pages.
             ranged = missing.repartitionByRange(self.connections, "id").sortWithinPartitions("id")
             try:
-                return ranged.write.jdbc(self.url, spec.name, "append", options)
+                ranged.withColumns(as_text).write.jdbc(self.url, spec.name, "append", options)
+                return
             except (Py4JJavaError, PySparkException):
                 if not attempts_left:
                     raise
@@ -129,24 +134,30 @@ class Database:
         return largest if rows else None
 
     def _balanced_cuts(self, spec: TableSpec) -> list[int]:
-        """Ids that divide a table into similar parts, however its ids are spread.
+        """Ids that divide a table into a similar part per connection, however ids are spread.
 
         Equal strides between the smallest and largest id would leave nearly all rows in one task
-        as soon as one id lies far out. Instead, ranges are halved until each is small enough.
+        as soon as one id lies far out. Instead, ranges are halved until each is small, and are
+        then put together again by their row counts.
         """
 
-        def starts(low: int, high: int, rows: int) -> Iterator[int]:
-            if rows <= share or low == high:
-                yield low
+        def small_ranges(low: int, high: int, rows: int) -> Iterator[tuple[int, int]]:
+            if rows <= share / 2 or low == high:
+                yield low, rows
                 return
             middle = (low + high) // 2
             for half in (f"{low} AND {middle}", f"{middle + 1} AND {high}"):
-                yield from starts(*_id_span(connection, spec, f'"id" BETWEEN {half}'))
+                yield from small_ranges(*_id_span(connection, spec, f'"id" BETWEEN {half}'))
 
+        cuts, passed = [], 0
         with self._connect() as connection:
-            whole = _id_span(connection, spec, "1 = 1")
-            share = max(2 * whole[2] // self.connections, 10 * BATCH_SIZE)
-            return list(starts(*whole))[1:]
+            smallest, largest, total = _id_span(connection, spec, "1 = 1")
+            share = max(total / self.connections, _FEWEST_ROWS_PER_READ)
+            for start, size in small_ranges(smallest, largest, total):
+                if passed + size / 2 > share * (len(cuts) + 1):
+                    cuts.append(start)
+                passed += size
+        return cuts
 
 
 def _id_span(connection: Any, spec: TableSpec, condition: str) -> tuple[int, int, int]:

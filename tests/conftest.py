@@ -77,6 +77,20 @@ def run(results, data):
     return lambda query: results(query)[data.path].result()
 
 
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Neither broadcast nor merge partitions, as if the small inputs here were large."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A new warehouse that holds the small company."""

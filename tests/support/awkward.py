@@ -33,6 +33,8 @@ PEOPLE = [
 EDGES = [
     "2021-01-01", "2021-04-01", "2021-07-01T05:00", "2021-10-01", "2022-01-01", "2022-01-01T06:00",
     "2020-11-01", "2020-01-01", "2019-06-01", "2017-03-01", "1970-01-01", "2121-01-01",
+    # Hours that North American clocks repeat and skip.
+    "2021-11-07T06:30", "2021-03-14T02:30",
 ]
 GOOD_TIMES = [
     "2021-06-15", "2021-06-15 08", "2021-06-15T08:30+05:45", "2021-06-15_08:30:00.250Z",
@@ -157,6 +159,7 @@ def _extracts(random):
         5: (parents, [], []),
         6: ([], [" "], []),
         7: ([], parents, ["1,A,2021-06-15,1,1"]),
+        8: (["\ufeff1,Sales"], [], []),
         2**40: (parents, parents, hires(20)),
     }
     tables = {}

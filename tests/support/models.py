@@ -91,7 +91,8 @@ def csv_records(data, table, parse_time=iso_time):
     for _, extract, line in data[f"{table}_csv"]:
         if line.strip(" "):
             texts = next(csv.reader([line]))
-            cells = {c: None if t in STR_NA_VALUES else t for c, t in zip(columns, texts + [""] * 5)}
+            present = [None if text in STR_NA_VALUES else text for text in texts]
+            cells = dict(zip(columns, present + [None] * len(columns)))
             shape = "incomplete" if None in cells.values() else "complete"
             shape = "wide" if len(texts) > len(columns) else shape
             values = {column: typed(column, text) for column, text in cells.items()}
@@ -134,8 +135,9 @@ class Migration:
     def summary(self):
         for extract in self.extracts:
             for table in COLUMNS:
-                shapes = [r.shape for r in self.records if (r.extract, r.table) == (extract, table)]
-                ids = [r.values["id"] for r in self.loaded if (r.extract, r.table) == (extract, table)]
+                file = extract, table
+                shapes = [r.shape for r in self.records if (r.extract, r.table) == file]
+                ids = [r.values["id"] for r in self.loaded if (r.extract, r.table) == file]
                 status, next_id = ("loaded", max(ids) + 1) if ids else ("skipped", FIRST_IDS[table])
                 if extract in self.aborted:
                     status, next_id = "aborted", None

@@ -151,4 +151,4 @@ def test_database_read_is_balanced_despite_outlying_ids(spark, database):
     database.append(HIRES, frame(spark, HIRES.name, [(id_, "", JUNE, 1, 1) for id_ in ids]))
     rows = database[HIRES.name].selectExpr("id", "spark_partition_id() AS part")
     assert sorted(row.id for row in tuples(rows)) == ids
-    assert max(size for _, size in tuples(rows.groupBy("part").count())) <= 0.6 * len(ids)
+    assert max(size for _, size in tuples(rows.groupBy("part").count())) <= 0.375 * len(ids)

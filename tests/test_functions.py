@@ -58,8 +58,10 @@ def test_very_long_quoted_cell(spark):
 
 
 def test_whole_numbers_in_cells(spark):
-    expected = {"7": 7, " +007.00 ": 7, "-0": 0, f"{2**63 - 1}.0": 2**63 - 1, f"{-(2**63)}": -(2**63)}
-    expected |= dict.fromkeys(["7.", ".0", "7.5", "1e2", "\t7", "7\n", "- 7", "٧", f"{2**63}", " "])
+    expected = {"7": 7, " +007.00 ": 7, "-0": 0}
+    expected |= {f"{limit}.0": limit for limit in (-(2**63), 2**63 - 1)}
+    expected |= dict.fromkeys(["7.", ".0", "7.5", "1e2", "\t7", "7\n", "- 7", "٧", f"{2**63}"])
+    expected[" "] = None
     assert evaluate(spark, whole_number, expected) == expected
 
 

@@ -12,7 +12,7 @@ from starline.schema import HIRES
 from starline.sources.warehouse import Warehouse
 from tests.support import company
 from tests.support.company import JUNE, contents, hire, request
-from tests.support.data import Dataset, assert_same_rows, frame, tuples, utc
+from tests.support.data import Dataset, assert_matches_sql, assert_same_rows, frame, tuples, utc
 
 STAGED = [
     (1, 1, 20, "Ivy" + " " * 300, JUNE, 1, 1),
@@ -96,6 +96,13 @@ def test_cascade_is_atomic_and_deleted_ids_are_not_reused(spark, warehouse, stop
     assert [row.id for row in after[HIRES.name]] == [1, 2, 3, 4, 5, 6, 7, 9]
 
 
+@pytest.mark.parametrize("query", [deletes.cascade_delete, deletes.cascade_impact])
+def test_deleting_an_unknown_id_spares_hires_that_refer_to_it(spark, tmp_path, query):
+    tables = company.TABLES | {"departments": company.DEPARTMENTS[1:]}
+    data = Dataset.write(tmp_path, **tables, dimension_deletes=[(1, 2)])
+    assert_matches_sql(query(spark, data.path), data, query)
+
+
 def test_later_loads_go_on_from_the_stored_counters(spark, warehouse, tmp_path):
     elsewhere = Dataset.write(tmp_path / "old", jobs=[(70, "Pilot")], departments=[(1, "Sales")])
     ids.init_id_sequences(spark, elsewhere.path, warehouse.root)

@@ -64,7 +64,8 @@ def test_suggestions_beat_the_most_common_department_and_are_calibrated(spark, d
 
     known = [row for row in tuples(suggest_department(spark, data.path)) if not row.needs_repair]
     accuracy = np.mean([row.suggested_id == row.department_id for row in known])
-    assert accuracy >= np.mean([usual.get(job_of[row.row_no]) == row.department_id for row in known])
+    baseline = np.mean([usual.get(job_of[row.row_no]) == row.department_id for row in known])
+    assert accuracy >= baseline
     assert np.mean([row.confidence for row in known]) == pytest.approx(accuracy, abs=0.05)
 
 
@@ -99,5 +100,6 @@ def test_equal_profiles_give_fewer_clusters(spark, tmp_path):
     months = {1: [1, 2], 2: [1, 1, 2, 2], 3: [7]}
     pairs = [(department, month) for department in months for month in months[department]]
     hires = [(n, "Ana", utc(f"2021-{m:02d}-01"), d, 1) for n, (d, m) in enumerate(pairs)]
-    clusters = department_season_clusters(spark, Dataset.write(tmp_path, hired_employees=hires).path)
+    data = Dataset.write(tmp_path, hired_employees=hires)
+    clusters = department_season_clusters(spark, data.path)
     assert sorted(tuples(clusters)) == [(1, 2, 1, 0.0), (2, 4, 1, 0.0), (3, 1, 3, 0.0)]

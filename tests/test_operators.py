@@ -22,20 +22,6 @@ def scratch(spark):
         yield folder
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Neither broadcast nor merge partitions, as if the small inputs here were large."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
-
-
 def table(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 

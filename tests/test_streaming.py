@@ -32,7 +32,7 @@ def test_backup_during_ingest_holds_exactly_the_requests_up_to_one_moment(run, d
     request_ids = {row.request_id for row in data["insert_requests"]}
     assert len(moments) == bool(rows)
     assert moments <= request_ids - {max(request_ids, default=None)}
-    stored = [(table, *row, None, None, None)[:6] for table in models.COLUMNS for row in data[table]]
+    stored = [(name, *row, None, None, None)[:6] for name in models.COLUMNS for row in data[name]]
     added = [(*row[:2], *row[4:]) for row in models.Ingest(data).added if row[2] <= min(moments)]
     assert_same_rows([row[:-1] for row in rows], stored + added)
 

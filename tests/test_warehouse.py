@@ -1,6 +1,7 @@
 """Commits, snapshots and scratch space."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -60,3 +61,16 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark):
         assert own.uri.startswith(scratch.shared_folder(spark) + "/")
     assert not Path(own.uri.removeprefix("file:")).exists()
     assert other.count() == 3
+
+
+def session_without_checkpoint_folder(master):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
+    return Mock(sparkContext=context, **{"conf.get.return_value": None})
+
+
+def test_only_a_local_session_may_choose_its_own_checkpoint_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(session_without_checkpoint_folder("yarn"))
+    local = session_without_checkpoint_folder("local[2]")
+    scratch.shared_folder(local)
+    local.sparkContext.setCheckpointDir.assert_called_once()
