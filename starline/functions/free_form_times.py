@@ -22,32 +22,37 @@ MONTHS = (
 
 # Zone abbreviations and the fixed offsets that they stand for, from west to east.
 ZONE_OFFSETS = {
-    "-10:00": "HST",
+    "-10:00": "HST TAHT",
     "-09:00": "AKST",
     "-08:00": "AKDT PST",
     "-07:00": "MST PDT",
     "-06:00": "CST MDT",
     "-05:00": "CDT COT EST PET",
-    "-04:00": "AST EDT",
+    "-04:00": "AST BOT CLT EDT VET",
     "-03:30": "NST",
-    "-03:00": "ADT BRT UYT",
+    "-03:00": "ADT ART BRT CLST UYT",
     "-02:30": "NDT",
     "-02:00": "BRST",
     "+00:00": "GMT UCT UT UTC WET Z ZULU",
-    "+01:00": "BST CET MET MEZ WAT",
-    "+02:00": "CEST EET IST MEST MESZ SAST",
-    "+03:00": "EAT EEST IDT MSK",
-    "+05:00": "PKT",
+    "+01:00": "BST CET MET MEZ WAT WETDST",
+    "+02:00": "CEST CETDST EET IST MEST MESZ METDST SAST",
+    "+03:00": "EAT EEST EETDST IDT MSK",
+    "+03:30": "IRT",
+    "+04:00": "MSD MUT RET SCT",
+    "+04:30": "AFT",
+    "+05:00": "MVT PKT UZT",
     "+05:45": "NPT",
+    "+06:00": "ALMT BDT BTT",
+    "+06:30": "MMT",
     "+07:00": "ICT",
-    "+08:00": "AWST HKT MYT PHT SGT",
+    "+08:00": "AWST BNT CCT HKT MYT PHT SGT",
     "+09:00": "JST KST",
     "+09:30": "ACST",
-    "+10:00": "AEST",
+    "+10:00": "AEST PGT",
     "+10:30": "ACDT",
     "+11:00": "AEDT",
-    "+12:00": "NZST",
-    "+13:00": "NZDT",
+    "+12:00": "FJT NZST NZT",
+    "+13:00": "NZDT TOT",
 }
 
 _MONTH = "(?:" + "|".join([*MONTHS, "sept", *(name[:3] for name in MONTHS)]) + ")"
@@ -60,9 +65,13 @@ _JULIAN_DAY_OF_1970 = 2_440_588
 # The first date rule that matches puts a bar at the front, after which no other one can.
 _REWRITES = (
     (r"\|", "?"),
-    (r"[\s,]+", " "),
+    (r"\b(?:at|on|ad)\b", " "),
+    (r"[\s,()]+", " "),
     (rf"\A ?(?:{_WEEKDAY} )?| \z", ""),
     (r"\Aepoch\z", "1970-01-01"),
+    (r"\ballballs\z", "00:00 UTC"),
+    # 5:06 PM March 4 2021 has its clock in front.
+    (r"\A(\d\d?:[\d:.]+(?: ?[ap]m)?) (\w+[-/. ]\w+[-/. ]\d+)", "$2 $1"),
     # Mar 4 05:06:07 EST 2021 has its year behind the clock.
     (rf"\A({_MONTH} \d\d?) (\d\d?:[\d:.]+(?: [a-z]+){{0,2}}) (\d{{4}})", "$1 $3 $2"),
     (rf"\A(\d{{4}}){_GAP}(\d\d?|{_MONTH}){_GAP}(\d\d?){_DATE_END}", "|$1|$2|$3|"),
@@ -81,7 +90,7 @@ _FIELDS = ("year", "month", "day", "hour", "minute", "second", "half", "zone")
 _CANONICAL = (
     r"(?i)\A\|(\d*)\|(\w*)\|(\d+)\|"
     r"(?:[ t](\d\d?):([0-5]?\d)(?::((?:[0-5]?\d|60)(?:\.\d+)?))?(?: ?([ap]m)\b)?)?"
-    r" ?([+-]\d\d?(?::?\d\d){0,2}|[a-z]+(?:/[\w+-]+){0,2})?\z"
+    r" ?((?:utc|gmt)?[+-]\d\d?(?::?\d\d){0,2}|[a-z]\w*(?:/[\w+-]+){0,2})?\z"
 )
 
 
@@ -151,6 +160,11 @@ def _zone(zone: Column) -> Column:
         F.when(zone.rlike(f"(?i)^(?:{names.replace(' ', '|')})$"), offset)
         for offset, names in ZONE_OFFSETS.items()
     ]
+    # After a name, an offset is in POSIX style and counts westwards: UTC+3 is -03:00.
+    westwards = F.translate(F.substr(zone, F.lit(4)), "+-", "-+")
     return F.coalesce(
-        F.when(zone == "", "+00:00"), F.when(zone.rlike("^[+-]|/"), zone), *abbreviations
+        F.when(zone == "", "+00:00"),
+        F.when(zone.rlike("(?i)^(?:utc|gmt)[+-]"), westwards),
+        F.when(zone.rlike(r"[/\d]"), zone),
+        *abbreviations,
     )

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from posixpath import dirname
+from posixpath import basename, dirname
 from typing import Any
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,17 +137,15 @@ class Draft(Snapshot):
         """Pass just the files that hold one of ``keys`` through ``edit``; other files stay.
 
         A merge thus costs a scan of the key columns plus the files it touches, not a new copy of
-        the table. Only file names are collected, and Spark lists those to plan the scan anyway.
-        ``among`` narrows the search to the rows that meet a condition.
+        the table. ``among`` narrows the search to the rows that meet a condition. The table must
+        not be partitioned.
         """
         rows = self.with_provenance(name)
-        searched = rows if among is None else rows.where(among)
-        located = searched.select(*keys.columns, F.col("_metadata.file_path").alias("file"))
-        hits = located.join(keys, keys.columns, "left_semi").select("file").distinct()
-        touched = {_relative(row.file) for row in hits.collect()}
+        files = [file[file.rindex("/write=") + 1 :] for file in rows.inputFiles()]
+        touched = _files_holding(keys, rows if among is None else rows.where(among), files)
         # A folder that loses a file is from now on listed by the files that it keeps.
         opened = set(map(dirname, touched))
-        siblings = {file for file in map(_relative, rows.inputFiles()) if dirname(file) in opened}
+        siblings = {file for file in files if dirname(file) in opened}
         untouched = siblings.union(self._entries[name].paths) - opened - touched
         affected = self._read(name, sorted(touched)) if touched else rows.limit(0)
         self._write(name, edit(affected), sorted(untouched), ())
@@ -178,5 +177,13 @@ class Draft(Snapshot):
         return self._read(name, [path])
 
 
-def _relative(file: str) -> str:
-    return file[file.rindex("/write=") + 1 :]
+def _files_holding(keys: DataFrame, rows: DataFrame, files: Sequence[str]) -> set[str]:
+    """Those of the ``files`` behind ``rows`` in which one of the keys occurs.
+
+    Rows go through the join with a checksum of their file's name, not the long name itself; a
+    collision only adds a file. What is collected is at most one number per file.
+    """
+    located = rows.select(*keys.columns, F.crc32("_metadata.file_name").alias("file"))
+    hits = located.join(keys, keys.columns, "left_semi").select("file").distinct()
+    checksums = {row.file for row in hits.collect()}
+    return {file for file in files if crc32(basename(file).encode()) in checksums}
