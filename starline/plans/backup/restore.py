@@ -12,17 +12,12 @@ from starline.functions.rules import any_null
 from starline.functions.text import as_stored, too_long
 from starline.operators.constraints import flag_missing_parents
 from starline.operators.groups import repeated_rows
-from starline.operators.merge import packed, unmatched_rows, upsert
+from starline.operators.merge import packed, upsert
 from starline.operators.projection import Finding, list_findings, stack_tables
-from starline.operators.star import with_names
-from starline.plans.backup.full import back_up
 from starline.schema import (
-    DEPARTMENT_KEY,
-    DEPARTMENTS,
     DIMENSIONS,
     HIRES,
     INSTANT,
-    JOBS,
     LONG,
     TABLE_NAMES,
     TEXT,
@@ -55,10 +50,6 @@ class RestoreResult:
     rows_after: int
 
 
-class DrillFailed(RuntimeError):
-    """A fresh backup did not rebuild the tables that it was taken from."""
-
-
 def restore(
     warehouse: Warehouse, backups: BackupFolder, names: Sequence[str], version: int | None = None
 ) -> list[RestoreResult]:
@@ -217,58 +208,3 @@ def restore_conflicts(spark: SparkSession, location: str) -> DataFrame:
     """Dry-run a restore: the landed backup rows that would abort it, and why."""
     tables = open_tables(spark, location)
     return stack_tables(lambda spec: conflicts(spec, landed_backup(tables, spec), tables))
-
-
-def backup_restore_drill(
-    spark: SparkSession, location: str, target: str | None = None
-) -> DataFrame:
-    """Back up to ``target``, rebuild empty tables from those files alone, and list their rows.
-
-    Raises ``DrillFailed`` unless the rebuilt tables equal the originals row for row.
-    """
-    tables, backups = open_tables(spark, location), BackupFolder(spark, target)
-    warehouse, _ = concurrently(
-        spark,
-        lambda: working_copy(spark, empty_tables(spark)),
-        lambda: back_up(tables, backups, text_times=False),
-    )
-    results = restore_all(warehouse, backups)
-    after = warehouse.snapshot()
-    rebuilt = stack_tables(lambda spec: after[spec.name])
-    unmatched = unmatched_rows(stack_tables(lambda spec: tables[spec.name]), rebuilt).count()
-    if unmatched:
-        raise DrillFailed(f"{unmatched} rows differ after restoring: {results}")
-    return rebuilt
-
-
-def recover_departments(warehouse: Warehouse, backup: Tables) -> DataFrame:
-    """Bring deleted departments back from decoded backup tables, together with their hires.
-
-    No stored row changes. A department whose id or name is in use stays deleted, as does a hire
-    whose id is in use, whose job is gone or whose time is unreadable. Returns the recovered hires.
-    """
-    draft = warehouse.begin()
-    departments = backup[DEPARTMENTS.name]
-    for column in DEPARTMENTS.columns:
-        departments = departments.join(draft[DEPARTMENTS.name], column, "left_anti")
-    hires = (
-        backup[HIRES.name]
-        .join(departments.select(F.col("id").alias("department_id")), "department_id", "left_semi")
-        .join(draft[JOBS.name].select(F.col("id").alias("job_id")), "job_id", "left_semi")
-        .join(draft[HIRES.name], "id", "left_anti")
-        .dropna(subset="hire_datetime")
-    )
-    recovered = draft.append_all({DEPARTMENTS.name: departments, HIRES.name: hires})
-    draft.commit()
-    return with_names(recovered[HIRES.name], recovered, [DEPARTMENT_KEY]).select(
-        "id", "name", "hire_datetime", "department_id", "department", "job_id"
-    )
-
-
-def recover_deleted_departments(
-    spark: SparkSession, location: str, target: str | None = None
-) -> DataFrame:
-    """Undo cascading deletes of departments in a copy of the tables, from the landed backup."""
-    tables = open_tables(spark, location)
-    backup = {spec.name: landed_backup(tables, spec) for spec in (DEPARTMENTS, HIRES)}
-    return recover_departments(working_copy(spark, tables, target), backup)

@@ -13,7 +13,7 @@ from starline.operators.constraints import flag_missing_parents, lacks_a_parent
 from starline.operators.merge import unseen
 from starline.operators.numbering import number_rows
 from starline.operators.projection import stack_tables
-from starline.plans.ingest.rules import ORIGIN, judge, name_flaw
+from starline.plans.ingest.rules import ORIGIN, assess, name_flaw
 from starline.plans.reporting.quarters import CELL, hires_of_year, named_report
 from starline.schema import DIMENSIONS, HIRES, REPORT_YEAR, REQUESTS, TABLES, TableSpec
 from starline.session import concurrently
@@ -46,22 +46,22 @@ def stage_requests(
     """Write the effects of ``requests`` to a draft, and return the hires that they added."""
     requests = unseen(requests, draft.get(RESPONSES), "request_id")
     with Scratch(draft.spark) as scratch:
-        verdicts = judge(requests, draft, scratch, specs)
-        refused = requests.join(verdicts.refusals, "request_id").distinct()
+        outcome = assess(requests, draft, scratch, specs)
+        refused = requests.join(outcome.refusals, "request_id").distinct()
 
         def append_hires() -> DataFrame | None:
             if HIRES not in specs:
                 return None
-            hires = number_rows(verdicts.new_hires(), ORIGIN, "id", draft.next_id(HIRES), scratch)
+            hires = number_rows(outcome.new_hires(), ORIGIN, "id", draft.next_id(HIRES), scratch)
             return draft.append(HIRES.name, hires)
 
         def append_the_rest() -> None:
             logs = {
-                RESPONSES: verdicts.responses(),
-                REJECTED_RECORDS: verdicts.rejected_records(),
+                RESPONSES: outcome.responses(),
+                REJECTED_RECORDS: outcome.rejected_records(),
                 REFUSED_REQUESTS: refused,
             }
-            draft.append_all({**verdicts.new_parents, **logs})
+            draft.append_all({**outcome.new_parents, **logs})
 
         return concurrently(draft.spark, append_hires, append_the_rest)[0]
 

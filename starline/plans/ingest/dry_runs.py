@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starline.functions.calendar import year_and_quarter
 from starline.functions.rules import all_labels
 from starline.plans.ingest.apply import REJECTED_RECORDS
-from starline.plans.ingest.rules import ORIGIN, Verdicts, judge
+from starline.plans.ingest.rules import ORIGIN, Outcome, assess
 from starline.schema import REQUESTS, TableSpec
 from starline.sources.requests import by_table, logged_records
 from starline.sources.scratch import Scratch
@@ -16,9 +16,9 @@ from starline.sources.tables import open_tables
 from starline.sources.warehouse import Warehouse
 
 
-def _verdicts(spark: SparkSession, location: str) -> Verdicts:
+def _outcome(spark: SparkSession, location: str) -> Outcome:
     tables = open_tables(spark, location)
-    return judge(tables[REQUESTS], tables, Scratch(spark))
+    return assess(tables[REQUESTS], tables, Scratch(spark))
 
 
 def ingest_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -26,7 +26,7 @@ def ingest_responses(spark: SparkSession, location: str) -> DataFrame:
 
     ``success`` means that at least one record was inserted, so a committed request may lack it.
     """
-    return _verdicts(spark, location).responses()
+    return _outcome(spark, location).responses()
 
 
 def ingest_response_documents(spark: SparkSession, location: str) -> DataFrame:
@@ -35,20 +35,20 @@ def ingest_response_documents(spark: SparkSession, location: str) -> DataFrame:
     A committed request gets ``success``, ``message`` and its ``failed_records`` in the order sent;
     these come from one body, so they fit one row again. Any other gets its status as ``detail``.
     """
-    verdicts = _verdicts(spark, location)
+    outcome = _outcome(spark, location)
     in_order = F.sort_array(F.collect_list(F.struct("pos", "record_json")))["record_json"]
-    failed = verdicts.rejected_records().groupBy("request_id").agg(in_order.alias("records"))
+    failed = outcome.rejected_records().groupBy("request_id").agg(in_order.alias("records"))
     records = F.transform(F.coalesce("records", F.array()), lambda text: F.parse_json(text))
     answer = F.to_json(F.struct("success", "message", records.alias("failed_records")))
     error = F.to_json(F.struct(F.col("status").alias("detail")))
     document = F.when(F.col("status") == "committed", answer).otherwise(error)
-    responses = verdicts.responses().join(failed, "request_id", "left")
+    responses = outcome.responses().join(failed, "request_id", "left")
     return responses.select("request_id", "status", document.alias("document"))
 
 
 def ingest_abort_causes(spark: SparkSession, location: str) -> DataFrame:
     """All records that make their request fail as a whole, and why."""
-    return _verdicts(spark, location).abort_causes()
+    return _outcome(spark, location).abort_causes()
 
 
 def ingest_failed_records(
@@ -57,7 +57,7 @@ def ingest_failed_records(
     """Publish the rejected records, as sent and with a reason, for their senders to correct."""
     tables = open_tables(spark, location)
     with Scratch(spark) as scratch:
-        rejected = judge(tables[REQUESTS], tables, scratch).rejected_records()
+        rejected = assess(tables[REQUESTS], tables, scratch).rejected_records()
         return Warehouse(spark, target).publish(REJECTED_RECORDS, rejected)
 
 

@@ -1,4 +1,4 @@
-"""Judging a whole log of insert requests as if they were applied one by one.
+"""Assessing a whole log of insert requests as if they were applied one by one.
 
 A record's ``flaw`` is the first rule that it breaks. Some flaws *reject* just that record, the
 others *abort* its request. Requests depend on earlier ones in only two ways, and both are solved
@@ -37,8 +37,8 @@ _NAME = ["table_name", "name"]
 
 
 @dataclass(frozen=True)
-class Verdicts:
-    """The outcome of a set of requests. Nothing has been written to the tables yet.
+class Outcome:
+    """What a set of requests does. Nothing has been written to the tables yet.
 
     ``records`` has a row per record with its ``flaw``, and one with a null ``pos`` for each
     request without records. ``new_parents`` holds the accepted departments and jobs with their
@@ -56,10 +56,10 @@ class Verdicts:
             F.count_if(F.col("flaw").isin(*REJECTING_FLAWS)).alias("rejected"),
             F.count_if(_aborts()).alias("aborting"),
         )
-        outcome = F.when(F.col("aborting") > 0, "aborted").otherwise("committed")
+        processed = F.when(F.col("aborting") > 0, "aborted").otherwise("committed")
         committed, accepted = F.col("status") == "committed", F.col("accepted")
         message = F.concat(accepted.cast("string"), F.lit(" records inserted into "), "table_name")
-        return counted.withColumn("status", F.coalesce("refusal", outcome)).select(
+        return counted.withColumn("status", F.coalesce("refusal", processed)).select(
             "request_id",
             "table_name",
             "status",
@@ -99,20 +99,20 @@ class Verdicts:
         return self.records.join(self.refusals, "request_id", "left_anti")
 
 
-def judge(
+def assess(
     requests: DataFrame, tables: Store, scratch: Scratch, specs: Sequence[TableSpec] = TABLES
-) -> Verdicts:
-    """Judge each ``request_id`` once. Requests for stored tables outside ``specs`` are left out."""
+) -> Outcome:
+    """Assess each ``request_id`` once. Requests for tables outside ``specs`` are left out."""
     wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
     for_parent = F.col("kind") == "parent"
     screened, count = scratch.keep_measured(
         _screen(logged_records(requests).where(wanted), tables), F.count_if(for_parent), ["kind"]
     )
     if not count:
-        return Verdicts(_judge_hires(screened, {}), {}, scratch)
-    parents, new_parents = _judge_parents(screened.where(for_parent), count, tables, scratch)
-    others = _judge_hires(screened.where(~for_parent), new_parents)
-    return Verdicts(union_all([others, parents]), new_parents, scratch)
+        return Outcome(_settle_hires(screened, {}), {}, scratch)
+    parents, new_parents = _settle_parents(screened.where(for_parent), count, tables, scratch)
+    others = _settle_hires(screened.where(~for_parent), new_parents)
+    return Outcome(union_all([others, parents]), new_parents, scratch)
 
 
 def field_flaw() -> Column:
@@ -178,7 +178,7 @@ def _check_names(records: DataFrame, tables: Store) -> DataFrame:
     return looked_up.select(*ORIGIN, *_NAME, flaw.alias("flaw"), "record_json")
 
 
-def _judge_parents(
+def _settle_parents(
     records: DataFrame, count: int, tables: Store, scratch: Scratch
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """All ``count`` department and job records with their flaws, and the accepted ones with ids."""
@@ -196,11 +196,11 @@ def _judge_parents(
     taken_by = F.col("request_id").alias("taken_by")
     taken = stack_tables(added.get, DIMENSIONS).select(*_NAME, taken_by)
     too_late = F.when(F.col("taken_by") < F.col("request_id"), "repeated_name")
-    judged = checked.join(taken, _NAME, "left").withColumn("flaw", F.coalesce("flaw", too_late))
-    return judged, {spec.name: rows for spec, rows in added.items()}
+    settled = checked.join(taken, _NAME, "left").withColumn("flaw", F.coalesce("flaw", too_late))
+    return settled, {spec.name: rows for spec, rows in added.items()}
 
 
-def _judge_hires(records: DataFrame, new_parents: Mapping[str, DataFrame]) -> DataFrame:
+def _settle_hires(records: DataFrame, new_parents: Mapping[str, DataFrame]) -> DataFrame:
     """Settle the references that are not stored against the parents added by earlier requests."""
     for key in HIRES.foreign_keys:
         if key.parent.name in new_parents:

@@ -30,7 +30,7 @@ def valid_rows(checked: DataFrame) -> DataFrame:
 def split_valid_rows(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Publish each staged hire in a clean table or, with its reason, in a quarantine table.
 
-    Returns the clean table. Rows are judged on their own, so repeated ids stay.
+    Returns the clean table. Rows are checked on their own, so repeated ids stay.
     """
     tables = open_tables(spark, location)
     checked = with_flaw(tables[STAGED_HIRES], HIRES, tables)
@@ -51,26 +51,26 @@ def append_batches(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     draft = warehouse.begin()
     fresh = unseen(staged, draft.get(BATCH_LOG), "batch_id")
     with Scratch(draft.spark) as scratch:
-        judged = scratch.keep(_judge_rows(fresh, staged, draft))
-        batches = judged.groupBy("batch_id").agg(
+        checked = scratch.keep(_check_rows(fresh, staged, draft))
+        batches = checked.groupBy("batch_id").agg(
             F.count("*").alias("staged"),
             F.count_if(F.col("reason") == "missing_value").alias("rejected"),
             F.count_if(F.col("reason") != "missing_value").alias("violating"),
             salts_in_group("row_no"),
         )
         passed = batches.where(F.col("violating") == 0)
-        accepted = salted_join(valid_rows(judged), passed, ["batch_id"], "row_no")
+        accepted = salted_join(valid_rows(checked), passed, ["batch_id"], "row_no")
         written = draft.append_all(
             {
                 HIRES.name: accepted.select(*HIRES.columns, "batch_id"),
-                BATCH_REJECTS: judged.dropna(subset="reason"),
+                BATCH_REJECTS: checked.dropna(subset="reason"),
             }
         )
         draft.append(BATCH_LOG, _batch_log(batches, written[HIRES.name]))
     return draft.commit()
 
 
-def _judge_rows(rows: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
+def _check_rows(rows: DataFrame, staged: DataFrame, tables: Tables) -> DataFrame:
     """Add a ``reason`` to ``rows``. An id belongs to its earliest complete row in ``staged``."""
     incomplete = any_null(HIRES.columns)
     ids = (

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from starline.plans.backup import changes, full, restore
+from starline.plans.backup import changes, drill, full, recovery, restore
+from starline.plans.maintenance.deletes import delete_parents
 from starline.plans.reporting.quarters import hires_by_quarter
 from starline.schema import HIRES
 from starline.sources.avro import AVRO, BackupFolder
@@ -29,7 +30,7 @@ def statuses(results):
         restore.restore_table,
         restore.restore_all_tables,
         restore.restore_conflicts,
-        restore.recover_deleted_departments,
+        recovery.recover_deleted_departments,
         changes.incremental_backup,
         changes.report_restatement,
         changes.backup_consistency,
@@ -103,10 +104,19 @@ def test_loose_file_with_32_bit_ids(spark, warehouse, backups, second_id, status
     assert statuses(restore.restore(warehouse, backups, ["jobs"])) == [status]
 
 
+def test_second_recovery_finds_nothing(spark, warehouse):
+    backup = warehouse.snapshot()
+    delete_parents(warehouse, frame(spark, "dimension_deletes", [(2, None)]))
+    recovered = tuples(recovery.recover_departments(warehouse, backup))
+    assert sorted(row.id for row in recovered) == [4, 5]
+    assert recovery.recover_departments(warehouse, backup).isEmpty()
+    assert contents(warehouse.snapshot()) == company.TABLES
+
+
 def test_drill_fails_if_the_tables_cannot_be_rebuilt(spark, tmp_path):
     data = Dataset.write(tmp_path, **company.TABLES | {"jobs": company.JOBS[:1]})
-    with pytest.raises(restore.DrillFailed):
-        restore.backup_restore_drill(spark, data.path)
+    with pytest.raises(drill.DrillFailed):
+        drill.backup_restore_drill(spark, data.path)
 
 
 def test_written_increment_rebuilds_a_lost_table(spark, datasets, tmp_path):
