@@ -7,35 +7,29 @@ and even a long chain is gone after a logarithmic number of passes.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starline.sources.scratch import Scratch
 
-FINISH_LIMIT = 50_000
 
-
-def connected_components(
-    edges: DataFrame, scratch: Scratch, finish_limit: int = FINISH_LIMIT
-) -> DataFrame:
+def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label each ``node`` of the edges ``(a, b)`` with a ``component``, one of its members.
 
-    The last passes would each launch jobs for a handful of edges. So once the edges have been
-    counted and found within ``finish_limit``, one task finishes them.
+    A node whose only edge leads to itself is left out.
     """
     edges, remaining = scratch.keep_measured(_simple(edges), F.count("*"))
     merges = []
-    while remaining > finish_limit:
+    while remaining:
         merges.append(scratch.keep(_choose_targets(edges, len(merges))))
         edges, remaining = scratch.keep_measured(_contract(edges, merges[-1]), F.count("*"))
 
-    labels = _union_find(edges)
+    labels = merges.pop() if merges else edges.toDF("node", "component")
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
         )
-    return scratch.keep(labels)
+    return scratch.keep(labels) if merges else labels
 
 
 def _simple(edges: DataFrame) -> DataFrame:
@@ -57,21 +51,3 @@ def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
     return _simple(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(batches):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for a, b in batch.itertuples(index=False):
-                parents[root(a)] = root(b)
-        yield pd.DataFrame({"node": list(parents), "component": [root(n) for n in parents]})
-
-    return edges.coalesce(1).mapInPandas(label, "node long, component long")
