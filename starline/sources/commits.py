@@ -39,6 +39,6 @@ class CommitLog:
 
     def commit(self, version: int, document: dict[str, Any]) -> None:
         try:
-            self._folder.create_text(f"{version}.json", json.dumps(document))
+            self._folder.create(f"{version}.json", json.dumps(document).encode())
         except FileExistsError as error:
             raise CommitConflict(f"{self._folder.uri} already has version {version}") from error

@@ -45,12 +45,12 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create(self, name: str, content: bytes) -> None:
         """Create a small file that readers see whole or not at all. It must not exist yet."""
         pending = f"_pending-{uuid4().hex}"
         stream = self._fs.create(self._new_path(self / pending), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(pending, name)
