@@ -4,23 +4,35 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.plans.backup.full import back_up, copy_to_database
 from starline.plans.backup.restore import restore, restore_all
-from starline.plans.ingest.apply import RESPONSES, apply_requests, retry_rejects
+from starline.plans.ingest.apply import apply_requests, retry_rejects
+from starline.plans.ingest.files import apply_body_files, apply_json_lines, write_json_lines
 from starline.plans.maintenance.appends import BATCH_LOG, append_batches
 from starline.plans.maintenance.deletes import delete_parents
+from starline.plans.maintenance.layout import find_hires, lay_out
+from starline.plans.maintenance.lookalikes import MOVED_HIRES, merge_lookalikes
 from starline.plans.maintenance.upserts import merge_outcomes, merge_staged
-from starline.plans.migration.load import FREE_FORM, Migration, migrate
+from starline.plans.migration.load import FREE_FORM, migrate
 from starline.plans.reporting import charts, quarters, rankings
-from starline.schema import DIMENSION_DELETES, LAYOUTS, REPORT_YEAR, STAGED_HIRES, TABLE_NAMES
+from starline.schema import (
+    DIMENSION_DELETES,
+    LAYOUTS,
+    LINE_BATCHES,
+    REPORT_YEAR,
+    RESPONSES,
+    STAGED_HIRES,
+    TABLE_NAMES,
+)
 from starline.session import build_session
 from starline.sources.avro import BackupFolder
-from starline.sources.extracts import STRICT
-from starline.sources.jdbc import Database
+from starline.sources.extracts import STRICT, export_tables
+from starline.sources.jdbc import CONNECTIONS, Database
 from starline.sources.requests import read_requests
 from starline.sources.tables import open_tables, working_copy
 from starline.sources.warehouse import Warehouse
@@ -38,6 +50,7 @@ REPORTS = {
 def _migrate(spark: SparkSession, args: Namespace) -> bool:
     """Load headerless CSV extracts."""
     dialect = FREE_FORM if args.free_form_times else STRICT
+    dialect = replace(dialect, quoted_line_breaks=args.quoted_line_breaks)
     summary = migrate(spark, args.source, args.target, dialect, args.extract).summary()
     summary.orderBy("extract_id", "table_name").show(truncate=False)
     return not summary.where(F.col("status") == "aborted").isEmpty()
@@ -45,16 +58,19 @@ def _migrate(spark: SparkSession, args: Namespace) -> bool:
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Start a warehouse from Parquet tables, a database or a migrated extract."""
-    tables = open_tables(spark, args.source)
-    if args.extract is not None:
-        tables = Migration(tables).tables(args.extract)
-    working_copy(spark, tables, args.warehouse)
+    working_copy(spark, open_tables(spark, args.source, args.extract), args.warehouse)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Apply a log of insert requests."""
-    requests = read_requests(spark, args.source, args.format)
-    _tally(apply_requests(Warehouse(spark, args.warehouse), requests)[RESPONSES], "status")
+    """Apply a log of insert requests, files of one request body each, or JSON Lines of hires."""
+    warehouse = Warehouse(spark, args.warehouse)
+    if args.format == "hire-lines":
+        _tally(apply_json_lines(warehouse, args.source)[LINE_BATCHES], "aborted")
+    elif args.format == "bodies":
+        _tally(apply_body_files(warehouse, args.source)[RESPONSES], "status")
+    else:
+        requests = read_requests(spark, args.source, args.format)
+        _tally(apply_requests(warehouse, requests)[RESPONSES], "status")
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
@@ -86,9 +102,32 @@ def _delete(spark: SparkSession, args: Namespace) -> None:
     delete_parents(Warehouse(spark, args.warehouse), deletes)
 
 
+def _unify(spark: SparkSession, args: Namespace) -> None:
+    """Merge departments and jobs with lookalike names."""
+    print(f"{merge_lookalikes(Warehouse(spark, args.warehouse))[MOVED_HIRES].count()} hires moved")
+
+
+def _pack(spark: SparkSession, args: Namespace) -> None:
+    """Write the tables anew, in few and well-sorted files."""
+    warehouse = Warehouse(spark, args.warehouse)
+    lay_out(warehouse.snapshot(), warehouse)
+
+
+def _lookup(spark: SparkSession, args: Namespace) -> None:
+    """Write the hires of a department, job or period as JSON lines."""
+    hires = find_hires(open_tables(spark, args.source), args.department, args.job, args.period)
+    write_json_lines(hires, args.target)
+
+
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write the tables as headerless CSV files."""
+    export_tables(spark, open_tables(spark, args.source), args.target)
+
+
 def _copy(spark: SparkSession, args: Namespace) -> None:
     """Copy the tables to the database at a JDBC url."""
-    copy_to_database(open_tables(spark, args.source), Database(spark, args.url))
+    database = Database(spark, args.url, connections=args.connections)
+    copy_to_database(open_tables(spark, args.source), database)
 
 
 def _backup(spark: SparkSession, args: Namespace) -> None:
@@ -132,17 +171,25 @@ def _parser() -> ArgumentParser:
     sub = command(_migrate, "source", "target")
     sub.add_argument("--extract", type=int, default=1, help="id for a single delivery")
     sub.add_argument("--free-form-times", action="store_true")
+    sub.add_argument("--quoted-line-breaks", action="store_true")
     command(_init, "source", "warehouse").add_argument("--extract", type=int)
-    ingest = command(_ingest, "source", "warehouse")
+    logs = ["parquet", "json"]
+    sub = command(_ingest, "source", "warehouse")
+    sub.add_argument("--format", choices=[*logs, "bodies", "hire-lines"], default="parquet")
     stream = command(_stream, "source", "warehouse", "progress")
-    for sub in (ingest, stream):
-        sub.add_argument("--format", choices=["parquet", "json"], default="parquet")
+    stream.add_argument("--format", choices=logs, default="parquet")
     stream.add_argument("--interval", help='keep running, such as "1 minute"')
     stream.add_argument("--max-files", type=int, help="files per increment")
-    command(_retry, "warehouse")
+    for change in (_retry, _unify, _pack):
+        command(change, "warehouse")
     for change in (_append, _upsert, _delete):
         command(change, "source", "warehouse")
-    command(_copy, "source", "url")
+    sub = command(_lookup, "source", "target")
+    sub.add_argument("--department", type=int)
+    sub.add_argument("--job", type=int)
+    sub.add_argument("--period", nargs=2, metavar=("FROM", "BEFORE"), help="two ISO times")
+    command(_export, "source", "target")
+    command(_copy, "source", "url").add_argument("--connections", type=int, default=CONNECTIONS)
     command(_backup, "source", "backups").add_argument("--true-timestamps", action="store_true")
     sub = command(_restore, "backups", "warehouse")
     sub.add_argument("--table", choices=TABLE_NAMES)

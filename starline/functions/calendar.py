@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starline.schema import HIRE_YEAR
+
 QUARTERS = ("q1", "q2", "q3", "q4")
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_DAY = 86_400
@@ -19,6 +21,18 @@ def in_years(instant: Column, first: int, last: int, zone: str = "UTC") -> Colum
     return (instant >= year_start(first, zone)) & (instant < year_start(last + 1, zone))
 
 
+def with_hire_year(hires: DataFrame) -> DataFrame:
+    return hires.withColumn(HIRE_YEAR, F.year("hire_datetime"))
+
+
+def hired_between(hires: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The hires from ``start`` up to ``end``. Where they are stored by year, no other is opened."""
+    if HIRE_YEAR in hires.columns:
+        last = F.timestamp_micros(F.unix_micros(end) - 1)
+        hires = hires.where(F.col(HIRE_YEAR).between(F.year(start), F.year(last)))
+    return hires.where((F.col("hire_datetime") >= start) & (F.col("hire_datetime") < end))
+
+
 def local_quarter(instant: Column, zone: str = "UTC") -> Column:
     """The quarter, 1 to 4, that the clocks of ``zone`` show at an instant."""
     return F.quarter(instant if zone == "UTC" else F.from_utc_timestamp(instant, zone))

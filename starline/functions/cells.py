@@ -21,6 +21,7 @@ MISSING_MARKERS = (
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _CELL_AFTER_COMMA = rf',("{_INSIDE_QUOTES}[^,]*+|[^,]*+)'
 _QUOTED_CELL = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+_OPEN_QUOTE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
 _WHOLE_NUMBER = r"\A *+[+-]?\d++(?:\.0++)? *+\z"
 
 
@@ -30,6 +31,16 @@ def split_cells(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    return line.contains('"') & line.rlike(_OPEN_QUOTE)
+
+
+def quote(text: Column) -> Column:
+    """A text as a cell, in quotes if it holds a comma, a quote or a line break."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike(r'[,"\r\n]'), quoted).otherwise(text)
+
+
 def unquote(cell: Column) -> Column:
     """The text of a cell. A quote that is never closed runs to the end of the line."""
     inside = F.replace(F.regexp_extract(cell, _QUOTED_CELL, 1), F.lit('""'), F.lit('"'))

@@ -8,8 +8,9 @@ are month first, and two-digit years lie between 1970 and 2069. Words whose mean
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from starline.functions.calendar import MICROS_PER_SECOND, SECONDS_PER_DAY
@@ -90,7 +91,7 @@ _FIELDS = ("year", "month", "day", "hour", "minute", "second", "half", "zone")
 _CANONICAL = (
     r"(?i)\A\|(\d*)\|(\w*)\|(\d+)\|"
     r"(?:[ t](\d\d?):([0-5]?\d)(?::((?:[0-5]?\d|60)(?:\.\d+)?))?(?: ?([ap]m)\b)?)?"
-    r" ?((?:utc|gmt)?[+-]\d\d?(?::?\d\d){0,2}|[a-z]\w*(?:/[\w+-]+){0,2})?\z"
+    r" ?((?:utc|gmt)?[+-]\d\d?(?::?\d\d){0,2}|[a-z]\w*(?:-[a-z]+|(?:/[\w+-]+){0,2}))?\z"
 )
 
 
@@ -121,8 +122,23 @@ def _instant(fields: Column) -> Column:
     day = _date(part["year"], part["month"], part["day"].try_cast("int"))
     micros = _micros_of_day(part["hour"], part["minute"], part["second"], part["half"])
     clock = F.timestamp_add("MICROSECOND", micros, day.cast("timestamp_ntz"))
-    zoned = F.concat(clock.cast("string"), F.lit(" "), _zone(part["zone"]))
-    return _apply(zoned.try_cast("timestamp"), lambda at: F.when(F.year(at).between(1, 9999), at))
+    return _apply(F.struct(clock.alias("clock"), _zone(part["zone"]).alias("zone")), _in_zone)
+
+
+def _in_zone(local: Column) -> Column:
+    """The instant at which a zone shows a clock; the later one, if it shows that clock twice.
+
+    Spark's cast gives the earlier. The later one has the offset that holds a day afterwards.
+    """
+    zone, clock = local["zone"], local["clock"].cast("timestamp")
+
+    def latest(first: Column) -> Column:
+        next_day = F.timestamp_add("DAY", F.lit(1), first)
+        again = clock - (F.from_utc_timestamp(next_day, zone) - next_day)
+        chosen = F.greatest(first, F.when(F.from_utc_timestamp(again, zone) == clock, again))
+        return F.when(F.year(first).between(1, 9999), chosen)
+
+    return _apply(F.concat(clock.cast("string"), F.lit(" "), zone).try_cast("timestamp"), latest)
 
 
 def _date(year_text: Column, month_text: Column, day: Column) -> Column:
@@ -164,7 +180,27 @@ def _zone(zone: Column) -> Column:
     westwards = F.translate(F.substr(zone, F.lit(4)), "+-", "-+")
     return F.coalesce(
         F.when(zone == "", "+00:00"),
-        F.when(zone.rlike("(?i)^(?:utc|gmt)[+-]"), westwards),
-        F.when(zone.rlike(r"[/\d]"), zone),
+        F.when(zone.rlike("^[+-]"), _offset(zone)),
+        F.when(zone.rlike("(?i)^(?:utc|gmt)[+-]"), _offset(westwards)),
         *abbreviations,
+        _region(zone),
     )
+
+
+def _offset(text: Column) -> Column:
+    """An offset under 16 hours, with two digits for them: ``-800`` is ``-0800``."""
+    padded = F.regexp_replace(text, r"(?<=^[+-])(?=\d(?::?\d\d)*$)", "0")
+    return F.when(F.substring(padded, 2, 2) < "16", padded)
+
+
+def _region(name: Column) -> Column:
+    """The zone that has this name in any case, spelled as the JVM wants it."""
+    known = _region_names()
+    place = F.position(F.concat(F.lit(" "), F.lower(name), F.lit(" ")), F.lit(known.lower()))
+    return F.when(place > 0, F.substr(F.lit(known), place + 1, F.length(name)))
+
+
+@cache
+def _region_names() -> str:
+    java = SparkSession.active()._jvm.java
+    return f" {java.lang.String.join(' ', java.time.ZoneId.getAvailableZoneIds())} "

@@ -39,6 +39,11 @@ def parse_iso_time(text: Column) -> Column:
     return F.when(text.rlike(_FULL_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
 
 
+def format_iso_time(instant: Column) -> Column:
+    """Spell an instant so that ``parse_iso_time`` gives it back to the microsecond."""
+    return F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+
+
 def format_backup_time(instant: Column) -> Column:
     """Spell an instant as text backups do, with both zone marks: ``2021-06-15T08:30:00+00:00Z``."""
     text = F.date_format(instant, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00Z'")

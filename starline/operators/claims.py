@@ -6,60 +6,69 @@ A refusal can therefore free a name for a later request, along chains of any len
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starline.operators.groups import repeated_rows
-from starline.operators.projection import union_all
+from starline.operators.batches import Rows, map_groups
+from starline.operators.components import connected_components
+from starline.operators.groups import repeated_rows, salted_join, salts_in_group
 from starline.sources.scratch import Scratch
 
-# At 255 characters per name, this many claims fit the memory of any task.
-SWEEP_LIMIT = 50_000
-
 
-def refused_requests(
-    claims: DataFrame, at_most: int, scratch: Scratch, sweep_limit: int = SWEEP_LIMIT
-) -> DataFrame:
-    """The ``request_id`` of each loser, among ``at_most`` distinct ``(request_id, name)`` claims.
+def refused_requests(claims: DataFrame, scratch: Scratch) -> DataFrame:
+    """The ``request_id`` of each loser, once, among distinct ``(request_id, name)`` claims.
 
-    Each distributed pass settles every request that waits on no unsettled earlier one, which is
-    nearly all of them. Chains would take a pass per link, so once the unsettled claims are known
-    to be within ``sweep_limit`` they are finished in one ordered sweep.
+    One set-wise pass settles every request that is first for all its names or behind such a one,
+    which is nearly all of them. The rest fall into groups that share no name with each other, and
+    each group is swept in order on its own.
     """
-    refused, lost = [], F.col("lost")
-    while at_most > sweep_limit:
-        blocked, at_most = scratch.keep_measured(_blocked_claims(claims), F.count_if(~lost))
-        refused.append(blocked.where(lost).select("request_id"))
-        claims = blocked.where(~lost).drop("lost")
-    return union_all([*refused, scratch.keep(_sweep(claims))])
+    lost = F.col("lost")
+    blocked, unsettled = scratch.keep_measured(_blocked_claims(claims), F.count_if(~lost))
+    refused = blocked.where(lost).select("request_id")
+    if not unsettled:
+        return refused
+    waiting = blocked.where(~lost)
+    groups = connected_components(waiting.selectExpr("request_id AS a", "first AS b"), scratch)
+    grouped = waiting.join(groups.toDF("request_id", "group"), "request_id")
+    in_groups = grouped.select("group", "request_id", "name")
+    swept = map_groups(in_groups, ["group"], _sweep, "request_id long", ["request_id"])
+    return refused.unionByName(scratch.keep(swept))
 
 
 def _blocked_claims(claims: DataFrame) -> DataFrame:
     """The contested claims of requests that are not first for all their names.
 
-    ``lost`` marks a request that is behind one which is first everywhere, and so certain to win.
-    The windows hold the claims of one request, which arrived as a single row.
+    A request is ``lost``, and has just one row, if it is behind one that is first everywhere and
+    so certain to win. The windows hold the claims of one request, which arrived as a single row.
     """
     request = Window.partitionBy("request_id")
-    contested = repeated_rows(claims, ["name"], "request_id", {"first": F.min("request_id")})
+    totals = {"first": F.min("request_id"), "salts": salts_in_group("request_id")}
+    contested = repeated_rows(claims, ["name"], "request_id", totals)
     behind = F.bool_or(F.col("first") != F.col("request_id")).over(request)
     blocked = contested.withColumn("behind", behind).where("behind")
-    waiting = blocked.select(F.col("request_id").alias("first"), F.lit(True).alias("waits"))
-    return blocked.join(waiting.distinct(), "first", "left").select(
-        "request_id", "name", F.bool_or(F.isnull("waits")).over(request).alias("lost")
+    undecided = blocked.where("first = request_id").selectExpr(
+        "name", "salts AS request_id_salts", "true AS undecided"
+    )
+    verdict = {
+        "lost": F.bool_or(F.isnull("undecided")).over(request),
+        "least_name": F.min("name").over(request),
+    }
+    return (
+        salted_join(blocked, undecided, ["name"], "request_id", "left")
+        .withColumns(verdict)
+        .where("NOT lost OR name = least_name")
+        .select("request_id", "name", "first", "lost")
     )
 
 
-def _sweep(claims: DataFrame) -> DataFrame:
-    def losers(batches):
-        taken = set()
-        for batch in batches:
-            lost = []
-            for names in batch["names"]:
-                lost.append(not taken.isdisjoint(names))
-                if not lost[-1]:
-                    taken.update(names)
-            yield batch.loc[lost, ["request_id"]]
-
-    requests = claims.repartition(1).groupBy("request_id").agg(F.array_agg("name").alias("names"))
-    return requests.sortWithinPartitions("request_id").mapInPandas(losers, "request_id long")
+def _sweep(_group: tuple, claims: Rows) -> Rows:
+    taken = set()
+    for request_id, own in groupby(claims, itemgetter(0)):
+        names = [name for _, name in own]
+        if taken.isdisjoint(names):
+            taken.update(names)
+        else:
+            yield (request_id,)

@@ -24,11 +24,15 @@ def k_means(points: DataFrame, k: int, scratch: Scratch) -> DataFrame:
     """
     points = scratch.keep(points)
     centres: Centres = []
+    visited: list[Centres] = []
     while True:
         centres = _topped_up(points, centres, k)
         means = _means(points, centres) if centres else []
         if means == centres:
             return _assigned(points, centres)
+        if means in visited:
+            raise ArithmeticError("k-means came back to earlier centres and would never settle")
+        visited.append(means)
         centres = means
 
 

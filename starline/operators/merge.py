@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,9 +47,19 @@ def unseen(rows: DataFrame, ledger: DataFrame | None, key: str, *more_keys: str)
 
     Only the ledger's entries within the range of ``key`` among the rows are read. Keys mostly grow
     with time, so Parquet statistics skip the history, and often nothing is left to join with.
+    Before a join on more keys, the ledger is narrowed down by the first alone.
     """
     if ledger is None:
         return rows
-    low, high = rows.agg(F.min(key), F.max(key)).first()
+    nearby = entries_between(ledger, key, *rows.agg(F.min(key), F.max(key)).first())
+    if nearby is None:
+        return rows
+    if more_keys:
+        nearby = nearby.join(rows.select(key), key, "left_semi")
+    return rows.join(nearby, [key, *more_keys], "left_anti")
+
+
+def entries_between(ledger: DataFrame, key: str, low: Any, high: Any) -> DataFrame | None:
+    """The entries of a ledger within a range of keys, or None if there are none."""
     nearby = ledger.where(F.col(key).between(low, high))
-    return rows if nearby.isEmpty() else rows.join(nearby, [key, *more_keys], "left_anti")
+    return None if nearby.isEmpty() else nearby

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starline.schema import MAX_ID
 from starline.sources.scratch import Scratch
 
 # monotonically_increasing_id holds a row's place in its partition in this many low bits.
@@ -19,17 +20,43 @@ def number_rows(
 ) -> DataFrame:
     """Add ``column``, running from ``first`` without gaps along ``order``, which must be total.
 
-    Rows are range-partitioned, which balances any distribution of keys, and numbered within each
-    range. They are written once so that every reader sees the same ranges; the sizes of the
-    ranges, one number per partition, then give each range its offset.
+    Rows are range-partitioned for this, which balances any distribution of keys.
     """
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    part = F.shiftright("place", _PLACE_BITS).cast("int")
-    placed, last_part = scratch.keep_measured(
-        ranged.withColumn("place", F.monotonically_increasing_id()), F.max(part)
+    ranged = rows.repartitionByRange(*order)
+    return number_series(ranged, F.lit("all"), {"all": first}, order, column, scratch)
+
+
+def number_series(
+    ranged: DataFrame,
+    series: Column,
+    firsts: Mapping[str, int],
+    order: Sequence[str | Column],
+    column: str,
+    scratch: Scratch,
+) -> DataFrame:
+    """Number the rows of each ``series`` from its own first number; a null series gets none.
+
+    The rows must be range-partitioned by series and then ``order``. They are numbered within each
+    range and written once, so that every reader sees the same ranges; the sizes of the ranges, one
+    number per partition, then give each range its offset.
+    """
+    names, part = sorted(firsts), F.shiftright("place", _PLACE_BITS)
+    ordered = ranged.withColumn("series", series).sortWithinPartitions(
+        F.asc_nulls_last("series"), *order
+    )
+    placed, (last_part, *totals) = scratch.keep_measured(
+        ordered.withColumn("place", F.monotonically_increasing_id()),
+        F.array(F.max(part), *(F.count_if(F.col("series") == name) for name in names)),
     )
-    sizes = dict(placed.groupBy(part).count().collect()) if last_part else {}
-    starts = accumulate((sizes.get(n, 0) for n in range(last_part or 0)), initial=first)
-    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[part]
-    within = F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.select((start + within).alias(column), *rows.columns)
+    sizes = dict(placed.groupBy(part).agg(F.count("series")).collect()) if last_part else {}
+    starts = accumulate((sizes.get(n, 0) for n in range(last_part or 0)), initial=0)
+    start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[part.cast("int")]
+    rank = start + F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1)
+
+    number = F.lit(None).cast("long")
+    for name, total, before in zip(names, totals, accumulate(totals, initial=0)):
+        if firsts[name] + total - 1 > MAX_ID:
+            raise OverflowError(f"{total} numbers from {firsts[name]} on do not fit 64 bits")
+        if total:
+            number = F.when(F.col("series") == name, rank - before + firsts[name]).otherwise(number)
+    return placed.select(number.alias(column), *ranged.columns)

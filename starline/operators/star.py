@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,11 +43,11 @@ def doomed_ids(tables: Tables, deletes: DataFrame, key: ForeignKey) -> DataFrame
     return tables[key.parent.name].select("id").join(listed, "id", "left_semi")
 
 
-def cascade(tables: Tables, child: TableSpec, deletes: DataFrame) -> dict[str, DataFrame]:
-    """What is left of a table and its parents once the parents listed in ``deletes`` are gone."""
-    left = {child.name: tables[child.name]}
-    for key in child.foreign_keys:
-        doomed = doomed_ids(tables, deletes, key)
-        left[key.parent.name] = tables[key.parent.name].join(doomed, "id", "left_anti")
-        left[child.name] = left[child.name].join(doomed.toDF(key.column), key.column, "left_anti")
-    return left
+def flag_listed(rows: DataFrame, ids: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``is_listed``: whether any given column holds one of the distinct ids listed for it."""
+    flagged = rows.withColumn("is_listed", F.lit(False))
+    for column, listed in ids.items():
+        flagged = flagged.join(listed.toDF("listed"), F.col(column) == F.col("listed"), "left")
+        is_listed = F.col("is_listed") | F.isnotnull("listed")
+        flagged = flagged.select(*rows.columns, is_listed.alias("is_listed"))
+    return flagged

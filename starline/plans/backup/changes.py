@@ -11,9 +11,12 @@ from starline.operators.constraints import orphans
 from starline.operators.merge import differing_columns, packed
 from starline.schema import DIMENSIONS, HIRES, REPORT_YEAR
 from starline.sources.avro import AVRO, landed_backup
+from starline.sources.files import Folder
 from starline.sources.scratch import new_location
 from starline.sources.tables import open_tables
 
+INCREMENT = f"{HIRES.name}_increment"
+
 
 def changes_since(backup: DataFrame, hires: DataFrame) -> DataFrame:
     """Per id that differs: its ``change_type``, its values now and its ``changed_columns``."""
@@ -36,23 +39,26 @@ def apply_increment(backup: DataFrame, increment: DataFrame) -> DataFrame:
 
 
 def incremental_backup(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Write the hires changed since the landed backup to a new Avro folder, and read them back."""
+    """Publish the hires changed since the landed backup as Avro in ``target``, and read them back.
+
+    A repeated run replaces the increment, since each is taken against the same full backup.
+    """
     tables = open_tables(spark, location)
-    target = target or new_location(spark, "increment")
+    folder = Folder(spark, target or new_location(spark, "increment"))
     changes = changes_since(landed_backup(tables, HIRES), tables[HIRES.name])
-    changes.write.format(AVRO).option("recordName", f"{HIRES.name}_increment").save(target)
-    return spark.read.format(AVRO).load(target)
+    folder.publish(INCREMENT, changes.write.format(AVRO).option("recordName", INCREMENT).save)
+    return spark.read.format(AVRO).load(folder / INCREMENT)
 
 
 def restore_from_increment(
     spark: SparkSession, location: str, increment: str | None = None
 ) -> DataFrame:
-    """Rebuild the hires from the landed full backup and the Avro folder ``increment``.
+    """Rebuild the hires from the landed full backup and the one published in ``increment``.
 
     Without one, an increment is taken first, which rehearses the recovery of today's table.
     """
     if increment:
-        changes = spark.read.format(AVRO).load(increment)
+        changes = spark.read.format(AVRO).load(f"{increment}/{INCREMENT}")
     else:
         changes = incremental_backup(spark, location)
     return apply_increment(landed_backup(open_tables(spark, location), HIRES), changes)

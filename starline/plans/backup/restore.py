@@ -2,22 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starline.functions.rules import any_null
+from starline.functions.rules import any_null, any_of
 from starline.functions.text import as_stored, too_long
 from starline.operators.constraints import flag_missing_parents
 from starline.operators.groups import repeated_rows
 from starline.operators.merge import packed, upsert
 from starline.operators.projection import Finding, list_findings, stack_tables
+from starline.plans.maintenance.upserts import write_changes
 from starline.schema import (
     DIMENSIONS,
     HIRES,
     INSTANT,
+    LEDGERS,
     LONG,
     TABLE_NAMES,
     TEXT,
@@ -56,10 +58,11 @@ def restore(
     """Restore each named table on its own, whole or not at all, against the tables as they are.
 
     A missing or empty backup is skipped; one with ``conflicts`` or a repeated id is aborted. Only
-    the files that hold a changed row are rewritten, and id counters rise above the restored ids.
+    the folders that hold a changed row are written anew. Unless aborted, a table also gets back its
+    id counter and the record of the input that it had taken, so that loads go on where they were.
     """
     specs = [table_spec(name) for name in dict.fromkeys(names)]
-    spark, draft = warehouse.spark, warehouse.begin()
+    spark, draft, version = warehouse.spark, warehouse.begin(), version or backups.last_version()
     before = warehouse.snapshot(draft.version)
     records = empty_tables(spark) | backups.read(version)
     with Scratch(spark) as scratch:
@@ -68,12 +71,27 @@ def restore(
             return _stage_restore(spec, decode(records[spec.name], spec), before, draft, scratch)
 
         results = list(for_each(spark, specs, restore_one).values())
+    restored = [result.table_name for result in results if result.status != "aborted"]
+    for name, entry in backups.contents(version).items():
+        if name in restored:
+            draft.reserve_ids(name, entry.max_id)
     log = _as_rows(spark, results).withColumn("version", F.lit(draft.version + 1))
-    draft.append(RESTORE_LOG, log.coalesce(1))
+    draft.append_all({RESTORE_LOG: log.coalesce(1), **_lost_entries(records, restored, before)})
     draft.commit()
     return results
 
 
+def _lost_entries(
+    records: Mapping[str, DataFrame], restored: Sequence[str], tables: Snapshot
+) -> dict[str, DataFrame]:
+    """The backed-up ledger entries about the ``restored`` tables that the warehouse lacks."""
+    lost = {}
+    for name in LEDGERS.keys() & records.keys():
+        about = F.col("table_name") if "table_name" in records[name].columns else F.lit(HIRES.name)
+        lost[name] = unseen(records[name].where(about.isin(restored)), tables.get(name), LEDGERS[name])
+    return lost
+
+
 def restore_all(
     warehouse: Warehouse, backups: BackupFolder, version: int | None = None
 ) -> list[RestoreResult]:
@@ -85,26 +103,30 @@ def restore_all(
 
 def conflicts(spec: TableSpec, backup: DataFrame, tables: Tables) -> DataFrame:
     """One row per backup row and constraint that merging it into ``tables`` would break."""
+    rows, findings = flag_missing_parents(_fitted(backup, spec), spec, tables), _own_findings(spec)
+    if spec.unique_names:
+        merged = upsert(tables[spec.name], _fitted(backup, spec))
+        rows = rows.join(_namesakes(merged, spec.name_column), "id", "left")
+        findings.append(_finding(F.isnotnull("namesake"), "repeated_name", "namesake"))
+    return list_findings(rows, ["id"], findings)
+
+
+def _finding(holds: Column, violation: str, other: str | None = None) -> Finding:
+    other_id = F.col(other) if other else F.lit(None).cast("long")
+    return holds, {"violation": F.lit(violation), "other_id": other_id}
 
-    def finding(holds: Column, violation: str, other: str | None = None) -> Finding:
-        other_id = F.col(other) if other else F.lit(None).cast("long")
-        return holds, {"violation": F.lit(violation), "other_id": other_id}
 
-    rows = flag_missing_parents(_fitted(backup, spec), spec, tables)
-    findings = [
-        finding(any_null(["id", spec.name_column]), "missing_value"),
-        finding(too_long(F.col(spec.name_column)), "too_long"),
-        *(finding(F.isnull(column), "bad_timestamp") for column in spec.columns_of(INSTANT)),
+def _own_findings(spec: TableSpec) -> list[Finding]:
+    """The conflicts that show in a single row with the flags of ``flag_missing_parents``."""
+    return [
+        _finding(any_null(["id", spec.name_column]), "missing_value"),
+        _finding(too_long(F.col(spec.name_column)), "too_long"),
+        *(_finding(F.isnull(column), "bad_timestamp") for column in spec.columns_of(INSTANT)),
         *(
-            finding(F.col(key.missing_flag), f"unknown_{key.parent.name_column}", key.column)
+            _finding(F.col(key.missing_flag), f"unknown_{key.parent.name_column}", key.column)
             for key in spec.foreign_keys
         ),
     ]
-    if spec.unique_names:
-        merged = upsert(tables[spec.name], _fitted(backup, spec))
-        rows = rows.join(_namesakes(merged, spec.name_column), "id", "left")
-        findings.append(finding(F.isnotnull("namesake"), "repeated_name", "namesake"))
-    return list_findings(rows, ["id"], findings)
 
 
 def _fitted(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -128,38 +150,54 @@ def _namesakes(rows: DataFrame, name: str) -> DataFrame:
 def _stage_restore(
     spec: TableSpec, backup: DataFrame, before: Snapshot, draft: Draft, scratch: Scratch
 ) -> RestoreResult:
-    stored, values = before[spec.name], spec.value_columns
-    is_new, is_equal = F.isnull("stored"), F.equal_null(F.struct(*values), "stored")
-    tally = Observation()
-    compared = (
-        _fitted(backup, spec)
-        .join(packed(stored, "stored", values), "id", "left")
-        .observe(
-            tally,
-            F.count_if(is_new).alias("new_rows"),
-            F.count_if(~is_new & ~is_equal).alias("changed_rows"),
-            F.count_if(is_equal).alias("equal_rows"),
-        )
+    """One pass over the backup yields its counts, its flaws and the rows that change something."""
+    tally, copies = Observation(), F.col("copies")
+    is_new, is_equal = F.isnull("stored"), F.equal_null("sent", "stored")
+    totals = {
+        "new_rows": is_new,
+        "changed_rows": ~is_new & ~is_equal,
+        "equal_rows": is_equal,
+        "obstacles": F.col("is_flawed") | (copies > 1),
+    }
+    compared = compare_with_stored(spec, backup, before).observe(
+        tally, *(F.zeroifnull(F.sum(F.when(holds, copies))).alias(n) for n, holds in totals.items())
     )
-    repeated_ids = backup.groupBy("id").count().where(F.col("count") > 1).select("id")
-    obstacles = conflicts(spec, backup, before).select("id").unionByName(repeated_ids)
-    changes, obstacle_count, rows_before = concurrently(
+    changes, rows_before = concurrently(
         draft.spark,
-        lambda: scratch.keep(compared.where(~is_equal).select(*spec.columns)),
-        obstacles.count,
-        stored.count,
+        lambda: scratch.keep(compared.where(~is_equal).select("id", "sent.*", "folder")),
+        before[spec.name].count,
     )
 
-    counts = tally.get
-    if obstacle_count or not any(counts.values()):
-        status = "aborted" if obstacle_count else "skipped"
-        return RestoreResult(spec.name, status, **counts, rows_after=rows_before)
-    if counts["changed_rows"]:
-        draft.rewrite(spec.name, changes.select("id"), lambda current: upsert(current, changes))
-    elif counts["new_rows"]:
-        draft.append(spec.name, changes)
-    rows_after = rows_before + counts["new_rows"]
-    return RestoreResult(spec.name, "restored", **counts, rows_after=rows_after)
+    counts = dict(tally.get)
+    obstacles = counts.pop("obstacles")
+    if not any(counts.values()):
+        status = "skipped"
+    elif obstacles or (spec.unique_names and _repeats_a_name(spec, changes, before)):
+        status = "aborted"
+    else:
+        status = "restored"
+        write_changes(draft, spec, changes)
+    added = counts["new_rows"] if status == "restored" else 0
+    return RestoreResult(spec.name, status, **counts, rows_after=rows_before + added)
+
+
+def compare_with_stored(spec: TableSpec, backup: DataFrame, tables: Snapshot) -> DataFrame:
+    """Per id of a backup: its ``copies``, ``is_flawed``, and the values ``sent`` and ``stored``."""
+    values = F.struct(*spec.value_columns)
+    is_flawed = any_of(holds for holds, _ in _own_findings(spec))
+    flagged = flag_missing_parents(_fitted(backup, spec), spec, tables)
+    by_id = flagged.groupBy("id").agg(
+        F.count("*").alias("copies"),
+        F.bool_or(is_flawed).alias("is_flawed"),
+        F.max(values).alias("sent"),
+    )
+    stored = tables.with_folder(spec.name).select("id", values.alias("stored"), "folder")
+    return by_id.join(stored, "id", "left")
+
+
+def _repeats_a_name(spec: TableSpec, changes: DataFrame, tables: Snapshot) -> bool:
+    merged = upsert(tables[spec.name], changes.drop("folder"))
+    return not merged.groupBy(spec.name_column).count().where("count > 1").isEmpty()
 
 
 def _as_rows(spark: SparkSession, results: Sequence[RestoreResult]) -> DataFrame:

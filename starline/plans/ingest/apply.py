@@ -10,20 +10,26 @@ from pyspark.sql import functions as F
 from starline.functions.calendar import quarter_counts
 from starline.functions.text import as_stored
 from starline.operators.constraints import flag_missing_parents, lacks_a_parent
-from starline.operators.merge import unseen
 from starline.operators.numbering import number_rows
 from starline.operators.projection import stack_tables
 from starline.plans.ingest.rules import ORIGIN, assess, name_flaw
 from starline.plans.reporting.quarters import CELL, hires_of_year, named_report
-from starline.schema import DIMENSIONS, HIRES, REPORT_YEAR, REQUESTS, TABLES, TableSpec
-from starline.session import concurrently
-from starline.sources.requests import RECORD_TYPE, with_fields
+from starline.schema import (
+    DIMENSIONS,
+    HIRES,
+    REJECTED_RECORDS,
+    REPORT_YEAR,
+    REQUESTS,
+    RESPONSES,
+    TABLES,
+    TableSpec,
+)
+from starline.session import concurrently, for_each
+from starline.sources.requests import pending_requests, read_hire_records
 from starline.sources.scratch import Scratch
-from starline.sources.tables import open_tables, working_copy
+from starline.sources.tables import Tables, open_tables, stored_rows, working_copy
 from starline.sources.warehouse import Draft, Snapshot, Warehouse
 
-RESPONSES = "request_responses"
-REJECTED_RECORDS = "rejected_records"
 REFUSED_REQUESTS = "refused_requests"
 
 
@@ -44,26 +50,17 @@ def stage_requests(
     draft: Draft, requests: DataFrame, specs: Sequence[TableSpec] = TABLES
 ) -> DataFrame | None:
     """Write the effects of ``requests`` to a draft, and return the hires that they added."""
-    requests = unseen(requests, draft.get(RESPONSES), "request_id")
     with Scratch(draft.spark) as scratch:
-        outcome = assess(requests, draft, scratch, specs)
-        refused = requests.join(outcome.refusals, "request_id").distinct()
-
-        def append_hires() -> DataFrame | None:
-            if HIRES not in specs:
-                return None
-            hires = number_rows(outcome.new_hires(), ORIGIN, "id", draft.next_id(HIRES), scratch)
-            return draft.append(HIRES.name, hires)
-
-        def append_the_rest() -> None:
-            logs = {
-                RESPONSES: outcome.responses(),
-                REJECTED_RECORDS: outcome.rejected_records(),
-                REFUSED_REQUESTS: refused,
-            }
-            draft.append_all({**outcome.new_parents, **logs})
-
-        return concurrently(draft.spark, append_hires, append_the_rest)[0]
+        pending = pending_requests(requests, scratch, draft.get(RESPONSES))
+        outcome = assess(pending, draft, scratch, specs)
+        frames = {
+            **{spec.name: outcome.new_rows(spec) for spec in specs},
+            RESPONSES: outcome.responses(),
+            REJECTED_RECORDS: outcome.rejected_records(),
+            REFUSED_REQUESTS: outcome.refused_requests(),
+        }
+        added = for_each(draft.spark, frames, lambda n: draft.append(n, frames[n], cluster=False))
+    return added.get(HIRES.name)
 
 
 def retry_rejects(warehouse: Warehouse) -> DataFrame:
@@ -73,11 +70,9 @@ def retry_rejects(warehouse: Warehouse) -> DataFrame:
     """
     draft = warehouse.begin()
     quarantine = draft[REJECTED_RECORDS]
-    waiting = quarantine.where(F.col("reason") == "unknown_reference").withColumn(
-        "record", F.parse_json("record_json").cast(RECORD_TYPE)
-    )
+    waiting = quarantine.where("reason = 'unknown_reference'").select(*ORIGIN, "record_json")
     ready = (
-        flag_missing_parents(with_fields(waiting), HIRES, draft)
+        flag_missing_parents(read_hire_records(waiting, "record_json"), HIRES, draft)
         .where(~lacks_a_parent(HIRES) & name_flaw().isNull())
         .withColumn("name", as_stored(F.col("name")))
         .select(*HIRES.value_columns, *ORIGIN)
@@ -94,18 +89,19 @@ def retry_rejects(warehouse: Warehouse) -> DataFrame:
     return recovered
 
 
-def with_origin(snapshot: Snapshot, spec: TableSpec) -> DataFrame:
+def with_origin(tables: Tables, spec: TableSpec) -> DataFrame:
     """A table with the ``request_id`` and ``pos`` of each row; null if no request added it."""
-    rows = snapshot.with_provenance(spec.name)
+    rows = stored_rows(tables, spec.name)
     if "request_id" not in rows.columns:
         nothing = F.lit(None)
         rows = rows.withColumns({"request_id": nothing.cast("long"), "pos": nothing.cast("int")})
-    return rows.select("id", *ORIGIN, *spec.value_columns)
+    return rows
 
 
 def ingested_rows(snapshot: Snapshot, spec: TableSpec) -> DataFrame:
     """The rows of a table that requests added."""
-    return with_origin(snapshot, spec).where(F.isnotnull("request_id"))
+    added = with_origin(snapshot, spec).dropna(subset="request_id")
+    return added.select("id", *ORIGIN, *spec.value_columns)
 
 
 def _ingest_log(

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 
 from starline.functions.calendar import year_and_quarter
 from starline.functions.rules import all_labels
-from starline.plans.ingest.apply import REJECTED_RECORDS
 from starline.plans.ingest.rules import ORIGIN, Outcome, assess
-from starline.schema import REQUESTS, TableSpec
-from starline.sources.requests import by_table, logged_records
+from starline.schema import REJECTED_RECORDS, REQUESTS, TableSpec
+from starline.sources.requests import by_table, logged_records, pending_requests
 from starline.sources.scratch import Scratch
 from starline.sources.tables import open_tables
 from starline.sources.warehouse import Warehouse
 
 
-def _outcome(spark: SparkSession, location: str) -> Outcome:
-    tables = open_tables(spark, location)
-    return assess(tables[REQUESTS], tables, Scratch(spark))
+def _outcome(spark: SparkSession, location: str, scratch: Scratch | None = None) -> Outcome:
+    tables, scratch = open_tables(spark, location), scratch or Scratch(spark)
+    return assess(pending_requests(tables[REQUESTS], scratch), tables, scratch)
 
 
 def ingest_responses(spark: SparkSession, location: str) -> DataFrame:
@@ -38,8 +37,9 @@ def ingest_response_documents(spark: SparkSession, location: str) -> DataFrame:
     outcome = _outcome(spark, location)
     in_order = F.sort_array(F.collect_list(F.struct("pos", "record_json")))["record_json"]
     failed = outcome.rejected_records().groupBy("request_id").agg(in_order.alias("records"))
-    records = F.transform(F.coalesce("records", F.array()), lambda text: F.parse_json(text))
-    answer = F.to_json(F.struct("success", "message", records.alias("failed_records")))
+    # The records are spliced in as text, since parsing them again could round their numbers.
+    head = F.regexp_replace(F.to_json(F.struct("success", "message")), "}$", ',"failed_records":[')
+    answer = F.concat(head, F.concat_ws(",", "records"), F.lit("]}"))
     error = F.to_json(F.struct(F.col("status").alias("detail")))
     document = F.when(F.col("status") == "committed", answer).otherwise(error)
     responses = outcome.responses().join(failed, "request_id", "left")
@@ -55,9 +55,8 @@ def ingest_failed_records(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
     """Publish the rejected records, as sent and with a reason, for their senders to correct."""
-    tables = open_tables(spark, location)
     with Scratch(spark) as scratch:
-        rejected = assess(tables[REQUESTS], tables, scratch).rejected_records()
+        rejected = _outcome(spark, location, scratch).rejected_records()
         return Warehouse(spark, target).publish(REJECTED_RECORDS, rejected)
 
 

@@ -8,58 +8,57 @@ if the request that added it has a lower ``request_id``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starline.functions.rules import first_label
+from starline.functions.json_values import has_value, json_string, json_whole_number
+from starline.functions.rules import any_of, first_label
 from starline.functions.text import as_stored, too_long
 from starline.operators.claims import refused_requests
-from starline.operators.constraints import flag_missing_parents, lacks_a_parent
-from starline.operators.numbering import number_rows
+from starline.operators.constraints import lacks_a_parent
+from starline.operators.groups import repeated_rows
+from starline.operators.numbering import number_series
 from starline.operators.projection import stack_tables, union_all
 from starline.schema import DIMENSIONS, HIRES, TABLES, TableSpec
-from starline.session import for_each
-from starline.sources.requests import logged_records
+from starline.sources.requests import is_first_row, record_as_sent, split_requests
 from starline.sources.scratch import Scratch
-from starline.sources.tables import Store
+from starline.sources.tables import Store, stored_rows
 
 REJECTING_FLAWS = ("missing_field", "bad_timestamp", "unknown_reference")
 ABORTING_FLAWS = ("time_type", "reference_type", "name_type", "too_long", "repeated_name")
 
 # Where a record came from. New ids are given in this order.
 ORIGIN = ("request_id", "pos")
+# Bodies that come as bare files are numbered from here on. They have no place in a log's order.
+FIRST_FILE_REQUEST = 2**62
+
+RECORDS_PER_TASK = 500_000
 
 _NAME = ["table_name", "name"]
+# A request arrived as a single row, so a window over its records always fits a task.
+_REQUEST = ["table_name", "request_id"]
 
 
 @dataclass(frozen=True)
 class Outcome:
     """What a set of requests does. Nothing has been written to the tables yet.
 
-    ``records`` has a row per record with its ``flaw``, and one with a null ``pos`` for each
-    request without records. ``new_parents`` holds the accepted departments and jobs with their
-    ids, by table name.
+    ``records`` has a row per record, and one with a null ``pos`` for each request without records.
+    Each has its own ``flaw``, its new ``id`` if it lands, and its request's ``status`` and counts,
+    so that every log is a mere filter on it.
     """
 
     records: DataFrame
-    new_parents: Mapping[str, DataFrame]
-    scratch: Scratch
 
     def responses(self) -> DataFrame:
         """The answer to each request: its status, its counts and a message."""
-        counted = self.records.groupBy("request_id", "table_name", "refusal").agg(
-            F.count_if(F.isnotnull("pos") & F.isnull("flaw")).alias("accepted"),
-            F.count_if(F.col("flaw").isin(*REJECTING_FLAWS)).alias("rejected"),
-            F.count_if(_aborts()).alias("aborting"),
-        )
-        processed = F.when(F.col("aborting") > 0, "aborted").otherwise("committed")
-        committed, accepted = F.col("status") == "committed", F.col("accepted")
+        committed, accepted = _is_committed(), F.col("accepted")
         message = F.concat(accepted.cast("string"), F.lit(" records inserted into "), "table_name")
-        return counted.withColumn("status", F.coalesce("refusal", processed)).select(
+        return self.records.where(is_first_row()).select(
             "request_id",
             "table_name",
             "status",
@@ -71,54 +70,56 @@ class Outcome:
 
     def abort_causes(self) -> DataFrame:
         """Every record that aborts its request, with the ``cause``."""
-        aborting = self.records.where(_aborts())
-        return aborting.select(*ORIGIN, "table_name", F.col("flaw").alias("cause"))
-
-    @cached_property
-    def refusals(self) -> DataFrame:
-        """The requests that were not committed, each with the distinct ``reasons`` why."""
-        reason = F.coalesce("refusal", F.when(_aborts(), F.col("flaw")))
-        return self.scratch.keep(
-            self.records.select("request_id", reason.alias("reason"))
-            .dropna(subset="reason")
-            .groupBy("request_id")
-            .agg(F.sort_array(F.collect_set("reason")).alias("reasons"))
-        )
+        claimed = self.records.where(_is_sound() & (F.col("table_name") != HIRES.name))
+        taker = {"taken_by": F.min(F.when(F.isnotnull("id"), F.col("request_id")))}
+        too_late = repeated_rows(claimed, _NAME, "request_id", taker).where("taken_by < request_id")
+        cause = F.coalesce("flaw", F.lit("repeated_name")).alias("cause")
+        aborting = union_all([self.records.where(aborts()), too_late])
+        return aborting.select(*ORIGIN, "table_name", cause)
+
+    def refused_requests(self) -> DataFrame:
+        """The requests that were not committed, as logged and with the distinct ``reasons`` why."""
+        refused = self.records.where(is_first_row() & ~_is_committed())
+        return refused.select("request_id", "received_at", "body", "reasons")
 
     def rejected_records(self) -> DataFrame:
         """The rejected records of committed requests, as sent and with a ``reason``."""
-        rejected = self._committed().dropna(subset="flaw")
+        rejected = self.records.where(_is_committed()).dropna(subset="flaw")
         return rejected.select(*ORIGIN, "table_name", F.col("flaw").alias("reason"), "record_json")
 
-    def new_hires(self) -> DataFrame:
-        """The accepted hires, still without ids."""
-        accepted = F.isnotnull("pos") & F.isnull("flaw") & (F.col("kind") == "other")
-        return self._committed().where(accepted).select(*HIRES.value_columns, *ORIGIN)
-
-    def _committed(self) -> DataFrame:
-        return self.records.join(self.refusals, "request_id", "left_anti")
+    def new_rows(self, spec: TableSpec) -> DataFrame:
+        """The accepted records of one table, under their new ids."""
+        rows = self.records.where(F.col("table_name") == spec.name).dropna(subset="id")
+        return rows.withColumnRenamed("name", spec.name_column).select(*spec.columns, *ORIGIN)
 
 
 def assess(
     requests: DataFrame, tables: Store, scratch: Scratch, specs: Sequence[TableSpec] = TABLES
 ) -> Outcome:
-    """Assess each ``request_id`` once. Requests for tables outside ``specs`` are left out."""
+    """Assess requests with distinct ids. Those for tables outside ``specs`` are left out."""
     wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
     for_parent = F.col("kind") == "parent"
-    screened, count = scratch.keep_measured(
-        _screen(logged_records(requests).where(wanted), tables), F.count_if(for_parent), ["kind"]
+    screened, (n_parents, n_others) = scratch.keep_measured(
+        _screen(split_requests(requests, _may_be_refused()).where(wanted), tables),
+        F.array(F.count_if(for_parent), F.count_if(~for_parent)),
+        ["kind"],
     )
-    if not count:
-        return Outcome(_settle_hires(screened, {}), {}, scratch)
-    parents, new_parents = _settle_parents(screened.where(for_parent), count, tables, scratch)
-    others = _settle_hires(screened.where(~for_parent), new_parents)
-    return Outcome(union_all([others, parents]), new_parents, scratch)
+    settled, others = [], screened.where(~for_parent)
+    if n_parents:
+        settled.append(_settle_parents(screened.where(for_parent), n_parents, tables, scratch))
+        added = settled[0].dropna(subset="id").withColumnRenamed("request_id", "added_by")
+        waiting = lacks_a_parent(HIRES)
+        others = union_all([others.where(~waiting), _find_parents(others.where(waiting), added)])
+    unknown = F.when(lacks_a_parent(HIRES), "unknown_reference")
+    flawed = others.withColumn("flaw", F.coalesce("field_flaw", unknown, "name_flaw"))
+    settled.append(_settle(_by_request(flawed, n_others), F.lit(False), [HIRES], tables, scratch))
+    return Outcome(union_all(settled))
 
 
 def field_flaw() -> Column:
     """The first flaw in a record's keys, time and types of reference; see ``with_fields``."""
     is_hire = F.col("table_name") == HIRES.name
-    flaw = first_label(
+    return first_label(
         {
             "missing_field": F.col("lacks_key"),
             "time_type": is_hire & F.isnull("time_text"),
@@ -126,91 +127,138 @@ def field_flaw() -> Column:
             "reference_type": F.col("mistyped_reference"),
         }
     )
-    return F.when(F.isnotnull("pos"), flaw)
 
 
 def name_flaw() -> Column:
     """The flaw in a record's name, which only counts if the record is not rejected first."""
-    flaw = first_label({"name_type": F.isnull("name"), "too_long": too_long(F.col("name"))})
-    return F.when(F.isnotnull("pos"), flaw)
+    return first_label({"name_type": F.isnull("name"), "too_long": too_long(F.col("name"))})
+
+
+def aborts(flaw: str = "flaw") -> Column:
+    return F.col(flaw).isin(*ABORTING_FLAWS)
+
 
+def _is_sound() -> Column:
+    return F.isnotnull("pos") & F.isnull("flaw")
 
-def _aborts() -> Column:
-    return F.col("flaw").isin(*ABORTING_FLAWS)
+
+def _is_committed() -> Column:
+    return F.col("status") == "committed"
+
+
+def _may_be_refused() -> Column:
+    """Only such a request can need its body for the log, so the others drop theirs at once."""
+
+    def may_abort(record: Column) -> Column:
+        name, time = record["name"], record["hire_datetime"]
+        references = [record[key.column] for key in HIRES.foreign_keys]
+        return (
+            F.coalesce(too_long(json_string(name)), name.isNotNull())
+            | (time.isNotNull() & json_string(time).isNull())
+            | any_of(has_value(sent) & json_whole_number(sent).isNull() for sent in references)
+        )
+
+    return ~F.col("table_name").eqNullSafe(HIRES.name) | F.exists("data", may_abort)
 
 
 def _screen(records: DataFrame, tables: Store) -> DataFrame:
-    """Check all that does not depend on other requests.
+    """Check all that does not depend on the other requests at hand.
 
     ``kind`` sets the few records for a ``parent`` table apart, to be read without the others.
     Rendering JSON is slow, so it is done only for the few records that may end up rejected.
     """
     is_record, is_hire = F.isnotnull("pos"), F.col("table_name") == HIRES.name
-    flags = [key.missing_flag for key in HIRES.foreign_keys]
-    checked = flag_missing_parents(records, HIRES, tables).withColumns(
-        {"field_flaw": field_flaw(), **{flag: is_record & is_hire & F.col(flag) for flag in flags}}
+    stored = stack_tables(lambda spec: stored_rows(tables, spec.name), DIMENSIONS)
+    origin = F.col("request_id") if "request_id" in stored.columns else F.lit(None).cast("long")
+    parents = stored.withColumn("added_by", F.when(origin < FIRST_FILE_REQUEST, origin))
+    flags = {key.missing_flag: is_record & is_hire for key in HIRES.foreign_keys}
+    checked = _find_parents(records.withColumns(flags), parents).withColumns(
+        {"field_flaw": F.when(is_record, field_flaw()), "name_flaw": F.when(is_record, name_flaw())}
     )
     may_be_rejected = F.isnotnull("field_flaw") | lacks_a_parent(HIRES)
-    return checked.select(
+    return checked.withColumn("name", as_stored(F.col("name"))).select(
         *ORIGIN,
+        "received_at",
+        "body",
         "table_name",
         "refusal",
         "field_flaw",
-        name_flaw().alias("name_flaw"),
-        as_stored(F.col("name")).alias("name"),
-        "hire_datetime",
-        "department_id",
-        "job_id",
+        "name_flaw",
+        *HIRES.value_columns,
         *flags,
-        F.when(may_be_rejected, F.to_json("record")).alias("record_json"),
+        F.when(may_be_rejected, record_as_sent()).alias("record_json"),
         F.when(is_record & ~is_hire, "parent").otherwise("other").alias("kind"),
     )
 
 
-def _check_names(records: DataFrame, tables: Store) -> DataFrame:
-    """Give department and job records the flaws that they have whatever other requests do."""
+def _find_parents(records: DataFrame, parents: DataFrame) -> DataFrame:
+    """Clear the flag of each reference to a parent, unless it was ``added_by`` a later request.
+
+    Both references are looked up in one relation, which Spark therefore builds only once.
+    """
+    known = parents.select(F.struct("table_name", "id").alias("parent"), "added_by")
+    in_time = F.isnotnull("parent") & (F.isnull("added_by") | F.expr("added_by < request_id"))
+    for key in HIRES.foreign_keys:
+        sought = F.struct(F.lit(key.parent.name).alias("table_name"), F.col(key.column).alias("id"))
+        records = (
+            records.join(known, sought == F.col("parent"), "left")
+            .withColumn(key.missing_flag, F.col(key.missing_flag) & ~in_time)
+            .drop("parent", "added_by")
+        )
+    return records
+
+
+def _by_request(records: DataFrame, count: int) -> DataFrame:
+    """The one shuffle that all windows over a request, and the numbering, share."""
+    return records.repartitionByRange(max(ceil(count / RECORDS_PER_TASK), 1), *_REQUEST)
+
+
+def _settle_parents(records: DataFrame, count: int, tables: Store, scratch: Scratch) -> DataFrame:
+    """Settle ``count`` department and job records, whose names must not be taken."""
     stored = stack_tables(lambda spec: tables[spec.name], DIMENSIONS)
+    looked_up = records.join(stored.select(*_NAME, F.lit(True).alias("is_stored")), _NAME, "left")
     own_flaw = F.coalesce("field_flaw", "name_flaw")
-    same_name = Window.partitionBy("request_id", "name")
+    same_name = Window.partitionBy(*_REQUEST, "name")
     is_repeat = F.col("pos") > F.min(F.when(own_flaw.isNull(), F.col("pos"))).over(same_name)
-    flaw = F.coalesce(own_flaw, F.when(F.isnotnull("id") | is_repeat, "repeated_name"))
-    looked_up = records.join(stored, _NAME, "left")
-    return looked_up.select(*ORIGIN, *_NAME, flaw.alias("flaw"), "record_json")
-
-
-def _settle_parents(
-    records: DataFrame, count: int, tables: Store, scratch: Scratch
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """All ``count`` department and job records with their flaws, and the accepted ones with ids."""
-    checked = scratch.keep(_check_names(records, tables))
-    viable = checked.where(F.isnull("flaw")).join(checked.where(_aborts()), "request_id", "anti")
-    claims = viable.select("request_id", F.concat_ws(":", *_NAME).alias("name"))
-    accepted = viable.join(refused_requests(claims, count, scratch), "request_id", "left_anti")
-
-    def numbered(spec: TableSpec) -> DataFrame:
-        rows = accepted.where(F.col("table_name") == spec.name)
-        named = rows.select(F.col("name").alias(spec.name_column), *ORIGIN)
-        return number_rows(named, ORIGIN, "id", tables.next_id(spec), scratch)
-
-    added = for_each(scratch.spark, DIMENSIONS, numbered)
-    taken_by = F.col("request_id").alias("taken_by")
-    taken = stack_tables(added.get, DIMENSIONS).select(*_NAME, taken_by)
-    too_late = F.when(F.col("taken_by") < F.col("request_id"), "repeated_name")
-    settled = checked.join(taken, _NAME, "left").withColumn("flaw", F.coalesce("flaw", too_late))
-    return settled, {spec.name: rows for spec, rows in added.items()}
-
-
-def _settle_hires(records: DataFrame, new_parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Settle the references that are not stored against the parents added by earlier requests."""
-    for key in HIRES.foreign_keys:
-        if key.parent.name in new_parents:
-            added = new_parents[key.parent.name].select("id", "request_id")
-            in_time = F.col("added_by") < F.col("request_id")
-            missing = F.when(in_time, False).otherwise(F.col(key.missing_flag))
-            records = (
-                records.join(added.toDF(key.column, "added_by"), key.column, "left")
-                .withColumn(key.missing_flag, missing)
-                .drop("added_by")
-            )
-    unknown = F.when(lacks_a_parent(HIRES), "unknown_reference")
-    return records.withColumn("flaw", F.coalesce("field_flaw", unknown, "name_flaw"))
+    flaw = F.coalesce(own_flaw, F.when(F.col("is_stored") | is_repeat, "repeated_name"))
+
+    claims = (
+        looked_up.repartition("request_id")
+        .withColumn("flaw", flaw)
+        .withColumn("aborting", F.count_if(aborts()).over(Window.partitionBy("request_id")))
+        .where("aborting = 0 AND flaw IS NULL")
+        .select("request_id", F.concat_ws(":", *_NAME).alias("name"))
+    )
+    losers = refused_requests(claims, scratch).withColumn("lost", F.lit(True))
+    ranged = _by_request(looked_up.join(losers, "request_id", "left"), count)
+    return _settle(ranged.withColumn("flaw", flaw), F.col("lost"), DIMENSIONS, tables, scratch)
+
+
+def _settle(
+    ranged: DataFrame,
+    lost_a_name: Column,
+    specs: Sequence[TableSpec],
+    tables: Store,
+    scratch: Scratch,
+) -> DataFrame:
+    """Give records their request's verdict, and those that land their ids."""
+    request = Window.partitionBy(*_REQUEST)
+    reason = F.coalesce(
+        "refusal", F.when(aborts(), F.col("flaw")), F.when(lost_a_name, "repeated_name")
+    )
+    processed = F.when(F.size("reasons") > 0, "aborted").otherwise("committed")
+    judged = ranged.withColumns(
+        {
+            "reasons": F.sort_array(F.collect_set(reason).over(request)),
+            "accepted": F.count_if(_is_sound()).over(request),
+            "rejected": F.count_if(F.col("flaw").isin(*REJECTING_FLAWS)).over(request),
+        }
+    ).select(
+        *_REQUEST,
+        *("received_at", "body", "reasons", "accepted", "rejected"),
+        F.coalesce("refusal", processed).alias("status"),
+        *("pos", "flaw", "record_json", *HIRES.value_columns),
+    )
+    series = F.when(_is_committed() & _is_sound(), F.col("table_name"))
+    first_ids = {spec.name: tables.next_id(spec) for spec in specs}
+    return number_series(judged, series, first_ids, ORIGIN, "id", scratch)

@@ -2,30 +2,46 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.functions.calendar import in_years
 from starline.functions.rules import any_null
 from starline.operators.projection import stack_tables
-from starline.operators.star import cascade, doomed_ids, per_parent
+from starline.operators.star import doomed_ids, flag_listed, per_parent
 from starline.plans.reporting.quarters import CELL
-from starline.schema import DIMENSION_DELETES, DIMENSIONS, HIRES, REPORT_YEAR, TABLE_NAMES
+from starline.schema import DIMENSION_DELETES, DIMENSIONS, HIRES, REPORT_YEAR
+from starline.session import for_each
 from starline.sources.tables import open_tables, working_copy
-from starline.sources.warehouse import Snapshot, Warehouse
+from starline.sources.warehouse import Draft, Snapshot, Warehouse, folders_of
 
 
 def delete_parents(warehouse: Warehouse, deletes: DataFrame) -> Snapshot:
     """Delete every ``department_id`` and every ``job_id`` in ``deletes``, and their hires.
 
-    The three tables change in one commit. Id counters stay, so no deleted id is given out again.
+    The three tables change in one commit, and only their folders that lose a row are written anew.
+    Id counters stay, so no deleted id is given out again.
     """
     draft = warehouse.begin()
-    tables = {name: draft.with_provenance(name) for name in TABLE_NAMES}
-    draft.replace_all(cascade(tables, HIRES, deletes))
+    doomed = {key: doomed_ids(draft, deletes, key) for key in HIRES.foreign_keys}
+    by_table = {key.parent.name: {"id": ids} for key, ids in doomed.items()}
+    by_table[HIRES.name] = {key.column: ids for key, ids in doomed.items()}
+    for_each(draft.spark, by_table, lambda name: delete_rows(draft, name, by_table[name]))
     return draft.commit()
 
 
+def delete_rows(draft: Draft, name: str, ids: Mapping[str, DataFrame]) -> None:
+    """Delete the rows in which any of the given columns holds one of the ids listed for it."""
+
+    def without_them(rows: DataFrame) -> DataFrame:
+        return flag_listed(rows, ids).where("NOT is_listed").drop("is_listed")
+
+    if folders := folders_of(flag_listed(draft.with_folder(name), ids).where("is_listed")):
+        draft.rewrite(name, folders, without_them)
+
+
 def cascade_delete(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Apply the requested deletes to a copy of the tables, and list every row that is left."""
     tables = open_tables(spark, location)

@@ -1,42 +1,39 @@
-"""A file layout that does for Parquet what indexes on time, department and job do in a database."""
+"""The file layout that does for Parquet what indexes on time, department and job do in a database.
+
+Every warehouse keeps its hires in a folder per UTC year, in files that each cover a narrow range of
+departments and jobs. A time filter skips the other years' folders, and a department or job filter
+skips files and pages by their statistics.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starline.schema import HIRES
-from starline.session import configure
-from starline.sources.scratch import new_location
-from starline.sources.tables import open_tables
-
+from starline.functions.calendar import hired_between
+from starline.operators.projection import union_all
+from starline.plans.maintenance.upserts import merge_staged
+from starline.schema import HIRE_YEAR, HIRES, STAGED_HIRES, TABLE_NAMES
+from starline.sources.tables import Tables, copy_tables, open_tables, stored_rows, working_copy
+from starline.sources.warehouse import Snapshot, Warehouse
 
-def write_by_year(hires: DataFrame, path: str) -> None:
-    """Write one folder per UTC year, with files ordered by department, job and time.
+# From the first time, included, to the second, excluded; each in ISO form, by default in UTC.
+Period = tuple[str, str]
 
-    Each file covers a narrow range of departments, so its statistics let readers skip it. The id
-    ends the range key so that even a single huge year and department is cut into even files.
-    """
-    order = ["hire_year", "department_id", "job_id", "hire_datetime", "id"]
-    dated = hires.withColumn("hire_year", F.year("hire_datetime"))
-    clustered = dated.repartitionByRange(*order).sortWithinPartitions(*order)
-    clustered.write.partitionBy("hire_year").parquet(path)
 
-
-def read_by_year(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
-    """Read what ``write_by_year`` wrote. Given a year, only that year's files are opened."""
-    schema = f"{HIRES.schema.toDDL()}, hire_year INT"
-    hires = configure(spark).read.schema(schema).parquet(path)
-    return hires if year is None else hires.where(F.col("hire_year") == year)
+def lay_out(tables: Tables, warehouse: Warehouse) -> Snapshot:
+    """Write all three tables anew. Given its own snapshot, this packs a warehouse's increments."""
+    draft = warehouse.begin()
+    copy_tables(tables, draft, TABLE_NAMES)
+    return draft.commit()
 
 
 def table_layout(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Lay the hires out at ``target``, and describe the written table per year and department."""
-    target = target or new_location(spark, "layout")
-    write_by_year(open_tables(spark, location)[HIRES.name], target)
+    """Lay the tables out in a warehouse, and describe its hires per year and department."""
     return (
-        read_by_year(spark, target)
-        .groupBy("hire_year", "department_id")
+        lay_out(open_tables(spark, location), Warehouse(spark, target))
+        .with_provenance(HIRES.name)
+        .groupBy(HIRE_YEAR, "department_id")
         .agg(
             F.count("*").alias("hires"),
             F.count_distinct("job_id").alias("jobs"),
@@ -44,3 +41,41 @@ def table_layout(spark: SparkSession, location: str, target: str | None = None)
             F.max("hire_datetime").alias("last_hire"),
         )
     )
+
+
+def find_hires(
+    tables: Tables,
+    department_id: int | None = None,
+    job_id: int | None = None,
+    period: Period | None = None,
+) -> DataFrame:
+    """The hires that meet all of the given conditions."""
+    hires = stored_rows(tables, HIRES.name)
+    for column, wanted in (("department_id", department_id), ("job_id", job_id)):
+        if wanted is not None:
+            hires = hires.where(F.col(column) == wanted)
+    if period:
+        hires = hired_between(hires, *(F.lit(time).cast("timestamp") for time in period))
+    return hires.select(*HIRES.columns)
+
+
+def lookup_hires(
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    department_id: int = 7,
+    job_id: int = 641,
+    period: Period = ("2020-10-01", "2021-04-01"),
+) -> DataFrame:
+    """Merge the staged hires into a copy of the tables, then answer three separate lookups.
+
+    ``lookup`` is ``department``, ``job`` or ``period``; a hire is listed under each that it meets.
+    """
+    tables = open_tables(spark, location)
+    merged = merge_staged(working_copy(spark, tables, target), tables[STAGED_HIRES])
+    answers = {
+        "department": find_hires(merged, department_id=department_id),
+        "job": find_hires(merged, job_id=job_id),
+        "period": find_hires(merged, period=period),
+    }
+    return union_all(rows.select(F.lit(name).alias("lookup"), "*") for name, rows in answers.items())

@@ -6,31 +6,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starline.functions.calendar import QUARTERS
-from starline.functions.rules import any_of
+from starline.functions.rules import any_of, first_label
 from starline.operators.constraints import with_flaw
 from starline.operators.merge import newest_per_key, packed, unseen
 from starline.operators.projection import union_all
 from starline.plans.maintenance.appends import QUARANTINED_HIRES, valid_rows
 from starline.plans.reporting.quarters import CELL, count_quarters, hires_of_year, named_report
-from starline.schema import HIRES, REPORT_YEAR, STAGED_HIRES
+from starline.schema import HIRES, MERGED_ROWS, REPORT_YEAR, STAGED_HIRES, TableSpec
 from starline.session import concurrently
 from starline.sources.scratch import Scratch
 from starline.sources.tables import open_tables, working_copy
-from starline.sources.warehouse import Draft, Snapshot, Warehouse
+from starline.sources.warehouse import Draft, Snapshot, Warehouse, folders_of
+
+# The winners of the latest merge: their new values, their ``old`` ones and their ``outcome``.
+HIRE_CHANGES = "hire_changes"
 
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     """Merge staged hires into the stored table; per id, the valid row with the top ``row_no`` wins.
 
-    Each merged hire remembers its ``source_row_no``, so an older row that arrives in a later merge
-    does not undo a newer one, and merging the same rows again changes no value. Invalid rows go
-    to the quarantine table, once each.
+    The winning row numbers are logged, so an older row that arrives in a later merge does not undo
+    a newer one, and merging the same rows again writes no hire. Invalid rows go to the quarantine
+    table, once each.
     """
     draft = warehouse.begin()
     _stage_merge(draft, staged)
     return draft.commit()
 
 
+def write_changes(draft: Draft, spec: TableSpec, changes: DataFrame) -> None:
+    """Write rows that each name the ``folder`` of the row which they replace, or null if none.
+
+    Only those folders are written anew; if all rows are new, they are simply appended.
+    """
+    replacing = packed(changes.dropna(subset="folder"), "new", spec.value_columns)
+    added = changes.where(F.isnull("folder")).select(*spec.columns)
+    values = {name: F.coalesce(f"new.{name}", name) for name in spec.value_columns}
+
+    def changed(current: DataFrame) -> DataFrame:
+        updated = current.join(replacing, "id", "left").withColumns(values).drop("new")
+        return union_all([updated, added])
+
+    if folders := folders_of(changes):
+        draft.rewrite(spec.name, folders - {None}, changed)
+
+
 def _stage_merge(draft: Draft, staged: DataFrame) -> None:
     checked = with_flaw(staged, HIRES, draft)
 
@@ -38,10 +58,12 @@ def _stage_merge(draft: Draft, staged: DataFrame) -> None:
         valid = valid_rows(checked).select(*HIRES.columns, F.col("row_no").alias("source_row_no"))
         with Scratch(draft.spark) as scratch:
             winners = scratch.keep(newest_per_key(valid, "id", "source_row_no"))
-            draft.rewrite(
-                HIRES.name,
-                winners.select("id"),
-                lambda current: _merged(current, winners, draft.version + 1),
+            changes = scratch.keep(_compared(winners, draft))
+            concurrently(
+                draft.spark,
+                lambda: write_changes(draft, HIRES, changes.where("outcome != 'unchanged'")),
+                lambda: draft.replace(HIRE_CHANGES, changes.drop("folder")),
+                lambda: draft.append(MERGED_ROWS, changes.select("id", "source_row_no")),
             )
 
     def quarantine() -> None:
@@ -51,26 +73,33 @@ def _stage_merge(draft: Draft, staged: DataFrame) -> None:
     concurrently(draft.spark, merge, quarantine)
 
 
-def _merged(current: DataFrame, winners: DataFrame, version: int) -> DataFrame:
-    def before(column: str) -> Column:
-        return F.col(column) if column in current.columns else F.lit(None)
+def _compared(winners: DataFrame, tables: Snapshot) -> DataFrame:
+    """The winners that no newer row was merged before, each beside the hire that it replaces.
+
+    The large tables first lose all other ids, which takes no shuffle if the winners are few.
+    """
+    ids, values = winners.select("id"), F.struct(*HIRES.value_columns)
+    if MERGED_ROWS in tables:
+        earlier = newest_row_numbers(tables[MERGED_ROWS].join(ids, "id", "left_semi"))
+        is_newer = (F.col("id") == F.col("merged_id")) & (F.col("merged") > F.col("source_row_no"))
+        winners = winners.join(earlier.toDF("merged_id", "merged"), is_newer, "left_anti")
+    stored = tables.with_folder(HIRES.name).join(ids, "id", "left_semi")
+    outcome = first_label(
+        {"inserted": F.isnull("old"), "updated": values != F.col("old"), "unchanged": F.lit(True)}
+    )
+    paired = winners.join(stored.select("id", values.alias("old"), "folder"), "id", "left")
+    return paired.withColumn("outcome", outcome)
+
 
-    values = [*HIRES.value_columns, "source_row_no"]
-    after = {column: F.col(f"new.{column}") for column in values}
-    differs = any_of(after[column] != before(column) for column in HIRES.value_columns)
-    outcome = F.when(F.isnull("name"), "inserted").when(differs, "updated").otherwise("unchanged")
-    after |= {"merge_outcome": outcome, "merged_in": F.lit(version)}
-    wins = after["source_row_no"] >= F.coalesce(before("source_row_no"), after["source_row_no"])
-    chosen = {name: F.when(wins, value).otherwise(before(name)) for name, value in after.items()}
-    paired = current.join(packed(winners, "new", values), "id", "full")
-    return paired.withColumns(chosen).drop("new")
+def newest_row_numbers(merged_rows: DataFrame) -> DataFrame:
+    """Per ``id`` in the ledger of merges, the ``source_row_no`` whose values it has."""
+    return merged_rows.groupBy("id").agg(F.max("source_row_no").alias("source_row_no"))
 
 
 def merge_outcomes(tables: Snapshot) -> DataFrame:
-    """Every hire, with what the table's latest change, a merge, did to it as ``outcome``."""
-    in_last_merge = F.col("merged_in") == tables.last_changed(HIRES.name)
-    outcome = F.when(in_last_merge, F.col("merge_outcome")).otherwise("kept")
-    return tables.with_provenance(HIRES.name).select(*HIRES.columns, outcome.alias("outcome"))
+    """Every hire, with what the latest merge did to it as ``outcome``."""
+    outcomes = tables[HIRE_CHANGES].select("id", "outcome")
+    return tables[HIRES.name].join(outcomes, "id", "left").fillna("kept", "outcome")
 
 
 def upsert_hires(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
@@ -94,15 +123,14 @@ def merge_and_refresh(
     report = f"quarter_counts_{year}"
     draft = warehouse.begin()
     if draft.last_changed(report) < draft.last_changed(HIRES.name):
-        counts = count_quarters(draft[HIRES.name], year)
+        counts = count_quarters(draft.with_provenance(HIRES.name), year)
         draft.replace(report, counts.withColumn("changed", F.lit(False)))
         draft.commit()
         draft = warehouse.begin()
 
-    before = draft[HIRES.name]
     _stage_merge(draft, staged)
-    entering = merge_outcomes(draft).where(F.col("outcome").isin("inserted", "updated"))
-    leaving = before.join(entering.where(F.col("outcome") == "updated"), "id", "left_semi")
+    entering = draft[HIRE_CHANGES].where("outcome != 'unchanged'")
+    leaving = entering.select("old.*")
     draft.replace(report, _adjusted(draft[report], entering, leaving, year))
     snapshot = draft.commit()
     return named_report(snapshot[report], snapshot, "changed")

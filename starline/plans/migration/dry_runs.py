@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starline.functions.free_form_times import parse_free_form_time
 from starline.functions.text import too_long
+from starline.operators.groups import salted_join, salts_in_group
 from starline.operators.merge import differing_columns, packed
 from starline.operators.projection import aliased
 from starline.plans.migration import rules
@@ -40,7 +41,7 @@ def migrate_reject_log(spark: SparkSession, location: str, target: str | None =
     """Publish the incomplete records of all three files, in one log per extract that has any."""
     tables = open_tables(spark, location)
     records = {spec.name: parse_records(landed_lines(tables, spec), spec) for spec in TABLES}
-    return Warehouse(spark, target).publish(REJECT_LOG, rules.reject_log(records), ["extract_id"])
+    return Warehouse(spark, target).publish(REJECT_LOG, rules.reject_log(records), "extract_id")
 
 
 def csv_column_profile(spark: SparkSession, location: str) -> DataFrame:
@@ -83,18 +84,20 @@ def free_form_time_preview(spark: SparkSession, location: str) -> DataFrame:
 def migration_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The complete hire records of any extract that are absent from the stored table or differ.
 
-    Cells are compared as typed values, and one that cannot be read or does not fit differs. An id
-    that very many lines repeat is a hot key on the outer side, which adaptive execution splits.
+    Cells are compared as typed values, and one that cannot be read or does not fit differs. The join
+    is salted, since any number of lines may repeat one id.
     """
     tables, values = open_tables(spark, location), HIRES.value_columns
-    records = rules.of_shape(parse_records(landed_lines(tables, HIRES), HIRES), "complete")
-    sent = (
+    records = rules.of_shape(parse_records(tables[f"{HIRES.name}_csv"], HIRES), "complete")
+    sent = Scratch(spark).keep(
         records.dropna(subset="id")
         .withColumn("name", F.when(~too_long(F.col(cell("name"))), F.col("name")))
-        .select("extract_id", "id", F.struct(*values).alias("sent"))
+        .select("line_id", "extract_id", "id", F.struct(*values).alias("sent"))
     )
+    ids = sent.groupBy("id").agg(salts_in_group("line_id"))
+    stored = ids.join(packed(tables[HIRES.name], "stored", values), "id")
     is_stored = F.isnotnull("stored")
-    compared = sent.join(packed(tables[HIRES.name], "stored", values), "id", "left")
+    compared = salted_join(sent, stored, ["id"], "line_id", "left")
     return compared.where(~F.equal_null("sent", "stored")).select(
         "extract_id",
         "id",

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from starline.functions.calendar import QUARTERS, quarter_counts
+from starline.functions.calendar import with_hire_year
 from starline.functions.free_form_times import parse_free_form_time
-from starline.operators.projection import stack_tables
+from starline.operators.projection import stack_tables, union_all
 from starline.plans.migration import rules
-from starline.plans.reporting.quarters import CELL, hires_of_year
-from starline.schema import HIRES, REPORT_YEAR, TABLES, TableSpec
+from starline.plans.reporting.quarters import quarter_report
+from starline.schema import HIRE_ORDER, HIRE_YEAR, HIRES, MAX_ID, REPORT_YEAR, TABLES, TableSpec
 from starline.session import concurrently, for_each
 from starline.sources.extracts import STRICT, Dialect, read_lines, unpack_landed_lines
+from starline.sources.files import write_parquet
 from starline.sources.scratch import Scratch, new_location
-from starline.sources.tables import open_tables
+from starline.sources.tables import (
+    Tables,
+    empty_tables,
+    extract_location,
+    migrated_extracts,
+    open_tables,
+)
 from starline.sources.warehouse import Draft, Snapshot, Warehouse
 
 SUMMARY = "migration_summary"
@@ -27,19 +37,23 @@ _BY_EXTRACT = ["extract_id"]
 
 
 class Migration:
-    """What has been migrated to a target. Every table has one folder per extract."""
+    """What has been migrated to a target: the logs, and a warehouse for each loaded extract."""
 
     def __init__(self, snapshot: Snapshot) -> None:
         self._snapshot = snapshot
-
-    def rows(self, spec: TableSpec) -> DataFrame:
-        """A table's loaded rows of all extracts, under their ``extract_id``."""
-        return self._snapshot.with_provenance(spec.name).select("extract_id", *spec.columns)
-
-    def tables(self, extract_id: int) -> dict[str, DataFrame]:
-        """One extract's tables, to report on or to start a warehouse from."""
-        is_chosen = F.col("extract_id") == extract_id
-        return {spec.name: self.rows(spec).where(is_chosen).drop("extract_id") for spec in TABLES}
+        self.warehouses = migrated_extracts(snapshot.spark, snapshot.warehouse.root)
+
+    def tables(self, extract_id: int) -> Tables:
+        """One extract's tables as they are now; empty if it has not been loaded."""
+        loaded = self.warehouses.get(extract_id)
+        return loaded.snapshot() if loaded else empty_tables(self._snapshot.spark)
+
+    def stacked(self, rows_of: Callable[[Tables], DataFrame]) -> DataFrame:
+        """What a function gives for the tables of each loaded extract, under its ``extract_id``."""
+        return union_all(
+            rows_of(self.tables(number)).select(F.lit(number).cast("long").alias("extract_id"), "*")
+            for number in self.warehouses or [0]
+        )
 
     def summary(self) -> DataFrame:
         """Status, counts and next id of each extract's tables."""
@@ -62,14 +76,15 @@ def migrate(
 ) -> Migration:
     """Load the CSV files under ``source`` (see ``read_lines``) into tables under ``target``.
 
-    Tables, next ids, reject log and violations become visible in one commit; an aborted extract
-    gets only the last two. Running it again passes over the extracts that are loaded and gives
-    the aborted ones, which may have been corrected, another attempt.
+    Each sound extract becomes a warehouse of its own (see ``extract_location``) in one commit, id
+    counters included. The reject log and violations of all extracts follow in another. Running it
+    again passes over the extracts that are loaded and gives the aborted ones, which may have been
+    corrected, another attempt.
     """
     draft = Warehouse(spark, target).begin()
 
     def pending_lines(spec: TableSpec) -> DataFrame:
-        lines = read_lines(spark, source, spec, extract_id)
+        lines = read_lines(spark, source, spec, extract_id, dialect)
         if SUMMARY not in draft:
             return lines
         return lines.join(_not_aborted(draft[SUMMARY]), _BY_EXTRACT, "left_anti")
@@ -79,7 +94,7 @@ def migrate(
         rejects = _stamped(rules.reject_log(records), draft)
         concurrently(
             spark,
-            lambda: draft.append(REJECT_LOG, rejects, _BY_EXTRACT),
+            lambda: draft.append(REJECT_LOG, rejects, "extract_id"),
             lambda: _check_and_load(records, draft),
         )
     return Migration(draft.commit())
@@ -91,12 +106,39 @@ def _check_and_load(records: rules.Records, draft: Draft) -> None:
     if SUMMARY in draft:
         summary = summary.unionByName(draft[SUMMARY].join(summary, _BY_EXTRACT, "left_anti"))
     passed = _not_aborted(draft.replace(SUMMARY, summary))
-
-    def load(spec: TableSpec) -> None:
-        rows = rules.of_shape(records[spec.name], "complete").join(passed, _BY_EXTRACT, "left_semi")
-        draft.append(spec.name, rows.select("extract_id", *spec.columns), _BY_EXTRACT)
-
-    for_each(draft.spark, TABLES, load)
+    _load(records, passed, draft.warehouse.root)
+
+
+def _load(records: rules.Records, passed: DataFrame, target: str) -> None:
+    """Write each table once for all extracts that passed, then hand each extract its folders."""
+    spark = passed.sparkSession
+    next_ids = {(row.extract_id, row.table_name): row.next_id for row in passed.collect()}
+
+    def stage(spec: TableSpec) -> StructType:
+        sound = rules.of_shape(records[spec.name], "complete").join(passed, _BY_EXTRACT, "left_semi")
+        rows, levels = sound.select("extract_id", *spec.columns), _BY_EXTRACT
+        if spec is HIRES:
+            order, levels = ["extract_id", *HIRE_ORDER], ["extract_id", HIRE_YEAR]
+            rows = with_hire_year(rows).repartitionByRange(*order).sortWithinPartitions(*order)
+        write_parquet(rows, staging / spec.name, levels)
+        return rows.drop("extract_id").schema
+
+    def publish(extract_id: int) -> None:
+        draft = Warehouse(spark, extract_location(target, extract_id)).begin()
+        for spec, schema in schemas.items():
+            folder = f"{spec.name}/extract_id={extract_id}"
+            if staging.has(folder):
+                draft.adopt(spec.name, staging / folder, schema)
+                next_id = next_ids[extract_id, spec.name]
+                draft.reserve_ids(spec.name, MAX_ID if next_id is None else next_id - 1)
+            else:
+                draft.adopt(spec.name, None, schema)
+        draft.commit()
+
+    with Scratch(spark, within=target) as staging:
+        schemas = for_each(spark, TABLES, stage)
+        pending = {number for number, _ in next_ids} - set(migrated_extracts(spark, target))
+        for_each(spark, pending, publish)
 
 
 def _stamped(rows: DataFrame, draft: Draft) -> DataFrame:
@@ -107,9 +149,10 @@ def _not_aborted(summary: DataFrame) -> DataFrame:
     return summary.where(F.col("status") != "aborted")
 
 
-def _migrate_landed(
-    spark: SparkSession, location: str, target: str | None, dialect: Dialect
+def migrate_landed(
+    spark: SparkSession, location: str, target: str | None, dialect: Dialect = STRICT
 ) -> Migration:
+    """``migrate`` for the extracts whose lines were landed in the tables at ``location``."""
     with Scratch(spark) as scratch:
         source = unpack_landed_lines(spark, open_tables(spark, location), scratch / "extracts")
         return migrate(spark, source, target or new_location(spark, "migration"), dialect)
@@ -119,8 +162,8 @@ def migrate_csv(
     spark: SparkSession, location: str, target: str | None = None, dialect: Dialect = STRICT
 ) -> DataFrame:
     """Migrate the extracts landed at ``location``, and list every row of the written tables."""
-    loaded = stack_tables(_migrate_landed(spark, location, target, dialect).rows)
-    return loaded.select("extract_id", "table_name", *HIRES.columns)
+    migration = migrate_landed(spark, location, target, dialect)
+    return migration.stacked(lambda tables: stack_tables(lambda spec: tables[spec.name]))
 
 
 def migrate_free_form_times(
@@ -134,13 +177,5 @@ def migrate_then_report(
     spark: SparkSession, location: str, target: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Migrate the landed extracts, then give each loaded one's quarter report."""
-    migration = _migrate_landed(spark, location, target, STRICT)
-    report = (
-        hires_of_year(migration.rows(HIRES), year)
-        .groupBy("extract_id", *CELL)
-        .agg(*quarter_counts(F.quarter("hire_datetime")))
-    )
-    for key in HIRES.foreign_keys:
-        names = migration.rows(key.parent).withColumnRenamed("id", key.column)
-        report = report.join(names, ["extract_id", key.column])
-    return report.select("extract_id", "department", "job", *QUARTERS)
+    migration = migrate_landed(spark, location, target)
+    return migration.stacked(lambda tables: quarter_report(tables, year))

@@ -27,11 +27,23 @@ Records = Mapping[str, DataFrame]
 def parse_extracts(
     lines_of: Callable[[TableSpec], DataFrame], dialect: Dialect, scratch: Scratch
 ) -> Records:
-    """Parse the lines of all three tables once, for the checks and writes that follow."""
+    """Parse the lines of all three tables once, for the checks and writes that follow.
+
+    The text of a cell is only written down where a log can need it and its value does not tell it.
+    """
 
     def parse(spec: TableSpec) -> DataFrame:
-        records = parse_records(lines_of(spec), spec, dialect).drop("line")
-        return scratch.keep(records.withColumn("record_no", F.monotonically_increasing_id()))
+        times = spec.columns_of(INSTANT)
+        spelled = {cell(n): F.col(n).cast("string") for n in spec.columns if n not in times}
+        needed = {text: ~value.eqNullSafe(F.col(text)) for text, value in spelled.items()}
+        needed |= {cell(n): F.isnull(n) | (F.col("shape") != "complete") for n in times}
+        records = (
+            parse_records(lines_of(spec), spec, dialect)
+            .withColumns({text: F.when(keep, F.col(text)) for text, keep in needed.items()})
+            .withColumn("record_no", F.monotonically_increasing_id())
+        )
+        kept = scratch.keep(records.drop("line"))
+        return kept.withColumns({text: F.coalesce(text, value) for text, value in spelled.items()})
 
     return {spec.name: rows for spec, rows in for_each(scratch.spark, TABLES, parse).items()}
 
@@ -100,7 +112,10 @@ def _repeats(rows: DataFrame, column: str, violation: str) -> DataFrame:
 
 
 def summarize(records: Records, found: DataFrame) -> DataFrame:
-    """Per extract and table: its status, what was read, rejected and loaded, and the next id."""
+    """Per extract and table: its status, what was read, rejected and loaded, and the next id.
+
+    There is no next id after an abort, or once the largest 64-bit id has been loaded.
+    """
     events = union_all(
         [
             stack_tables(lambda spec: records[spec.name].select("extract_id", "shape", "id")),
@@ -125,6 +140,7 @@ def summarize(records: Records, found: DataFrame) -> DataFrame:
     )
     aborted, complete = F.col("aborted"), F.col("complete")
     status = F.when(aborted, "aborted").when(complete == 0, "skipped").otherwise("loaded")
+    next_id = F.when(complete == 0, F.col("first_id")).otherwise(F.try_add("max_id", F.lit(1)))
     return extracts.select("extract_id", aborted, F.inline("tables")).select(
         "extract_id",
         "table_name",
@@ -132,5 +148,5 @@ def summarize(records: Records, found: DataFrame) -> DataFrame:
         "records",
         "rejected",
         F.when(aborted, 0).otherwise(complete).alias("loaded"),
-        F.when(~aborted, F.coalesce(F.try_add("max_id", F.lit(1)), "first_id")).alias("next_id"),
+        F.when(~aborted, next_id).alias("next_id"),
     )

@@ -2,108 +2,123 @@
 
 The model is a yearly level with exponential growth, times the share of each quarter. A department's
 own growth and shares are pulled towards those of the whole company, the more the fewer hires it
-has, so that small departments are not forecast from noise.
+has, so that small departments are not forecast from noise. All earlier years count, each less than
+the one after it. A year in which the whole company hired nobody is taken to be unrecorded.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starline.functions.calendar import in_years
+from starline.functions.calendar import QUARTERS, quarter_counts, quarter_sums, year_start
 from starline.operators.star import parent_names
 from starline.schema import DEPARTMENT_KEY, HIRES, REPORT_YEAR
 from starline.sources.tables import open_tables
 
-HISTORY_YEARS = 4
-# The company's figures count for as much as this many of a department's own hires.
+# The company's figures count for as much as this many of a department's own hires in a year.
 GROWTH_PRIOR_HIRES = 50
 SEASON_PRIOR_HIRES = 20
-# Each year back counts this much less towards the level.
-YEARLY_DISCOUNT = 0.5
-# No department is expected to more than double, or halve, within a year.
-MAX_GROWTH = 2.0
-
-_AGES = range(1, HISTORY_YEARS + 1)
-_QUARTERS = range(1, 5)
 
 
-def hiring_forecast(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
-    """Each department's ``forecast`` per quarter, beside the ``actual`` and the ``year_before``."""
-    tables = open_tables(spark, location)
-    instant = F.col("hire_datetime")
-    counts = (
+def hiring_forecast(
+    spark: SparkSession,
+    location: str,
+    year: int = REPORT_YEAR,
+    level_discount: float = 0.5,
+    shape_discount: float = 0.8,
+) -> DataFrame:
+    """Each department's ``forecast`` per quarter, beside the ``actual`` and the ``year_before``.
+
+    A year's weight is that of the next times ``level_discount`` for the level of hiring, and times
+    ``shape_discount`` for growth and seasons, which change more slowly.
+    """
+    tables, instant = open_tables(spark, location), F.col("hire_datetime")
+    yearly = (
         tables[HIRES.name]
-        .where(in_years(instant, year - HISTORY_YEARS, year))
-        .groupBy(
-            "department_id",
-            (year - F.year(instant)).alias("age"),
-            F.quarter(instant).alias("quarter"),
-        )
-        .count()
+        .where(instant < year_start(year + 1))
+        .groupBy("department_id", (year - F.year(instant)).alias("age"))
+        .agg(*quarter_counts(F.quarter(instant)))
     )
-
-    def hires(where: Column) -> Column:
-        return F.sum(F.when(where, F.col("count")).otherwise(0))
-
-    age, quarter = F.col("age"), F.col("quarter")
-    # Age 0 is the year to forecast. It enters ``actual`` and nothing else.
-    learned = {
-        **{f"year_{a}": hires(age == a) for a in _AGES},
-        **{f"season_{q}": hires((age > 0) & (quarter == q)) for q in _QUARTERS},
-    }
-    outcomes = [
-        F.struct(
-            F.lit(q).alias("hire_quarter"),
-            hires((age == 0) & (quarter == q)).alias("actual"),
-            hires((age == 1) & (quarter == q)).alias("year_before"),
-        )
-        for q in _QUARTERS
-    ]
-    history = (
+    # A history maps the age of each earlier year to its four counts. Age 0 enters ``actual`` only.
+    counts = F.array(*QUARTERS)
+    history = F.map_from_entries(
+        F.sort_array(F.collect_list(F.when(F.col("age") > 0, F.struct("age", counts))))
+    )
+    overall = yearly.groupBy("age").agg(*quarter_sums()).agg(history).scalar()
+    own, company, quarter = F.col("own"), F.col("company"), F.col("hire_quarter")
+    level = _level(own, company, F.col("growth"), level_discount)
+    return (
         parent_names(tables, DEPARTMENT_KEY)
-        .join(counts, "department_id", "left")
+        .join(yearly, "department_id", "left")
         .groupBy("department_id")
-        .agg(*(v.alias(k) for k, v in learned.items()), F.array(*outcomes).alias("outcomes"))
+        .agg(history.alias("own"), F.max(F.when(F.col("age") == 0, counts)).alias("outcome"))
+        .withColumn("company", overall)
+        .withColumn("growth", _growth(own, company, shape_discount))
+        .withColumn("hire_quarter", F.explode(F.sequence(F.lit(1), F.lit(len(QUARTERS)))))
+        .select(
+            "department_id",
+            quarter,
+            (level * _season_share(own, company, quarter, shape_discount)).alias("forecast"),
+            F.zeroifnull(F.element_at("outcome", quarter)).alias("actual"),
+            F.zeroifnull(F.element_at(own[1], quarter)).alias("year_before"),
+        )
     )
-    company = history.agg(F.struct(*(F.sum(name).alias(name) for name in learned))).scalar()
-    return (
-        history.withColumn("company", company)
-        .withColumn("growth", _growth())
-        .select("*", F.inline("outcomes"))
-        .withColumn("forecast", _level() * _season_share())
-        .select("department_id", "hire_quarter", "forecast", "actual", "year_before")
+
+
+def _hires(history: Column, age: Column) -> Column:
+    return F.aggregate(history[age], F.lit(0.0), lambda total, count: total + count)
+
+
+def _sum_over_years(history: Column, term: Callable[[Column], Column]) -> Column:
+    """The sum of a term over the ages in a history, leaving out those for which it is null."""
+    return F.aggregate(
+        F.map_keys(history), F.lit(0.0), lambda total, age: total + F.coalesce(term(age), F.lit(0.0))
     )
 
 
-def _if_recorded(age: int, value: Column) -> Column:
-    """A year in which the whole company hired nobody is unrecorded, not a year of no hiring."""
-    return F.when(F.col(f"company.year_{age}") > 0, value).otherwise(0)
+def _growth(own: Column, company: Column, discount: float) -> Column:
+    """A geometric mean of the ratios of neighbouring years, each weighted by its precision.
 
+    A stray hire in an otherwise empty year thus counts for next to nothing.
+    """
 
-def _growth() -> Column:
-    def later_and_earlier(prefix: str) -> tuple[Column, Column]:
-        later = sum(_if_recorded(a, F.col(f"{prefix}year_{a - 1}")) for a in _AGES[1:])
-        return later, sum(F.col(f"{prefix}year_{a}") for a in _AGES[1:])
+    def evidence(history: Column) -> tuple[Column, Column]:
+        def weight(age: Column) -> Column:
+            return F.pow(discount, age - 1) * 2 / (1 / _hires(history, age) + 1 / before(age))
 
-    company = F.coalesce(F.try_divide(*later_and_earlier("company.")), F.lit(1.0))
-    later, earlier = later_and_earlier("")
-    growth = (later + GROWTH_PRIOR_HIRES * company) / (earlier + GROWTH_PRIOR_HIRES)
-    return F.least(F.greatest(growth, F.lit(1 / MAX_GROWTH)), F.lit(MAX_GROWTH))
+        def before(age: Column) -> Column:
+            return _hires(history, age + 1)
 
+        def weighted_log(age: Column) -> Column:
+            return weight(age) * F.log(_hires(history, age) / before(age))
 
-def _level() -> Column:
+        return _sum_over_years(history, weighted_log), _sum_over_years(history, weight)
+
+    usual = F.coalesce(F.try_divide(*evidence(company)), F.lit(0.0))
+    logs, hires = evidence(own)
+    return F.exp((logs + GROWTH_PRIOR_HIRES * usual) / (hires + GROWTH_PRIOR_HIRES))
+
+
+def _level(own: Column, company: Column, growth: Column, discount: float) -> Column:
     """The hires of the coming year that best explain the past ones, given the growth."""
-    seen = sum(YEARLY_DISCOUNT**a * F.col(f"year_{a}") for a in _AGES)
-    per_hire = sum(_if_recorded(a, F.pow(YEARLY_DISCOUNT / F.col("growth"), a)) for a in _AGES)
+    # Under decline the early years are the large ones, so they have to fade that much faster.
+    fading = discount * F.least(growth, F.lit(1.0))
+    seen = _sum_over_years(own, lambda age: F.pow(fading, age) * _hires(own, age))
+    per_hire = _sum_over_years(company, lambda age: F.pow(fading / growth, age))
     return F.coalesce(F.try_divide(seen, per_hire), F.lit(0.0))
 
 
-def _season_share() -> Column:
-    def own_and_all(prefix: str) -> tuple[Column, Column]:
-        seasons = [F.col(f"{prefix}season_{q}") for q in _QUARTERS]
-        return F.element_at(F.array(*seasons), F.col("hire_quarter")), sum(seasons)
+def _season_share(own: Column, company: Column, quarter: Column, discount: float) -> Column:
+    def in_quarter_and_all(history: Column) -> tuple[Column, Column]:
+        def faded(count: Callable[[Column], Column]) -> Column:
+            return _sum_over_years(history, lambda age: F.pow(discount, age - 1) * count(age))
+
+        in_quarter = faded(lambda age: F.element_at(history[age], quarter))
+        return in_quarter, faded(lambda age: _hires(history, age))
 
-    company = F.coalesce(F.try_divide(*own_and_all("company.")), F.lit(1 / len(_QUARTERS)))
-    own, total = own_and_all("")
-    return (own + SEASON_PRIOR_HIRES * company) / (total + SEASON_PRIOR_HIRES)
+    usual = F.coalesce(F.try_divide(*in_quarter_and_all(company)), F.lit(1 / len(QUARTERS)))
+    in_quarter, hires = in_quarter_and_all(own)
+    return (in_quarter + SEASON_PRIOR_HIRES * usual) / (hires + SEASON_PRIOR_HIRES)

@@ -21,14 +21,19 @@ def _parents(tables: Tables) -> DataFrame:
     return stack_tables(lambda spec: tables[spec.name], DIMENSIONS)
 
 
+def lookalike_parents(tables: Tables) -> DataFrame:
+    """The departments and jobs that share a ``plain_name``, with the ``first_id`` that has it."""
+    named = _parents(tables).withColumn("plain_name", plain_name(F.col("name")))
+    return repeated_rows(named, ["table_name", "plain_name"], "id", {"first_id": F.min("id")})
+
+
 def lookalike_dimension_names(spark: SparkSession, location: str) -> DataFrame:
     """Names that are unique only through case, spacing or Unicode form, and so split report rows.
 
     ``first_id`` is the smallest id among the lookalikes, and ``hires`` counts the row's own.
     """
     tables = open_tables(spark, location)
-    named = _parents(tables).withColumn("plain_name", plain_name(F.col("name")))
-    alike = repeated_rows(named, ["table_name", "plain_name"], "id", {"first_id": F.min("id")})
+    alike = lookalike_parents(tables)
     cells = tables[HIRES.name].groupBy(*CELL).count()
     usage = per_parent(cells).groupBy(*_PARENT).agg(F.sum("count").alias("hires"))
     return (

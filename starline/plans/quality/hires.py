@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starline.operators.gaps import missing_ranges
 from starline.operators.groups import repeated_rows
+from starline.operators.heavy_hitters import heavy_hitters
 from starline.operators.near_duplicates import near_duplicate_clusters
 from starline.plans.reporting.quarters import CELL
 from starline.schema import HIRES
@@ -41,13 +42,12 @@ def frequent_names(
 ) -> DataFrame:
     """Names that make up ``1 / one_in`` of all hires or more, which exposes placeholders.
 
-    The counts are exact: a frequent name collapses map-side, and the row count that sets the
-    threshold reads no column.
+    The counts are exact, yet only the names that a summary of all rows proposes are shuffled.
     """
     hires = open_tables(spark, location)[HIRES.name]
-    threshold = hires.agg(F.greatest(F.count("*") / one_in, F.lit(at_least))).scalar()
-    counts = hires.groupBy("name").agg(F.count("*").alias("estimated_hires"))
-    return counts.where(F.col("estimated_hires") >= threshold)
+    total = hires.count()
+    frequent = heavy_hitters(hires, "name", max(total / one_in, at_least), total)
+    return frequent.toDF("name", "estimated_hires")
 
 
 def id_gaps(spark: SparkSession, location: str) -> DataFrame:

@@ -11,7 +11,7 @@ from starline.plans.reporting.charts import long_form
 from starline.plans.reporting.quarters import hires_of_year
 from starline.schema import DEPARTMENT_KEY, HIRES, REPORT_YEAR, REQUESTS
 from starline.sources.requests import logged_records
-from starline.sources.tables import open_tables
+from starline.sources.tables import open_tables, stored_rows
 
 # 2**14 registers per sketch give a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -29,7 +29,7 @@ def sampled_quarter_chart(
     """
     tables = open_tables(spark, location)
     is_drawn = F.xxhash64(F.lit(seed), "id") <= 2**64 // one_in - 2**63 - 1
-    sample = hires_of_year(tables[HIRES.name], year).where(is_drawn)
+    sample = hires_of_year(stored_rows(tables, HIRES.name), year).where(is_drawn)
     counts = sample.groupBy("department_id").agg(*quarter_counts(F.quarter("hire_datetime")))
     bars = parent_names(tables, DEPARTMENT_KEY).join(counts, "department_id", "left")
     return long_form(bars.fillna(0, list(QUARTERS))).select(

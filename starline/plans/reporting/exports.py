@@ -13,20 +13,21 @@ from starline.plans.reporting.quarters import quarter_report
 from starline.plans.reporting.rankings import above_average_report
 from starline.schema import REPORT_YEAR
 from starline.session import for_each
+from starline.sources.files import Folder
 from starline.sources.scratch import Scratch, new_location
 from starline.sources.tables import open_tables
 
 
 def export_json_lines(
-    report: DataFrame, order: Sequence[str | Column], path: str, scratch: Scratch
+    report: DataFrame, order: Sequence[str | Column], folder: Folder, name: str, scratch: Scratch
 ) -> DataFrame:
-    """Write one JSON object per row to a new folder whose files, by name, are in report order.
+    """Publish one JSON object per row under ``name``, in files whose names give the order.
 
     Returns the lines as ``line_no`` and ``json_text``.
     """
     text = F.to_json(F.struct(*report.columns)).alias("json_text")
     lines = number_rows(report, order, "line_no", 1, scratch).select("line_no", text)
-    lines.orderBy("line_no").select("json_text").write.text(path)
+    folder.publish(name, lines.orderBy("line_no").select("json_text").write.text)
     return lines
 
 
@@ -35,7 +36,7 @@ def report_json_export(
 ) -> DataFrame:
     """Publish each standard report under ``<target>/<report>``, and list the lines written."""
     tables, scratch = open_tables(spark, location), Scratch(spark)
-    target = target or new_location(spark, "reports")
+    folder = Folder(spark, target or new_location(spark, "reports"))
     leaders = above_average_report(tables, year).select("id", "department", "hired")
     reports = {
         "hires_by_quarter": (quarter_report(tables, year), ["department", "job"]),
@@ -43,7 +44,7 @@ def report_json_export(
     }
 
     def export(name: str) -> DataFrame:
-        lines = export_json_lines(*reports[name], f"{target}/{name}", scratch)
+        lines = export_json_lines(*reports[name], folder, name, scratch)
         return lines.select(F.lit(name).alias("report"), "*")
 
     return union_all(for_each(spark, reports, export).values())

@@ -12,21 +12,22 @@ from pyspark.sql import functions as F
 
 from starline.functions.calendar import (
     QUARTERS,
-    in_years,
+    hired_between,
     local_quarter,
     quarter_counts,
     quarter_sums,
     year_and_quarter,
+    year_start,
 )
 from starline.operators.star import with_names
 from starline.schema import HIRES, REPORT_YEAR
-from starline.sources.tables import Tables, open_tables
+from starline.sources.tables import Tables, open_tables, stored_rows
 
 CELL = ("department_id", "job_id")
 
 
 def hires_of_year(hires: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
-    return hires.where(in_years(F.col("hire_datetime"), year, year, zone))
+    return hired_between(hires, year_start(year, zone), year_start(year + 1, zone))
 
 
 def count_quarters(hires: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
@@ -42,12 +43,19 @@ def named_report(counts: DataFrame, tables: Tables, *extra: str) -> DataFrame:
 
 
 def quarter_report(tables: Tables, year: int = REPORT_YEAR, zone: str = "UTC") -> DataFrame:
-    return named_report(count_quarters(tables[HIRES.name], year, zone), tables)
+    return named_report(count_quarters(stored_rows(tables, HIRES.name), year, zone), tables)
 
 
-def hires_by_quarter(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
-    """A year's hires per department and job and UTC quarter, ordered by the two names."""
-    return quarter_report(open_tables(spark, location), year).orderBy("department", "job")
+def hires_by_quarter(
+    spark: SparkSession, location: str, year: int = REPORT_YEAR, collation: str | None = None
+) -> DataFrame:
+    """A year's hires per department and job and UTC quarter, ordered by the two names.
+
+    The order is by code point, or by a locale's ``collation`` such as ``en_USA`` or ``de``.
+    """
+    names = ["department", "job"]
+    by_locale = [F.collate(name, collation) for name in names if collation]
+    return quarter_report(open_tables(spark, location), year).orderBy(*by_locale, *names)
 
 
 def hires_by_quarter_local_time(

@@ -9,7 +9,7 @@ from starline.operators.groups import above_mean
 from starline.operators.star import with_names
 from starline.plans.reporting.quarters import CELL, hires_of_year
 from starline.schema import DEPARTMENT_KEY, HIRES, REPORT_YEAR
-from starline.sources.tables import Tables, open_tables
+from starline.sources.tables import Tables, open_tables, stored_rows
 
 
 def count_hires(hires: DataFrame, year: int, *keys: str) -> DataFrame:
@@ -32,7 +32,8 @@ def above_average(counts: DataFrame, tables: Tables) -> DataFrame:
 
 
 def above_average_report(tables: Tables, year: int = REPORT_YEAR) -> DataFrame:
-    return above_average(count_hires(tables[HIRES.name], year, "department_id"), tables)
+    counts = count_hires(stored_rows(tables, HIRES.name), year, "department_id")
+    return above_average(counts, tables)
 
 
 def departments_above_average(
@@ -63,7 +64,7 @@ def departments_above_average_by_year(spark: SparkSession, location: str) -> Dat
 
 
 def _job_counts(tables: Tables, year: int) -> DataFrame:
-    return with_names(count_hires(tables[HIRES.name], year, *CELL), tables)
+    return with_names(count_hires(stored_rows(tables, HIRES.name), year, *CELL), tables)
 
 
 def jobs_above_department_average(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starline.functions.calendar import in_years
+from starline.functions.calendar import hired_between, year_start
 from starline.operators.star import parent_names
 from starline.schema import DEPARTMENT_KEY, HIRES, REPORT_YEAR
-from starline.sources.tables import open_tables
+from starline.sources.tables import open_tables, stored_rows
 
 
 def monthly_hiring_trend(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -19,8 +19,7 @@ def monthly_hiring_trend(spark: SparkSession, location: str, year: int = REPORT_
     """
     tables = open_tables(spark, location)
     counts = (
-        tables[HIRES.name]
-        .where(in_years(F.col("hire_datetime"), year - 1, year))
+        hired_between(stored_rows(tables, HIRES.name), year_start(year - 1), year_start(year + 1))
         .groupBy("department_id", F.trunc("hire_datetime", "month").alias("month_start"))
         .agg(F.count("*").alias("hires"))
     )

@@ -18,6 +18,7 @@ from pyspark.sql.types import (
 MAX_NAME_LENGTH = 255
 # The year that reports cover unless told otherwise.
 REPORT_YEAR = 2021
+MAX_ID = 2**63 - 1
 
 INT, LONG, TEXT, INSTANT = IntegerType(), LongType(), StringType(), TimestampType()
 
@@ -105,6 +106,26 @@ REQUESTS = "insert_requests"
 STAGED_HIRES = "staged_hires"
 DIMENSION_DELETES = "dimension_deletes"
 
+# Stored hires lie in a folder per UTC year, and each file holds a range of this order. The id ends
+# it so that even a single huge year, department and job is cut into even files.
+HIRE_YEAR = "hire_year"
+HIRE_ORDER = (HIRE_YEAR, "department_id", "job_id", "hire_datetime", "id")
+
+RESPONSES = "request_responses"
+REJECTED_RECORDS = "rejected_records"
+BODY_FILES = "request_files"
+LINE_BATCHES = "line_batches"
+MERGED_ROWS = "merged_rows"
+# The tables in which a warehouse notes the input that it has taken, and the key of each. They go
+# along with copies and backups, which would otherwise take the same input a second time.
+LEDGERS = {
+    RESPONSES: "request_id",
+    REJECTED_RECORDS: "request_id",
+    BODY_FILES: "file",
+    LINE_BATCHES: "batch_id",
+    MERGED_ROWS: "source_row_no",
+}
+
 
 def table_spec(name: str) -> TableSpec:
     """Look up a stored table by its exact name."""

@@ -20,18 +20,22 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A key repeated in a JSON object is legal; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Split a hot join key even where that costs the next step another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    # Split a hot join key even where that costs the next step another shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lines of CSV and JSON are costly to parse, so even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the call site of every expression takes longer than a small increment runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One ingest increment compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_ACTIONS_AT_ONCE = 8
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -44,7 +48,7 @@ def build_session(
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings that results depend on. Every source does this when it is opened."""
+    """Apply the settings that the jobs rely on. Every source does this when it is opened."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
     return spark
@@ -58,7 +62,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at once, so that a small write never idles the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import (
 )
 
 from starline.functions.timestamps import format_backup_time, parse_backup_time
-from starline.schema import INSTANT, TABLES, TEXT, TableSpec
+from starline.schema import INSTANT, TABLE_NAMES, TABLES, TEXT, TableSpec
 from starline.session import configure, for_each
 from starline.sources.commits import CommitLog
 from starline.sources.files import Folder
@@ -74,21 +74,26 @@ def decode(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def write_records(rows: DataFrame, name: str, path: str) -> int:
-    """Write rows as Avro records without null unions, and return their number."""
+    """Write rows as Avro records, without null unions if of a stored table, and count them."""
     observed = Observation()
-    schema = json.dumps(record_schema(name, rows.schema))
-    counted = rows.observe(observed, F.count("*").alias("rows"))
-    counted.write.format(AVRO).option("avroSchema", schema).save(path)
+    writer = rows.observe(observed, F.count("*").alias("rows")).write.format(AVRO)
+    if name in TABLE_NAMES:
+        writer = writer.option("avroSchema", json.dumps(record_schema(name, rows.schema)))
+    writer.option("recordName", name).save(path)
     return observed.get["rows"]
 
 
 @dataclass(frozen=True)
 class TableBackup:
-    """What one backup run did with a table. ``path`` is relative to the backup folder."""
+    """What one backup run did with a table. ``path`` is relative to the backup folder.
+
+    ``max_id`` is the largest id that the table had ever held, where its store kept count.
+    """
 
     status: str
     rows: int
     path: str | None
+    max_id: int | None = None
 
 
 class BackupFolder:
@@ -103,18 +108,23 @@ class BackupFolder:
         self._log = CommitLog(spark, self.folder.uri)
 
     def write(
-        self, frames: Mapping[str, DataFrame], text_times: bool = True
+        self,
+        frames: Mapping[str, DataFrame],
+        text_times: bool = True,
+        max_ids: Mapping[str, int] | None = None,
     ) -> dict[str, TableBackup]:
         """Back up the given tables as one run. An empty table is recorded as skipped."""
         version = self.last_version() + 1
         run = f"{version}-{uuid4().hex}"
 
         def back_up(name: str) -> TableBackup:
-            if frames[name].isEmpty():
-                return TableBackup("skipped", 0, None)
+            rows, max_id = frames[name], (max_ids or {}).get(name)
+            if rows.isEmpty():
+                return TableBackup("skipped", 0, None, max_id)
             path = f"{run}/{name}_backup.avro"
-            rows = write_records(encode(frames[name], text_times), name, self.folder / path)
-            return TableBackup("backed_up", rows, path)
+            records = encode(rows, text_times) if name in TABLE_NAMES else rows
+            count = write_records(records, name, self.folder / path)
+            return TableBackup("backed_up", count, path, max_id)
 
         results = for_each(self.spark, frames, back_up)
         self._log.commit(version, {name: asdict(result) for name, result in results.items()})

@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from starline.functions.cells import (
     MISSING_MARKERS,
     null_if_missing,
+    quote,
     split_cells,
     unquote,
     whole_number,
 )
 from starline.functions.rules import any_null, first_label
 from starline.functions.text import as_stored, too_long
-from starline.functions.timestamps import parse_iso_time
-from starline.operators.partitioning import spread
+from starline.functions.timestamps import format_iso_time, parse_iso_time
 from starline.operators.projection import computed_once
 from starline.schema import INSTANT, LONG, TABLES, TEXT, TableSpec, layout
 from starline.session import configure, for_each
 from starline.sources.files import Folder
+from starline.sources.quoted_lines import join_quoted_lines
 from starline.sources.tables import Tables, literal_rows
 
 LINES = layout(extract_id=LONG, line=TEXT)
@@ -30,17 +31,28 @@ LINES = layout(extract_id=LONG, line=TEXT)
 
 @dataclass(frozen=True)
 class Dialect:
-    """How the system that made an extract spells missing values and times."""
+    """How the system that made an extract spells missing values and times.
+
+    With ``quoted_line_breaks``, a line break inside quotes belongs to its cell. Reading then costs
+    shuffles, and a quote that is never closed swallows the rest of its file.
+    """
 
     missing_markers: Sequence[str] = MISSING_MARKERS
     parse_time: Callable[[Column], Column] = parse_iso_time
+    quoted_line_breaks: bool = False
 
 
 STRICT = Dialect()
 
 
-def read_lines(spark: SparkSession, source: str, spec: TableSpec, extract_id: int = 1) -> DataFrame:
-    """The ``extract_id`` and ``line`` of every line under ``<source>/<table>.csv``.
+def read_lines(
+    spark: SparkSession,
+    source: str,
+    spec: TableSpec,
+    extract_id: int = 1,
+    dialect: Dialect = STRICT,
+) -> DataFrame:
+    """The ``extract_id`` and ``line`` of every record under ``<source>/<table>.csv``.
 
     That path is a UTF-8 file, a folder of files, or a folder with one ``extract_id=<n>`` folder
     per delivery. In the first two cases all lines get ``extract_id``. An absent path has no lines.
@@ -48,9 +60,10 @@ def read_lines(spark: SparkSession, source: str, spec: TableSpec, extract_id: in
     folder, name = Folder(configure(spark), source), f"{spec.name}.csv"
     if not folder.has(name):
         return literal_rows(spark, [], LINES)
-    lines = spark.read.text(folder / name)
-    extract = F.col("extract_id") if "extract_id" in lines.columns else F.lit(extract_id)
-    return lines.select(extract.cast("long").alias("extract_id"), F.col("value").alias("line"))
+    text = spark.read.text(folder / name, lineSep="\n" if dialect.quoted_line_breaks else None)
+    extract = F.col("extract_id") if "extract_id" in text.columns else F.lit(extract_id)
+    lines = text.select(extract.cast("long").alias("extract_id"), F.col("value").alias("line"))
+    return join_quoted_lines(lines) if dialect.quoted_line_breaks else lines
 
 
 def landed_lines(tables: Tables, spec: TableSpec) -> DataFrame:
@@ -58,20 +71,35 @@ def landed_lines(tables: Tables, spec: TableSpec) -> DataFrame:
     return tables[f"{spec.name}_csv"].select(*LINES.names)
 
 
-def unpack_landed_lines(spark: SparkSession, tables: Tables, target: str) -> str:
-    """Write landed lines back out as the files that they came in, and return their location."""
-    # A reader drops a byte-order mark at the start of a file, so a blank line has to shield it.
+def for_writing(lines: DataFrame) -> DataFrame:
+    """A reader drops a byte-order mark at the start of a file, so a blank line has to shield it."""
     line = F.col("line")
     shielded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    return lines.withColumn("line", shielded)
+
+
+def unpack_landed_lines(spark: SparkSession, tables: Tables, target: str) -> str:
+    """Write landed lines back out as the files that they came in, and return their location."""
 
     def write(spec: TableSpec) -> None:
-        lines = landed_lines(tables, spec).withColumn("line", shielded)
+        lines = for_writing(landed_lines(tables, spec))
         lines.write.partitionBy("extract_id").text(f"{target}/{spec.name}.csv")
 
     for_each(spark, TABLES, write)
     return target
 
 
+def export_tables(spark: SparkSession, tables: Tables, target: str) -> None:
+    """Publish each table as headerless files in ``<target>/<table>.csv``, with ISO times."""
+
+    def write(spec: TableSpec) -> None:
+        spell = {LONG: lambda number: number.cast("string"), INSTANT: format_iso_time, TEXT: quote}
+        line = F.concat_ws(",", *(spell[field.dataType](F.col(field.name)) for field in spec.schema))
+        Folder(spark, target).publish(f"{spec.name}.csv", tables[spec.name].select(line).write.text)
+
+    for_each(spark, TABLES, write)
+
+
 def cell(column: str) -> str:
     """Name of the column in which ``parse_records`` keeps the text of a table's column."""
     return f"{column}_cell"
@@ -84,7 +112,7 @@ def parse_records(lines: DataFrame, spec: TableSpec, dialect: Dialect = STRICT)
     shape is ``blank`` (no record), ``wide`` (too many cells), ``incomplete`` or ``complete``.
     """
     cells = F.col("cells")
-    split = spread(lines).withColumn("cells", split_cells(F.col("line")))
+    split = lines.withColumn("cells", split_cells(F.col("line")))
     unquoted = split.withColumns(
         {cell(name): unquote(F.get(cells, place)) for place, name in enumerate(spec.columns)}
     )

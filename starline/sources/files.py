@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import Any
 from uuid import uuid4
 
@@ -16,11 +16,16 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def write_measured(
-    rows: DataFrame, path: str, measure: Column, partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    measure: Column,
+    partition_by: Sequence[str] = (),
+    order: Sequence[str] = (),
 ) -> Any:
-    """Like ``write_parquet``, and return an aggregate that is taken in the same pass."""
+    """Like ``write_parquet``, with each file in ``order``. Returns an aggregate of the same pass."""
     observed = Observation()
-    write_parquet(rows.observe(observed, measure.alias("measure")), path, partition_by)
+    rows = rows.observe(observed, measure.alias("measure"))
+    write_parquet(rows.sortWithinPartitions(*order) if order else rows, path, partition_by)
     return observed.get["measure"]
 
 
@@ -58,8 +63,29 @@ class Folder:
     def create_folder(self, name: str) -> None:
         self._fs.mkdirs(self._new_path(self / name))
 
+    def subfolders(self, name: str) -> list[str]:
+        """The names of the folders directly inside an entry, which may be absent."""
+        entries = self._fs.listStatus(self._new_path(self / name)) if self.has(name) else ()
+        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry, refusing to replace another."""
-        source, target = self._new_path(self / name), self._new_path(self / new_name)
+        self.move_in(self / name, new_name)
+
+    def move_in(self, uri: str, name: str) -> None:
+        """The same for an entry elsewhere on this file system."""
+        source, target = self._new_path(uri), self._new_path(self / name)
+        self._fs.mkdirs(target.getParent())
         if self._fs.exists(target) or not self._fs.rename(source, target):
-            raise FileExistsError(f"cannot move {self / name} to {self / new_name}")
+            raise FileExistsError(f"cannot move {uri} to {self / name}")
+
+    def publish(self, name: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` fill a new path, then put that in place of ``name``.
+
+        Readers never see half of it. An earlier edition is kept under ``_earlier``.
+        """
+        edition = f"{name}-{uuid4().hex}"
+        write(self / f"_pending/{edition}")
+        if self.has(name):
+            self.move(name, f"_earlier/{edition}")
+        self.move(f"_pending/{edition}", name)

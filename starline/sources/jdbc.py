@@ -10,7 +10,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from starline.schema import INSTANT, LONG, MAX_NAME_LENGTH, TEXT, TableSpec, table_spec
 from starline.session import configure, is_local
@@ -18,6 +18,7 @@ from starline.sources.scratch import new_location
 
 # Rows per insert batch.
 BATCH_SIZE = 500
+CONNECTIONS = 4
 _FEWEST_ROWS_PER_READ = 5000
 
 STANDARD_TYPES = {
@@ -47,6 +48,20 @@ def embedded_database_url(spark: SparkSession) -> str:
     return f"jdbc:derby:{location};create=true"
 
 
+def table_definition(
+    spec: TableSpec, types: Mapping[DataType, str] = STANDARD_TYPES, only_key: bool = False
+) -> str:
+    """The SQL that creates a table with its key, unique names and cascading foreign keys."""
+    columns = [f'"{field.name}" {types[field.dataType]} NOT NULL' for field in spec.schema]
+    unique = [f'UNIQUE ("{spec.name_column}")'] if spec.unique_names else []
+    references = [
+        f'FOREIGN KEY ("{key.column}") REFERENCES {key.parent.name} ("id") ON DELETE CASCADE'
+        for key in spec.foreign_keys
+    ]
+    parts = [*columns, 'PRIMARY KEY ("id")', *([] if only_key else unique + references)]
+    return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
+
+
 class Database:
     """Reads and writes each table over at most ``connections`` connections at a time.
 
@@ -59,7 +74,7 @@ class Database:
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        connections: int = 4,
+        connections: int = CONNECTIONS,
     ) -> None:
         self.spark = configure(spark)
         self.url = url
@@ -90,13 +105,15 @@ class Database:
         return spec.id_after(self._max_id(spec))
 
     def create_table(self, spec: TableSpec) -> None:
-        """Create a table with its primary key. One that exists keeps its own constraints."""
+        """Create a table, after its parents. One that exists keeps its own constraints.
+
+        Derby gets the primary key alone: it takes names that differ in trailing spaces for equal.
+        """
         if spec.name in self:
             return
         types = DERBY_TYPES if self._is_derby else STANDARD_TYPES
-        columns = ", ".join(f'"{f.name}" {types[f.dataType]} NOT NULL' for f in spec.schema)
         with self._connect() as connection, closing(connection.createStatement()) as statement:
-            statement.executeUpdate(f'CREATE TABLE {spec.name} ({columns}, PRIMARY KEY ("id"))')
+            statement.executeUpdate(table_definition(spec, types, only_key=self._is_derby))
 
     def append(self, spec: TableSpec, rows: DataFrame, attempts: int = 3) -> None:
         """Insert the rows that the table does not hold yet, ``BATCH_SIZE`` at a time.

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starline.functions.exact_json import EXACT_REQUEST, may_be_rounded, read_request
 from starline.functions.json_values import (
     has_value,
     is_single_value,
@@ -16,10 +17,12 @@ from starline.functions.json_values import (
 )
 from starline.functions.rules import any_null, any_of, first_label
 from starline.functions.timestamps import parse_iso_time
-from starline.operators.partitioning import spread
+from starline.operators.batches import batched_udf
+from starline.operators.merge import entries_between
 from starline.operators.projection import computed_once
 from starline.schema import HIRES, LAYOUTS, REQUESTS, TABLE_NAMES, TABLES, TableSpec
 from starline.session import configure
+from starline.sources.scratch import Scratch
 
 RECORD_TYPE = "map<string,variant>"
 
@@ -29,35 +32,105 @@ def read_requests(spark: SparkSession, path: str, file_format: str = "parquet")
     return configure(spark).read.schema(LAYOUTS[REQUESTS]).format(file_format).load(path)
 
 
-def split_requests(requests: DataFrame) -> DataFrame:
-    """One row per ``record`` of each request, with its ``pos`` in the request, from 0.
+def pending_requests(
+    log: DataFrame, scratch: Scratch, answered: DataFrame | None = None
+) -> DataFrame:
+    """Each request of a log once, unless its id is in the ledger of those ``answered``.
+
+    Repeats are found from the ids alone, so that only their own bodies are shuffled.
+    """
+    ids = Observation()
+    copies = log.groupBy("request_id").count()
+    spanned = copies.observe(ids, F.min("request_id").alias("low"), F.max("request_id").alias("high"))
+    repeated, any_repeated = scratch.keep_measured(spanned.where("count > 1"), F.count("*"))
+    if answered is not None:
+        answered = entries_between(answered, "request_id", **ids.get)
+    if answered is not None:
+        log = log.join(answered, "request_id", "left_anti")
+    if not any_repeated:
+        return log
+    once = log.join(repeated, "request_id", "left_semi").distinct()
+    return log.join(repeated, "request_id", "left_anti").unionByName(once)
+
+
+def open_bodies(rows: DataFrame) -> DataFrame:
+    """Add the ``table_name`` of each well-formed ``body``, and its records as ``data``.
+
+    Ordinary bodies are read by Spark alone. Only those that it refuses or might round are sent to
+    Python for an exact reading, which also gives their records as text, in ``sources``.
+    """
+    body, document, exact = F.col("body"), F.col("document"), F.col("exact")
+    is_ordinary = is_single_value(document, body) & ~may_be_rounded(body)
+    read_exactly = batched_udf(rows.sparkSession, read_request, EXACT_REQUEST)
+    opened = (
+        rows.withColumn("document", parse_enclosed(body))
+        .withColumn("document", F.when(is_ordinary, document))
+        .withColumn("exact", read_exactly(F.when(document.isNull(), body).cast("binary")))
+    )
+
+    def as_variant(_key: Column, field: Column) -> Column:
+        return F.coalesce(field["text"].cast("variant"), F.parse_json(field["json"]))
+
+    table = json_string(F.try_variant_get(document, "$[0].table", "variant"))
+    # An element that is no object becomes null, and so does a value that is no list.
+    data = F.try_variant_get(document, "$[0].data", f"array<{RECORD_TYPE}>")
+    exact_data = F.transform(exact["records"], lambda r: F.transform_values(r["fields"], as_variant))
+    read = opened.select(
+        *rows.columns,
+        F.coalesce(table, exact["table"]).alias("table_name"),
+        F.coalesce(data, exact_data).alias("data"),
+        exact["records"]["source"].alias("sources"),
+    )
+    well_formed = F.when(F.forall("data", F.isnotnull), F.col("table_name"))
+    return computed_once(read, {"table_name": well_formed})
+
+
+def split_requests(requests: DataFrame, keep_body: Column | None = None) -> DataFrame:
+    """One row per ``record`` of each request, with its ``pos`` from 0 and its typed fields.
 
     ``refusal`` is ``malformed`` or ``unknown_table`` for a request that cannot be processed, and
     ``table_name`` is null for the former. Such requests, and those without records, get a single
-    row whose ``pos`` and ``record`` are null.
+    row whose ``pos`` and ``record`` are null. A request's first row holds its ``body`` if it meets
+    ``keep_body``, a condition on the columns of ``open_bodies``.
     """
-    body, document, data = F.col("body"), F.col("document"), F.col("data")
-    opened = requests.withColumn("document", parse_enclosed(body)).withColumns(
-        {
-            "table": json_string(F.try_variant_get(document, "$[0].table", "variant")),
-            # An element that is no object becomes null, and so does a value that is no list.
-            "data": F.try_variant_get(document, "$[0].data", f"array<{RECORD_TYPE}>"),
-            "is_json": is_single_value(document, body),
-        }
-    )
-    well_formed = F.col("is_json") & F.forall(data, F.isnotnull)
-    routed = computed_once(opened, {"table_name": F.when(well_formed, F.col("table"))})
     is_known = F.col("table_name").isin(*TABLE_NAMES)
     refusal = first_label({"malformed": F.isnull("table_name"), "unknown_table": ~is_known})
-    return routed.select(
-        "request_id",
-        "received_at",
-        "table_name",
-        refusal.alias("refusal"),
-        F.posexplode_outer(F.when(is_known, data)).alias("pos", "record"),
+    body = F.when(F.lit(False) if keep_body is None else keep_body, F.col("body"))
+    opened = open_bodies(requests).withColumns({"refusal": refusal, "body": body})
+    records = opened.select("*", F.posexplode_outer(F.when(is_known, F.col("data"))))
+    return with_fields(
+        records.select(
+            "request_id",
+            "received_at",
+            "table_name",
+            "refusal",
+            "pos",
+            F.col("col").alias("record"),
+            F.get("sources", "pos").alias("source"),
+            F.when(is_first_row(), F.col("body")).alias("body"),
+        )
     )
 
 
+def read_hire_records(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``record`` and typed fields of a column of JSON objects; null for any other text."""
+    start = f'{{"table":"{HIRES.name}","data":['
+    opened = open_bodies(rows.withColumn("body", F.concat(F.lit(start), column, F.lit("]}"))))
+    is_one_hire = (F.col("table_name") == HIRES.name) & (F.size("data") == 1)
+    record = F.when(is_one_hire, F.get("data", 0)).alias("record")
+    return with_fields(opened.select(*rows.columns, "table_name", record))
+
+
+def is_first_row() -> Column:
+    """Picks one of the rows that ``split_requests`` gives each request."""
+    return F.zeroifnull("pos") == 0
+
+
+def record_as_sent() -> Column:
+    """JSON text that parses to exactly the record of a row of ``split_requests``."""
+    return F.coalesce("source", F.to_json("record"))
+
+
 def by_table(choose: Callable[[TableSpec], Column]) -> Column:
     """An expression that depends on the table that a record is meant for."""
     table = F.col("table_name")
@@ -90,5 +163,5 @@ def with_fields(records: DataFrame) -> DataFrame:
 
 
 def logged_records(requests: DataFrame) -> DataFrame:
-    """``split_requests`` and ``with_fields`` for a log, in which a request may be repeated."""
-    return with_fields(split_requests(spread(requests.distinct(), "request_id")))
+    """``split_requests`` for a log, in which a request may be repeated."""
+    return split_requests(pending_requests(requests, Scratch(requests.sparkSession)))

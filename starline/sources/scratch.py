@@ -40,10 +40,12 @@ class Scratch(Folder):
 
     Used as a context manager it removes that folder on exit. A job that hands back a DataFrame
     over scratch tables does not use it so, and the tables stay for as long as checkpoints do.
+    ``within`` puts it in another folder, for output that is then moved into place there.
     """
 
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(configure(spark), new_location(spark, "scratch"))
+    def __init__(self, spark: SparkSession, within: str | None = None) -> None:
+        uri = f"{within}/scratch-{uuid4().hex}" if within else new_location(spark, "scratch")
+        super().__init__(configure(spark), uri)
         self.spark = spark
 
     def __enter__(self) -> Scratch:

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starline.schema import LAYOUTS, TABLES, TableSpec
+from starline.schema import LAYOUTS, LEDGERS, TABLES, TableSpec
 from starline.session import configure
 from starline.sources.files import Folder
 from starline.sources.jdbc import Database
-from starline.sources.warehouse import Warehouse
+from starline.sources.warehouse import Draft, Snapshot, Warehouse
+
+_EXTRACTS = "migrated_extracts"
 
 
 class Tables(Protocol):
@@ -60,14 +62,62 @@ def max_id(rows: DataFrame) -> int | None:
     return rows.agg(F.max("id")).first()[0]
 
 
-def open_tables(spark: SparkSession, location: str) -> Store:
-    """Open a JDBC url, the newest snapshot of a warehouse, or a folder of plain Parquet tables."""
+def open_tables(spark: SparkSession, location: str, extract_id: int | None = None) -> Store:
+    """Open a JDBC url, the newest snapshot of a warehouse, or a folder of plain Parquet tables.
+
+    The target of a migration stands for its one extract; of several, ``extract_id`` must pick one.
+    """
     if str(location).startswith("jdbc:"):
         return Database(spark, location)
+    extracts = migrated_extracts(spark, location)
+    if extracts or extract_id is not None:
+        chosen = [found for number, found in extracts.items() if extract_id in (None, number)]
+        if len(chosen) != 1:
+            raise ValueError(
+                f"{location} holds the extracts {sorted(extracts)}; "
+                f"choose one, as in {extract_location(location, '<id>')}"
+            )
+        return chosen[0].snapshot()
     snapshot = Warehouse(spark, location).snapshot()
     return snapshot if snapshot.version else ParquetFolder(spark, location)
 
 
+def extract_location(target: str, extract_id: int | str) -> str:
+    """Where a migration to ``target`` puts the warehouse of one extract."""
+    return f"{target}/{_EXTRACTS}/{extract_id}"
+
+
+def migrated_extracts(spark: SparkSession, target: str) -> dict[int, Warehouse]:
+    """The warehouse of each extract that has been loaded under ``target``."""
+    numbers = map(int, Folder(spark, target).subfolders(_EXTRACTS))
+    found = {number: Warehouse(spark, extract_location(target, number)) for number in numbers}
+    return {number: loaded for number, loaded in found.items() if loaded.log.last_version()}
+
+
+def stored_rows(tables: Tables, name: str) -> DataFrame:
+    """A table with whatever else its store knows of each row, such as its year or its request."""
+    return tables.with_provenance(name) if isinstance(tables, Snapshot) else tables[name]
+
+
+def ledgers_of(tables: Tables) -> dict[str, DataFrame]:
+    """What a warehouse has noted of the input that it took. Other stores note nothing."""
+    is_warehouse = isinstance(tables, Snapshot)
+    return {name: tables[name] for name in LEDGERS if is_warehouse and name in tables}
+
+
+def counters_of(tables: Tables) -> Mapping[str, int]:
+    """The largest id that each table of a warehouse ever held. Other stores keep no counters."""
+    return tables.max_ids if isinstance(tables, Snapshot) else {}
+
+
+def copy_tables(tables: Tables, draft: Draft, names: Sequence[str]) -> None:
+    """Write tables to a draft, with the id counters and ledgers that let loads go on from them."""
+    ledgers = {name: rows for name, rows in ledgers_of(tables).items() if name not in draft}
+    draft.replace_all({name: stored_rows(tables, name) for name in names} | ledgers)
+    for name in names:
+        draft.reserve_ids(name, counters_of(tables).get(name))
+
+
 def working_copy(
     spark: SparkSession,
     tables: Tables,
@@ -80,7 +130,7 @@ def working_copy(
     """
     draft = Warehouse(spark, root).begin()
     if absent := [spec.name for spec in specs if spec.name not in draft]:
-        draft.replace_all({name: tables[name] for name in absent})
+        copy_tables(tables, draft, absent)
         draft.commit()
     return draft.warehouse
 

@@ -1,38 +1,39 @@
 """Parquet tables that change together or not at all.
 
 Spark can neither overwrite a folder that it is reading nor commit two folders at once. So every
-write goes to a new folder, ``<root>/<table>/write=<id>``, and a commit document lists the folders
-that make up each table, along with the largest id that it ever held. Files are never changed or
-removed, which is why a reader can keep using a snapshot while later commits land.
+write goes to a new folder, ``<root>/<table>/write=<id>``, which for the hires has a subfolder per
+year. A commit document lists the folders that make up each table, along with the largest id that
+it ever held. Folders are never changed or removed, only replaced whole in that list, which is why
+a reader can keep using a snapshot while later commits land.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from posixpath import basename, dirname
 from typing import Any
 from uuid import uuid4
-from zlib import crc32
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starline.schema import LAYOUTS, TABLE_NAMES, TEXT, TableSpec
+from starline.functions.calendar import with_hire_year
+from starline.schema import HIRE_ORDER, HIRE_YEAR, HIRES, LAYOUTS, TABLE_NAMES, TEXT, TableSpec
 from starline.session import configure, for_each
 from starline.sources.commits import CommitLog
-from starline.sources.files import write_measured, write_parquet
+from starline.sources.files import Folder, write_measured, write_parquet
 from starline.sources.scratch import new_location
 
 
 @dataclass(frozen=True)
 class _Entry:
-    """What a commit records about one table. ``paths`` are relative to the table's folder."""
+    """What a commit records about one table. ``paths`` are folders within the table's folder."""
 
     schema: dict[str, Any]
     paths: list[str]
     version: int
+    divided_by: str | None = None
 
 
 class Warehouse:
@@ -54,10 +55,10 @@ class Warehouse:
         """Start a set of changes on top of the newest commit."""
         return Draft(self, self.log.last_version())
 
-    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, divide_by: str | None = None) -> DataFrame:
         """Replace a single table in a commit of its own, and return it as read back."""
         draft = self.begin()
-        written = draft.replace(name, rows, partition_by)
+        written = draft.replace(name, rows, divide_by)
         draft.commit()
         return written
 
@@ -71,7 +72,7 @@ class Snapshot:
         self.version = version
         document = warehouse.log.read(version)
         self._entries = {name: _Entry(**e) for name, e in document.get("tables", {}).items()}
-        self._max_ids: dict[str, int] = document.get("max_ids", {})
+        self.max_ids: dict[str, int] = document.get("max_ids", {})
 
     def __contains__(self, name: str) -> bool:
         return name in self._entries
@@ -86,6 +87,10 @@ class Snapshot:
 
     def with_provenance(self, name: str) -> DataFrame:
         """A table along with the columns in which jobs noted where its rows came from."""
+        return self.with_folder(name).drop("folder")
+
+    def with_folder(self, name: str) -> DataFrame:
+        """The same with the ``folder`` that holds each row, as ``Draft.rewrite`` names it."""
         if name not in self:
             raise KeyError(f"{self.warehouse.root} has no table {name!r}")
         return self._read(name, self._entries[name].paths)
@@ -95,31 +100,47 @@ class Snapshot:
 
     def next_id(self, spec: TableSpec) -> int:
         """The id for the next generated row: above every id that the table has ever held."""
-        return spec.id_after(self._max_ids.get(spec.name))
+        return spec.id_after(self.max_ids.get(spec.name))
 
     def last_changed(self, name: str) -> int:
         """The version in which a table was last written, or 0 if it never was."""
         return self._entries[name].version if name in self else 0
 
     def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(self._entries[name].schema)
-        columns = schema.fieldNames()
-        folder = f"{self.warehouse.root}/{name}"
-        reader = self.spark.read.schema(schema.add("write", TEXT)).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{path}" for path in paths)).select(*columns)
+        entry, base = self._entries[name], f"{self.warehouse.root}/{name}"
+        schema = StructType.fromJson(entry.schema).add("write", TEXT)
+        if paths:
+            reader = self.spark.read.schema(schema).option("basePath", base)
+            rows = reader.parquet(*(f"{base}/{path}" for path in paths))
+        else:
+            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+            rows = self.spark.range(0).select(*nulls).limit(0)
+        levels = filter(None, ["write", entry.divided_by])
+        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(level), level) for level in levels))
+        return rows.select(*schema.names[:-1], folder.alias("folder"))
 
 
 class Draft(Snapshot):
-    """Changes that are written, and readable here, but that nobody else sees before ``commit``."""
+    """Changes that are written, and readable here, but that nobody else sees before ``commit``.
+
+    Hires are always divided by year and sorted. Any other table can be given a column to
+    ``divide_by``, which must then be the same in all its writes.
+    """
+
+    def append(
+        self, name: str, rows: DataFrame, divide_by: str | None = None, cluster: bool = True
+    ) -> DataFrame:
+        """Add rows to a table, creating it if need be. Returns them as read back.
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table, creating it if need be. Returns them as read back."""
+        Without ``cluster``, hires are sorted where they are and not dealt into ranges first, which
+        saves an increment a shuffle.
+        """
         kept = self._entries[name].paths if name in self else []
-        return self._write(name, rows, kept, partition_by)
+        return self._write(name, rows, kept, divide_by, cluster)
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, divide_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as read back."""
-        return self._write(name, rows, [], partition_by)
+        return self._write(name, rows, [], divide_by)
 
     def append_all(self, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return for_each(self.spark, frames, lambda name: self.append(name, frames[name]))
@@ -128,62 +149,68 @@ class Draft(Snapshot):
         return for_each(self.spark, frames, lambda name: self.replace(name, frames[name]))
 
     def rewrite(
-        self,
-        name: str,
-        keys: DataFrame,
-        edit: Callable[[DataFrame], DataFrame],
-        among: Column | None = None,
+        self, name: str, folders: Collection[str], edit: Callable[[DataFrame], DataFrame]
     ) -> None:
-        """Pass just the files that hold one of ``keys`` through ``edit``; other files stay.
-
-        A merge thus costs a scan of the key columns plus the files it touches, not a new copy of
-        the table. ``among`` narrows the search to the rows that meet a condition. The table must
-        not be partitioned.
-        """
-        rows = self.with_provenance(name)
-        files = [file[file.rindex("/write=") + 1 :] for file in rows.inputFiles()]
-        touched = _files_holding(keys, rows if among is None else rows.where(among), files)
-        # A folder that loses a file is from now on listed by the files that it keeps.
-        opened = set(map(dirname, touched))
-        siblings = {file for file in files if dirname(file) in opened}
-        untouched = siblings.union(self._entries[name].paths) - opened - touched
-        affected = self._read(name, sorted(touched)) if touched else rows.limit(0)
-        self._write(name, edit(affected), sorted(untouched), ())
+        """Replace some folders of a table by what ``edit`` makes of their rows; the others stay."""
+        entry = self._entries[name]
+        edited = edit(self._read(name, sorted(folders)).drop("folder"))
+        kept = [path for path in entry.paths if path not in folders]
+        self._write(name, edited, kept, entry.divided_by)
+
+    def adopt(self, name: str, uri: str | None, schema: StructType) -> None:
+        """Start a table from a folder that is laid out like a write, by moving it in; or empty."""
+        path = f"write={uuid4().hex}"
+        if uri:
+            self._folder(name).move_in(uri, path)
+        self._enter(name, schema, [], path, HIRE_YEAR if name == HIRES.name else None)
 
     def reserve_ids(self, name: str, up_to: int | None) -> None:
         """Move a table's counter past an id. Every write does so; a counter never moves back."""
         if up_to is not None:
-            self._max_ids[name] = max(up_to, self._max_ids.get(name, up_to))
+            self.max_ids[name] = max(up_to, self.max_ids.get(name, up_to))
 
     def commit(self) -> Snapshot:
         """Publish all changes at once."""
         tables = {name: asdict(entry) for name, entry in self._entries.items()}
-        self.warehouse.log.commit(self.version + 1, {"tables": tables, "max_ids": self._max_ids})
+        self.warehouse.log.commit(self.version + 1, {"tables": tables, "max_ids": self.max_ids})
         return self.warehouse.snapshot(self.version + 1)
 
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.warehouse.root}/{name}")
+
     def _write(
-        self, name: str, rows: DataFrame, kept: Sequence[str], partition_by: Sequence[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        kept: Sequence[str],
+        divide_by: str | None,
+        cluster: bool = True,
     ) -> DataFrame:
-        path = f"write={uuid4().hex}"
-        target = f"{self.warehouse.root}/{name}/{path}"
+        order = ()
+        if name == HIRES.name:
+            rows, divide_by, order = with_hire_year(rows), HIRE_YEAR, HIRE_ORDER
+            rows = rows.repartitionByRange(*order) if cluster else rows
+        path, levels = f"write={uuid4().hex}", [divide_by] if divide_by else []
+        target = self._folder(name) / path
         if name in TABLE_NAMES:
-            self.reserve_ids(name, write_measured(rows, target, F.max("id"), partition_by))
+            self.reserve_ids(name, write_measured(rows, target, F.max("id"), levels, order))
         else:
-            write_parquet(rows, target, partition_by)
-
+            write_parquet(rows, target, levels)
+        return self._read(name, self._enter(name, rows.schema, kept, path, divide_by)).drop("folder")
+
+    def _enter(
+        self, name: str, schema: StructType, kept: Sequence[str], path: str, divide_by: str | None
+    ) -> list[str]:
+        """List a finished write after the ``kept`` folders, and return its own."""
+        added = [path]
+        if divide_by or not self._folder(name).has(path):
+            added = [f"{path}/{part}" for part in self._folder(name).subfolders(path)]
         earlier = StructType.fromJson(self._entries[name].schema) if name in self else StructType()
-        schema = StructType([*earlier, *(f for f in rows.schema if f.name not in earlier.names)])
-        self._entries[name] = _Entry(schema.jsonValue(), [*kept, path], self.version + 1)
-        return self._read(name, [path])
+        merged = StructType([*earlier, *(f for f in schema if f.name not in earlier.names)])
+        self._entries[name] = _Entry(merged.jsonValue(), [*kept, *added], self.version + 1, divide_by)
+        return added
 
 
-def _files_holding(keys: DataFrame, rows: DataFrame, files: Sequence[str]) -> set[str]:
-    """Those of the ``files`` behind ``rows`` in which one of the keys occurs.
-
-    Rows go through the join with a checksum of their file's name, not the long name itself; a
-    collision only adds a file. What is collected is at most one number per file.
-    """
-    located = rows.select(*keys.columns, F.crc32("_metadata.file_name").alias("file"))
-    hits = located.join(keys, keys.columns, "left_semi").select("file").distinct()
-    checksums = {row.file for row in hits.collect()}
-    return {file for file in files if crc32(basename(file).encode()) in checksums}
+def folders_of(rows: DataFrame) -> set[str | None]:
+    """The values of ``folder`` among some rows. They are no more than a commit lists."""
+    return {row.folder for row in rows.select("folder").distinct().collect()}

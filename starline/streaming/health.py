@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starline.operators.merge import unseen
 from starline.operators.projection import union_all
 from starline.plans.ingest.rules import field_flaw
 from starline.schema import LAYOUTS, REQUESTS
-from starline.sources.requests import logged_records
+from starline.sources.requests import pending_requests, split_requests
+from starline.sources.scratch import Scratch
 from starline.sources.tables import open_tables
 from starline.sources.warehouse import Warehouse
 from starline.streaming.feed import Feed
@@ -23,10 +23,10 @@ FIGURES = ("requests", "malformed", "unknown_table", "records", "missing_field",
 
 
 def request_figures(requests: DataFrame) -> DataFrame:
-    """What each distinct request adds to the figures of the UTC hour in which it was received."""
-    refusal, flaw = F.col("refusal"), field_flaw()
+    """What each request adds to the figures of the UTC hour in which it was received."""
+    refusal, flaw = F.col("refusal"), F.when(F.isnotnull("pos"), field_flaw())
     hour = F.date_trunc("hour", "received_at").alias("hour_start")
-    return logged_records(requests).groupBy("request_id", hour).agg(
+    return split_requests(requests).groupBy("request_id", hour).agg(
         F.lit(1).cast("long").alias("requests"),
         F.count_if(refusal == "malformed").alias("malformed"),
         F.count_if(refusal == "unknown_table").alias("unknown_table"),
@@ -43,8 +43,9 @@ def update_health(reports: Warehouse, requests: DataFrame) -> None:
     request are kept, in the same commit, and serve as the record of what has been counted.
     """
     draft = reports.begin()
-    fresh = unseen(requests, draft.get(REQUEST_FIGURES), "request_id")
-    parts = [draft.append(REQUEST_FIGURES, request_figures(fresh))]
+    with Scratch(draft.spark) as scratch:
+        fresh = pending_requests(requests, scratch, draft.get(REQUEST_FIGURES))
+        parts = [draft.append(REQUEST_FIGURES, request_figures(fresh))]
     if REQUEST_HEALTH in draft:
         parts.append(draft[REQUEST_HEALTH])
     totals = [F.sum(name).alias(name) for name in FIGURES]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starline.operators.projection import stack_tables
 from starline.plans.backup.full import back_up
-from starline.plans.ingest.apply import RESPONSES, apply_requests, ingested_rows
-from starline.schema import LAYOUTS, REQUESTS
+from starline.plans.ingest.apply import apply_requests, ingested_rows
+from starline.schema import LAYOUTS, REQUESTS, RESPONSES
 from starline.sources.avro import BackupFolder
 from starline.sources.tables import Tables, empty_tables, open_tables, working_copy
 from starline.sources.warehouse import Warehouse
@@ -51,24 +53,26 @@ def stream_ingest(
 def backup_during_ingest(
     spark: SparkSession, location: str, target: str | None = None, increments: int = 2
 ) -> DataFrame:
-    """Back up to ``target`` while the last increment of the request log is landing.
+    """Back up to ``target`` from a running ingest, while all but its first increment are landing.
 
     The backup reads one snapshot, so it has only whole requests and no orphans, and the stream
-    never waits for it. Returns the backed-up rows; ``as_of_request_id`` is the last request in
-    them, from which a restored warehouse would go on.
+    never waits for it. It records which requests it holds: restored and given the whole log, it
+    takes just the others. Returns the backed-up rows, and its last request as ``as_of_request_id``.
     """
     tables, backups = open_tables(spark, location), BackupFolder(spark, target)
     warehouse = working_copy(spark, tables)
-    for delivered, feed in enumerate(replay_requests(tables, increments), 1):
-        moment = warehouse.snapshot()
-        ingest = start_ingest(warehouse, feed)
+    with closing(replay_requests(tables, increments)) as deliveries:
+        ingest = start_ingest(warehouse, replace(next(deliveries), interval="100 milliseconds"))
         try:
-            if delivered == increments:
-                back_up(moment, backups, text_times=False)
+            ingest.processAllAvailable()
+            for _ in range(increments - 1):
+                next(deliveries)
+            back_up(warehouse.snapshot(), backups, text_times=False)
+            ingest.processAllAvailable()
         finally:
-            ingest.awaitTermination()
+            ingest.stop()
 
-    as_of = moment[RESPONSES].agg(F.max("request_id")).scalar() if RESPONSES in moment else None
     records = empty_tables(spark) | backups.read()
+    as_of = records[RESPONSES].agg(F.max("request_id")).scalar() if RESPONSES in records else None
     rows = stack_tables(lambda spec: records[spec.name])
     return rows.withColumn("as_of_request_id", F.lit(as_of).cast("long"))

@@ -11,10 +11,17 @@ from pyspark.sql.streaming import StreamingQuery
 from starline.functions.rules import first_label
 from starline.operators.constraints import flag_missing_parents, lacks_a_parent
 from starline.operators.merge import unseen
-from starline.plans.maintenance.upserts import merge_staged
-from starline.schema import HIRES, LAYOUTS, STAGED_HIRES
+from starline.plans.maintenance.upserts import merge_staged, newest_row_numbers
+from starline.schema import HIRES, LAYOUTS, MERGED_ROWS, STAGED_HIRES
 from starline.session import concurrently
-from starline.sources.extracts import LINES, STRICT, Dialect, parse_records, unreadable_cells
+from starline.sources.extracts import (
+    LINES,
+    STRICT,
+    Dialect,
+    for_writing,
+    parse_records,
+    unreadable_cells,
+)
 from starline.sources.scratch import Scratch
 from starline.sources.tables import Tables, open_tables, working_copy
 from starline.sources.warehouse import Warehouse
@@ -46,7 +53,8 @@ def stream_upsert_hires(
     warehouse = working_copy(spark, tables, target)
     for feed in replay(scattered(tables[STAGED_HIRES], "row_no", increments), increments):
         start_upserts(warehouse, feed).awaitTermination()
-    return warehouse.snapshot().with_provenance(HIRES.name).select(*HIRES.columns, "source_row_no")
+    after = warehouse.snapshot()
+    return after[HIRES.name].join(newest_row_numbers(after[MERGED_ROWS]), "id", "left")
 
 
 def screen_lines(lines: DataFrame, parents: Tables, dialect: Dialect = STRICT) -> DataFrame:
@@ -108,6 +116,6 @@ def stream_csv_load(
     """Stream the hire lines at ``location`` through the CSV load as files, and list what landed."""
     tables, landing = open_tables(spark, location), Warehouse(spark, target)
     lines = scattered(tables[f"{HIRES.name}_csv"], "line_id", increments).drop("line_id")
-    for feed in replay(lines, increments, "text", ["extract_id"]):
+    for feed in replay(for_writing(lines), increments, "text", ["extract_id"]):
         start_csv_load(landing, tables, feed).awaitTermination()
     return landing.snapshot()[LANDED_HIRES]

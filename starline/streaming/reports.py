@@ -65,7 +65,7 @@ def start_ingest_with_ranking(
     def advance(requests: DataFrame, _batch_id: int) -> None:
         draft = warehouse.begin()
         if draft.last_changed(counts_table) < draft.last_changed(HIRES.name):
-            before = count_hires(draft[HIRES.name], year, "department_id")
+            before = count_hires(draft.with_provenance(HIRES.name), year, "department_id")
         else:
             before = draft[counts_table]
         added = count_hires(stage_requests(draft, requests), year, "department_id")

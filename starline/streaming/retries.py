@@ -2,7 +2,8 @@
 
 A *burst* is a chain of requests with the same body, each at most ten minutes after the one before.
 Spark's session windows would need a watermark, which drops late requests, and would gather a
-popular body in one task. Bursts are therefore kept in a table that each increment is merged into.
+popular body in one task. Bursts are therefore kept in a table, by the day on which they end, and
+an increment is merged into just the recent days on which one of its bodies was sent before.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from starline.operators.merge import unseen
 from starline.operators.projection import union_all
 from starline.schema import LAYOUTS, REQUESTS
 from starline.sources.tables import open_tables
-from starline.sources.warehouse import Warehouse
+from starline.sources.warehouse import Warehouse, folders_of
 from starline.streaming.feed import Feed
 from starline.streaming.replay import INCREMENTS, replay, scattered
 
@@ -25,6 +26,8 @@ BURSTS = "request_bursts"
 SENDS = "request_sends"
 MAX_GAP_SECONDS = 600
 
+_DAY = "last_day"
+
 
 def collapse_retries(
     warehouse: Warehouse, requests: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS
@@ -50,14 +53,16 @@ def collapse_retries(
     def merged_with(*stored: DataFrame) -> DataFrame:
         bursts = _chain(union_all([new_spans, *stored]), max_gap_seconds)
         bodies = union_all([requests, *stored]).select("request_id", "body")
-        return bursts.join(bodies.dropDuplicates(["request_id"]), "request_id")
+        dated = bursts.withColumn(_DAY, F.to_date("last_received"))
+        return dated.join(bodies.dropDuplicates(["request_id"]), "request_id").hint("rebalance", _DAY)
 
     if BURSTS in draft:
         reach = sends.agg(F.min(F.unix_seconds("received_at")) - max_gap_seconds).first()[0]
-        recent = F.col("last_received") >= F.timestamp_seconds(F.lit(reach))
-        draft.rewrite(BURSTS, sends.select("digest").distinct(), merged_with, among=recent)
+        is_recent = F.col(_DAY) >= F.to_date(F.timestamp_seconds(F.lit(reach).cast("long")))
+        resent = draft.with_folder(BURSTS).where(is_recent).join(sends, "digest", "left_semi")
+        draft.rewrite(BURSTS, folders_of(resent), merged_with)
     else:
-        draft.replace(BURSTS, merged_with())
+        draft.replace(BURSTS, merged_with(), _DAY)
     draft.commit()
 
 
