@@ -13,6 +13,8 @@ from starline.sources.scratch import Scratch
 
 # monotonically_increasing_id holds a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
+# Working columns, named so that they meet none of the caller's.
+_SERIES, _PLACE = "numbering_series", "numbering_place"
 
 
 def number_rows(
@@ -40,23 +42,23 @@ def number_series(
     range and written once, so that every reader sees the same ranges; the sizes of the ranges, one
     number per partition, then give each range its offset.
     """
-    names, part = sorted(firsts), F.shiftright("place", _PLACE_BITS)
-    ordered = ranged.withColumn("series", series).sortWithinPartitions(
-        F.asc_nulls_last("series"), *order
+    names, part = sorted(firsts), F.shiftright(_PLACE, _PLACE_BITS)
+    ordered = ranged.withColumn(_SERIES, series).sortWithinPartitions(
+        F.asc_nulls_last(_SERIES), *order
     )
     placed, (last_part, *totals) = scratch.keep_measured(
-        ordered.withColumn("place", F.monotonically_increasing_id()),
-        F.array(F.max(part), *(F.count_if(F.col("series") == name) for name in names)),
+        ordered.withColumn(_PLACE, F.monotonically_increasing_id()),
+        F.array(F.max(part), *(F.count_if(F.col(_SERIES) == name) for name in names)),
     )
-    sizes = dict(placed.groupBy(part).agg(F.count("series")).collect()) if last_part else {}
+    sizes = dict(placed.groupBy(part).agg(F.count(_SERIES)).collect()) if last_part else {}
     starts = accumulate((sizes.get(n, 0) for n in range(last_part or 0)), initial=0)
     start = F.expr(f"array({', '.join(f'{value}L' for value in starts)})")[part.cast("int")]
-    rank = start + F.col("place").bitwiseAND((1 << _PLACE_BITS) - 1)
+    rank = start + F.col(_PLACE).bitwiseAND((1 << _PLACE_BITS) - 1)
 
     number = F.lit(None).cast("long")
     for name, total, before in zip(names, totals, accumulate(totals, initial=0)):
         if firsts[name] + total - 1 > MAX_ID:
             raise OverflowError(f"{total} numbers from {firsts[name]} on do not fit 64 bits")
         if total:
-            number = F.when(F.col("series") == name, rank - before + firsts[name]).otherwise(number)
+            number = F.when(F.col(_SERIES) == name, rank - before + firsts[name]).otherwise(number)
     return placed.select(number.alias(column), *ranged.columns)

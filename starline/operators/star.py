@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starline.schema import HIRES, ForeignKey, TableSpec
+from starline.schema import HIRES, ForeignKey
 from starline.sources.tables import Tables
 
 

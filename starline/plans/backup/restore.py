@@ -12,7 +12,7 @@ from starline.functions.rules import any_null, any_of
 from starline.functions.text import as_stored, too_long
 from starline.operators.constraints import flag_missing_parents
 from starline.operators.groups import repeated_rows
-from starline.operators.merge import packed, upsert
+from starline.operators.merge import unseen, upsert
 from starline.operators.projection import Finding, list_findings, stack_tables
 from starline.plans.maintenance.upserts import write_changes
 from starline.schema import (
@@ -88,7 +88,8 @@ def _lost_entries(
     lost = {}
     for name in LEDGERS.keys() & records.keys():
         about = F.col("table_name") if "table_name" in records[name].columns else F.lit(HIRES.name)
-        lost[name] = unseen(records[name].where(about.isin(restored)), tables.get(name), LEDGERS[name])
+        entries = records[name].where(about.isin(restored))
+        lost[name] = unseen(entries, tables.get(name), LEDGERS[name])
     return lost
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starline.functions.rules import all_labels
 from starline.operators.groups import repeated_rows
 from starline.operators.projection import Finding, aliased, list_findings, stack_tables, union_all
-from starline.schema import HIRES, TABLES, TableSpec
+from starline.schema import HIRES, INSTANT, TABLES, TableSpec
 from starline.session import for_each
 from starline.sources.extracts import Dialect, cell, parse_records, unreadable_cells
 from starline.sources.scratch import Scratch

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starline.functions.exact_json import EXACT_REQUEST, may_be_rounded, read_request
@@ -39,10 +39,9 @@ def pending_requests(
 
     Repeats are found from the ids alone, so that only their own bodies are shuffled.
     """
-    ids = Observation()
-    copies = log.groupBy("request_id").count()
-    spanned = copies.observe(ids, F.min("request_id").alias("low"), F.max("request_id").alias("high"))
-    repeated, any_repeated = scratch.keep_measured(spanned.where("count > 1"), F.count("*"))
+    ids, span = Observation(), [F.min("request_id").alias("low"), F.max("request_id").alias("high")]
+    copies = log.groupBy("request_id").count().observe(ids, *span)
+    repeated, any_repeated = scratch.keep_measured(copies.where("count > 1"), F.count("*"))
     if answered is not None:
         answered = entries_between(answered, "request_id", **ids.get)
     if answered is not None:
@@ -74,7 +73,7 @@ def open_bodies(rows: DataFrame) -> DataFrame:
     table = json_string(F.try_variant_get(document, "$[0].table", "variant"))
     # An element that is no object becomes null, and so does a value that is no list.
     data = F.try_variant_get(document, "$[0].data", f"array<{RECORD_TYPE}>")
-    exact_data = F.transform(exact["records"], lambda r: F.transform_values(r["fields"], as_variant))
+    exact_data = F.transform(exact["records"]["fields"], lambda f: F.transform_values(f, as_variant))
     read = opened.select(
         *rows.columns,
         F.coalesce(table, exact["table"]).alias("table_name"),
