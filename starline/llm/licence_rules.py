@@ -35,10 +35,10 @@ class Rule(NamedTuple):
 SENTENCES = {
     "copyright": r"copyright (?:c |copyright )?\d{4}",
     "rights_reserved": "all rights reserved",
-    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this",
+    "mit_grant": "hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "as_is": "the software is provided as is",
-    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and (?:or )?distribute this software for any",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain",
     "bsd_binary": "redistributions in binary form must reproduce",
@@ -47,7 +47,7 @@ SENTENCES = {
     "bsd_as_is": "this software is provided by [a-z0-9 ]{1,120}? as is",
     "apache_compliance": "you may not use this file except in compliance with the license",
     "apache_copy": "you may obtain a copy of the license at",
-    "mpl_subject": "this source code form is subject to the terms of the mozilla public license v 2",
+    "mpl_subject": "source code form is subject to the terms of the mozilla public license v 2",
     "unlicense_grant": "this is free and unencumbered software released into the public domain",
     "gnu_free": "is free software you can redistribute it",
     "or_later": "or (?:at your option )?any later version|(?<=[0-9] )or later",
@@ -64,11 +64,13 @@ SENTENCES = {
     "under_cc0": f"{_UNDER}(?:creative commons )?(?:cc0|cc zero)",
 }
 
+_BSD_CLAUSES = "bsd_grant bsd_source bsd_binary"
+
 # Where several rules match at one sentence, the first counts.
 RULES = [
-    Rule("BSD-4-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_advertising"),
-    Rule("BSD-3-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_endorsement bsd_as_is?"),
-    Rule("BSD-2-Clause", "permissive", "bsd_grant bsd_source bsd_binary bsd_as_is?"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_CLAUSES} bsd_advertising"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_CLAUSES} bsd_endorsement bsd_as_is?"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD_CLAUSES} bsd_as_is?"),
     Rule("BSD-3-Clause", "permissive", "under_bsd_3"),
     Rule("BSD-2-Clause", "permissive", "under_bsd_2"),
     Rule("MIT", "permissive", "mit_grant mit_notice as_is?"),
@@ -101,7 +103,10 @@ _CREATIVE_COMMONS = {
     "BY": "permissive",
 }
 _CC_PARTS = {
-    "BY": "attribution", "NC": "non ?commercial", "SA": "share ?alike", "ND": "no ?deriv(?:ative)?s",
+    "BY": "attribution",
+    "NC": "non ?commercial",
+    "SA": "share ?alike",
+    "ND": "no ?deriv(?:ative)?s",
 }
 _CC_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
@@ -117,8 +122,9 @@ def _add_gnu(short: str, long: str, category: str, versions: tuple[str, ...]) ->
         licence, notice = f"{short}-{version}", f"under_{short}-{version}"
         number = version.removesuffix(".0").replace(".", " ")
         SENTENCES[notice] = f"{_UNDER}{name}{_AS_PUBLISHED}{_VERSION}{number}"
-        RULES.append(Rule(f"{licence}-or-later", category, f"gnu_free? {notice} or_later {closing}"))
-        RULES.append(Rule(f"{licence}-only", category, f"gnu_free? {notice} {closing}"))
+        opening = f"gnu_free? {notice}"
+        RULES.append(Rule(f"{licence}-or-later", category, f"{opening} or_later {closing}"))
+        RULES.append(Rule(f"{licence}-only", category, f"{opening} {closing}"))
     _add_notice(short, category, name)
 
 

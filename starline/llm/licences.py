@@ -27,7 +27,8 @@ _KEYWORDS = (
     "under",
 )
 _SOUNDS_LEGAL = re.compile(r"\b(?:license[ds]?|copyright(?:ed)?)\b")
-_SENTENCE_BREAK = re.compile(r"(?<=[.!?])(?<!\b[vV]\.)\s++|\n[^\w\n]*+\n\s*+")
+# Neither the dot of "v. 2.0" nor an emphatic "!!" ends a sentence.
+_SENTENCE_BREAK = re.compile(r"(?<=[.!?])(?<!\b[vV]\.)(?<![!?]{2})\s++|\n[^\w\n]*+\n\s*+")
 _KNOWN = re.compile(r"\b(?:" + "|".join(f"({pattern})" for pattern in SENTENCES.values()) + r")\b")
 _IDENTIFIERS = list(SENTENCES)
 
