@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 from xxhash import xxh3_64_intdigest
@@ -27,6 +27,8 @@ _MIN_PAGES_AMONG_PROSE = 6
 _ARTICLE_BOOST = 3
 _HEADLINE_BOOST = 4
 _LINK_LIST_SHARE = 0.8
+# Shares of a page's prose are summed as integers, of which this many make the whole.
+_ALL_PROSE = 10**6
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 
@@ -79,7 +81,7 @@ def count_tokens(page: Page, page_key: bytes = b"") -> Iterator[TokenCounts]:
     chars, linked, prose = Counter(), Counter(), Counter()
     for block in blocks:
         chars[block.parent.token] += len(block.text)
-        linked[block.parent.token] += block.linked * (block.parent.tag not in _HEADINGS)
+        linked[block.parent.token] += _link_chars(block)
     for block, slot, weight in _weigh(blocks):
         prose[slot.token] += weight
         prose[block.token] += weight
@@ -93,7 +95,7 @@ def count_tokens(page: Page, page_key: bytes = b"") -> Iterator[TokenCounts]:
 
 
 def deduce_template(counts: Iterable[TokenCounts]) -> Template:
-    """Group the frequent tokens of a host by occurrence vector, nest the classes, rank the slots."""
+    """Group a host's frequent tokens by occurrence vector, nest the classes, rank the slots."""
     tokens = {entry.token: entry for entry in counts}
     by_vector = defaultdict(list)
     for entry in sorted(tokens.values(), key=lambda entry: (entry.first_places, entry.token)):
@@ -112,15 +114,30 @@ def deduce_template(counts: Iterable[TokenCounts]) -> Template:
         while not slot.prose and slot.parent is not None:
             slot = tokens[slot.parent]
         prose[slot.token] -= text.prose
-    filling = {token: total / tokens[token].occurrences for token, total in prose.items()}
-    best = max(filling.values(), default=0)
     return Template(
         classes=[[member.token for member in members] for members in classes],
-        article_slots=sorted(slot for slot, mean in filling.items() if 0 < best <= 2 * mean),
+        article_slots=_article_slots(tokens, prose),
         link_slots=sorted(t for t, e in tokens.items() if e.linked > _LINK_LIST_SHARE * e.chars),
     )
 
 
+def _article_slots(tokens: Mapping[int, TokenCounts], prose: Mapping[int, int]) -> list[int]:
+    """The best filled slots of a host.
+
+    If these leave enough pages over for another slot that holds most of the prose of its own
+    pages, that one is the article of a second layout.
+    """
+    filling = {slot: total / tokens[slot].occurrences for slot, total in prose.items() if total > 0}
+    pages_left = max((entry.pages for entry in tokens.values()), default=0)
+    best, chosen = max(filling.values(), default=0), []
+    for slot in sorted(filling, key=lambda slot: (-filling[slot], slot)):
+        has_own_layout = 2 * filling[slot] > _ALL_PROSE and tokens[slot].pages <= pages_left
+        if 2 * filling[slot] >= best or has_own_layout:
+            chosen.append(slot)
+            pages_left -= tokens[slot].pages
+    return chosen
+
+
 def main_blocks(page: Page, template: Template | None) -> list[Block]:
     """The text that fills the article slot of a page.
 
@@ -131,12 +148,17 @@ def main_blocks(page: Page, template: Template | None) -> list[Block]:
         page = [item for item in page if isinstance(item, Element) or item.token not in fixed]
         if any(item.token in template.article_slots for item in page):
             return _fill(page, template)
-        page = [item for item in page if isinstance(item, Element) or item.parent.token not in fixed]
+        page = [x for x in page if isinstance(x, Element) or x.parent.token not in fixed]
     return _fill(page, deduce_template(count_tokens(page)))
 
 
+def _link_chars(block: Block) -> int:
+    """A heading that links to its own article is still prose."""
+    return 0 if block.parent.tag in _HEADINGS else block.linked
+
+
 def _weigh(blocks: list[Block]) -> list[tuple[Block, Element, int]]:
-    """Each block of prose, its slot, and its boosted share of the page's prose in millionths."""
+    """Each block of prose, its slot, and its boosted share of the page's prose."""
     placed, after_headline, headed = [], False, set()
     for block in blocks:
         element = block.parent
@@ -146,7 +168,7 @@ def _weigh(blocks: list[Block]) -> list[tuple[Block, Element, int]]:
         if slot is element and element.tag == "div" and element.parent.child_labels[slot.label] > 1:
             # Repeated divisions that hold bare text are paragraphs of the division around them.
             slot = element.parent.container
-        placed.append((block, slot, len(block.text) - block.linked * (element.tag not in _HEADINGS)))
+        placed.append((block, slot, len(block.text) - _link_chars(block)))
         if after_headline:
             headed.add(slot)
         after_headline = element.tag == "h1"
@@ -155,7 +177,7 @@ def _weigh(blocks: list[Block]) -> list[tuple[Block, Element, int]]:
         return _ARTICLE_BOOST ** (slot.tag == "article") * _HEADLINE_BOOST ** (slot in headed)
 
     total = sum(chars for _, _, chars in placed) or 1
-    return [(block, slot, 10**6 * chars * boost(slot) // total) for block, slot, chars in placed]
+    return [(block, slot, _ALL_PROSE * n * boost(slot) // total) for block, slot, n in placed]
 
 
 def _fill(page: Page, template: Template) -> list[Block]:
