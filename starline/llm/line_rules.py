@@ -61,8 +61,9 @@ class LineRules:
             return F.regexp_count(line, F.lit(pattern)) > least
 
         is_short = F.length(line) <= self.max_notice_chars
+        is_menu_entry = line.rlike(rf"^\W*+{_any(self.menu_entries)}\W*+$")
         rules = {
-            "navigation": dense_in(_SEPARATOR) | line.rlike(rf"^\W*+{_any(self.menu_entries)}\W*+$"),
+            "navigation": dense_in(_SEPARATOR) | is_menu_entry,
             "punctuation": ~line.rlike(_SENTENCE_END) | dense_in(_MARK_RUN),
             "boilerplate": is_short & line.rlike(_any(self.notice_phrases)),
         }

@@ -61,9 +61,10 @@ class TreeIndex:
         """Fit the tree on at most ``max_sample`` vectors, then file every vector in it."""
         ship_package(vectors.sparkSession)
         usable = _usable(vectors)
-        total, width = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        sample = Vectors.of(bounded_sample(usable, "vec_id", max_sample, total).toArrow(), width or 1)
-        points = sample.matrix if len(sample.ids) else np.zeros((1, width or 1))
+        widest = F.coalesce(F.max(F.size("embedding")), F.lit(1))
+        total, width = usable.agg(F.count("*"), widest).first()
+        sample = Vectors.of(bounded_sample(usable, "vec_id", max_sample, total).toArrow(), width)
+        points = sample.matrix if len(sample.ids) else np.zeros((1, width))
         tree = KMeansTree.fit(points, branching, leaf_size)
 
         def file_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

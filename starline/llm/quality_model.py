@@ -113,7 +113,7 @@ def fit_quality_model(
 
 
 def features_of(text: bytes, metadata: Sequence[object] = ()) -> Features:
-    """The sparse vector of a UTF-8 text. Its words have length 1 together, however many they are."""
+    """The sparse vector of a UTF-8 text. Its words, however many, have length 1 together."""
     hashes = hash_words(text.lower().split())
     words, counts = np.unique(hashes % _WORD_BUCKETS, return_counts=True)
     # The square root spreads out the small shares, between which clean text and junk differ.

@@ -133,7 +133,7 @@ def _count_vocabulary(docs: DataFrame, model: bytes) -> DataFrame:
 
 
 def _most_used(vocabulary: DataFrame, max_bytes: int) -> dict[str, int]:
-    """The pieces of the pre-tokens above the lowest level of use at which they fit ``max_bytes``."""
+    """The pieces of the pre-tokens down to the lowest level of use that fits ``max_bytes``."""
     level = F.floor(8 * F.log2("uses")).alias("level")
     candidates = vocabulary.where(F.col("uses") >= _LEAST_FREQUENT_USES)
     size = F.sum(F.octet_length("pre_token") + _BYTES_PER_ENTRY)

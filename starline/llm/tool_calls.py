@@ -222,7 +222,8 @@ def _serialise(key: tuple, turns: Rows) -> Rows:
     messages, previous = [], None
     for order, role, text, tool, problems in turns:
         if order != previous:
-            messages.append(_message(role, text, tool) | ({"problems": problems} if problems else {}))
+            marks = {"problems": problems} if problems else {}
+            messages.append(_message(role, text, tool) | marks)
         previous = order
     kinds = {problem.split()[0] for message in messages for problem in message.get("problems", ())}
     n_calls = sum("tool_call" in message for message in messages)
@@ -236,4 +237,5 @@ def _message(role: str | None, text: str, tool: str | None) -> dict[str, Any]:
         return {"role": role, "content": text}
     if role == CALL:
         return {"role": "assistant", "tool_call": payload}
-    return {"role": role, "tool_call_id": payload["id"], "name": tool, "content": payload["content"]}
+    answer = {"tool_call_id": payload["id"], "name": tool, "content": payload["content"]}
+    return {"role": role, **answer}
