@@ -15,7 +15,14 @@ from starline.operators.projection import aliased
 from starline.plans.migration import rules
 from starline.plans.migration.load import REJECT_LOG
 from starline.schema import HIRES, TABLES
-from starline.sources.extracts import STRICT, cell, landed_lines, parse_records, unreadable_cells
+from starline.sources.extracts import (
+    STRICT,
+    cell,
+    landed_lines,
+    parse_records,
+    unreadable_cells,
+    with_branches,
+)
 from starline.sources.scratch import Scratch
 from starline.sources.tables import open_tables
 from starline.sources.warehouse import Warehouse
@@ -69,9 +76,10 @@ def free_form_time_preview(spark: SparkSession, location: str) -> DataFrame:
     """Each spelling of a hire time that would abort a strict migration, and its free-form reading.
 
     Look here before allowing free-form times: ``03/04/2021`` is read month first, and a null
-    ``hire_datetime`` would still abort the extract. ``records`` counts the complete records.
+    ``hire_datetime`` would still abort the extract. ``records`` counts the complete records. The
+    extracts of branch offices are included.
     """
-    lines = landed_lines(open_tables(spark, location), HIRES)
+    lines = landed_lines(with_branches(open_tables(spark, location)), HIRES)
     return (
         rules.of_shape(parse_records(lines, HIRES), "complete")
         .where(F.isnull("hire_datetime"))
@@ -84,8 +92,8 @@ def free_form_time_preview(spark: SparkSession, location: str) -> DataFrame:
 def migration_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """The complete hire records of any extract that are absent from the stored table or differ.
 
-    Cells are compared as typed values, and one that cannot be read or does not fit differs. The join
-    is salted, since any number of lines may repeat one id.
+    Cells are compared as typed values, and one that cannot be read or does not fit differs. The
+    join is salted, since any number of lines may repeat one id.
     """
     tables, values = open_tables(spark, location), HIRES.value_columns
     records = rules.of_shape(parse_records(tables[f"{HIRES.name}_csv"], HIRES), "complete")

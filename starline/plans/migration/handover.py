@@ -32,7 +32,8 @@ def migrate_then_ingest(spark: SparkSession, location: str, target: str | None =
 
     ``request_id`` and ``pos`` name the record that added a row, and are null for a migrated one.
     """
-    migration, log = migrate_landed(spark, location, target), open_tables(spark, location)[REQUESTS]
+    inputs = open_tables(spark, location)
+    migration, log = migrate_landed(spark, inputs, target), inputs[REQUESTS]
     for_each(spark, migration.warehouses.values(), lambda tables: apply_requests(tables, log))
     rows = migration.stacked(lambda tables: stack_tables(lambda spec: with_origin(tables, spec)))
     return rows.select("extract_id", "table_name", *HIRES.columns, *ORIGIN)

@@ -15,7 +15,13 @@ from starline.plans.migration import rules
 from starline.plans.reporting.quarters import quarter_report
 from starline.schema import HIRE_ORDER, HIRE_YEAR, HIRES, MAX_ID, REPORT_YEAR, TABLES, TableSpec
 from starline.session import concurrently, for_each
-from starline.sources.extracts import STRICT, Dialect, read_lines, unpack_landed_lines
+from starline.sources.extracts import (
+    STRICT,
+    Dialect,
+    read_lines,
+    unpack_landed_lines,
+    with_branches,
+)
 from starline.sources.files import write_parquet
 from starline.sources.scratch import Scratch, new_location
 from starline.sources.tables import (
@@ -55,6 +61,10 @@ class Migration:
             for number in self.warehouses or [0]
         )
 
+    def rows(self) -> DataFrame:
+        """Every row of every loaded extract, under its ``extract_id`` and ``table_name``."""
+        return self.stacked(lambda tables: stack_tables(lambda spec: tables[spec.name]))
+
     def summary(self) -> DataFrame:
         """Status, counts and next id of each extract's tables."""
         return self._snapshot[SUMMARY].drop("attempt")
@@ -115,7 +125,8 @@ def _load(records: rules.Records, passed: DataFrame, target: str) -> None:
     next_ids = {(row.extract_id, row.table_name): row.next_id for row in passed.collect()}
 
     def stage(spec: TableSpec) -> StructType:
-        sound = rules.of_shape(records[spec.name], "complete").join(passed, _BY_EXTRACT, "left_semi")
+        complete = rules.of_shape(records[spec.name], "complete")
+        sound = complete.join(passed, _BY_EXTRACT, "left_semi")
         rows, levels = sound.select("extract_id", *spec.columns), _BY_EXTRACT
         if spec is HIRES:
             order, levels = ["extract_id", *HIRE_ORDER], ["extract_id", HIRE_YEAR]
@@ -150,32 +161,33 @@ def _not_aborted(summary: DataFrame) -> DataFrame:
 
 
 def migrate_landed(
-    spark: SparkSession, location: str, target: str | None, dialect: Dialect = STRICT
+    spark: SparkSession, landed: Tables, target: str | None, dialect: Dialect = STRICT
 ) -> Migration:
-    """``migrate`` for the extracts whose lines were landed in the tables at ``location``."""
+    """``migrate`` for extracts whose lines were landed in tables."""
     with Scratch(spark) as scratch:
-        source = unpack_landed_lines(spark, open_tables(spark, location), scratch / "extracts")
+        source = unpack_landed_lines(spark, landed, scratch / "extracts")
         return migrate(spark, source, target or new_location(spark, "migration"), dialect)
 
 
-def migrate_csv(
-    spark: SparkSession, location: str, target: str | None = None, dialect: Dialect = STRICT
-) -> DataFrame:
+def migrate_csv(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
     """Migrate the extracts landed at ``location``, and list every row of the written tables."""
-    migration = migrate_landed(spark, location, target, dialect)
-    return migration.stacked(lambda tables: stack_tables(lambda spec: tables[spec.name]))
+    return migrate_landed(spark, open_tables(spark, location), target).rows()
 
 
 def migrate_free_form_times(
     spark: SparkSession, location: str, target: str | None = None
 ) -> DataFrame:
-    """``migrate_csv`` for extracts with times like ``March 4, 2021 5:06 PM EST`` or ``3/4/21``."""
-    return migrate_csv(spark, location, target, FREE_FORM)
+    """``migrate_csv`` admitting times like ``March 4, 2021 5:06 PM EST`` or ``3/4/21``.
+
+    Branch offices write their times that way, so their extracts are migrated as well.
+    """
+    landed = with_branches(open_tables(spark, location))
+    return migrate_landed(spark, landed, target, FREE_FORM).rows()
 
 
 def migrate_then_report(
     spark: SparkSession, location: str, target: str | None = None, year: int = REPORT_YEAR
 ) -> DataFrame:
     """Migrate the landed extracts, then give each loaded one's quarter report."""
-    migration = migrate_landed(spark, location, target)
+    migration = migrate_landed(spark, open_tables(spark, location), target)
     return migration.stacked(lambda tables: quarter_report(tables, year))

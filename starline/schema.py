@@ -105,6 +105,12 @@ TABLE_NAMES = tuple(spec.name for spec in TABLES)
 REQUESTS = "insert_requests"
 STAGED_HIRES = "staged_hires"
 DIMENSION_DELETES = "dimension_deletes"
+# The tables of landed CSV lines, each with its counterpart for the deliveries of branch offices.
+BRANCH_LINES = {
+    "departments_csv": "branch_departments_csv",
+    "jobs_csv": "branch_jobs_csv",
+    "hired_employees_csv": "branch_hires_csv",
+}
 
 # Stored hires lie in a folder per UTC year, and each file holds a range of this order. The id ends
 # it so that even a single huge year, department and job is cut into even files.
@@ -143,7 +149,9 @@ def _with_text_times(schema: StructType) -> StructType:
 LAYOUTS: dict[str, StructType] = {
     **{spec.name: spec.schema for spec in TABLES},
     **{f"{spec.name}_backup": _with_text_times(spec.schema) for spec in TABLES},
-    **{f"{spec.name}_csv": layout(line_id=LONG, extract_id=LONG, line=TEXT) for spec in TABLES},
+    **dict.fromkeys(
+        [*BRANCH_LINES, *BRANCH_LINES.values()], layout(line_id=LONG, extract_id=LONG, line=TEXT)
+    ),
     REQUESTS: layout(request_id=LONG, received_at=INSTANT, body=TEXT),
     STAGED_HIRES: StructType([*layout(row_no=LONG, batch_id=LONG), *HIRES.schema]),
     DIMENSION_DELETES: layout(department_id=LONG, job_id=LONG),

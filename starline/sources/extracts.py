@@ -19,12 +19,12 @@ from starline.functions.cells import (
 from starline.functions.rules import any_null, first_label
 from starline.functions.text import as_stored, too_long
 from starline.functions.timestamps import format_iso_time, parse_iso_time
-from starline.operators.projection import computed_once
-from starline.schema import INSTANT, LONG, TABLES, TEXT, TableSpec, layout
+from starline.operators.projection import computed_once, union_all
+from starline.schema import BRANCH_LINES, INSTANT, LONG, TABLES, TEXT, TableSpec, layout
 from starline.session import configure, for_each
 from starline.sources.files import Folder
 from starline.sources.quoted_lines import join_quoted_lines
-from starline.sources.tables import Tables, literal_rows
+from starline.sources.tables import Store, Tables, literal_rows
 
 LINES = layout(extract_id=LONG, line=TEXT)
 
@@ -71,6 +71,14 @@ def landed_lines(tables: Tables, spec: TableSpec) -> DataFrame:
     return tables[f"{spec.name}_csv"].select(*LINES.names)
 
 
+def with_branches(tables: Store) -> Tables:
+    """The tables of landed lines, with the extracts of the branch offices where there are any."""
+    return {
+        name: union_all(tables[part] for part in (name, branch) if part == name or part in tables)
+        for name, branch in BRANCH_LINES.items()
+    }
+
+
 def for_writing(lines: DataFrame) -> DataFrame:
     """A reader drops a byte-order mark at the start of a file, so a blank line has to shield it."""
     line = F.col("line")
@@ -94,7 +102,7 @@ def export_tables(spark: SparkSession, tables: Tables, target: str) -> None:
 
     def write(spec: TableSpec) -> None:
         spell = {LONG: lambda number: number.cast("string"), INSTANT: format_iso_time, TEXT: quote}
-        line = F.concat_ws(",", *(spell[field.dataType](F.col(field.name)) for field in spec.schema))
+        line = F.concat_ws(",", *(spell[f.dataType](F.col(f.name)) for f in spec.schema))
         Folder(spark, target).publish(f"{spec.name}.csv", tables[spec.name].select(line).write.text)
 
     for_each(spark, TABLES, write)

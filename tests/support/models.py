@@ -17,6 +17,7 @@ COLUMNS = {
     "jobs": ["id", "job"],
     HIRES: ["id", "name", "hire_datetime", "department_id", "job_id"],
 }
+HIRE_TYPES = "id bigint, name string, hire_datetime timestamp, department_id bigint, job_id bigint"
 PARENT_OF = {"department_id": "departments", "job_id": "jobs"}
 FIRST_IDS = {"departments": 13, "jobs": 184, HIRES: 2000}
 
@@ -53,6 +54,11 @@ def whole(number):
     return None
 
 
+def stacked(tables):
+    """The rows of the three tables under their table's name, padded to the width of a hire."""
+    return [(name, *row, None, None, None)[:6] for name in COLUMNS for row in tables[name]]
+
+
 def quarter_report(hires):
     """Count ``(key, instant)`` pairs of 2021 into four quarters per key."""
     counts = defaultdict(lambda: [0, 0, 0, 0])
