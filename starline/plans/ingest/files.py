@@ -1,4 +1,4 @@
-"""Ingesting plain files that come without a request log: bulk JSON Lines, or bare request bodies."""
+"""Ingesting plain files that come without a request log: JSON Lines, or bare request bodies."""
 
 from __future__ import annotations
 
@@ -54,11 +54,12 @@ def apply_json_lines(warehouse: Warehouse, path: str) -> Snapshot:
         )
         accepted = judged.where(F.isnull("reason")).select(*HIRES.value_columns, *_PLACE)
         stray = screened.where(F.isnull("batch_id")).withColumnRenamed("flaw", "reason")
-        set_aside = [judged.dropna(subset="reason"), unseen(stray, draft.get(REJECTED_LINES), "line")]
+        new_stray = unseen(stray, draft.get(REJECTED_LINES), "line")
+        set_aside = union_all([judged.dropna(subset="reason"), new_stray])
         draft.append_all(
             {
                 HIRES.name: number_rows(accepted, _PLACE, "id", draft.next_id(HIRES), scratch),
-                REJECTED_LINES: union_all(set_aside).select(*_PLACE, "reason", "line"),
+                REJECTED_LINES: set_aside.select(*_PLACE, "reason", "line"),
                 LINE_BATCHES: batches.drop("row_no_salts"),
             }
         )
@@ -95,8 +96,8 @@ def apply_body_files(warehouse: Warehouse, path: str) -> Snapshot:
     first = max(FIRST_FILE_REQUEST, (last or 0) + 1)
     with Scratch(draft.spark) as scratch:
         new = unseen(bodies.select("file"), draft.get(BODY_FILES), "file")
-        numbered = draft.append(BODY_FILES, number_rows(new, ["file"], "request_id", first, scratch))
-    stage_requests(draft, bodies.join(numbered, "file").drop("file"))
+        logged = draft.append(BODY_FILES, number_rows(new, ["file"], "request_id", first, scratch))
+    stage_requests(draft, bodies.join(logged, "file").drop("file"))
     return draft.commit()
 
 

@@ -78,4 +78,4 @@ def lookup_hires(
         "job": find_hires(merged, job_id=job_id),
         "period": find_hires(merged, period=period),
     }
-    return union_all(rows.select(F.lit(name).alias("lookup"), "*") for name, rows in answers.items())
+    return union_all(rows.select(F.lit(by).alias("lookup"), "*") for by, rows in answers.items())

@@ -74,9 +74,8 @@ def _hires(history: Column, age: Column) -> Column:
 
 def _sum_over_years(history: Column, term: Callable[[Column], Column]) -> Column:
     """The sum of a term over the ages in a history, leaving out those for which it is null."""
-    return F.aggregate(
-        F.map_keys(history), F.lit(0.0), lambda total, age: total + F.coalesce(term(age), F.lit(0.0))
-    )
+    ages, zero = F.map_keys(history), F.lit(0.0)
+    return F.aggregate(ages, zero, lambda total, age: total + F.coalesce(term(age), zero))
 
 
 def _growth(own: Column, company: Column, discount: float) -> Column:

@@ -22,7 +22,7 @@ def write_measured(
     partition_by: Sequence[str] = (),
     order: Sequence[str] = (),
 ) -> Any:
-    """Like ``write_parquet``, with each file in ``order``. Returns an aggregate of the same pass."""
+    """Like ``write_parquet``, with each file in ``order``. Returns ``measure`` over the rows."""
     observed = Observation()
     rows = rows.observe(observed, measure.alias("measure"))
     write_parquet(rows.sortWithinPartitions(*order) if order else rows, path, partition_by)

@@ -42,10 +42,11 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     splits = (
         _composed(ends, in_file)
         .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
-        .select(*_SPLIT, "starts_inside", _sum_before(_chosen("records_"), in_file).alias("earlier"))
+        .withColumn("earlier", _sum_before(_chosen("records_"), in_file))
+        .select(*_SPLIT, "starts_inside", "earlier")
     )
     counted = scanned.withColumns(
-        {f"records_{state}": _sum_before((~F.col(state)).cast("int"), in_split) for state in _STATES}
+        {f"records_{name}": _sum_before((~F.col(name)).cast("int"), in_split) for name in _STATES}
     )
     record = (F.col("earlier") + _chosen("records_")).alias("record")
     others = [name for name in lines.columns if name != "line"]
@@ -64,7 +65,8 @@ def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
     outside, inside = map(F.col, _STATES)
     flipped = F.col("flipped")
     last_set = F.last(F.when(outside == inside, outside != flipped), True).over(so_far)
-    return steps.withColumn("flipped", F.count_if(outside & ~inside).over(so_far) % 2 == 1).withColumns(
+    flips = F.count_if(outside & ~inside).over(so_far)
+    return steps.withColumn("flipped", flips % 2 == 1).withColumns(
         {state: F.coalesce(last_set, F.lit(state == "from_inside")) != flipped for state in _STATES}
     )
 

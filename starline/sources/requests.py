@@ -73,7 +73,7 @@ def open_bodies(rows: DataFrame) -> DataFrame:
     table = json_string(F.try_variant_get(document, "$[0].table", "variant"))
     # An element that is no object becomes null, and so does a value that is no list.
     data = F.try_variant_get(document, "$[0].data", f"array<{RECORD_TYPE}>")
-    exact_data = F.transform(exact["records"]["fields"], lambda f: F.transform_values(f, as_variant))
+    exact_data = F.transform("exact.records.fields", lambda f: F.transform_values(f, as_variant))
     read = opened.select(
         *rows.columns,
         F.coalesce(table, exact["table"]).alias("table_name"),

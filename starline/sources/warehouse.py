@@ -196,7 +196,8 @@ class Draft(Snapshot):
             self.reserve_ids(name, write_measured(rows, target, F.max("id"), levels, order))
         else:
             write_parquet(rows, target, levels)
-        return self._read(name, self._enter(name, rows.schema, kept, path, divide_by)).drop("folder")
+        added = self._enter(name, rows.schema, kept, path, divide_by)
+        return self._read(name, added).drop("folder")
 
     def _enter(
         self, name: str, schema: StructType, kept: Sequence[str], path: str, divide_by: str | None
@@ -207,7 +208,8 @@ class Draft(Snapshot):
             added = [f"{path}/{part}" for part in self._folder(name).subfolders(path)]
         earlier = StructType.fromJson(self._entries[name].schema) if name in self else StructType()
         merged = StructType([*earlier, *(f for f in schema if f.name not in earlier.names)])
-        self._entries[name] = _Entry(merged.jsonValue(), [*kept, *added], self.version + 1, divide_by)
+        paths = [*kept, *added]
+        self._entries[name] = _Entry(merged.jsonValue(), paths, self.version + 1, divide_by)
         return added
 
 

@@ -54,7 +54,8 @@ def collapse_retries(
         bursts = _chain(union_all([new_spans, *stored]), max_gap_seconds)
         bodies = union_all([requests, *stored]).select("request_id", "body")
         dated = bursts.withColumn(_DAY, F.to_date("last_received"))
-        return dated.join(bodies.dropDuplicates(["request_id"]), "request_id").hint("rebalance", _DAY)
+        whole = dated.join(bodies.dropDuplicates(["request_id"]), "request_id")
+        return whole.hint("rebalance", _DAY)
 
     if BURSTS in draft:
         reach = sends.agg(F.min(F.unix_seconds("received_at")) - max_gap_seconds).first()[0]
