@@ -46,6 +46,8 @@ def datasets(tmp_path_factory):
     def open_dataset(name):
         kind, _, seed = name.partition("-")
         if kind not in ("awkward", "empty"):
+            if "TEST_DATA_DIR" not in os.environ:
+                pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
             return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
         tables = awkward_tables(int(seed or 0)) if kind == "awkward" else {}
         return Dataset.write(tmp_path_factory.mktemp(kind), **tables)

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrameWriter
 from starline.plans.backup import changes, drill, full, recovery, restore
 from starline.plans.maintenance.deletes import delete_parents
 from starline.plans.reporting.quarters import hires_by_quarter
-from starline.schema import HIRES
+from starline.schema import HIRES, JOBS
 from starline.sources.avro import AVRO, BackupFolder
-from starline.sources.jdbc import Database, embedded_database_url
+from starline.sources.jdbc import Database, embedded_database_url, table_definition
 from starline.sources.tables import empty_tables, working_copy
 from tests.support import company
 from tests.support.company import JUNE, contents
@@ -60,6 +60,21 @@ def test_restore_undoes_edits_keeps_additions_and_is_repeatable(
     assert warehouse.snapshot()[restore.RESTORE_LOG].count() == 2
 
 
+def test_restore_reads_the_backup_once(spark, warehouse, backups, monkeypatch):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    edited = frame(spark, HIRES.name, [(1, "Renamed", JUNE, 2, 2), *company.HIRES[1:]])
+    records = {HIRES.name: edited.mapInArrow(counted, edited.schema)}
+    monkeypatch.setattr(backups, "read", lambda version: records)
+    assert restore.restore(warehouse, backups, [HIRES.name])[0].changed_rows == 1
+    assert rows_read.value == len(company.HIRES)
+
+
 def test_record_is_named_after_its_table_and_allows_no_null(warehouse, backups, tmp_path):
     full.back_up(warehouse.snapshot(), backups)
     header = next(tmp_path.glob("backups/*/jobs_backup.avro/part-*")).read_bytes()
@@ -121,12 +136,24 @@ def test_drill_fails_if_the_tables_cannot_be_rebuilt(spark, tmp_path):
 
 def test_written_increment_rebuilds_a_lost_table(spark, datasets, tmp_path):
     data = datasets("awkward-1")
-    changes.incremental_backup(spark, data.path, f"{tmp_path}/increment")
+    for _ in range(2):
+        changes.incremental_backup(spark, data.path, f"{tmp_path}/increment")
     lost = Dataset.write(tmp_path, hired_employees_backup=data["hired_employees_backup"])
     rebuilt = changes.restore_from_increment(spark, lost.path, f"{tmp_path}/increment")
     assert_same_rows(tuples(rebuilt), data[HIRES.name])
 
 
+def test_database_tables_declare_unique_names_and_cascading_references():
+    assert table_definition(JOBS) == (
+        'CREATE TABLE jobs ("id" BIGINT NOT NULL, "job" VARCHAR(255) NOT NULL, '
+        'PRIMARY KEY ("id"), UNIQUE ("job"))'
+    )
+    assert table_definition(HIRES).endswith(
+        'FOREIGN KEY ("department_id") REFERENCES departments ("id") ON DELETE CASCADE, '
+        'FOREIGN KEY ("job_id") REFERENCES jobs ("id") ON DELETE CASCADE)'
+    )
+
+
 @pytest.fixture
 def database(spark):
     return Database(spark, embedded_database_url(spark), connections=4)

@@ -83,8 +83,12 @@ FREE_FORM = {
         "March 4, 2021 12:06 PM EST", "Thu, 04 Mar 2021 22:36:00 +05:30",
         "Thu Mar 4 09:06:00 PST 2021", "2021-03-04 11:06 America/Chicago",
         "on March 4, 2021 AD at 17:06 (UTC)", "6:06 PM March 4, 2021 CET", "17:06:00 2021-03-04",
-        "2021-03-04 14:06 UTC+3", "2021-03-04 12:06 EST5EDT",
+        "2021-03-04 14:06 UTC+3", "2021-03-04 12:06 EST5EDT", "2021-03-04 12:06 america/new_york",
+        "2021-03-05 02:06 Japan", "2021-03-04 9:06-800",
     ],
+    # A clock time that the zone showed twice, and one that it skipped.
+    "2021-11-07T06:30": ["2021-11-07 01:30 America/New_York"],
+    "2021-03-14T07:30": ["2021-03-14 02:30 America/New_York"],
     "2021-09-30T10:36:00.25": ["Sept 30 2021 10:36:00.25", "2021-9-30 12:36:00.2499999 CEST"],
     "1970-01-01": ["epoch", "1/1/70", "1970-01-01 allballs"],
     "2069-01-01": ["1/1/69"],

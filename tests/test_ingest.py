@@ -2,12 +2,14 @@
 
 import json
 from collections import Counter
+from decimal import Decimal
+from itertools import count
 
-from starline.plans.ingest import apply, dry_runs
+from starline.plans.ingest import apply, dry_runs, files
 from starline.schema import HIRES
 from tests.support import company, models
 from tests.support.company import JUNE, contents, hire, request
-from tests.support.data import assert_result, frame, tuples
+from tests.support.data import Dataset, assert_result, frame, tuples
 
 ADDED_HIRES = (
     "id bigint, request_id bigint, pos int, name string, hire_datetime timestamp, "
@@ -171,3 +173,87 @@ def test_second_retry_loads_nothing(spark, warehouse):
     assert [(row.id, row.pos) for row in tuples(apply.retry_rejects(warehouse))] == [(11, 1)]
     assert warehouse.snapshot()[apply.REJECTED_RECORDS].isEmpty()
     assert apply.retry_rejects(warehouse).isEmpty()
+
+
+def test_hires_do_not_see_parents_that_later_requests_added_first(spark, tmp_path):
+    data = Dataset.write(tmp_path, **company.TABLES, insert_requests=LOG)
+    apply.ingest_dimension_records(spark, data.path, tmp_path / "tables")
+    added = apply.ingest_hire_records(spark, data.path, tmp_path / "tables")
+    assert [row[:3] for row in sorted(tuples(added))] == [(9, 1, 0), (10, 1, 2)]
+
+
+def spelled(*fields):
+    """A request for one hire that ends in fields given as JSON text."""
+    record = ", ".join([json.dumps(hire())[:-1], *fields]) + "}"
+    return f'{{"table": "hired_employees", "data": [{record}]}}'
+
+
+def logged(folder, bodies):
+    log = [(request_id, JUNE, body) for request_id, body in enumerate(bodies)]
+    departments = [*company.DEPARTMENTS, (2**53, "Far"), (2**53 + 3, "Further")]
+    tables = company.TABLES | {"departments": departments}
+    return Dataset.write(folder, **tables, insert_requests=log).path
+
+
+def test_json_is_read_exactly_and_at_any_size(spark, tmp_path):
+    outcomes = {
+        f'"note": "{"x" * 21_000_000}"': ("committed", 1),
+        f'"note": {"[" * 1100}{"]" * 1100}': ("committed", 1),
+        f'"note": {"7" * 1100}': ("committed", 1),
+        f'"{"k" * 60_000}": 1': ("committed", 1),
+        f'"department_id": {2**53 + 1}e0': ("committed", 0),
+        f'"department_id": {2**53 + 3}e0': ("committed", 1),
+        '"department_id": 1e-400': ("aborted", 0),
+        '"note": NaN': ("malformed", 0),
+    }
+    responses = dry_runs.ingest_responses(spark, logged(tmp_path, map(spelled, outcomes)))
+    assert [(row.status, row.inserted) for row in sorted(tuples(responses))] == [*outcomes.values()]
+
+
+def test_rejected_records_keep_their_digits_and_escapes(spark, tmp_path):
+    notes = ["1e999", "1" * 43, '"\\ud800"', "0.1234567890123456789012345678901234567891"]
+    bodies = [spelled('"job_id": 99', f'"note": {note}') for note in notes]
+    failed = sorted(tuples(dry_runs.ingest_failed_records(spark, logged(tmp_path, bodies))))
+    assert [json.loads(row.record_json, parse_float=Decimal) for row in failed] == [
+        json.loads(body, parse_float=Decimal)["data"][0] for body in bodies
+    ]
+
+
+def test_json_lines_land_batch_by_batch(run, data):
+    known = {key: dict(data[table]) for key, table in models.PARENT_OF.items()}
+
+    def flaw(row):
+        if None in row[3:]:
+            return "missing_field"
+        is_known = all(getattr(row, key) in ids for key, ids in known.items())
+        return None if is_known else "unknown_reference"
+
+    lines = sorted(data["staged_hires"], key=lambda row: (row.batch_id, row.row_no))
+    aborted = {row.batch_id for row in lines if not flaw(row) and not models.fits(row.name)}
+    ids, expected = count(max((row.id + 1 for row in data[HIRES.name]), default=2000)), []
+    for row in lines:
+        outcome = flaw(row) or ("aborted" if row.batch_id in aborted else "loaded")
+        added = (next(ids), row.name[:255], *row[4:]) if outcome == "loaded" else [None] * 5
+        expected.append((*row[:2], outcome, *added))
+    columns = f"row_no bigint, batch_id bigint, outcome string, {models.HIRE_TYPES}"
+    assert_result(run(files.ingest_json_files), columns, expected)
+
+
+def test_rerun_loads_no_json_line_twice(warehouse, tmp_path, stopped):
+    lines = [json.dumps(hire(batch_id=1, row_no=1)), "not JSON", "", json.dumps(hire())]
+    (tmp_path / "lines").write_text("\n".join(lines))
+    with stopped(after=True):
+        files.apply_json_lines(warehouse, f"{tmp_path}/lines")
+    after = files.apply_json_lines(warehouse, f"{tmp_path}/lines")
+    assert contents(after)[HIRES.name][8:] == [(9, "Ivy", JUNE, 1, 1)]
+    assert [row.reason for row in tuples(after[files.REJECTED_LINES])] == ["malformed"] * 2
+
+
+def test_bare_bodies_are_applied_once_in_the_order_of_their_names(warehouse, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "a.json").write_text(LOG[1][2].replace(", ", ",\n"))
+    (inbox / "b.json").write_text(spelled('"department_id": 5'))
+    files.apply_body_files(warehouse, str(inbox))
+    (inbox / "0.json").write_text(spelled('"name": "Jo"'))
+    after = files.apply_body_files(warehouse, str(inbox))
+    assert contents(after)[HIRES.name][8:] == [(9, "Ivy", JUNE, 5, 1), (10, "Jo", JUNE, 1, 1)]

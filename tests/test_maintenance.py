@@ -1,18 +1,30 @@
 """Bulk changes survive stops and repeats, and keep their logs and id counters."""
 
+import re
 from collections import Counter
+from unicodedata import normalize
 
 import pyarrow.parquet as pq
 import pytest
 
 from starline.plans.ingest.apply import apply_requests
-from starline.plans.maintenance import appends, deletes, ids, layout, upserts
-from starline.plans.reporting.quarters import quarter_report
+from starline.plans.maintenance import appends, deletes, ids, layout, lookalikes, upserts
+from starline.plans.reporting.quarters import hires_by_quarter, quarter_report
 from starline.schema import HIRES
-from starline.sources.warehouse import Warehouse
-from tests.support import company
+from starline.sources.tables import open_tables
+from starline.sources.warehouse import Draft, Warehouse
+from starline.statements import statement_of
+from tests.support import company, models
 from tests.support.company import JUNE, contents, hire, request
-from tests.support.data import Dataset, assert_matches_sql, assert_same_rows, frame, tuples, utc
+from tests.support.data import (
+    Dataset,
+    assert_matches_sql,
+    assert_result,
+    assert_same_rows,
+    frame,
+    tuples,
+    utc,
+)
 
 STAGED = [
     (1, 1, 20, "Ivy" + " " * 300, JUNE, 1, 1),
@@ -111,14 +123,79 @@ def test_later_loads_go_on_from_the_stored_counters(spark, warehouse, tmp_path):
     assert (after["jobs"][-1], after["departments"][-1]) == ((71, "Cook"), (5, "Design"))
 
 
+def hire_files(tables):
+    return set(tables[HIRES.name].inputFiles())
+
+
+def test_correction_moves_a_hire_to_another_year_and_rewrites_no_third(warehouse, staged):
+    before, after = warehouse.snapshot(), upserts.merge_staged(warehouse, staged)
+    of_2020 = layout.find_hires(after, period=("2020-01-01", "2021-01-01"))
+    assert sorted(row.name for row in tuples(of_2020)) == ["Flo", "Hal"]
+    assert all("hire_year=2021" in file for file in hire_files(before) - hire_files(after))
+
+
+def test_changes_that_change_nothing_write_no_hires(spark, warehouse):
+    before = warehouse.snapshot()
+    upserts.merge_staged(warehouse, frame(spark, "staged_hires", [(1, 1, *company.HIRES[0])]))
+    deletes.delete_parents(warehouse, frame(spark, "dimension_deletes", [(99, 99)]))
+    assert hire_files(lookalikes.merge_lookalikes(warehouse)) == hire_files(before)
+
+
+def test_refresh_takes_its_changes_from_the_merge_alone(warehouse, staged, monkeypatch):
+    sources, replace = {}, Draft.replace
+
+    def note_sources(draft, name, rows):
+        sources[name] = rows.inputFiles()
+        return replace(draft, name, rows)
+
+    monkeypatch.setattr(Draft, "replace", note_sources)
+    upserts.merge_and_refresh(warehouse, staged)
+    tables_read = {file.split("/")[-3] for file in sources["quarter_counts_2021"]}
+    assert tables_read == {"quarter_counts_2021", upserts.HIRE_CHANGES}
+
+
 def test_layout_sorts_files_and_opens_only_the_year_asked_for(spark, datasets, tmp_path):
-    data, target = datasets("sf0.001"), tmp_path / "hires"
-    layout.table_layout(spark, data.path, str(target))
-    for file in target.glob("hire_year=*/part-*"):
+    data, target = datasets("sf0.001"), str(tmp_path)
+    for _ in range(2):
+        layout.table_layout(spark, data.path, target)
+    files = list(tmp_path.glob("hired_employees/*/hire_year=*/part-*"))
+    assert len({file.parent.name for file in files}) > 4
+    for file in files:
         keys = tuples(pq.ParquetFile(file).read(["department_id", "job_id"]))
         assert keys == sorted(keys)
         if file.parent.name != "hire_year=2021":
             # Made-up damage: reading this file would fail.
             file.write_text("not Parquet")
-    of_2021 = layout.read_by_year(spark, str(target), 2021).drop("hire_year")
+    of_2021 = layout.find_hires(open_tables(spark, target), period=("2021-01-01", "2022-01-01"))
     assert_same_rows(tuples(of_2021), [r for r in data[HIRES.name] if r.hire_datetime.year == 2021])
+    assert tuples(hires_by_quarter(spark, target)) == tuples(hires_by_quarter(spark, data.path))
+
+
+def test_lookups_find_hires_by_their_merged_values(run, data):
+    lookups = {
+        "department": lambda row: row.department_id == 7,
+        "job": lambda row: row.job_id == 641,
+        "period": lambda row: utc("2020-10-01") <= row.hire_datetime < utc("2021-04-01"),
+    }
+    merged = tuples(data.sql(statement_of(upserts.upsert_hires)))
+    assert_result(
+        run(layout.lookup_hires),
+        f"lookup string, {models.HIRE_TYPES}",
+        [(name, *row[:5]) for name, matches in lookups.items() for row in merged if matches(row)],
+    )
+
+
+def test_lookalikes_hand_their_hires_to_the_smallest_id(run, data):
+    survivors, expected = {}, []
+    for table in models.PARENT_OF.values():
+        first_ids = {}
+        for id_, name in sorted(data[table]):
+            plain = re.sub(" +", " ", normalize("NFC", name).lower()).strip(" ")
+            survivors[table, id_] = first_ids.setdefault(plain, id_)
+            if survivors[table, id_] == id_:
+                expected.append((table, id_, name, None, None, None, False))
+    for row in data[HIRES.name]:
+        parents = tuple(survivors[to, getattr(row, key)] for key, to in models.PARENT_OF.items())
+        expected.append((HIRES.name, *row[:3], *parents, parents != row[3:]))
+    columns = f"table_name string, {models.HIRE_TYPES}, moved boolean"
+    assert_result(run(lookalikes.merge_lookalike_dimensions), columns, expected)

@@ -42,6 +42,18 @@ def test_forecast_continues_steady_growth_and_ignores_its_own_year(spark, tmp_pa
     assert forecasts == pytest.approx([0, 225, 0, 0])
 
 
+@pytest.mark.parametrize(
+    "hires_by_year, expected",
+    [(dict.fromkeys(range(2010, 2017), 100), 100), ({2018: 10, 2019: 100, 2020: 1000}, 10_000)],
+)
+def test_forecast_uses_old_history_and_any_growth(spark, tmp_path, hires_by_year, expected):
+    years = Counter(hires_by_year).elements()
+    hires = [(n, "Ana", utc(f"{year}-05-01"), 1, 1) for n, year in enumerate(years)]
+    data = Dataset.write(tmp_path, departments=[(1, "Sales")], hired_employees=hires)
+    forecasts = [row.forecast for row in sorted(tuples(hiring_forecast(spark, data.path)))]
+    assert forecasts == pytest.approx([0, expected, 0, 0])
+
+
 def test_suggestions_cover_every_staged_row_with_a_stored_job(run, data):
     departments, jobs = dict(data["departments"]), dict(data["jobs"])
     rows = tuples(run(suggest_department))

@@ -6,10 +6,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starline.operators.claims import SWEEP_LIMIT, refused_requests
+from starline.operators.claims import refused_requests
 from starline.operators.components import connected_components
 from starline.operators.gaps import missing_ranges
 from starline.operators.groups import repeated_rows
+from starline.operators.heavy_hitters import heavy_hitters
 from starline.operators.numbering import number_rows
 from starline.operators.projection import computed_once
 from starline.sources.scratch import Scratch
@@ -34,8 +35,15 @@ def test_numbers_are_dense_across_partitions_for_lopsided_keys(spark, scratch, a
     assert sorted(tuples(numbered)) == list(enumerate(keys, 2**33))
 
 
-@pytest.mark.parametrize("sweep_limit", [0, 200, SWEEP_LIMIT])
-def test_claims_are_settled_as_if_one_by_one(spark, scratch, sweep_limit):
+def test_numbering_leaves_other_columns_alone_and_refuses_to_overflow(spark, scratch):
+    rows = table(spark, place=["b", "a"], series=[7, 8])
+    numbered = number_rows(rows, ["place"], "n", 1, scratch)
+    assert sorted(tuples(numbered)) == [(1, "a", 8), (2, "b", 7)]
+    with pytest.raises(OverflowError):
+        number_rows(rows, ["place"], "n", 2**63 - 1, scratch)
+
+
+def test_claims_are_settled_as_if_one_by_one(spark, scratch):
     random = Random(2)
     wanted = [random.sample(range(150), random.randint(1, 3)) for _ in range(200)]
     wanted += [[link, link + 1] for link in range(1000, 1007)]
@@ -47,15 +55,30 @@ def test_claims_are_settled_as_if_one_by_one(spark, scratch, sweep_limit):
             expected.add(request_id)
     ids, names = zip(*((id_, str(name)) for id_, names in enumerate(wanted) for name in names))
     claims = table(spark, request_id=ids, name=names)
-    refused = refused_requests(claims, len(ids), scratch, sweep_limit)
+    refused = refused_requests(claims, scratch)
     assert {row.request_id for row in tuples(refused)} == expected
 
 
 def test_long_chain_of_claims_alternates(spark, scratch):
     name = F.explode(F.array("id", F.col("id") + 1).cast("array<string>"))
-    claims = spark.range(20_000).select(F.col("id").alias("request_id"), name.alias("name"))
-    refused = refused_requests(claims, 40_000, scratch)
-    assert {row.request_id for row in tuples(refused)} == set(range(1, 20_000, 2))
+    claims = spark.range(50_000).select(F.col("id").alias("request_id"), name.alias("name"))
+    refused = refused_requests(claims, scratch)
+    assert {row.request_id for row in tuples(refused)} == set(range(1, 50_000, 2))
+
+
+def test_name_that_every_request_wants_is_spread_over_tasks(spark, scratch, as_on_a_cluster):
+    claims = spark.range(40_000).selectExpr("id AS request_id", "'Sales' AS name")
+    refused = refused_requests(claims, scratch)
+    sizes = [size for _, size in tuples(refused.groupBy(F.input_file_name()).count())]
+    assert sum(sizes) == 39_999 and max(sizes) < 40_000 / 4
+
+
+def test_heavy_hitters_are_counted_exactly_among_few_candidates(spark):
+    name = F.when(F.col("id") % 100 < 3, F.col("id") % 100).otherwise(F.col("id"))
+    rows = spark.range(1, 200_000).select(name.cast("string").alias("name"))
+    frequent = heavy_hitters(rows, "name", at_least=2000, total=199_999)
+    assert sorted(tuples(frequent)) == [("1", 2000), ("2", 2000)]
+    assert "BroadcastHashJoin LeftSemi" in final_plan(frequent)
 
 
 def test_components_of_chains_stars_and_cycles(spark, scratch):

@@ -49,6 +49,14 @@ def test_local_calendar_east_of_utc(spark, small):
     ]
 
 
+def test_order_is_by_code_point_unless_a_collation_is_given(spark, tmp_path):
+    names = [(1, "sales"), (2, "Études"), (3, "Training")]
+    path = Dataset.write(tmp_path, **company.TABLES | {"departments": names}).path
+    for collation, initials in [(None, "TssÉ"), ("en_USA", "ÉssT")]:
+        report = tuples(quarters.hires_by_quarter(spark, path, collation=collation))
+        assert "".join(row.department[0] for row in report) == initials
+
+
 def test_department_at_the_mean_is_not_above_it(spark, small):
     assert tuples(rankings.departments_above_average(spark, small)) == [(1, "Sales", 3)]
 
@@ -72,7 +80,8 @@ def test_reports_and_their_exported_files_are_in_order(spark, data, tmp_path):
     assert by_quarter == sorted(by_quarter)
     assert above == sorted(above, key=lambda row: (-row.hired, row.id))
 
-    exports.report_json_export(spark, data.path, str(tmp_path))
+    for year in (2020, 2021):
+        exports.report_json_export(spark, data.path, str(tmp_path), year=year)
     for name, rows in [("hires_by_quarter", by_quarter), ("departments_above_average", above)]:
         written = b"".join(file.read_bytes() for file in sorted((tmp_path / name).glob("part-*")))
         assert [json.loads(line) for line in written.splitlines()] == [r._asdict() for r in rows]

@@ -7,14 +7,18 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from starline.plans.backup.restore import restore_all
+from starline.plans.ingest.apply import apply_requests
 from starline.plans.maintenance.appends import QUARANTINED_HIRES
 from starline.schema import HIRES
+from starline.sources.avro import BackupFolder
+from starline.sources.tables import empty_tables, open_tables, working_copy
 from starline.sources.warehouse import Warehouse
 from starline.streaming import health, ingest, loads, reports, retries
 from starline.streaming.feed import Feed
 from tests.support import company, models
 from tests.support.company import JUNE, contents, hire, request
-from tests.support.data import arrow_table, assert_result, assert_same_rows, tuples, utc
+from tests.support.data import Dataset, arrow_table, assert_result, assert_same_rows, tuples, utc
 
 
 def test_ingest_equals_the_batch_job(run, data):
@@ -32,9 +36,17 @@ def test_backup_during_ingest_holds_exactly_the_requests_up_to_one_moment(run, d
     request_ids = {row.request_id for row in data["insert_requests"]}
     assert len(moments) == bool(rows)
     assert moments <= request_ids - {max(request_ids, default=None)}
-    stored = [(name, *row, None, None, None)[:6] for name in models.COLUMNS for row in data[name]]
     added = [(*row[:2], *row[4:]) for row in models.Ingest(data).added if row[2] <= min(moments)]
-    assert_same_rows([row[:-1] for row in rows], stored + added)
+    assert_same_rows([row[:-1] for row in rows], models.stacked(data) + added)
+
+
+def test_restored_backup_of_a_running_ingest_takes_just_the_rest(spark, datasets, tmp_path):
+    data, restored = datasets("sf0.001"), working_copy(spark, empty_tables(spark))
+    ingest.backup_during_ingest(spark, data.path, tmp_path)
+    restore_all(restored, BackupFolder(spark, tmp_path))
+    after = apply_requests(restored, open_tables(spark, data.path)["insert_requests"])
+    added = [(*row[:2], *row[4:]) for row in models.Ingest(data).added]
+    assert_same_rows(models.stacked(contents(after)), models.stacked(data) + added)
 
 
 def test_above_average_list(run, data):
@@ -91,6 +103,12 @@ def test_csv_load_lands_or_quarantines_every_record(spark, data, tmp_path):
     assert quarantine.dropna().count() == len(records) - len(landed)
 
 
+def test_byte_order_mark_within_an_extract_spoils_its_line_wherever_it_falls(spark, tmp_path):
+    lines = [(n, 1, f"\ufeff{n},Ana,2021-06-01,1,1") for n in range(9)]
+    data = Dataset.write(tmp_path, **company.TABLES, hired_employees_csv=lines)
+    assert loads.stream_csv_load(spark, data.path, increments=1).isEmpty()
+
+
 @pytest.fixture
 def feed(tmp_path):
     (tmp_path / "inbox").mkdir()

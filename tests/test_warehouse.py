@@ -8,7 +8,8 @@ import pytest
 from starline.schema import JOBS
 from starline.sources import scratch
 from starline.sources.commits import CommitConflict, CommitLog
-from starline.sources.warehouse import Warehouse
+from starline.sources.tables import working_copy
+from starline.sources.warehouse import Warehouse, folders_of
 from tests.support import company
 from tests.support.company import contents
 from tests.support.data import frame, tuples
@@ -31,19 +32,23 @@ def test_second_of_two_racing_writers_is_refused(spark, warehouse):
     assert tuples(warehouse.snapshot()["jobs"]) == [(3, "Fast")]
 
 
-def test_rewrite_leaves_files_without_a_key_alone(spark, tmp_path):
-    def two_per_file(start, end):
-        return spark.range(start, end, 1, (end - start) // 2).selectExpr("id", "string(id) AS job")
-
+def test_rewrite_leaves_the_other_folders_alone(spark, tmp_path):
     draft = Warehouse(spark, tmp_path / "with space").begin()
-    draft.append("jobs", two_per_file(0, 2))
-    draft.append("jobs", two_per_file(2, 8))
+    for first in range(0, 8, 2):
+        draft.append("jobs", spark.range(first, first + 2, 1, 1).selectExpr("id", "'Cook' AS job"))
     before = set(draft["jobs"].inputFiles())
     for even_id in (2, 4):
-        draft.rewrite("jobs", spark.range(even_id, even_id + 1), lambda r: r.where("id & 1 = 1"))
+        folders = folders_of(draft.with_folder("jobs").where(f"id = {even_id}"))
+        draft.rewrite("jobs", folders, lambda rows: rows.where("id & 1 = 1"))
     after = draft.commit()["jobs"]
     assert sorted(row.id for row in tuples(after)) == [0, 1, 3, 5, 6, 7]
     assert len(before & set(after.inputFiles())) == 2
+    assert ".parquet" not in (tmp_path / "with space/_commits/1.json").read_text()
+
+
+def test_copy_keeps_the_id_counters(spark, warehouse):
+    warehouse.publish("jobs", frame(spark, "jobs", company.JOBS[:1]))
+    assert working_copy(spark, warehouse.snapshot()).snapshot().next_id(JOBS) == 3
 
 
 def test_last_version_is_found_without_listing(spark, tmp_path):
