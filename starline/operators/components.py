@@ -1,23 +1,30 @@
 """Connected components by randomised contraction.
 
-Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): each
-node merges into its lowest-ranked neighbour under a fresh random ranking. The graph never grows,
-and even a long chain is gone after a logarithmic number of passes.
+Follows Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020): under a
+fresh random ranking, each node merges into the lowest-ranked node that it is seen to reach. The
+graph never grows, and even a long chain is gone after a logarithmic number of passes. A node sees
+as far as the edges of its own batches lead, which saves most of those passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starline.sources.scratch import Scratch
+from starline.sources.shipping import ship_package
 
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """Label each ``node`` of the edges ``(a, b)`` with a ``component``, one of its members.
+    """Label each ``node`` of the integer edges ``(a, b)`` with a ``component``, one of its members.
 
     A node whose only edge leads to itself is left out.
     """
+    ship_package(scratch.spark)
     edges, remaining = scratch.keep_measured(_simple(edges), F.count("*"))
     merges = []
     while remaining:
@@ -38,14 +45,32 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
-    def rank(node: Column) -> Column:
-        # Ranking by value first collapses stars around their smallest member in a single pass.
-        return F.xxhash64(node, F.lit(step)) if step else node
-
-    a, b = F.col("a"), F.col("b")
-    lower = F.when(rank(a) <= rank(b), a).otherwise(b)
-    offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("target"))
-    return offers.groupBy("node").agg(F.min_by("target", rank(F.col("target"))).alias("component"))
+    # Ranking by value first collapses stars around their smallest member in a single pass.
+    ranks = {f"rank_{end}": F.xxhash64(end, F.lit(step)) if step else F.col(end) for end in "ab"}
+    offers = edges.withColumns(ranks).mapInArrow(_offers, "node long, target long, rank long")
+    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("component"))
+
+
+def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node of a batch of edges the lowest-ranked one that those edges connect it to."""
+    for batch in batches:
+        a, b, rank_a, rank_b = (column.to_numpy().astype(np.int64) for column in batch.columns)
+        nodes, first, ends = np.unique(np.append(a, b), return_index=True, return_inverse=True)
+        ranks = np.append(rank_a, rank_b)[first]
+        by_rank = np.argsort(ranks)
+        targets = by_rank[lowest_reachable(len(nodes), *np.split(np.argsort(by_rank)[ends], 2))]
+        offers = {"node": nodes[by_rank], "target": nodes[targets], "rank": ranks[targets]}
+        yield pa.record_batch(offers)
+
+
+def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each number below ``size``, the lowest that the edges from ``a`` to ``b`` lead to."""
+    roots = np.arange(size)
+    while (roots[a] != roots[b]).any():
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def test_heavy_hitters_are_counted_exactly_among_few_candidates(spark):
     assert "BroadcastHashJoin LeftSemi" in final_plan(frequent)
 
 
-def test_components_of_chains_stars_and_cycles(spark, scratch):
+def test_components_of_chains_stars_and_cycles(spark, scratch, as_on_a_cluster):
     chain = [(n, n + 1) for n in range(500)]
     star = [(1999, n) for n in range(1000, 1200)]
     cycle = [(3000, 3001), (3001, 3002), (3002, 3000), (3002, 3000)]
