@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,8 +35,6 @@ ORIGIN = ("request_id", "pos")
 # Bodies that come as bare files are numbered from here on. They have no place in a log's order.
 FIRST_FILE_REQUEST = 2**62
 
-RECORDS_PER_TASK = 500_000
-
 _NAME = ["table_name", "name"]
 # A request arrived as a single row, so a window over its records always fits a task.
 _REQUEST = ["table_name", "request_id"]
@@ -99,20 +96,17 @@ def assess(
     """Assess requests with distinct ids. Those for tables outside ``specs`` are left out."""
     wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
     for_parent = F.col("kind") == "parent"
-    screened, (n_parents, n_others) = scratch.keep_measured(
-        _screen(split_requests(requests, _may_be_refused()).where(wanted), tables),
-        F.array(F.count_if(for_parent), F.count_if(~for_parent)),
-        ["kind"],
-    )
+    records = _screen(split_requests(requests, _may_be_refused()).where(wanted), tables)
+    screened, n_parents = scratch.keep_measured(records, F.count_if(for_parent), ["kind"])
     settled, others = [], screened.where(~for_parent)
     if n_parents:
-        settled.append(_settle_parents(screened.where(for_parent), n_parents, tables, scratch))
+        settled.append(_settle_parents(screened.where(for_parent), tables, scratch))
         added = settled[0].dropna(subset="id").withColumnRenamed("request_id", "added_by")
         waiting = lacks_a_parent(HIRES)
         others = union_all([others.where(~waiting), _find_parents(others.where(waiting), added)])
     unknown = F.when(lacks_a_parent(HIRES), "unknown_reference")
     flawed = others.withColumn("flaw", F.coalesce("field_flaw", unknown, "name_flaw"))
-    settled.append(_settle(_by_request(flawed, n_others), F.lit(False), [HIRES], tables, scratch))
+    settled.append(_settle(flawed, F.lit(False), [HIRES], tables, scratch))
     return Outcome(union_all(settled))
 
 
@@ -208,13 +202,8 @@ def _find_parents(records: DataFrame, parents: DataFrame) -> DataFrame:
     return records
 
 
-def _by_request(records: DataFrame, count: int) -> DataFrame:
-    """The one shuffle that all windows over a request, and the numbering, share."""
-    return records.repartitionByRange(max(ceil(count / RECORDS_PER_TASK), 1), *_REQUEST)
-
-
-def _settle_parents(records: DataFrame, count: int, tables: Store, scratch: Scratch) -> DataFrame:
-    """Settle ``count`` department and job records, whose names must not be taken."""
+def _settle_parents(records: DataFrame, tables: Store, scratch: Scratch) -> DataFrame:
+    """Settle department and job records, whose names must not be taken."""
     stored = stack_tables(lambda spec: tables[spec.name], DIMENSIONS)
     looked_up = records.join(stored.select(*_NAME, F.lit(True).alias("is_stored")), _NAME, "left")
     own_flaw = F.coalesce("field_flaw", "name_flaw")
@@ -222,27 +211,28 @@ def _settle_parents(records: DataFrame, count: int, tables: Store, scratch: Scra
     is_repeat = F.col("pos") > F.min(F.when(own_flaw.isNull(), F.col("pos"))).over(same_name)
     flaw = F.coalesce(own_flaw, F.when(F.col("is_stored") | is_repeat, "repeated_name"))
 
-    claims = (
+    checked = scratch.keep(
         looked_up.repartition("request_id")
         .withColumn("flaw", flaw)
         .withColumn("aborting", F.count_if(aborts()).over(Window.partitionBy("request_id")))
-        .where("aborting = 0 AND flaw IS NULL")
-        .select("request_id", F.concat_ws(":", *_NAME).alias("name"))
+    )
+    claims = checked.where("aborting = 0 AND flaw IS NULL").select(
+        "request_id", F.concat_ws(":", *_NAME).alias("name")
     )
     losers = refused_requests(claims, scratch).withColumn("lost", F.lit(True))
-    ranged = _by_request(looked_up.join(losers, "request_id", "left"), count)
-    return _settle(ranged.withColumn("flaw", flaw), F.col("lost"), DIMENSIONS, tables, scratch)
+    marked = checked.join(losers, "request_id", "left")
+    return _settle(marked, F.col("lost"), DIMENSIONS, tables, scratch)
 
 
 def _settle(
-    ranged: DataFrame,
+    records: DataFrame,
     lost_a_name: Column,
     specs: Sequence[TableSpec],
     tables: Store,
     scratch: Scratch,
 ) -> DataFrame:
-    """Give records their request's verdict, and those that land their ids."""
-    request = Window.partitionBy(*_REQUEST)
+    """Give records their request's verdict, and those that land their ids, in one shuffle."""
+    ranged, request = records.repartitionByRange(*_REQUEST), Window.partitionBy(*_REQUEST)
     reason = F.coalesce(
         "refusal", F.when(aborts(), F.col("flaw")), F.when(lost_a_name, "repeated_name")
     )
