@@ -74,7 +74,7 @@ _REWRITES = (
     # 5:06 PM March 4 2021 has its clock in front.
     (r"\A(\d\d?:[\d:.]+(?: ?[ap]m)?) (\w+[-/. ]\w+[-/. ]\d+)", "$2 $1"),
     # Mar 4 05:06:07 EST 2021 has its year behind the clock.
-    (rf"\A({_MONTH} \d\d?) (\d\d?:[\d:.]+(?: [a-z]+){{0,2}}) (\d{{4}})", "$1 $3 $2"),
+    (rf"\A({_MONTH} \d\d?) (\d\d?:\S+(?: [a-z+-]\S*){{0,2}}) (\d{{4}}) ?", "$1 $3 $2 "),
     (rf"\A(\d{{4}}){_GAP}(\d\d?|{_MONTH}){_GAP}(\d\d?){_DATE_END}", "|$1|$2|$3|"),
     (rf"\A(\d\d?|{_MONTH}){_GAP}(\d\d?){_GAP}(\d{{4}}|\d\d){_DATE_END}", "|$3|$1|$2|"),
     (rf"\A(\d\d?){_GAP}?({_MONTH}){_GAP}?(\d{{4}}|\d\d){_DATE_END}", "|$3|$2|$1|"),
@@ -91,7 +91,7 @@ _FIELDS = ("year", "month", "day", "hour", "minute", "second", "half", "zone")
 _CANONICAL = (
     r"(?i)\A\|(\d*)\|(\w*)\|(\d+)\|"
     r"(?:[ t](\d\d?):([0-5]?\d)(?::((?:[0-5]?\d|60)(?:\.\d+)?))?(?: ?([ap]m)\b)?)?"
-    r" ?((?:utc|gmt)?[+-]\d\d?(?::?\d\d){0,2}|[a-z]\w*(?:-[a-z]+|(?:/[\w+-]+){0,2}))?\z"
+    r" ?((?:utc|gmt)?[+-]\d\d?(?::?\d\d){0,2}|[a-z]\w*(?:-[a-z]+|(?:/[\w+-]+){0,2}))? ?\z"
 )
 
 

@@ -84,7 +84,8 @@ FREE_FORM = {
         "Thu Mar 4 09:06:00 PST 2021", "2021-03-04 11:06 America/Chicago",
         "on March 4, 2021 AD at 17:06 (UTC)", "6:06 PM March 4, 2021 CET", "17:06:00 2021-03-04",
         "2021-03-04 14:06 UTC+3", "2021-03-04 12:06 EST5EDT", "2021-03-04 12:06 america/new_york",
-        "2021-03-05 02:06 Japan", "2021-03-04 9:06-800",
+        "2021-03-05 02:06 Japan", "2021-03-04 9:06-800", "Thu Mar  4 13:36:00 -3:30 2021",
+        "Thu Mar 4 18:06:00 Europe/Berlin 2021", "Thu Mar 4 5:06:00 PM 2021Z",
     ],
     # A clock time that the zone showed twice, and one that it skipped.
     "2021-11-07T06:30": ["2021-11-07 01:30 America/New_York"],
