@@ -22,7 +22,7 @@ from starline.llm.bounded import broadcast_if_small
 from starline.llm.minhash import Banding, jaccard_matrix, ngram_set
 from starline.llm.text import text_of, utf8_of
 from starline.operators.batches import Rows, map_groups, map_rows
-from starline.operators.components import connected_components
+from starline.operators.components import connected_components, lowest_reachable
 from starline.operators.groups import salted_join, salts_in_group
 from starline.sources.scratch import Scratch
 
@@ -235,10 +235,7 @@ def _forest(links: _Links) -> Rows:
     """Per linked member: its node, the root of its tree in this tile, and its linked documents."""
     ends, partners = np.append(links.a, links.b), np.append(links.b, links.a)
     counts = np.bincount(ends, links.copies[partners]).astype(np.int64)
-    roots = np.arange(len(links.nodes))
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
+    roots = lowest_reachable(len(links.nodes), links.a, links.b)
     linked = np.flatnonzero(counts)
     columns = links.nodes[linked], links.nodes[roots[linked]], counts[linked]
     return zip(*(column.tolist() for column in columns))
