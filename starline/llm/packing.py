@@ -3,14 +3,16 @@
 Each task tokenises its own partition and keeps a fixed number of windows open. A piece goes to the
 window that it fills best; when it fits none, the fullest is emitted to make room for a new one
 (Csirik and Johnson, "Bounded space on-line bin packing: best is better than first", 2001). Only
-the windows still open at the end are shuffled, to be merged with those of a few other partitions.
+the windows still open at the end are shuffled: they are dealt into even groups of a fixed size,
+and the pieces of each group are packed again, longest first.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, count
+from math import ceil
 from operator import itemgetter
 from pathlib import Path
 from typing import NamedTuple
@@ -73,7 +75,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 2048,
     open_windows: int = 256,
-    partitions_per_merge: int = 8,
+    windows_per_merge: int = 256,
 ) -> DataFrame:
     """Pack the ids of every ``text``, each followed by ``end_id``, into sequences of ``capacity``.
 
@@ -84,33 +86,34 @@ def pack_documents(
     A null or empty text is just its end id. Every row is packed, so a repeated row is packed as
     often as it occurs; ids may be null, other columns are ignored, and no rows give no pieces.
     """
-    if min(capacity, open_windows, partitions_per_merge) < 1:
-        raise ValueError("capacity, open_windows and partitions_per_merge must be positive")
+    if min(capacity, open_windows, windows_per_merge) < 1:
+        raise ValueError("capacity, open_windows and windows_per_merge must be positive")
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     end = pack_ids([end_id])
 
     def pack_partition(texts: Rows) -> Rows:
-        encode, partition = load_encoder(definition), TaskContext.get().partitionId()
+        encode, numbers = load_encoder(definition), _series(2 * TaskContext.get().partitionId())
         windows = OpenWindows(capacity, open_windows)
         pieces = (p for doc_id, text in texts for p in _cut(doc_id, encode(text) + end, capacity))
-        for row in _numbered(windows.place(pieces), series=2 * partition):
-            yield *row, None
-        for piece in chain.from_iterable(windows.leftovers()):
-            yield *piece, None, None, partition // partitions_per_merge
+        yield from ((*row, False) for row in _numbered(windows.place(pieces), numbers))
+        yield from ((*row, True) for row in _numbered(windows.leftovers(), numbers))
 
     def merge_leftovers(key: tuple, longest_first: Rows) -> Rows:
-        windows = OpenWindows(capacity, open_windows * partitions_per_merge)
+        windows = OpenWindows(capacity, 2 * windows_per_merge)
         emitted = windows.place(map(Piece._make, longest_first))
-        return _numbered(chain(emitted, windows.leftovers()), series=2 * key[0] + 1)
+        return _numbered(chain(emitted, windows.leftovers()), _series(2 * key[0] + 1))
 
-    texts = docs.select("doc_id", utf8_of())
-    packed = Scratch(docs.sparkSession).keep(
-        map_rows(texts, pack_partition, f"{_PLACED}, merge_group int")
+    texts, is_leftover = docs.select("doc_id", utf8_of()), F.col("is_leftover")
+    packed, tokens_left = Scratch(docs.sparkSession).keep_measured(
+        map_rows(texts, pack_partition, f"{_PLACED}, is_leftover boolean"),
+        F.sum(F.when(is_leftover, F.col("length"))),
     )
-    leftovers = packed.where(F.isnotnull("merge_group")).select("merge_group", *Piece._fields)
+    n_groups = ceil((tokens_left or 1) / (capacity * windows_per_merge))
+    group = F.pmod(F.xxhash64("sequence_id"), F.lit(n_groups)).alias("merge_group")
+    leftovers = packed.where(is_leftover).select(group, *Piece._fields)
     order = [F.desc("length"), "doc_id", "start"]
     merged = map_groups(leftovers, ["merge_group"], merge_leftovers, _PLACED, order)
-    return packed.where(F.isnull("merge_group")).drop("merge_group").unionByName(merged)
+    return packed.where(~is_leftover).drop("is_leftover").unionByName(merged)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -131,9 +134,13 @@ def _cut(doc_id: int | None, ids: bytes, capacity: int) -> Iterator[Piece]:
         yield Piece(doc_id, start, stop - start, total, ids[start * ID_BYTES : stop * ID_BYTES])
 
 
-def _numbered(windows: Iterable[list[Piece]], series: int) -> Rows:
-    """Each partition and each merge numbers its sequences in a series of its own."""
-    for sequence_id, pieces in enumerate(windows, series << 32):
+def _series(number: int) -> Iterator[int]:
+    """Each partition and each merge takes its sequence ids from a series of its own."""
+    return count(number << 32)
+
+
+def _numbered(windows: Iterable[list[Piece]], sequence_ids: Iterator[int]) -> Rows:
+    for pieces, sequence_id in zip(windows, sequence_ids):
         offset = 0
         for piece in pieces:
             yield *piece, sequence_id, offset

@@ -74,7 +74,7 @@ def pack_and_check(docs, capacity, **settings):
 def test_round_trip_with_little_padding(spark):
     random = Random(0)
     docs = documents(spark, [prose(n, 1 + int(random.expovariate(1 / 40))) for n in range(900)], 6)
-    lengths = pack_and_check(docs, 256, open_windows=8, partitions_per_merge=4)
+    lengths = pack_and_check(docs, 256, open_windows=8, windows_per_merge=32)
     assert sum(lengths) > 0.97 * 256 * len(lengths)
 
 
