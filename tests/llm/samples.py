@@ -27,7 +27,7 @@ def table(spark, schema, rows, partitions=3):
 def documents(spark, texts, partitions=3):
     """A table of documents from texts, numbered from 0, or from ``(doc_id, text[, source])``."""
     rows = [row if isinstance(row, tuple) else (number, row) for number, row in enumerate(texts)]
-    filled = [(i, text, "en", *(rest or ["web"]), text and len(text) or 0) for i, text, *rest in rows]
+    filled = [(i, text, "en", *(rest or ["web"]), len(text or "")) for i, text, *rest in rows]
     return table(spark, DOCUMENTS, filled, partitions)
 
 

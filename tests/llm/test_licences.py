@@ -31,14 +31,14 @@ NOTICES = {
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": [
         "MPL-2.0"
     ],
-    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, "
-    "subject to the following conditions:\n\nThe above copyright notice and this permission notice "
-    "shall be included in all copies.": ["MIT"],
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    "software, subject to the following conditions:\n\nThe above copyright notice and this "
+    "permission notice shall be included in all copies.": ["MIT"],
     "\n * ".join(BSD): ["BSD-3-Clause"],
     "\n *\n * ".join(BSD[:3]): ["BSD-2-Clause"],
     "\n\n".join(reversed(BSD)): [],
     "\n\n".join([*BSD[:2], "This license ends on Sundays.", BSD[2]]): [],
-    "© 2020 Example. All rights reserved. Licence: MIT.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+    "© 2020 Ana. All rights reserved. Licence: MIT.": ["LicenseRef-All-Rights-Reserved", "MIT"],
     "It is not licensed under the MIT License.": [],
     "She lost her licence at MIT. Er kam mit. The Apache lived under the sky.": [],
     "It was released under Mitterrand.": [],

@@ -16,7 +16,7 @@ def counted_by_hand(text):
     found, lines = words(text), [line for line in (text or "").split("\n") if words(line)]
     windows = list(zip(found, found[1:], found[2:]))
     uses = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeats = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
     return (
         len(found),
         sum(map(len, found)),
@@ -56,7 +56,8 @@ def test_each_rule_removes_its_lines_and_no_others(spark, rule, lines):
 
 
 def test_ordinary_prose_and_its_paragraph_breaks_stay(spark):
-    lines = ['She said "go."', "", "Is a > b? Yes!! Or so", " ", "", "你好。", "Go home.", prose(2, 35)]
+    lines = ['She said "go."', "", "Is a > b? Yes!! Or so", " ", "", "你好。"]
+    lines += ["Go home.", prose(2, 35)]
     text = "\n".join([prose(0), *lines]) + " It has a privacy policy, too." + " More." * 3
     (row,) = verdicts(spark, [text])
     assert (row.clean_text, row.lost_share, row.kept) == (text, 0, True)

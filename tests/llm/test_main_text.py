@@ -72,7 +72,8 @@ def test_articles_come_back_from_every_layout(spark, monkeypatch, broadcast_byte
 
 
 def test_shared_passages_copies_and_second_layouts_are_no_template(spark):
-    quoting = [("quoting", "bare", article(n) + ["A popular saying."] * (n % 3 > 0)) for n in range(12)]
+    saying = ["A popular saying."]
+    quoting = [("quoting", "bare", article(n) + saying * (n % 3 > 0)) for n in range(12)]
     mirror = [("mirror", "semantic", article(1))] * 8
     mixed = [("mixed", ("semantic", "table", "table")[n % 3], article(n)) for n in range(18)]
     plan = list(enumerate([*quoting, *mirror, *mixed, ("mixed", "bare", article(7))]))
@@ -101,7 +102,7 @@ def test_class_is_valid_only_if_ordered_and_nested():
         ("<p>un<b>bro</b>ken<br>next<p>open", ["unbroken", "next", "open"]),
         ("<p>&eacute;&#233;&#xE9; &amp;lt; &nosuch;&nbsp;x</p>", ["ééé &lt; &nosuch; x"]),
         ('<p title="a > b">x<!-- <p>y</p> -->z</p></div></p>', ["xz"]),
-        ("<p>see <a href=x>this</a> page</p><p hidden>no</p><script>never closed", ["see this page"]),
+        ("<p>see <a href=x>this</a> page</p><p hidden>no</p><script>unclosed", ["see this page"]),
         ("<div class=a><div class=b>one</div><div class=b>two</div></div>", ["one", "two"]),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d</table></article>", [*"abcd"]),
         ("<nav>only a menu</nav><p", []),

@@ -67,7 +67,8 @@ def test_visiting_all_leaves_is_exact_with_a_third_of_the_rows_tied(spark, as_on
 
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [float("nan"), 1], [float("-inf"), 1]]
-    rows = [(0, [1, 2]), (1, [3]), (1, [3]), (2, [-1, 0]), (2, [-2, 0]), (3, [1, 1, 5]), (None, [9])]
+    rows = [(0, [1, 2]), (1, [3]), (1, [3]), (2, [-1, 0]), (2, [-2, 0])]
+    rows += [(3, [1, 1, 5]), (None, [9])]
     vectors = with_clashing_columns(table(spark, VECTORS, [*rows, *enumerate(unusable, 10)]))
     found = nearest_neighbours(vectors, vectors.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert sorted(row[:4] for row in tuples(found)) == [(0, 1, 1, 3), (0, 2, 3, 3), (0, 3, 2, -1)]
@@ -75,5 +76,6 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("stored, asked", [([], []), ([], [0]), ([0], []), ([0], [0])])
 def test_nothing_to_find(spark, stored, asked):
-    vectors, queries = (table(spark, VECTORS, [(n, [1, 2]) for n in ids]) for ids in (stored, asked))
+    vectors = table(spark, VECTORS, [(n, [1, 2]) for n in stored])
+    queries = table(spark, VECTORS, [(n, [1, 2]) for n in asked])
     assert nearest_neighbours(vectors, queries, 3).isEmpty()

@@ -15,8 +15,10 @@ from tests.support.data import tuples
 
 COLUMNS = {
     queries.line_rule_verdicts: "doc_id bigint, n_words bigint, word_chars bigint, "
-    "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean",
-    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    "n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, "
+    "kept boolean",
+    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, "
+    "taken bigint",
     queries.token_counts: "doc_id bigint, n_bytes bigint, n_tokens bigint, over_limit boolean",
     queries.document_licences: "doc_id bigint, licences array<string>, category string",
     queries.near_duplicate_classes: "doc_id bigint, class_id bigint, n_links bigint",
@@ -69,12 +71,11 @@ def test_recall_of_neighbours(spark, corpus):
         "query_id bigint, rank int, vec_id bigint, score double",
     )
     vectors = {row.vec_id: np.array(row.embedding) for row in corpus["embeddings"]}
-    true = {
-        (query, other)
-        for query in vectors
-        if query % 20 == 0
-        for other in sorted(vectors.keys() - {query}, key=lambda n: vectors[n] @ vectors[query])[-20:]
-    }
+
+    def nearest(query):
+        return sorted(vectors.keys() - {query}, key=lambda n: vectors[n] @ vectors[query])[-20:]
+
+    true = {(query, other) for query in vectors if query % 20 == 0 for other in nearest(query)}
     assert len(rows) == len(true)
     assert np.mean([(row.query_id, row.vec_id) in true for row in rows]) >= 0.9
 

@@ -56,10 +56,12 @@ def outline(message):
 
 def test_equal_values_have_one_spelling():
     spellings = ['{"b": [1.0, 2.5e0, -0.0], "a": "\\u00e9\\n"}', '{"a":"é\\u000a","b":[1,2.50,0]}']
-    assert {canonical_json(read_json(text)) for text in spellings} == {'{"a":"é\\n","b":[1,2.5,0]}'}
+    assert set(map(canonical_json, map(read_json, spellings))) == {'{"a":"é\\n","b":[1,2.5,0]}'}
 
 
-@pytest.mark.parametrize("text", ["", "{} x", "NaN", "1e999", '"\\ud800"', "[" * 10**5], ids=range(6))
+@pytest.mark.parametrize(
+    "text", ["", "{} x", "NaN", "1e999", '"\\ud800"', "[" * 10**5], ids=range(6)
+)
 def test_only_strict_json_is_read(text):
     with pytest.raises(ValueError):
         read_json(text)
@@ -72,7 +74,10 @@ def test_only_strict_json_is_read(text):
         ([], ["$: type"]),
         ({"x": 1}, ["$.terms: required", "$.x: not allowed"]),
         ({"terms": [], "unit": "mile"}, ["$.terms: minItems", "$.unit: enum", "$.unit: maxLength"]),
-        ({"terms": [True, -1, "2"]}, ["$.terms[0]: type", "$.terms[1]: minimum", "$.terms[2]: type"]),
+        (
+            {"terms": [True, -1, "2"]},
+            ["$.terms[0]: type", "$.terms[1]: minimum", "$.terms[2]: type"],
+        ),
     ],
 )
 def test_schema_violations(arguments, expected):
@@ -85,7 +90,8 @@ def test_schema_that_would_not_be_enforced_is_refused():
 
 
 def test_transcript_is_canonical(spark):
-    turns = [("user", "Sum?"), result("a", 3), call("a", name="add", arguments='{"terms": [1, 2.0]}')]
+    addition = call("a", name="add", arguments='{"terms": [1, 2.0]}')
+    turns = [("user", "Sum?"), result("a", 3), addition]
     transcript = (
         '{"messages":[{"content":"Sum?","role":"user"},{"role":"assistant","tool_call":'
         '{"arguments":{"terms":[1,2]},"id":"a","name":"add"}},'
@@ -107,7 +113,9 @@ def test_flawed_turns_stay_and_are_marked(spark):
         "a", "=a", "a repeated_id", "=a repeated_id", "=b orphan_result", "[] malformed",
     ]
     assert found[1] == [
-        "a unknown_tool unknown_dependency", "=a", "b invalid_arguments $.terms: required unanswered",
+        "a unknown_tool unknown_dependency",
+        "=a",
+        "b invalid_arguments $.terms: required unanswered",
     ]
     assert sorted(found[2][::2]) == [
         "a circular_dependency", "b circular_dependency", "c", "d circular_dependency",
