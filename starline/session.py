@@ -22,6 +22,8 @@ REQUIRED_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split a hot join key even where that costs the next step another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch on its way to Python is held several times over, all outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 DEFAULT_SETTINGS = {
