@@ -22,16 +22,19 @@ from starline.sources.shipping import ship_package
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Label each ``node`` of the integer edges ``(a, b)`` with a ``component``, one of its members.
 
-    A node whose only edge leads to itself is left out.
+    A node whose only edge leads to itself is left out. ``edges`` may be read twice, so costly ones
+    should be written first.
     """
     ship_package(scratch.spark)
-    edges, remaining = scratch.keep_measured(_simple(edges), F.count("*"))
-    merges = []
+    edges, merges, remaining = edges.select("a", "b").where("a != b"), [], True
     while remaining:
-        merges.append(scratch.keep(_choose_targets(edges, len(merges))))
-        edges, remaining = scratch.keep_measured(_contract(edges, merges[-1]), F.count("*"))
+        chosen = _choose_targets(edges, len(merges))
+        merge, remaining = scratch.keep_measured(chosen, F.count_if("is_torn"))
+        merges.append(merge.drop("is_torn"))
+        if remaining:
+            edges, remaining = scratch.keep_measured(_contract(edges, merges[-1]), F.count("*"))
 
-    labels = merges.pop() if merges else edges.toDF("node", "component")
+    labels = merges.pop()
     for merge in reversed(merges):
         labels = merge.join(labels.toDF("component", "later"), "component", "left").select(
             "node", F.coalesce("later", "component").alias("component")
@@ -39,16 +42,19 @@ def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.keep(labels) if merges else labels
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
-
-
 def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
+    """Each node's best offer, and whether it ``is_torn`` between different ones.
+
+    Both ends of an edge get the same offer from its batch. So if no node is torn, merging leaves
+    no edge, and the graph need not be contracted to find that out.
+    """
     # Ranking by value first collapses stars around their smallest member in a single pass.
     ranks = {f"rank_{end}": F.xxhash64(end, F.lit(step)) if step else F.col(end) for end in "ab"}
     offers = edges.withColumns(ranks).mapInArrow(_offers, "node long, target long, rank long")
-    return offers.groupBy("node").agg(F.min_by("target", "rank").alias("component"))
+    return offers.groupBy("node").agg(
+        F.min_by("target", "rank").alias("component"),
+        (F.min("target") != F.max("target")).alias("is_torn"),
+    )
 
 
 def _offers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,4 +81,5 @@ def lowest_reachable(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
     moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
-    return _simple(moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b")))
+    ordered = moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
+    return ordered.where("a != b").distinct()

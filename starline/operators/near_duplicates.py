@@ -49,7 +49,7 @@ def near_duplicate_clusters(
             salts_in_group("id"),
         )
     )
-    components = connected_components(_links(nodes, block, max_gap_seconds), scratch)
+    components = connected_components(scratch.keep(_links(nodes, block, max_gap_seconds)), scratch)
     labelled = nodes.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )

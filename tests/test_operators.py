@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starline.operators import components, kmeans
 from starline.operators.claims import refused_requests
 from starline.operators.components import connected_components
 from starline.operators.gaps import missing_ranges
@@ -86,12 +87,26 @@ def test_components_of_chains_stars_and_cycles(spark, scratch, as_on_a_cluster):
     star = [(1999, n) for n in range(1000, 1200)]
     cycle = [(3000, 3001), (3001, 3002), (3002, 3000), (3002, 3000)]
     a, b = zip(*chain, *star, *cycle)
-    labels = tuples(connected_components(table(spark, a=a, b=b), scratch))
+    labels = tuples(connected_components(table(spark, a=a, b=b).repartition(8), scratch))
     assert sorted(node for node, _ in labels) == sorted({*a, *b})
     assert len({component for _, component in labels}) == 3
     assert all(node // 1000 == component // 1000 for node, component in labels)
 
 
+def test_components_that_lie_within_batches_need_no_contraction(spark, scratch, monkeypatch):
+    monkeypatch.delattr(components, "_contract")
+    edges = table(spark, a=[3, 2, 7, 9], b=[2, 1, 8, 9]).coalesce(1)
+    labels = tuples(connected_components(edges, scratch))
+    assert sorted(labels) == [(1, 1), (2, 1), (3, 1), (7, 7), (8, 7)]
+
+
+def test_k_means_refuses_to_go_round_in_circles(spark, scratch, monkeypatch):
+    means = iter([[[0.25]], [[0.75]], [[0.25]]])
+    monkeypatch.setattr(kmeans, "_means", lambda *_: next(means))
+    with pytest.raises(ArithmeticError, match="never settle"):
+        kmeans.k_means(table(spark, vector=[[0.0], [1.0]], weight=[1, 1]), 1, scratch)
+
+
 def test_gaps_at_the_ends_of_the_64_bit_range(spark):
     gaps = missing_ranges(table(spark, id=[-(2**63), -1, 0, 2**63 - 1]), "id")
     assert sorted(tuples(gaps)) == [(1 - 2**63, -2, 2**63 - 2), (1, 2**63 - 2, 2**63 - 2)]
