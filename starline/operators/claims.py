@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starline.operators.batches import Rows, map_groups
 from starline.operators.components import connected_components
-from starline.operators.groups import repeated_rows, salted_join, salts_in_group
+from starline.operators.groups import salted_join, salts_in_group
 from starline.sources.scratch import Scratch
 
 
@@ -44,22 +44,24 @@ def _blocked_claims(claims: DataFrame) -> DataFrame:
     A request is ``lost``, and has just one row, if it is behind one that is first everywhere and
     so certain to win. The windows hold the claims of one request, which arrived as a single row.
     """
-    request = Window.partitionBy("request_id")
-    totals = {"first": F.min("request_id"), "salts": salts_in_group("request_id")}
-    contested = repeated_rows(claims, ["name"], "request_id", totals)
-    behind = F.bool_or(F.col("first") != F.col("request_id")).over(request)
-    blocked = contested.withColumn("behind", behind).where("behind")
-    undecided = blocked.where("first = request_id").selectExpr(
-        "name", "salts AS request_id_salts", "true AS undecided"
+    request, by_request = Window.partitionBy("request_id"), claims.repartition("request_id")
+    names = by_request.withColumn("wanted", F.count("*").over(request)).groupBy("name").agg(
+        F.min("request_id").alias("first"),
+        F.min_by("wanted", "request_id").alias("first_wants"),
+        F.count("*").alias("claimants"),
+        salts_in_group("request_id"),
     )
+    first_wins = F.count("*").over(Window.partitionBy("first")) == F.col("first_wants")
+    contested = names.withColumn("is_taken", first_wins).where("claimants > 1")
     verdict = {
-        "lost": F.bool_or(F.isnull("undecided")).over(request),
+        "behind": F.bool_or(F.col("first") != F.col("request_id")).over(request),
+        "lost": F.bool_or("is_taken").over(request),
         "least_name": F.min("name").over(request),
     }
     return (
-        salted_join(blocked, undecided, ["name"], "request_id", "left")
+        salted_join(by_request, contested, ["name"], "request_id")
         .withColumns(verdict)
-        .where("NOT lost OR name = least_name")
+        .where("behind AND (NOT lost OR name = least_name)")
         .select("request_id", "name", "first", "lost")
     )
 
