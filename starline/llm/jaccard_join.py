@@ -5,6 +5,9 @@ that share a bucket are verified on their full n-gram sets. A crowded bucket is
 bounded size, and each pair of slices is a *tile* that some task verifies, so nothing is capped.
 A pair counts only in the first band in which it meets. Tiles can thus hand on link counts and a
 spanning forest, a row per node, instead of the quadratic number of pairs.
+
+A node's *seat* in a bucket names its ``slice`` and the range of slices that it meets. To count
+links, every slice meets every other. Classes alone need far fewer tiles.
 """
 
 from __future__ import annotations
@@ -69,8 +72,14 @@ class JaccardJoin:
         A class is a group that links connect, and is named by its smallest id. ``n_links`` counts
         the other rows that this one is itself linked to, its copies included.
         """
-        return self._classified().selectExpr(
-            "doc.doc_id", "first.doc_id AS class_id", "n_links", "class_size"
+        forest = self._forest(self._seats())
+        partners = forest.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
+        components = connected_components(forest, self._scratch).join(partners, "node")
+        return self._classified(components).selectExpr(
+            "doc.doc_id",
+            "first.doc_id AS class_id",
+            "copies - 1 + coalesce(partners, 0) AS n_links",
+            "class_size",
         )
 
     def pairs(self) -> DataFrame:
@@ -80,14 +89,15 @@ class JaccardJoin:
             for a, b, jaccard in zip(links.a, links.b, links.jaccard):
                 yield links.doc_ids[a], links.doc_ids[b], jaccard
 
-        return self._verify(listed, "doc_id long, other_id long, jaccard double")
+        return self._verify(self._seats(), listed, "doc_id long, other_id long, jaccard double")
 
     def one_per_class(self) -> DataFrame:
         """The input rows, with all their columns, that come first in their class by id."""
         classified, n_linked = self._scratch.keep_measured(
-            self._classified(), F.count_if(F.col("n_links") > 0)
+            self._classified(self._components()).select("doc", "first", "class_size"),
+            F.count_if(F.col("class_size") > 1),
         )
-        linked = classified.where("n_links > 0")
+        linked = classified.where("class_size > 1")
         rows = self.docs.select(_document(), F.struct("*").alias("row"))
         firsts = (
             _by_id(rows, linked, n_linked, "left_semi")
@@ -130,17 +140,20 @@ class JaccardJoin:
             )
         )
 
-    def _crowded_buckets(self) -> DataFrame:
-        """Per node that is not alone everywhere: its ``buckets``, with their numbers of slices.
+    def _slices_for(self, count: Column, size: Column) -> Column:
+        needed = F.greatest(count / self.slice_size, size / _SLICE_BYTES)
+        return F.least(F.ceil(needed), count).cast("int")
+
+    def _seats(self) -> DataFrame:
+        """A seat per node and bucket in which it is not alone, meeting all the ``slices`` there.
 
         Close texts meet in many bands; of buckets with the same members, only the first is kept.
         """
         entries = self._nodes.select("node", "size", F.posexplode("bands").alias(*_BUCKET))
-        needed = F.greatest(F.count("*") / self.slice_size, F.sum("size") / _SLICE_BYTES)
         buckets = entries.groupBy(*_BUCKET).agg(
             F.count("*").alias("n_members"),
             F.bit_xor(F.xxhash64("node")).alias("members"),
-            F.least(F.ceil(needed), F.count("*")).cast("int").alias("slices"),
+            self._slices_for(F.count("*"), F.sum("size")).alias("slices"),
             salts_in_group("node"),
         )
         distinct = (
@@ -149,32 +162,73 @@ class JaccardJoin:
             .agg(F.min(F.struct(*_BUCKET, "slices", "node_salts")).alias("first"))
             .select("first.*")
         )
-        crowded = salted_join(entries.drop("size"), distinct, _BUCKET, "node")
-        return crowded.groupBy("node").agg(
-            F.collect_list(F.struct(*_BUCKET, "slices")).alias("buckets")
-        )
+        seat = {"slice": _dealt("slices"), "meets_from": F.lit(0), "meets_to": F.col("slices") - 1}
+        return salted_join(entries.drop("size"), distinct, _BUCKET, "node").withColumns(seat)
 
-    def _tiles(self) -> DataFrame:
+    def _components(self) -> DataFrame:
+        """The ``component`` of each linked node, skipping pairs that are connected already.
+
+        A slice first meets only those beside it, which connects a crowd of near copies in linear
+        time. Of the pairs left out, only those with a stray can still connect anything.
+        """
+        own, is_partial = F.col("slice"), F.col("slices") > 2
+        seats, n_partial = self._scratch.keep_measured(self._seats(), F.count_if(is_partial))
+        beside = {
+            "meets_from": F.greatest("meets_from", own - 1),
+            "meets_to": F.least("meets_to", own + 1),
+        }
+        components = connected_components(self._forest(seats.withColumns(beside)), self._scratch)
+        if not n_partial:
+            return components
+        bridges = self._forest(self._seats_with_strays(seats.where(is_partial), components))
+        edges = components.toDF("a", "b").unionByName(bridges.select("a", "b"))
+        return connected_components(edges, self._scratch)
+
+    def _seats_with_strays(self, seats: DataFrame, components: DataFrame) -> DataFrame:
+        """Move the *strays*, which are outside a bucket's main component, to slices of their own.
+
+        These meet every slice, while the slices of the main component meet only them.
+        """
+        nodes = self._nodes.select("node", "size").join(components, "node", "left")
+        labelled = seats.join(nodes, "node").withColumn("part", F.coalesce("component", "node"))
+        parts = labelled.groupBy(*_BUCKET, "part").agg(
+            F.count("*").alias("count"), F.sum("size").alias("size"), salts_in_group("node")
+        )
+        main = F.max(F.struct("count", "size", "part"))
+        added = self._slices_for(F.sum("count") - main["count"], F.sum("size") - main["size"])
+        buckets = parts.groupBy(*_BUCKET).agg(
+            main["part"].alias("main"),
+            added.alias("stray_slices"),
+            F.bit_or("node_salts").alias("node_salts"),
+        )
+        is_stray, slices = F.col("part") != F.col("main"), F.col("slices")
+        seat = {
+            "slice": F.when(is_stray, slices + _dealt("stray_slices")).otherwise(F.col("slice")),
+            "meets_from": F.when(is_stray, 0).otherwise(slices),
+            "meets_to": slices + F.col("stray_slices") - 1,
+        }
+        mixed = buckets.where("stray_slices > 0")
+        return salted_join(labelled, mixed, _BUCKET, "node").withColumns(seat)
+
+    def _tiles(self, seats: DataFrame) -> DataFrame:
         """A row per tile and member, with the member's text."""
+        seat = F.struct(*_BUCKET, "slice", "meets_from", "meets_to")
+        seated = seats.groupBy("node").agg(F.collect_list(seat).alias("seats"))
         candidates, count = self._scratch.keep_measured(
-            self._nodes.select("node", "doc", "copies", "bands").join(
-                self._crowded_buckets(), "node"
-            ),
-            F.count("*"),
+            self._nodes.select("node", "doc", "copies", "bands").join(seated, "node"), F.count("*")
         )
         texts = self.docs.select(_document(), utf8_of().alias("text"))
         texts = _by_id(texts, candidates, count, "left_semi").dropDuplicates(["doc"])
         own, other = F.col("slice"), F.col("other")
         return (
             texts.join(candidates, "doc")
-            .select("*", F.inline("buckets"))
-            .withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            .select("*", F.inline("seats"))
+            .withColumn("other", F.explode(F.sequence("meets_from", "meets_to")))
             .withColumns({"low": F.least(own, other), "high": F.greatest(own, other)})
             .select(*_BUCKET, "low", "high", "node", "doc.doc_id", "copies", own, "bands", "text")
         )
 
-    def _verify(self, report: Callable[[_Links], Rows], schema: str) -> DataFrame:
+    def _verify(self, seats: DataFrame, report: Callable[[_Links], Rows], schema: str) -> DataFrame:
         """What ``report`` makes of the links that each tile is responsible for."""
         threshold, width = self.threshold, self.width
 
@@ -190,27 +244,30 @@ class JaccardJoin:
             a, b = a[is_own], b[is_own]
             return report(_Links(np.array(nodes), doc_ids, np.array(copies), a, b, jaccard[a, b]))
 
-        return map_groups(self._tiles(), [*_BUCKET, "low", "high"], verify, schema, ["doc_id"])
+        return map_groups(self._tiles(seats), [*_BUCKET, "low", "high"], verify, schema, ["doc_id"])
 
-    def _classified(self) -> DataFrame:
-        """Per input row: its ``doc``, the ``first`` of its class, ``n_links``, ``class_size``."""
-        forest = self._scratch.keep(self._verify(_forest, "a long, b long, partners long"))
-        partners = forest.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
+    def _forest(self, seats: DataFrame) -> DataFrame:
+        return self._scratch.keep(self._verify(seats, _trees, "a long, b long, partners long"))
+
+    def _classified(self, components: DataFrame) -> DataFrame:
+        """Per input row: its ``doc``, the ``first`` of its class and the ``class_size``.
+
+        It also has the ``copies`` of its node, and whatever ``components`` say of that node.
+        """
         nodes = self._nodes.select("node", "digest", "doc", "copies", "row_salts")
-        linked = connected_components(forest, self._scratch).join(nodes, "node")
-        classes = linked.groupBy("component").agg(
-            F.min("doc").alias("first"), F.sum("copies").alias("size"), salts_in_group("node")
+        classes = components.join(nodes, "node").groupBy("component").agg(
+            F.min("doc").alias("first"), F.sum("copies").alias("class_size"), salts_in_group("node")
         )
-        members = salted_join(linked.select("node", "component"), classes, ["component"], "node")
-        texts = nodes.join(members.join(partners, "node"), "node", "left").select(
-            "digest",
-            "row_salts",
-            F.coalesce("first", "doc").alias("first"),
-            (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
-            F.coalesce("size", "copies").alias("class_size"),
+        members = salted_join(components, classes, ["component"], "node")
+        texts = nodes.join(members, "node", "left").withColumns(
+            {"first": F.coalesce("first", "doc"), "class_size": F.coalesce("class_size", "copies")}
         )
         rows = self._sketches.select("doc", "doc.digest", "row")
-        return salted_join(rows, texts, ["digest"], "row").drop("digest", "row")
+        return salted_join(rows, texts.drop("doc"), ["digest"], "row")
+
+
+def _dealt(slices: str) -> Column:
+    return F.pmod(F.xxhash64("node"), slices)
 
 
 def _document() -> Column:
@@ -231,7 +288,7 @@ def _by_id(rows: DataFrame, listed: DataFrame, count: int, how: str) -> DataFram
     return rows.join(broadcast_if_small(wanted, count * _BYTES_PER_ID), matches, how)
 
 
-def _forest(links: _Links) -> Rows:
+def _trees(links: _Links) -> Rows:
     """Per linked member: its node, the root of its tree in this tile, and its linked documents."""
     ends, partners = np.append(links.a, links.b), np.append(links.b, links.a)
     counts = np.bincount(ends, links.copies[partners]).astype(np.int64)

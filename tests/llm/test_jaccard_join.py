@@ -97,6 +97,36 @@ def test_tiles_of_a_crowded_bucket_lose_and_double_no_link(spark, as_on_a_cluste
     assert kept == sorted({class_id for _, class_id, _, _ in expected})
 
 
+def kept_ids_and_tile_rows(docs, monkeypatch, **settings):
+    """The ids that ``one_per_class`` keeps, and how many texts each pass sends to tiles."""
+    tiles, sent = JaccardJoin._tiles, []
+
+    def counted(join, seats):
+        rows = tiles(join, seats)
+        sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(JaccardJoin, "_tiles", counted)
+    kept = JaccardJoin(docs, **settings).one_per_class()
+    return sorted(row.doc_id for row in tuples(kept)), sent
+
+
+def test_crowd_of_near_copies_is_thinned_out_in_linear_work(spark, monkeypatch):
+    texts = [f"{prose(0, 200)} ending{n}" for n in range(400)]
+    kept, sent = kept_ids_and_tile_rows(documents(spark, texts), monkeypatch, slice_size=10)
+    assert kept == [0]
+    assert sum(sent) <= 3 * Banding.for_recall(0.8, 0.9999, 192).bands * len(texts)
+
+
+def test_links_between_distant_slices_are_found_through_strays(spark, as_on_a_cluster, monkeypatch):
+    # Nearly all of these are close enough to the original only, and not to each other.
+    random, original = Random(1), prose(0, 200)
+    texts = [edited(original, random, random.choice([4, 4, 6])) for _ in range(120)] + [original]
+    kept, sent = kept_ids_and_tile_rows(documents(spark, texts), monkeypatch, slice_size=2)
+    assert kept == sorted({class_id for _, class_id, _, _ in all_classes(texts)})
+    assert len(kept) > 1 and sent[1] > 0
+
+
 def test_odd_rows(spark):
     long = prose(9, 60_000)
     rows = [*odd_rows(), (1, None, "web"), (10, prose(4)), (11, edited(long, Random(0), 200))]
