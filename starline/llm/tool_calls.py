@@ -174,34 +174,46 @@ def _moves(edges: DataFrame, scratch: Scratch) -> list[DataFrame]:
     """A topological order that keeps the log's order wherever it can.
 
     A call logged before one that it depends on, however indirectly, moves behind the last such
-    ``anchor``, by the ``depth`` of its longest path from there. Each pass follows these paths one
-    step, so chains that are logged in order cost nothing. A path that meets itself ends there, and
-    marks the calls on that cycle as ``circular``.
+    ``anchor``, by the ``depth`` of its longest path from there. Passes go on until no call gets a
+    better offer, so chains that are logged in order cost nothing. ``path`` holds the latest steps
+    to a call. One that meets itself ends there, and marks the calls on that cycle as ``circular``.
     """
     call, path = F.col("call"), F.col("path")
-    steps = edges.where("needed >= call").select(
-        *_CALL, F.col("needed").alias("anchor"), F.array("needed").alias("path")
+    cycle = F.slice(path, F.array_position(path, call).cast("int"), F.size(path))
+    offers = edges.where("needed >= call").selectExpr(
+        *_CALL, "needed AS anchor", "1L AS depth", "false AS is_known", "array(needed) AS path"
     )
-    moves = []
+    cycles = []
     while True:
-        reached, n_open = scratch.keep_measured(
-            steps.groupBy(*_CALL, F.array_contains(path, call).alias("circular"))
-            .agg(F.max(F.struct("anchor", "path")).alias("best"))
+        reached, n_moved = scratch.keep_measured(
+            offers.groupBy(*_CALL, F.array_contains(path, call).alias("circular"))
+            .agg(F.max(F.struct("anchor", "depth", "is_known", "path")).alias("best"))
             .select(*_CALL, "circular", "best.*"),
-            F.count_if(~F.col("circular")),
+            F.count_if(~F.col("circular") & ~F.col("is_known")),
         )
-        cycle = F.slice(path, F.array_position(path, call).cast("int"), F.size(path))
-        onward = reached.where("NOT circular")
-        moves += [
-            onward.select(*_CALL, "anchor", F.size(path).alias("depth")),
-            reached.where("circular").select("conv", F.explode(cycle).alias("call"), "circular"),
-        ]
-        if not n_open:
-            return moves
-        heads = onward.select(
-            "conv", call.alias("needed"), "anchor", F.array_append(path, call).alias("path")
-        )
-        steps = edges.join(heads, ["conv", "needed"]).where("call <= anchor")
+        closed, moves = reached.where("circular"), reached.where("NOT circular").drop("circular")
+        cycles.append(closed.select("conv", F.explode(cycle).alias("call"), "circular"))
+        if not n_moved:
+            return [moves.select(*_CALL, "anchor", "depth"), *cycles]
+        offers = moves.withColumn("is_known", F.lit(True)).unionByName(_next_offers(edges, moves))
+
+
+def _next_offers(edges: DataFrame, moves: DataFrame) -> DataFrame:
+    """A call that moves pulls along those that need it, and all those anchored to it.
+
+    The latter doubles the reach of each pass along a chain that was logged backwards.
+    """
+    heads = moves.where("NOT is_known").selectExpr(
+        "conv", "call AS needed", "anchor", "depth + 1 AS depth", "array_append(path, call) AS path"
+    )
+    steps = edges.join(heads, ["conv", "needed"]).where("call <= anchor").drop("needed")
+    anchors = moves.where("anchor > call").selectExpr(
+        "conv", "call AS anchor", "anchor AS next_anchor", "depth AS anchor_depth"
+    )
+    jumps = moves.join(anchors, ["conv", "anchor"]).selectExpr(
+        *_CALL, "next_anchor AS anchor", "anchor_depth + depth AS depth", "path"
+    )
+    return steps.unionByName(jumps).withColumn("is_known", F.lit(False))
 
 
 def _with_parts(messages: DataFrame, logged: DataFrame, limit: int, scratch: Scratch) -> DataFrame:

@@ -1,12 +1,14 @@
 """Linking, ordering and checking tool calls. All chat turns are made up for these tests."""
 
 import json
+from itertools import count
 from random import Random
 
 import pytest
 
 from starline.llm.tool_calls import format_conversations
 from starline.llm.tool_json import canonical_json, check_schema, read_json, violations
+from starline.sources.scratch import Scratch
 from tests.llm.samples import prose, table, with_clashing_columns
 from tests.support.data import tuples
 
@@ -152,6 +154,24 @@ def test_long_chain_keeps_its_order_and_is_cut_into_parts(spark, as_on_a_cluster
     assert labels == [f"{mark}{n}" for n in range(1300) for mark in ("", "=")]
 
 
+def test_chain_logged_backwards_takes_few_passes(spark, monkeypatch):
+    keep_measured, writes = Scratch.keep_measured, count(1)
+
+    def counted(*arguments):
+        assert next(writes) <= 12
+        return keep_measured(*arguments)
+
+    monkeypatch.setattr(Scratch, "keep_measured", counted)
+    chain = [call("0"), *(call(str(n), str(n - 1)) for n in range(1, 250))]
+    ring = [call("x", "a"), call("a", "b"), call("b", "c"), call("c", "a", "y"), call("y")]
+    formatted = format_conversations(table(spark, TURNS, numbered(chain[::-1], ring)), TOOLS)
+    found = {c: list(map(outline, m)) for c, m in messages_by_conversation(formatted).items()}
+    assert found[0] == [f"{n} unanswered" for n in range(250)]
+    order = [label[0] for label in found[1]]
+    assert order.index("y") < order.index("a") < order.index("x")
+    assert {label[0] for label in found[1] if "circular_dependency" in label} == set("abc")
+
+
 def test_odd_rows(spark):
     long = prose(0, 60_000)
     rows = [
