@@ -2,42 +2,167 @@
 
 No two rows are ever compared with each other. Texts are one edit apart exactly if both match a
 pattern ``head?tail``, where ``?`` is any one character or none. All rows that match one pattern
-within one run of time are connected, so linking each to the run's smallest id yields the same
+within one run of time are connected, so linking each to one other row of the run yields the same
 clusters as all pairs would, with a number of links that is linear in the input.
+
+A row has many patterns, so it is the rows that are shuffled, into cells of one block and period,
+and their patterns stay inside the task. Only a cell that is too crowded for one task is spread
+over the cluster by its patterns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starline.functions.calendar import floor_div, time_slot
+from starline.functions.calendar import MICROS_PER_SECOND, floor_div, time_slot
+from starline.functions.rules import any_null
 from starline.operators.components import connected_components
 from starline.operators.groups import repeated_rows, salted_join, salts_in_group
 from starline.operators.intervals import number_runs
 from starline.sources.scratch import Scratch
+from starline.sources.shipping import ship_package
 
-# The sieve cuts texts into this many segments, and takes this many slots as one period.
-_SEGMENTS = 4
+# The most text whose patterns a task holds in memory for one cell.
+MAX_CELL_CHARACTERS = 400_000
 _SLOTS_PER_PERIOD = 4
+# The sieve cuts texts into this many segments.
+_SEGMENTS = 4
 
 
 def near_duplicate_clusters(
-    rows: DataFrame, block: Sequence[str], max_gap_seconds: int, scratch: Scratch
+    rows: DataFrame,
+    block: Sequence[str],
+    max_gap_seconds: int,
+    scratch: Scratch,
+    max_cell_characters: int = MAX_CELL_CHARACTERS,
 ) -> DataFrame:
     """Cluster rows of ``id``, ``text``, ``instant`` and the ``block`` columns.
 
     Rows are linked if they agree on ``block``, are at most ``max_gap_seconds`` apart and differ by
-    at most one inserted, deleted or replaced character. Returns ``id``, ``cluster_id`` (the
-    smallest id) and ``cluster_size`` for each row that has a link.
+    at most one inserted, deleted or replaced character; a row with a null has no link. Returns
+    ``id``, ``cluster_id`` (the smallest id) and ``cluster_size`` for each row that has a link.
+    ``max_cell_characters`` bounds a task's memory and has no effect on the result.
     """
-    slotted = rows.withColumn("slot", time_slot(F.col("instant"), max_gap_seconds))
-    suspects = scratch.keep(slotted.join(_sieve(slotted, block), "id"))
+    columns, cell = ["id", "text", "instant", *block], [*block, "period"]
+    rows = rows.select(*columns).where(~any_null(columns))
+    # The last slot of a period also joins the next period, so every link lies within a cell.
+    slot = time_slot(F.col("instant"), max_gap_seconds)
+    periods = [floor_div(reached, _SLOTS_PER_PERIOD) for reached in (slot, slot + 1)]
+    placed = rows.withColumn("period", F.explode(F.sequence(*periods)))
+
+    sizes = placed.groupBy(*cell).agg(F.sum(F.length("text") + 1).alias("characters"))
+    crowded, has_crowds = scratch.keep_measured(
+        sizes.where(F.col("characters") > max_cell_characters).select(*cell), F.count("*") > 0
+    )
+    ship_package(scratch.spark)
+    edges = _link_in_place(placed.join(crowded, cell, "left_anti"), cell, max_gap_seconds)
+    if has_crowds:
+        crowds = scratch.keep(placed.join(crowded, cell, "left_semi").withColumn("slot", slot))
+        edges = edges.unionByName(_link_crowds(crowds, cell, max_gap_seconds, scratch))
+    return _clusters(rows.select("id"), scratch.keep(edges), scratch)
+
+
+def _clusters(ids: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+    """The cluster of each id that has an edge, if only to another row of the same id."""
+    loops = edges.where("a = b").select(F.col("a").alias("node")).distinct()
+    labels = connected_components(edges, scratch).join(loops, "node", "full")
+    labelled = scratch.keep(
+        ids.join(labels.selectExpr("node AS id", "coalesce(component, node) AS component"), "id")
+    )
+    clustered = repeated_rows(labelled, ["component"], "id", {"cluster_id": F.min("id")})
+    return clustered.select("id", "cluster_id", F.col("copies").alias("cluster_size"))
+
+
+def _link_in_place(rows: DataFrame, cell: Sequence[str], max_gap_seconds: int) -> DataFrame:
+    """The edges within cells that fit into a task."""
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, cells in _whole_cells(batches, cell):
+            by_time = np.argsort(batch["micros"].to_numpy())
+            yield _chain(batch.take(by_time), cells[by_time], max_gap_seconds * MICROS_PER_SECOND)
+
+    timed = rows.select(*cell, "id", "text", F.unix_micros("instant").alias("micros"))
+    gathered = timed.repartition(*cell).sortWithinPartitions(F.xxhash64(*cell), *cell)
+    return gathered.mapInArrow(link, "a long, b long")
+
+
+def _whole_cells(
+    batches: Iterator[pa.RecordBatch], cell: Sequence[str]
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Cut sorted batches anew so that no cell is divided, and number the cell of each row."""
+    last_cell = None
+    for batch in filter(len, batches):
+        batch = batch if last_cell is None else pa.concat_batches([last_cell, batch])
+        keys = [batch[name].to_numpy(zero_copy_only=False) for name in cell]
+        cells = np.append(0, np.any([key[1:] != key[:-1] for key in keys], axis=0).cumsum())
+        if finished := np.searchsorted(cells, cells[-1]):
+            yield batch.slice(0, finished), cells[:finished]
+        last_cell = batch.slice(finished)
+    if last_cell is not None:
+        yield last_cell, np.zeros(len(last_cell), np.int64)
+
+
+def _chain(batch: pa.RecordBatch, cells: np.ndarray, max_gap: int) -> pa.RecordBatch:
+    """Link rows that are in order of time to the latest match of each of their patterns."""
+    texts, micros = batch["text"].to_numpy(zero_copy_only=False), batch["micros"].to_numpy()
+    rows, heads, tails = _shared_patterns(texts, cells, micros, max_gap)
+    matches = (values.tolist() for values in (rows, cells[rows], micros[rows], heads, tails))
+    latest, pairs = {}, set()
+    for row, cell, instant, head, tail in zip(*matches):
+        pattern = cell, texts[row][:head], texts[row][tail:]
+        if pattern in latest and instant - latest[pattern][1] <= max_gap:
+            pairs.add((row, latest[pattern][0]))
+        latest[pattern] = row, instant
+    ends = np.array(sorted(pairs), np.int64).reshape(-1, 2)
+    ids = batch["id"].to_numpy().astype(np.int64)
+    return pa.record_batch({"a": ids[ends[:, 0]], "b": ids[ends[:, 1]]})
+
+
+def _shared_patterns(
+    texts: np.ndarray, cells: np.ndarray, micros: np.ndarray, max_gap: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, end of head and start of tail of each pattern whose hash recurs within ``max_gap``.
+
+    A hash weighs the characters of the head by their distance from the text's start, and those of
+    the tail by that from its end. A collision can only let a pattern through.
+    """
+    # Each text gets a closing character, so that a wildcard can stand after its last one.
+    codes = np.frombuffer(("$".join(texts) + "$").encode("utf-32-le"), "<u4").astype(np.int64) + 1
+    sizes = np.fromiter(map(len, texts), np.int64) + 1
+    rows = np.repeat(np.arange(len(texts)), sizes)
+    here, last = np.arange(len(codes)), (sizes.cumsum() - 1)[rows]
+    first = last + 1 - sizes[rows]
+    weights = np.random.default_rng(0).integers(2**63, size=(3, max(sizes.max(), len(texts))))
+    heads = np.append(0, (codes * weights[0][here - first]).cumsum())
+    tails = np.append(0, (codes * weights[1][last - here]).cumsum())
+    base = weights[2][cells][rows] + heads[:-1] - heads[first] + tails[last + 1]
+    # Even patterns put the wildcard before a character, odd ones on it.
+    hashes = np.column_stack([base - tails[:-1], base - tails[1:]]).ravel()
+
+    # With its number in the low bits of each hash, one sort orders by hash and then by time.
+    bits = len(hashes).bit_length()
+    ordered = np.sort((hashes >> bits << bits) | np.arange(len(hashes)))
+    repeats = np.flatnonzero(np.diff(ordered >> bits) == 0)
+    earlier, later = (ordered[repeats + step] & (2**bits - 1) for step in (0, 1))
+    is_close = micros[rows[later // 2]] - micros[rows[earlier // 2]] <= max_gap
+    places, covered = np.divmod(np.union1d(earlier[is_close], later[is_close]), 2)
+    cuts = places - first[places]
+    return rows[places], cuts, cuts + covered
+
+
+def _link_crowds(
+    rows: DataFrame, cell: Sequence[str], max_gap_seconds: int, scratch: Scratch
+) -> DataFrame:
+    """The edges within cells of any size, found without bringing a cell into one task."""
+    suspects = scratch.keep(rows.join(_sieve(rows, cell), "id"))
 
     # Equal texts in one slot are all linked, so any number of them is a single node.
-    node_key = [*block, "text", "slot"]
+    node_key = [*cell, "text", "slot"]
     nodes = scratch.keep(
         suspects.groupBy(*node_key).agg(
             F.min("id").alias("node"),
@@ -49,37 +174,27 @@ def near_duplicate_clusters(
             salts_in_group("id"),
         )
     )
-    components = connected_components(scratch.keep(_links(nodes, block, max_gap_seconds)), scratch)
-    labelled = nodes.join(components, "node", "left").withColumn(
-        "component", F.coalesce("component", "node")
-    )
-    clusters = labelled.groupBy("component").agg(
-        F.min("node").alias("cluster_id"),
-        F.sum("members").alias("cluster_size"),
-        salts_in_group("node"),
-    )
-    linked = salted_join(labelled, clusters.where(F.col("cluster_size") > 1), ["component"], "node")
-    return salted_join(suspects, linked, node_key, "id").select("id", "cluster_id", "cluster_size")
+    copies = salted_join(suspects, nodes.where(F.col("members") > 1), node_key, "id")
+    links = _links(nodes, cell, max_gap_seconds)
+    return links.unionByName(copies.selectExpr("id AS a", "node AS b"))
 
 
-def _sieve(rows: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The ids that could have a link, found with about six hashes per row.
+def _sieve(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+    """The ids that could have a link, found with about five hashes per row.
 
     One edit falls into one segment and leaves the text before and after it intact. A row that
-    shares no such remainder with another row of its period has no link. The segments for which it
+    shares no such remainder with another row of its cell has no link. The segments for which it
     shares one with a *different* text give ``edit_from`` and ``edit_to``, the only places where
     it needs wildcards. A hash collision between remainders can only let a row through.
     """
-    text, length, slot = F.col("text"), F.length("text"), F.col("slot")
+    text, length = F.col("text"), F.length("text")
     segment, width = F.col("segment"), F.col("width")
     # Segments are those of the shorter text, which is this one or one character shorter.
     widths = [(size / _SEGMENTS).cast("int") for size in (length - 1, length)]
-    periods = [floor_div(reached, _SLOTS_PER_PERIOD) for reached in (slot, slot + 1)]
     before, after = segment * width, (_SEGMENTS - 1 - segment) * width
-    remainder = F.xxhash64(*block, "period", segment, F.left(text, before), F.right(text, after))
+    remainder = F.xxhash64(*cell, segment, F.left(text, before), F.right(text, after))
     keyed = (
         rows.withColumn("width", F.explode(F.sequence(*widths)))
-        .withColumn("period", F.explode(F.sequence(*periods)))
         .withColumn("segment", F.explode(F.sequence(F.lit(0), F.lit(_SEGMENTS - 1))))
         .select(
             "id",

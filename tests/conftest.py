@@ -93,6 +93,21 @@ def as_on_a_cluster(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def shuffled_rows(spark):
+    """Run an action and give the number of rows that its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def count(action):
+        first_stage = context.dagScheduler().nextStageId()
+        action()
+        context.listenerBus().waitUntilEmpty()
+        stages = range(first_stage, context.dagScheduler().nextStageId())
+        return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
+
+    return count
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     """A new warehouse that holds the small company."""

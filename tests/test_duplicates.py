@@ -5,9 +5,11 @@ from random import Random
 
 import pytest
 
+from starline.operators.near_duplicates import near_duplicate_clusters
 from starline.plans.quality.hires import duplicate_hire_clusters
+from starline.sources.scratch import Scratch
 from tests.support import models
-from tests.support.data import Dataset, assert_result, tuples, utc
+from tests.support.data import Dataset, assert_result, frame, tuples, utc
 
 COLUMNS = "id bigint, cluster_id bigint, cluster_size bigint"
 START = utc("1969-12-20")
@@ -45,3 +47,48 @@ def test_huge_group_needs_no_pairs(spark, tmp_path):
     hires = [(n, f"Temp {chr(0x4E00 + n // 3)}", START, 1, 1) for n in range(size)]
     clusters = duplicate_hire_clusters(spark, Dataset.write(tmp_path, hired_employees=hires).path)
     assert tuples(clusters.groupBy("cluster_id", "cluster_size").count()) == [(0, size, size)]
+
+
+def test_a_hire_is_not_shuffled_once_per_pattern(spark, tmp_path, as_on_a_cluster, shuffled_rows):
+    random, size = Random(2), 5000
+    hires = [
+        (n, "Maximiliana " + "".join(random.choices("abcdefghijklmnop", k=5)), START, 1, n % 5)
+        for n in range(size)
+    ]
+    data = Dataset.write(tmp_path, hired_employees=hires)
+    shuffled = shuffled_rows(lambda: tuples(duplicate_hire_clusters(spark, data.path)))
+    assert size <= shuffled < 4 * size
+
+
+def clusters_of(spark, hires, max_cell_characters):
+    rows = frame(spark, models.HIRES, hires).toDF("id", "text", "instant", "department", "job")
+    block = ["department", "job"]
+    return near_duplicate_clusters(rows, block, 24 * 3600, Scratch(spark), max_cell_characters)
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+@pytest.mark.parametrize("max_cell_characters", [0, 200, 10_000])
+def test_clusters_run_through_crowded_cells_and_batches(spark, tiny_batches, max_cell_characters):
+    random = Random(3)
+
+    def hire(id_):
+        name = "".join(random.choices("a$\0😀", k=random.randint(0, 7)))
+        delay = timedelta(hours=12 * random.randrange(100), microseconds=random.randrange(2))
+        return id_, name, START + delay, 1, random.randrange(2)
+
+    hires = [hire(id_) for id_ in range(900)]
+    expected = models.duplicate_clusters(hires)
+    assert_result(clusters_of(spark, hires, max_cell_characters), COLUMNS, expected)
+
+
+@pytest.mark.parametrize("max_cell_characters", [0, 10_000])
+def test_repeated_rows_are_linked_and_rows_with_nulls_are_not(spark, max_cell_characters):
+    hires = [(1, "ana", START, 1, 1), (2, None, START, 1, 1), (3, "bo", None, 1, 1)] * 2
+    hires += [(4, "cy", START, None, 1), (5, "cy", START, None, 1), (None, "ana", START, 1, 1)]
+    assert_result(clusters_of(spark, hires, max_cell_characters), COLUMNS, [(1, 1, 2)] * 2)
