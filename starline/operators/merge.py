@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 
 from starline.functions.rules import all_labels
 
+# A Bloom filter of ids has at most this many 64-bit words, and an id sets this many bits of one.
+_FILTER_WORDS = 2**20
+_BITS_PER_ID = 3
+
 
 def packed(rows: DataFrame, alias: str, columns: Sequence[str], key: str = "id") -> DataFrame:
     """The key and one struct of values, which after an outer join is null for an absent row."""
@@ -37,6 +42,32 @@ def newest_per_key(rows: DataFrame, key: str, order: str) -> DataFrame:
     return newest.select(key, "newest.*")
 
 
+def split_by_ids(
+    rows: DataFrame, wanted: DataFrame, words: int = _FILTER_WORDS
+) -> tuple[DataFrame, DataFrame]:
+    """Split rows, unshuffled, into those whose ``id`` may be in ``wanted`` and those whose is not.
+
+    Only a Bloom filter of at most ``words`` rows is broadcast, however many ids are wanted. The
+    fuller it is, the more rows it takes in vain, so an exact join on the first part must follow.
+    """
+    digest, one = F.xxhash64(F.col("id").cast("long")), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(digest, 6 * _BITS_PER_ID), F.lit(words))
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_ID)]
+    bits = [F.call_function("shiftleft", one, place) for place in places]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    probed = rows.withColumn("word", word).join(F.broadcast(bloom), "word", "left")
+    may_match = F.equal_null(F.col("bits").bitwiseAND(mask), mask)
+    candidates, others = probed.where(may_match), probed.where(~may_match)
+    return candidates.select(*rows.columns), others.select(*rows.columns)
+
+
+def annotate(rows: DataFrame, notes: DataFrame) -> DataFrame:
+    """Left-join ``notes`` by ``id``, leaving the rows that have none out of the shuffle."""
+    candidates, others = split_by_ids(rows, notes)
+    return candidates.join(notes, "id", "left").unionByName(others, allowMissingColumns=True)
+
+
 def upsert(current: DataFrame, incoming: DataFrame, key: str = "id") -> DataFrame:
     """Incoming rows replace the rows with their key or are added; other rows stay."""
     return current.join(incoming, key, "left_anti").unionByName(incoming, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starline.functions.calendar import QUARTERS
 from starline.functions.rules import any_of, first_label
 from starline.operators.constraints import with_flaw
-from starline.operators.merge import newest_per_key, packed, unseen
+from starline.operators.merge import annotate, newest_per_key, packed, split_by_ids, unseen
 from starline.operators.projection import union_all
 from starline.plans.maintenance.appends import QUARANTINED_HIRES, valid_rows
 from starline.plans.reporting.quarters import CELL, count_quarters, hires_of_year, named_report
@@ -37,18 +37,25 @@ def merge_staged(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
 def write_changes(draft: Draft, spec: TableSpec, changes: DataFrame) -> None:
     """Write rows that each name the ``folder`` of the row which they replace, or null if none.
 
-    Only those folders are written anew; if all rows are new, they are simply appended.
+    Only those folders are written anew; if all rows are new, they are simply appended. Rows that
+    stay as they are go from file to file, so a shuffle grows with the changes, not with the table.
     """
     replacing = packed(changes.dropna(subset="folder"), "new", spec.value_columns)
     added = changes.where(F.isnull("folder")).select(*spec.columns)
     values = {name: F.coalesce(f"new.{name}", name) for name in spec.value_columns}
 
-    def changed(current: DataFrame) -> DataFrame:
-        updated = current.join(replacing, "id", "left").withColumns(values).drop("new")
-        return union_all([updated, added])
+    def untouched(current: DataFrame) -> DataFrame:
+        return split_by_ids(current, replacing)[1]
 
-    if folders := folders_of(changes):
-        draft.rewrite(spec.name, folders - {None}, changed)
+    folders = folders_of(changes)
+    if edited := sorted(folders - {None}):
+        current = draft.with_folder(spec.name).where(F.col("folder").isin(edited)).drop("folder")
+        candidates, _ = split_by_ids(current, replacing)
+        updated = candidates.join(replacing, "id", "left").withColumns(values).drop("new")
+        draft.rewrite(spec.name, edited, untouched, cluster=False)
+        draft.append(spec.name, union_all([updated, added]))
+    elif folders:
+        draft.append(spec.name, added)
 
 
 def _stage_merge(draft: Draft, staged: DataFrame) -> None:
@@ -76,14 +83,15 @@ def _stage_merge(draft: Draft, staged: DataFrame) -> None:
 def _compared(winners: DataFrame, tables: Snapshot) -> DataFrame:
     """The winners that no newer row was merged before, each beside the hire that it replaces.
 
-    The large tables first lose all other ids, which takes no shuffle if the winners are few.
+    The large tables first lose nearly all other ids, which takes no shuffle.
     """
     ids, values = winners.select("id"), F.struct(*HIRES.value_columns)
     if MERGED_ROWS in tables:
-        earlier = newest_row_numbers(tables[MERGED_ROWS].join(ids, "id", "left_semi"))
+        logged, _ = split_by_ids(tables[MERGED_ROWS], ids)
+        earlier = newest_row_numbers(logged)
         is_newer = (F.col("id") == F.col("merged_id")) & (F.col("merged") > F.col("source_row_no"))
         winners = winners.join(earlier.toDF("merged_id", "merged"), is_newer, "left_anti")
-    stored = tables.with_folder(HIRES.name).join(ids, "id", "left_semi")
+    stored, _ = split_by_ids(tables.with_folder(HIRES.name), ids)
     outcome = first_label(
         {"inserted": F.isnull("old"), "updated": values != F.col("old"), "unchanged": F.lit(True)}
     )
@@ -99,7 +107,7 @@ def newest_row_numbers(merged_rows: DataFrame) -> DataFrame:
 def merge_outcomes(tables: Snapshot) -> DataFrame:
     """Every hire, with what the latest merge did to it as ``outcome``."""
     outcomes = tables[HIRE_CHANGES].select("id", "outcome")
-    return tables[HIRES.name].join(outcomes, "id", "left").fillna("kept", "outcome")
+    return annotate(tables[HIRES.name], outcomes).fillna("kept", "outcome")
 
 
 def upsert_hires(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:

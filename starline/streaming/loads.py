@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starline.functions.rules import first_label
 from starline.operators.constraints import flag_missing_parents, lacks_a_parent
-from starline.operators.merge import unseen
+from starline.operators.merge import annotate, unseen
 from starline.plans.maintenance.upserts import merge_staged, newest_row_numbers
 from starline.schema import HIRES, LAYOUTS, MERGED_ROWS, STAGED_HIRES
 from starline.session import concurrently
@@ -54,7 +54,7 @@ def stream_upsert_hires(
     for feed in replay(scattered(tables[STAGED_HIRES], "row_no", increments), increments):
         start_upserts(warehouse, feed).awaitTermination()
     after = warehouse.snapshot()
-    return after[HIRES.name].join(newest_row_numbers(after[MERGED_ROWS]), "id", "left")
+    return annotate(after[HIRES.name], newest_row_numbers(after[MERGED_ROWS]))
 
 
 def screen_lines(lines: DataFrame, parents: Tables, dialect: Dialect = STRICT) -> DataFrame:

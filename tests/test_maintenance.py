@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from unicodedata import normalize
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -134,6 +135,24 @@ def test_correction_moves_a_hire_to_another_year_and_rewrites_no_third(warehouse
     assert all("hire_year=2021" in file for file in hire_files(before) - hire_files(after))
 
 
+def test_merge_shuffles_the_changes_and_not_the_table(
+    spark, warehouse, staged, as_on_a_cluster, shuffled_rows
+):
+    stored = [(n, f"Hire {n}", JUNE, 1 + n % 4, 1 + n % 3 % 2) for n in range(21, 5021)]
+    warehouse.publish(HIRES.name, frame(spark, HIRES.name, stored).selectExpr("*", "7 AS batch_id"))
+    assert 0 < shuffled_rows(lambda: upserts.merge_staged(warehouse, staged)) < 100
+
+    after = warehouse.snapshot()
+    assert 0 < shuffled_rows(lambda: tuples(upserts.merge_outcomes(after))) < 100
+    expected = {row[0]: (*row, 7) for row in [*stored, STAGED[4][2:]]}
+    expected |= {6: (*STAGED[3][2:], None), 20: (20, "Ivy".ljust(255), JUNE, 1, 1, None)}
+    merged = after.with_provenance(HIRES.name).select(*HIRES.columns, "batch_id")
+    assert_same_rows(tuples(merged), expected.values())
+    for file in hire_files(after):
+        keys = tuples(pq.ParquetFile(urlparse(file).path).read(["department_id", "job_id"]))
+        assert keys == sorted(keys)
+
+
 def test_changes_that_change_nothing_write_no_hires(spark, warehouse):
     before = warehouse.snapshot()
     upserts.merge_staged(warehouse, frame(spark, "staged_hires", [(1, 1, *company.HIRES[0])]))

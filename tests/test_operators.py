@@ -12,6 +12,7 @@ from starline.operators.components import connected_components
 from starline.operators.gaps import missing_ranges
 from starline.operators.groups import repeated_rows
 from starline.operators.heavy_hitters import heavy_hitters
+from starline.operators.merge import split_by_ids
 from starline.operators.numbering import number_rows
 from starline.operators.projection import computed_once
 from starline.sources.scratch import Scratch
@@ -124,3 +125,14 @@ def test_filters_do_not_repeat_a_column_computed_once(spark):
     rows = computed_once(spark.range(9), {"digest": F.md5(F.col("id").cast("string"))})
     rows = rows.where("digest > '3' AND digest < 'c'")
     assert final_plan(rows).count("md5(") == 1
+
+
+@pytest.mark.parametrize(("words", "most_candidates"), [(1, 2003), (1000, 310)])
+def test_split_by_ids_loses_no_row_however_full_its_filter(spark, words, most_candidates):
+    ids, wanted = [-(2**63), *range(-1000, 1000), 2**63 - 1, None], range(-1000, 1000, 7)
+    narrow = table(spark, id=pa.array(wanted, pa.int32()))
+    parts = split_by_ids(table(spark, id=ids), narrow, words)
+    candidates, others = ([row.id for row in tuples(part)] for part in parts)
+    assert sorted(candidates + others, key=str) == sorted(ids, key=str)
+    assert set(wanted) <= set(candidates)
+    assert len(candidates) <= most_candidates
