@@ -33,6 +33,8 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def spark():
     settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    # ``shuffled_rows`` reads every stage, and a full history drops even the newest skipped ones.
+    settings["spark.ui.retainedStages"] = "1000000"
     session = build_session("local[*]", {**settings, "spark.driver.memory": "3g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
