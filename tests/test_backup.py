@@ -7,6 +7,7 @@ from starline.plans.backup import changes, drill, full, recovery, restore
 from starline.plans.maintenance.deletes import delete_parents
 from starline.plans.reporting.quarters import hires_by_quarter
 from starline.schema import HIRES, JOBS
+from starline.sources import scratch
 from starline.sources.avro import AVRO, BackupFolder
 from starline.sources.jdbc import Database, embedded_database_url, table_definition
 from starline.sources.tables import empty_tables, working_copy
@@ -154,6 +155,27 @@ def test_database_tables_declare_unique_names_and_cascading_references():
     )
 
 
+@pytest.mark.parametrize("prefix", ["", "file:", "file://", "file:///"])
+def test_embedded_database_takes_any_spelling_of_a_local_checkpoint_folder(
+    spark, tmp_path, monkeypatch, prefix
+):
+    data = Dataset.write(tmp_path / "tables", **company.TABLES)
+    checkpoints = tmp_path / "check points"
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: f"{prefix}{checkpoints}")
+    assert_matches_sql(full.database_round_trip(spark, data.path), data, full.database_round_trip)
+    assert len(list(checkpoints.glob("starline-database-*"))) == 1
+
+
+def test_embedded_database_stays_local_if_the_checkpoint_folder_is_not(
+    spark, tmp_path, monkeypatch
+):
+    data = Dataset.write(tmp_path / "tables", **company.TABLES)
+    mount = "fs.viewfs.mounttable.remote.link./checkpoints"
+    spark._jsc.hadoopConfiguration().set(mount, (tmp_path / "checkpoints").as_uri())
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: "viewfs://remote/checkpoints")
+    assert_matches_sql(full.database_round_trip(spark, data.path), data, full.database_round_trip)
+
+
 @pytest.fixture
 def database(spark):
     return Database(spark, embedded_database_url(spark), connections=4)
