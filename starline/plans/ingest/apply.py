Parse the request log once in migrate_then_ingest

Symptom: migrate_then_ingest read and parsed the whole request log again for every loaded extract, and then scanned the parsed records over and over.
Evidence: With three loaded extracts and 106,364 requests, three JSON parsing stages took about 18 CPU seconds each, and settling one extract read 2.58 million rows for 0.64 million records.
Fix: Extracts that have answered nothing yet share one parse. Hires that still lack a parent are written apart and looked up per extract, and the filter for rejected records now reaches Parquet.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1640 -> 1069 s, shuffle 1.91 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 6.47 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 403 -> 302 MB; at 6 GB of input CPU 6788 -> 3710 s, shuffle 11.55 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 51.26 -> 39.02 GB, longest task 65 -> 50 s, peak JVM execution memory of a task 778 -> 778 MB; with hot keys, at 1 GB of input CPU 1382 -> 1020 s, shuffle 1.91 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 8.49 -> 6.47 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from starline.functions.text import as_stored
 from starline.operators.constraints import flag_missing_parents, lacks_a_parent
 from starline.operators.numbering import number_rows
 from starline.operators.projection import stack_tables
-from starline.plans.ingest.rules import ORIGIN, assess, name_flaw
+from starline.plans.ingest.rules import ORIGIN, Screened, assess, name_flaw, screen_requests
 from starline.plans.reporting.quarters import CELL, hires_of_year, named_report
 from starline.schema import (
     DIMENSIONS,
@@ -34,24 +34,46 @@ REFUSED_REQUESTS = "refused_requests"
 
 
 def apply_requests(
-    warehouse: Warehouse, requests: DataFrame, specs: Sequence[TableSpec] = TABLES
+    warehouse: Warehouse,
+    requests: DataFrame,
+    specs: Sequence[TableSpec] = TABLES,
+    screened: Screened | None = None,
 ) -> Snapshot:
     """Apply, in ``request_id`` order, the requests that the warehouse has not answered yet.
 
     ``specs`` is for a warehouse that holds only departments and jobs: requests for hires are then
-    left unanswered.
+    left unanswered. If all the requests have been ``screened`` for this warehouse, and it has not
+    answered any before, they are not parsed again.
     """
     draft = warehouse.begin()
-    stage_requests(draft, requests, specs)
+    stage_requests(draft, requests, specs, screened)
     return draft.commit()
 
 
+def apply_to_each(warehouses: Collection[Warehouse], requests: DataFrame) -> None:
+    """``apply_requests`` for several warehouses, each with its own outcome and commit.
+
+    Those that have answered nothing yet all need the whole log, which is parsed once for them.
+    """
+    spark, screened = requests.sparkSession, None
+    snapshots = [warehouse.snapshot() for warehouse in warehouses]
+    with Scratch(spark) as scratch:
+        if fresh := [tables for tables in snapshots if RESPONSES not in tables]:
+            screened = screen_requests(pending_requests(requests, scratch), fresh, scratch)
+        for_each(spark, warehouses, lambda one: apply_requests(one, requests, screened=screened))
+
+
 def stage_requests(
-    draft: Draft, requests: DataFrame, specs: Sequence[TableSpec] = TABLES
+    draft: Draft,
+    requests: DataFrame,
+    specs: Sequence[TableSpec] = TABLES,
+    screened: Screened | None = None,
 ) -> DataFrame | None:
     """Write the effects of ``requests`` to a draft, and return the hires that they added."""
     with Scratch(draft.spark) as scratch:
-        pending = pending_requests(requests, scratch, draft.get(RESPONSES))
+        pending = screened
+        if screened is None or RESPONSES in draft:
+            pending = pending_requests(requests, scratch, draft.get(RESPONSES))
         outcome = assess(pending, draft, scratch, specs)
         frames = {
             **{spec.name: outcome.new_rows(spec) for spec in specs},

@@ -36,6 +36,7 @@ ORIGIN = ("request_id", "pos")
 FIRST_FILE_REQUEST = 2**62
 
 _NAME = ["table_name", "name"]
+_PARENT = ["table_name", "id", "added_by"]
 # A request arrived as a single row, so a window over its records always fits a task.
 _REQUEST = ["table_name", "request_id"]
 
@@ -81,7 +82,7 @@ class Outcome:
 
     def rejected_records(self) -> DataFrame:
         """The rejected records of committed requests, as sent and with a ``reason``."""
-        rejected = self.records.where(_is_committed()).dropna(subset="flaw")
+        rejected = self.records.where(_is_committed() & F.isnotnull("flaw"))
         return rejected.select(*ORIGIN, "table_name", F.col("flaw").alias("reason"), "record_json")
 
     def new_rows(self, spec: TableSpec) -> DataFrame:
@@ -90,22 +91,59 @@ class Outcome:
         return rows.withColumnRenamed("name", spec.name_column).select(*spec.columns, *ORIGIN)
 
 
+@dataclass(frozen=True)
+class Screened:
+    """Parsed records, written down after the checks that do not depend on other requests.
+
+    ``parents`` are those for departments and jobs, if there are any. Among the ``others``, a hire
+    is ``waiting`` unless both its parents are in every store that the records were screened for.
+    """
+
+    parents: DataFrame | None
+    others: DataFrame
+    is_shared: bool
+
+
+def screen_requests(
+    requests: DataFrame,
+    stores: Sequence[Store],
+    scratch: Scratch,
+    specs: Sequence[TableSpec] = TABLES,
+) -> Screened:
+    """Parse requests with distinct ids once, to be assessed against any of the ``stores``."""
+    wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
+    for_parent, is_shared = F.col("kind") == "parent", len(stores) > 1
+    stored = scratch.keep(_common_parents(stores)) if is_shared else _stored_parents(stores[0])
+    records = _screen(split_requests(requests, _may_be_refused()).where(wanted), stored)
+    kept, n_parents = scratch.keep_measured(records, F.count_if(for_parent), ["kind", "waiting"])
+    parents = kept.where(for_parent) if n_parents else None
+    return Screened(parents, kept.where(~for_parent), is_shared)
+
+
 def assess(
-    requests: DataFrame, tables: Store, scratch: Scratch, specs: Sequence[TableSpec] = TABLES
+    requests: DataFrame | Screened,
+    tables: Store,
+    scratch: Scratch,
+    specs: Sequence[TableSpec] = TABLES,
 ) -> Outcome:
     """Assess requests with distinct ids. Those for tables outside ``specs`` are left out."""
-    wanted = F.isnotnull("refusal") | F.col("table_name").isin([spec.name for spec in specs])
-    for_parent = F.col("kind") == "parent"
-    records = _screen(split_requests(requests, _may_be_refused()).where(wanted), tables)
-    screened, n_parents = scratch.keep_measured(records, F.count_if(for_parent), ["kind"])
-    settled, others = [], screened.where(~for_parent)
-    if n_parents:
-        settled.append(_settle_parents(screened.where(for_parent), tables, scratch))
+    if not isinstance(requests, Screened):
+        requests = screen_requests(requests, [tables], scratch, specs)
+    settled, others, unsearched = [], requests.others, []
+    if requests.parents is not None:
+        settled.append(_settle_parents(requests.parents, tables, scratch))
         added = settled[0].dropna(subset="id").withColumnRenamed("request_id", "added_by")
-        waiting = lacks_a_parent(HIRES)
-        others = union_all([others.where(~waiting), _find_parents(others.where(waiting), added)])
+        unsearched.append(added.select(*_PARENT))
+    if requests.is_shared:
+        # Written down, so that its true size decides whether the waiting hires are shuffled.
+        unsearched = [scratch.keep(union_all([_stored_parents(tables), *unsearched]))]
+    if unsearched:
+        searched = _find_parents(others.where("waiting"), union_all(unsearched))
+        others = union_all([others.where("NOT waiting"), searched])
     unknown = F.when(lacks_a_parent(HIRES), "unknown_reference")
-    flawed = others.withColumn("flaw", F.coalesce("field_flaw", unknown, "name_flaw"))
+    flaw = F.coalesce("field_flaw", unknown, "name_flaw")
+    as_sent = F.when(flaw.isNotNull(), F.col("record_json"))
+    flawed = others.withColumns({"flaw": flaw, "record_json": as_sent})
     settled.append(_settle(flawed, F.lit(False), [HIRES], tables, scratch))
     return Outcome(union_all(settled))
 
@@ -155,16 +193,31 @@ def _may_be_refused() -> Column:
     return ~F.col("table_name").eqNullSafe(HIRES.name) | F.exists("data", may_abort)
 
 
-def _screen(records: DataFrame, tables: Store) -> DataFrame:
+def _stored_parents(tables: Store) -> DataFrame:
+    """The ids of departments and jobs, each with the logged request it was ``added_by``, if any."""
+    stored = stack_tables(lambda spec: stored_rows(tables, spec.name), DIMENSIONS)
+    origin = F.col("request_id") if "request_id" in stored.columns else F.lit(None).cast("long")
+    added_by = F.when(origin < FIRST_FILE_REQUEST, origin)
+    return stored.withColumn("added_by", added_by).select(*_PARENT)
+
+
+def _common_parents(stores: Sequence[Store]) -> DataFrame:
+    held = union_all(
+        _stored_parents(tables).withColumn("store", F.lit(number))
+        for number, tables in enumerate(stores)
+    )
+    holders = held.groupBy(*_PARENT).agg(F.count_distinct("store").alias("holders"))
+    return holders.where(F.col("holders") == len(stores)).drop("holders")
+
+
+def _screen(records: DataFrame, parents: DataFrame) -> DataFrame:
     """Check all that does not depend on the other requests at hand.
 
-    ``kind`` sets the few records for a ``parent`` table apart, to be read without the others.
-    Rendering JSON is slow, so it is done only for the few records that may end up rejected.
+    ``kind`` sets the few records for a ``parent`` table apart, to be read without the others, and
+    ``waiting`` the hires that lack one of the ``parents``. Rendering JSON is slow, so it is done
+    only for the records that may end up rejected.
     """
     is_record, is_hire = F.isnotnull("pos"), F.col("table_name") == HIRES.name
-    stored = stack_tables(lambda spec: stored_rows(tables, spec.name), DIMENSIONS)
-    origin = F.col("request_id") if "request_id" in stored.columns else F.lit(None).cast("long")
-    parents = stored.withColumn("added_by", F.when(origin < FIRST_FILE_REQUEST, origin))
     flags = {key.missing_flag: is_record & is_hire for key in HIRES.foreign_keys}
     checked = _find_parents(records.withColumns(flags), parents).withColumns(
         {"field_flaw": F.when(is_record, field_flaw()), "name_flaw": F.when(is_record, name_flaw())}
@@ -182,6 +235,7 @@ def _screen(records: DataFrame, tables: Store) -> DataFrame:
         *flags,
         F.when(may_be_rejected, record_as_sent()).alias("record_json"),
         F.when(is_record & ~is_hire, "parent").otherwise("other").alias("kind"),
+        lacks_a_parent(HIRES).alias("waiting"),
     )
 
 

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starline.operators.projection import stack_tables
-from starline.plans.ingest.apply import apply_requests, with_origin
+from starline.plans.ingest.apply import apply_to_each, with_origin
 from starline.plans.ingest.rules import ORIGIN
 from starline.plans.migration.load import migrate, migrate_landed
 from starline.schema import HIRES, REQUESTS
-from starline.session import for_each
 from starline.sources.extracts import Dialect, export_tables
 from starline.sources.scratch import Scratch, new_location
 from starline.sources.tables import open_tables
@@ -34,6 +33,6 @@ def migrate_then_ingest(spark: SparkSession, location: str, target: str | None =
     """
     inputs = open_tables(spark, location)
     migration, log = migrate_landed(spark, inputs, target), inputs[REQUESTS]
-    for_each(spark, migration.warehouses.values(), lambda tables: apply_requests(tables, log))
+    apply_to_each(migration.warehouses.values(), log)
     rows = migration.stacked(lambda tables: stack_tables(lambda spec: with_origin(tables, spec)))
     return rows.select("extract_id", "table_name", *HIRES.columns, *ORIGIN)

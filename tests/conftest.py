@@ -3,7 +3,7 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
@@ -95,19 +95,25 @@ def as_on_a_cluster(spark):
         spark.conf.unset(key)
 
 
+def stage_total(spark, metric, action):
+    context = spark.sparkContext._jsc.sc()
+    first_stage = context.dagScheduler().nextStageId()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    stages = range(first_stage, context.dagScheduler().nextStageId())
+    return sum(getattr(context.statusStore().lastStageAttempt(n), metric)() for n in stages)
+
+
 @pytest.fixture
 def shuffled_rows(spark):
     """Run an action and give the number of rows that its jobs wrote to shuffles."""
-    context = spark.sparkContext._jsc.sc()
+    return partial(stage_total, spark, "shuffleWriteRecords")
 
-    def count(action):
-        first_stage = context.dagScheduler().nextStageId()
-        action()
-        context.listenerBus().waitUntilEmpty()
-        stages = range(first_stage, context.dagScheduler().nextStageId())
-        return sum(context.statusStore().lastStageAttempt(n).shuffleWriteRecords() for n in stages)
 
-    return count
+@pytest.fixture
+def scanned_rows(spark):
+    """Run an action and give the number of rows that its jobs read from files."""
+    return partial(stage_total, spark, "inputRecords")
 
 
 @pytest.fixture
