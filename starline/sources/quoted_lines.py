Read CSV files with quoted line breaks once

Symptom: csv_export_reload scanned each CSV file twice and shuffled every line twice, although few records span several lines.
Evidence: For 1.92 million hires, joining the lines read 3,848,748 rows and wrote 217 MB of shuffle, and a task sorted whole file splits.
Fix: Lines are read and shuffled once, in blocks of 1,024. Only blocks in which a record spans lines are gathered into records; the others go straight to the parser.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 559 s, shuffle 3.57 -> 1.89 GB, spill 0.08 -> 0.00 GB, read 5.53 -> 4.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 4365 -> 2661 s, shuffle 21.98 -> 11.42 GB, spill 2.89 -> 0.00 GB, read 34.10 -> 25.42 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1104 -> 787 s, shuffle 3.56 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 4.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -1,8 +1,9 @@
 """Putting CSV records with quoted line breaks together again, without giving up file splits.
 
 Whether a line starts inside quotes depends on all lines before it in its file. But each line only
-maps one state to another, and such maps compose. So every split is scanned for both states that it
-might start in, and a second scan, over a row per split, tells which of the two applies.
+maps one state to another, and such maps compose. So every block of lines is scanned for both states
+that it might start in, and a second scan, over a row per block, tells which of the two applies.
+Lines are then gathered into records only in the blocks where some record has more than one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starline.functions.cells import ends_inside_quotes
 
-_SPLIT = ["file", "split"]
+# A block is a run of up to 2 ** _BLOCK_BITS lines of one split.
+_BLOCK_BITS = 10
+_BLOCK = ["file", "split", "block"]
 _STATES = ("from_outside", "from_inside")
 
 
@@ -22,38 +25,50 @@ def join_quoted_lines(lines: DataFrame) -> DataFrame:
     Other columns must be the same throughout a file. A record loses the carriage return that ends
     it, and keeps those within it.
     """
-    line = F.col("line")
+    line, block = F.col("line"), F.shiftright("place", _BLOCK_BITS)
+    others = [name for name in lines.columns if name != "line"]
     placed = lines.withColumns(
         {
             "file": F.xxhash64("_metadata.file_path"),
             "split": F.col("_metadata.file_block_start"),
             "place": F.monotonically_increasing_id(),
-            "from_outside": ends_inside_quotes(line),
-            "from_inside": ends_inside_quotes(F.concat(F.lit('"'), line)),
         }
     )
-    in_split = Window.partitionBy(*_SPLIT).orderBy("place")
-    in_file = Window.partitionBy("file").orderBy("split")
-    scanned = _composed(placed, in_split)
-    ends = scanned.groupBy(*_SPLIT).agg(
+    # All steps below need the same columns of this shuffle, so they share it and its one scan.
+    dealt = placed.repartition("file", "split", block).withColumn("block", block)
+    steps = {
+        "from_outside": ends_inside_quotes(line),
+        "from_inside": ends_inside_quotes(F.concat(F.lit('"'), line)),
+    }
+    in_block = Window.partitionBy(*_BLOCK).orderBy("place")
+    in_file = Window.partitionBy("file").orderBy("split", "block")
+    ends = _composed(dealt.withColumns(steps), in_block).groupBy(*_BLOCK, *others).agg(
         *(F.max_by(state, "place").alias(state) for state in _STATES),
         *(F.count_if(~F.col(state)).alias(f"records_{state}") for state in _STATES),
+        F.bool_or("from_outside").alias("leaves_open"),
     )
-    splits = (
+    broken = (
         _composed(ends, in_file)
         .withColumn("starts_inside", F.lag("from_outside", 1, False).over(in_file))
         .withColumn("earlier", _sum_before(_chosen("records_"), in_file))
-        .select(*_SPLIT, "starts_inside", "earlier")
+        .where("starts_inside OR leaves_open")
+        .select(*_BLOCK, "starts_inside", "earlier")
     )
+    marked, is_broken = dealt.join(broken, _BLOCK, "left"), F.isnotnull("earlier")
+    scanned = _composed(marked.where(is_broken).withColumns(steps), in_block)
     counted = scanned.withColumns(
-        {f"records_{name}": _sum_before((~F.col(name)).cast("int"), in_split) for name in _STATES}
+        {f"records_{name}": _sum_before((~F.col(name)).cast("int"), in_block) for name in _STATES}
     )
     record = (F.col("earlier") + _chosen("records_")).alias("record")
-    others = [name for name in lines.columns if name != "line"]
     parts = F.sort_array(F.collect_list(F.struct("split", "place", line)))["line"]
-    whole = F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("line")
-    records = counted.join(splits, _SPLIT).groupBy("file", record, *others).agg(whole)
-    return records.select(*lines.columns)
+    whole = _without_return(F.array_join(parts, "\n")).alias("line")
+    records = counted.groupBy("file", record, *others).agg(whole)
+    unbroken = marked.where(~is_broken).withColumn("line", _without_return(line))
+    return unbroken.select(*lines.columns).unionByName(records.select(*lines.columns))
+
+
+def _without_return(record: Column) -> Column:
+    return F.regexp_replace(record, r"\r\z", "")
 
 
 def _composed(steps: DataFrame, order: WindowSpec) -> DataFrame:
