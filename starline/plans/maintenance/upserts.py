@@ -34,11 +34,16 @@ def merge_staged(warehouse: Warehouse, staged: DataFrame) -> Snapshot:
     return draft.commit()
 
 
-def write_changes(draft: Draft, spec: TableSpec, changes: DataFrame) -> None:
+def write_changes(
+    draft: Draft, spec: TableSpec, changes: DataFrame, stored: DataFrame | None = None
+) -> None:
     """Write rows that each name the ``folder`` of the row which they replace, or null if none.
 
     Only those folders are written anew; if all rows are new, they are simply appended. Rows that
     stay as they are go from file to file, so a shuffle grows with the changes, not with the table.
+
+    ``stored`` saves a scan of the table. It is the first part that ``split_by_ids`` gave of
+    ``draft.with_folder`` for at least the changed ids, including the rows that it took in vain.
     """
     replacing = packed(changes.dropna(subset="folder"), "new", spec.value_columns)
     added = changes.where(F.isnull("folder")).select(*spec.columns)
@@ -49,7 +54,8 @@ def write_changes(draft: Draft, spec: TableSpec, changes: DataFrame) -> None:
 
     folders = folders_of(changes)
     if edited := sorted(folders - {None}):
-        current = draft.with_folder(spec.name).where(F.col("folder").isin(edited)).drop("folder")
+        stored = draft.with_folder(spec.name) if stored is None else stored
+        current = stored.where(F.col("folder").isin(edited)).drop("folder")
         candidates, _ = split_by_ids(current, replacing)
         updated = candidates.join(replacing, "id", "left").withColumns(values).drop("new")
         draft.rewrite(spec.name, edited, untouched, cluster=False)
@@ -59,39 +65,48 @@ def write_changes(draft: Draft, spec: TableSpec, changes: DataFrame) -> None:
 
 
 def _stage_merge(draft: Draft, staged: DataFrame) -> None:
-    checked = with_flaw(staged, HIRES, draft)
-
     def merge() -> None:
         valid = valid_rows(checked).select(*HIRES.columns, F.col("row_no").alias("source_row_no"))
-        with Scratch(draft.spark) as scratch:
-            winners = scratch.keep(newest_per_key(valid, "id", "source_row_no"))
-            changes = scratch.keep(_compared(winners, draft))
-            concurrently(
-                draft.spark,
-                lambda: write_changes(draft, HIRES, changes.where("outcome != 'unchanged'")),
-                lambda: draft.replace(HIRE_CHANGES, changes.drop("folder")),
-                lambda: draft.append(MERGED_ROWS, changes.select("id", "source_row_no")),
-            )
+        winners = scratch.keep(newest_per_key(valid, "id", "source_row_no"))
+        stored, logged = _look_up(winners.select("id"), draft, scratch)
+        changes = scratch.keep(_compared(winners, stored, logged))
+        concurrently(
+            draft.spark,
+            lambda: write_changes(draft, HIRES, changes.where("outcome != 'unchanged'"), stored),
+            lambda: draft.replace(HIRE_CHANGES, changes.drop("folder")),
+            lambda: draft.append(MERGED_ROWS, changes.select("id", "source_row_no")),
+        )
 
     def quarantine() -> None:
         invalid = checked.dropna(subset="reason")
         draft.append(QUARANTINED_HIRES, unseen(invalid, draft.get(QUARANTINED_HIRES), "row_no"))
 
-    concurrently(draft.spark, merge, quarantine)
+    with Scratch(draft.spark) as scratch:
+        checked = scratch.keep(with_flaw(staged, HIRES, draft), ["reason"])
+        concurrently(draft.spark, merge, quarantine)
 
 
-def _compared(winners: DataFrame, tables: Snapshot) -> DataFrame:
-    """The winners that no newer row was merged before, each beside the hire that it replaces.
+def _look_up(
+    ids: DataFrame, tables: Snapshot, scratch: Scratch
+) -> tuple[DataFrame, DataFrame | None]:
+    """The hires, and the ledger's entries if there is one, that may have one of the ``ids``.
 
-    The large tables first lose nearly all other ids, which takes no shuffle.
+    Both large tables lose nearly all other ids unshuffled, in one query that shares the filter.
     """
-    ids, values = winners.select("id"), F.struct(*HIRES.value_columns)
-    if MERGED_ROWS in tables:
-        logged, _ = split_by_ids(tables[MERGED_ROWS], ids)
+    hires, ledger = tables.with_folder(HIRES.name), tables.get(MERGED_ROWS)
+    nearby = union_all(split_by_ids(rows, ids)[0] for rows in (hires, ledger) if rows is not None)
+    found, is_hire = scratch.keep(nearby), F.isnotnull("folder")
+    logged = None if ledger is None else found.where(~is_hire).select(*ledger.columns)
+    return found.where(is_hire).select(*hires.columns), logged
+
+
+def _compared(winners: DataFrame, stored: DataFrame, logged: DataFrame | None) -> DataFrame:
+    """The winners that no newer row was merged before, each beside the hire that it replaces."""
+    values = F.struct(*HIRES.value_columns)
+    if logged is not None:
         earlier = newest_row_numbers(logged)
         is_newer = (F.col("id") == F.col("merged_id")) & (F.col("merged") > F.col("source_row_no"))
         winners = winners.join(earlier.toDF("merged_id", "merged"), is_newer, "left_anti")
-    stored, _ = split_by_ids(tables.with_folder(HIRES.name), ids)
     outcome = first_label(
         {"inserted": F.isnull("old"), "updated": values != F.col("old"), "unchanged": F.lit(True)}
     )

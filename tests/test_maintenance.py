@@ -2,12 +2,14 @@
 
 import re
 from collections import Counter
+from functools import partial
 from unicodedata import normalize
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
+from starline.operators.merge import split_by_ids
 from starline.plans.ingest.apply import apply_requests
 from starline.plans.maintenance import appends, deletes, ids, layout, lookalikes, upserts
 from starline.plans.reporting.quarters import hires_by_quarter, quarter_report
@@ -153,6 +155,38 @@ def test_merge_shuffles_the_changes_and_not_the_table(
         assert keys == sorted(keys)
 
 
+def test_merge_scans_the_hires_once_to_search_and_once_to_copy(
+    spark, warehouse, staged, scanned_rows
+):
+    stored = [(n, f"Hire {n}", JUNE, 1, 1) for n in range(5000)]
+    warehouse.publish(HIRES.name, frame(spark, HIRES.name, stored))
+    assert scanned_rows(lambda: upserts.merge_staged(warehouse, staged)) < 2.1 * len(stored)
+
+
+def test_merge_keeps_the_hires_that_a_full_filter_takes_in_vain(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upserts, "split_by_ids", partial(split_by_ids, words=2))
+    hires = {n: (n, "Stored", utc(f"{2019 + n % 3}-06-01"), 1, 1) for n in range(600)}
+    warehouse.publish(HIRES.name, frame(spark, HIRES.name, hires.values()))
+    newer = {n: (n, "Newer", JUNE, 2, 2) for n in range(0, 900, 18)}
+    older = {n: (n, "Older", JUNE, 3, 1) for n in range(0, 900, 12)}
+    for first, sent in ((1000, newer), (0, older)):
+        rows = [(first + n, 1, *row) for n, row in sent.items()]
+        after = upserts.merge_staged(warehouse, frame(spark, "staged_hires", rows))
+    assert_same_rows(tuples(after[HIRES.name]), (hires | older | newer).values())
+    assert after.with_provenance(HIRES.name).columns == [*HIRES.columns, "hire_year"]
+
+
+def test_merge_with_null_ids_repeated_rows_and_no_rows(spark, warehouse):
+    bystanders = [(None, "Ana", JUNE, 1, 1), *[(2, None, JUNE, 1, 1)] * 2]
+    warehouse.publish(HIRES.name, frame(spark, HIRES.name, [*bystanders, (3, None, JUNE, 1, 1)]))
+    valid, no_id = [(3, "Cy", JUNE, 1, 1), (4, "Di", JUNE, 1, 1)], (3, 1, None, "Ed", JUNE, 1, 1)
+    rows = [(1, 1, *valid[0]), (1, 1, *valid[0]), (2, 1, *valid[1]), no_id]
+    for increment in ([], rows, [], rows):
+        after = upserts.merge_staged(warehouse, frame(spark, "staged_hires", increment))
+    assert_same_rows(tuples(after[HIRES.name]), [*bystanders, *valid])
+    assert tuples(after[appends.QUARANTINED_HIRES]) == [(*no_id, "missing_value")]
+
+
 def test_changes_that_change_nothing_write_no_hires(spark, warehouse):
     before = warehouse.snapshot()
     upserts.merge_staged(warehouse, frame(spark, "staged_hires", [(1, 1, *company.HIRES[0])]))
