Skip the second scan for repeated hire ids when none repeats

Symptom: csv_export_reload, like every migration, read all parsed hires a second time and shuffled them to list repeated ids, even if there were none.
Evidence: For 1.92 million hires without a repeat, the checks read 5,777,480 rows and shuffled 60 MB, because the join started before its other side was known to be empty.
Fix: The repeated ids are written down first. Without any, the hires are not read again; a few are broadcast, and many still take the salted shuffle join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 934 -> 559 s, shuffle 3.57 -> 1.89 GB, spill 0.08 -> 0.00 GB, read 5.53 -> 4.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 638 -> 235 MB; at 6 GB of input CPU 4365 -> 2661 s, shuffle 21.98 -> 11.42 GB, spill 2.89 -> 0.00 GB, read 34.10 -> 25.42 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 906 -> 604 MB; with hot keys, at 1 GB of input CPU 1104 -> 787 s, shuffle 3.56 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 4.20 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -14,8 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starline.operators.projection import aliased
+from starline.sources.scratch import Scratch
 
 SALTS = 64
+# Salting multiplies written groups beyond the size of their files, so Spark may broadcast them only
+# if they stand for at most this many rows.
+_BROADCAST_ROWS = 100_000
 
 
 def _salt(spread_by: str) -> Column:
@@ -47,15 +51,21 @@ def repeated_rows(
     spread_by: str,
     totals: Mapping[str, Column] | None = None,
     how: str = "inner",
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """Rows that share their non-null ``keys`` with another, with ``copies`` and ``totals``.
 
-    With ``how="left"`` the other rows stay too, and have null in the added columns.
+    With ``how="left"`` the other rows stay too, and have null in the added columns. With
+    ``scratch`` the repeated keys are found at once and written there. The rows are then not
+    shuffled if there are few such keys, and not read again if there are none.
     """
     groups = rows.groupBy(*keys).agg(
         F.count("*").alias("copies"), *aliased(totals or {}), salts_in_group(spread_by)
-    )
-    return salted_join(rows, groups.where(F.col("copies") > 1), keys, spread_by, how)
+    ).where(F.col("copies") > 1)
+    if scratch is not None:
+        groups, repeats = scratch.keep_measured(groups, F.zeroifnull(F.sum("copies")))
+        groups = groups.hint("merge") if repeats > _BROADCAST_ROWS else groups
+    return salted_join(rows, groups, keys, spread_by, how)
 
 
 def above_mean(counts: DataFrame, count: str, within: Sequence[str] = ()) -> DataFrame:

@@ -105,13 +105,13 @@ def migrate(
         concurrently(
             spark,
             lambda: draft.append(REJECT_LOG, rejects, "extract_id"),
-            lambda: _check_and_load(records, draft),
+            lambda: _check_and_load(records, draft, scratch),
         )
     return Migration(draft.commit())
 
 
-def _check_and_load(records: rules.Records, draft: Draft) -> None:
-    found = draft.append(VIOLATIONS, _stamped(rules.violations(records), draft))
+def _check_and_load(records: rules.Records, draft: Draft, scratch: Scratch) -> None:
+    found = draft.append(VIOLATIONS, _stamped(rules.violations(records, scratch), draft))
     summary = _stamped(rules.summarize(records, found), draft)
     if SUMMARY in draft:
         summary = summary.unionByName(draft[SUMMARY].join(summary, _BY_EXTRACT, "left_anti"))

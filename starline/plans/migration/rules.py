@@ -65,15 +65,18 @@ def reject_log(records: Records) -> DataFrame:
     return log.select("extract_id", "table_name", *HIRES.columns, "missing_columns")
 
 
-def violations(records: Records) -> DataFrame:
-    """One row per record, column and broken rule. Every record of a repeat is listed."""
+def violations(records: Records, scratch: Scratch | None = None) -> DataFrame:
+    """One row per record, column and broken rule. Every record of a repeat is listed.
+
+    ``scratch`` takes the repeated ids of the hires, the one table large enough to be worth a write.
+    """
     found = []
     for spec in TABLES:
         rows = records[spec.name].withColumns(
             {"table_name": F.lit(spec.name), "record_id": F.col(cell("id"))}
         )
         found.append(_own_violations(rows, spec, records))
-        found.append(_repeats(rows, "id", "repeated_id"))
+        found.append(_repeats(rows, "id", "repeated_id", scratch if spec is HIRES else None))
         if spec.unique_names:
             found.append(_repeats(rows, spec.name_column, "repeated_name"))
     return union_all(found)
@@ -106,8 +109,11 @@ def _own_violations(rows: DataFrame, spec: TableSpec, records: Records) -> DataF
     return list_findings(rows, _RECORD, findings)
 
 
-def _repeats(rows: DataFrame, column: str, violation: str) -> DataFrame:
-    repeated = repeated_rows(of_shape(rows, "complete"), ["extract_id", column], "record_no")
+def _repeats(
+    rows: DataFrame, column: str, violation: str, scratch: Scratch | None = None
+) -> DataFrame:
+    complete = of_shape(rows, "complete")
+    repeated = repeated_rows(complete, ["extract_id", column], "record_no", scratch=scratch)
     return repeated.select(*_RECORD, *aliased(_details(violation, column)))
 
 

@@ -127,6 +127,23 @@ def test_filters_do_not_repeat_a_column_computed_once(spark):
     assert final_plan(rows).count("md5(") == 1
 
 
+@pytest.mark.parametrize(
+    "keys, repeated",
+    [([], {}), ([None, None, 1, 2, 2], {2: 2}), ([None, 1, *[2] * 150_000], {2: 150_000})],
+)
+def test_written_repeats_cover_hot_keys_and_no_null_ones(spark, scratch, keys, repeated):
+    ids = pa.array(range(len(keys)), pa.int64())
+    rows = scratch.keep(table(spark, id=ids, key=pa.array(keys, pa.int64())))
+    found = repeated_rows(rows, ["key"], "id", scratch=scratch).groupBy("key").count()
+    assert dict(tuples(found)) == repeated
+    assert ("SortMergeJoin" in final_plan(found)) == (len(keys) > 100_000)
+
+
+def test_rows_without_repeats_are_read_once(spark, scratch, scanned_rows):
+    rows = scratch.keep(spark.range(5000).selectExpr("id", "-id AS key"))
+    assert scanned_rows(lambda: tuples(repeated_rows(rows, ["key"], "id", scratch=scratch))) == 5000
+
+
 @pytest.mark.parametrize(("words", "most_candidates"), [(1, 2003), (1000, 310)])
 def test_split_by_ids_loses_no_row_however_full_its_filter(spark, words, most_candidates):
     ids, wanted = [-(2**63), *range(-1000, 1000), 2**63 - 1, None], range(-1000, 1000, 7)
